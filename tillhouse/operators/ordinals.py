@@ -1,0 +1,15 @@
+"""Numbering the distinct values of a calendar column, such as the days on which stock was counted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def calendar_of(rows: DataFrame, column: str) -> DataFrame:
+    """One row per distinct day or run time in ``column``, with its ``position`` from 0 and the ``last_position``.
+
+    The calendar bounds how many such values there are, whatever the number of rows.
+    """
+    ordered = rows.select(column).distinct().agg(F.sort_array(F.collect_list(column)).alias("all"))
+    return ordered.select(F.posexplode("all").alias("position", column), (F.size("all") - 1).alias("last_position"))
