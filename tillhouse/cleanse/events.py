@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.jsontext import as_integer, as_string, parse_object
+from tillhouse.functions.jsontext import as_integer, as_string, member, parse_object
 from tillhouse.functions.text import folded
 from tillhouse.operators.ranking import first_by_key
 from tillhouse.sources.schemas import schema_of
@@ -30,12 +30,12 @@ def with_metadata(events: DataFrame) -> DataFrame:
     parsed = F.col("_parsed")
     status = F.when(F.col("metadata").isNull(), "missing").when(parsed.isNull(), "bad").otherwise("ok")
     members = {
-        "product_id": as_string(parsed.product_id),
-        "quantity": as_integer(parsed.quantity, "int"),
-        "ip": as_string(parsed.ip),
-        "device": as_string(parsed.device),
+        "product_id": as_string(member(parsed, "product_id")),
+        "quantity": as_integer(member(parsed, "quantity"), "int"),
+        "ip": as_string(member(parsed, "ip")),
+        "device": as_string(member(parsed, "device")),
     }
-    events = events.withColumn("_parsed", parse_object("metadata", *members))
+    events = events.withColumn("_parsed", parse_object("metadata"))
     return events.withColumns({"metadata_status": status} | members).drop("_parsed")
 
 

@@ -9,6 +9,7 @@ from tillhouse.functions.jsontext import (
     as_string,
     as_text_map,
     mark_numbers,
+    member,
     parse_objects,
     unmark_numbers,
     was_number,
@@ -84,15 +85,15 @@ def flatten_variants(documents: DataFrame) -> DataFrame:
         .when(F.size(variants) == 0, "none")
         .otherwise("ok")
     )
-    per_variant = documents.withColumn(
-        "parsed", parse_objects(mark_numbers("variants"), "sku", "extra_price", "options")
-    ).select("doc_id", status.alias("status"), F.posexplode_outer(variants).alias("position", "variant"))
-    sku, price = as_string(F.col("variant.sku")), as_string(F.col("variant.extra_price"))
+    parsed = documents.withColumn("parsed", parse_objects(mark_numbers("variants")))
+    elements = F.posexplode_outer(variants).alias("position", "variant")
+    per_variant = parsed.select("doc_id", status.alias("status"), elements)
+    sku, price = as_string(member("variant", "sku")), as_string(member("variant", "extra_price"))
     return per_variant.select(
         "doc_id",
         "status",
         (F.col("position") + 1).alias("variant_no"),
         F.when(~was_number(sku), sku).alias("sku"),
         F.when(was_number(price), unmark_numbers(price).try_cast(MONEY)).alias("extra_price"),
-        F.explode_outer(as_text_map(F.col("variant.options"))).alias("option_name", "option_value"),
+        F.explode_outer(as_text_map(member("variant", "options"))).alias("option_name", "option_value"),
     ).withColumn("option_value", unmark_numbers("option_value"))

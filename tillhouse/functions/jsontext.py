@@ -1,8 +1,8 @@
 """Strict JSON reading and lossless JSON writing.
 
-Spark's own reader forgives too much for a quarantine to rely on: it ignores text after the first value and
-turns numbers into strings when asked for a string. Members are therefore declared as ``variant`` and read
-through the typed accessors below, so that one mistyped member never spoils the others.
+Spark's own readers forgive too much for a quarantine to rely on: they ignore text after the first value and turn
+numbers into strings when asked for a string. Here JSON is parsed once into a ``variant``, and members are read through
+typed accessors, so that one mistyped member never spoils the others and unused members cost nothing.
 """
 
 from __future__ import annotations
@@ -20,37 +20,41 @@ _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER_VALUE = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*:)"
 
 
-def parse_strict(text: Column | str, schema: str) -> Column:
-    """The text as a value of ``schema``; null unless it is exactly one well-formed value of that shape."""
-    # The closing null is only reached, as the second element, if nothing follows the value.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
-    whole = F.filter(F.array(pair), lambda values: (F.size(values) == 2) & F.get(values, 1).isNull())
-    return F.get(F.get(whole, 0), 0)
+def parse_object(text: Column | str) -> Column:
+    """The text as a variant; null unless it is exactly one well-formed JSON object."""
+    pair = F.try_parse_json(_paired_with_null(text))
+    value, closing, surplus = (F.try_variant_get(pair, f"$[{index}]", "variant") for index in range(3))
+    return F.when(F.is_variant_null(closing) & surplus.isNull() & _is_object(value), value)
 
 
-def parse_object(text: Column | str, *members: str) -> Column:
-    """A struct of the named members as variants; null unless the text is one JSON object."""
-    return parse_strict(text, _struct_of(members))
+def parse_objects(text: Column | str) -> Column:
+    """The text as an array of variants; null unless it is exactly one JSON array that holds only objects."""
 
+    def is_whole(pair: Column) -> Column:
+        return (F.size(pair) == 2) & F.get(pair, 1).isNull() & F.forall(F.get(pair, 0), _is_object)
 
-def parse_objects(text: Column | str, *members: str) -> Column:
-    """An array of such structs; null unless the text is one JSON array that holds only objects."""
-    parsed = F.array(parse_strict(text, f"array<{_struct_of(members)}>"))
-    return F.get(F.filter(parsed, lambda elements: F.forall(elements, F.isnotnull)), 0)
+    # A variant per element, because a whole file can exceed the size that one variant may have.
+    parsed = F.from_json(_paired_with_null(text), "array<array<variant>>", _STRICT)
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
 
 
-def _struct_of(members: tuple[str, ...]) -> str:
-    return "struct<" + ",".join(f"`{member}`:variant" for member in members) + ">"
+def _paired_with_null(text: Column | str) -> Column:
+    """``[text,null]``. The null is only reached, as the second and last element, if nothing follows the value."""
+    return F.concat(F.lit("["), text, F.lit(",null]"))
 
 
-def member(value: Column, name: str) -> Column:
-    """A member of a nested object as a variant; null if it is missing or the value is no object."""
+def _is_object(value: Column) -> Column:
+    return value.try_cast("struct<>").isNotNull()
+
+
+def member(value: Column | str, name: str) -> Column:
+    """A member of an object as a variant; null if it is missing or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
 def as_string(value: Column) -> Column:
-    """The value if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The value if it is a JSON string, which is the only kind that can be cast to binary."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_integer(value: Column, data_type: str = "bigint") -> Column:

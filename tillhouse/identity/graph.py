@@ -56,24 +56,28 @@ def extend(graph: DataFrame, records: DataFrame) -> Extension:
     identifier survives.
     """
     mentions = materialize(_mentions(records))
-    stored = graph.select(_node_of_row().alias("node"), MASTER, "last_seen_timestamp")
-    met = stored.join(mentions.select("node").distinct(), "node", "left_semi").select(MASTER).distinct()
-    affected = materialize(lookup(stored, met, MASTER, "left_semi"))
-    customers = affected.groupBy(MASTER).agg(
-        F.concat(F.lit(_STORED_RANK), F.min("node"), F.lit(_SEPARATOR), MASTER).alias("anchor"),
-        F.count("*").alias("identifiers_moved"),
+    stored = graph.withColumn("node", _node_of_row())
+    met = materialize(stored.join(mentions.select("node").distinct(), "node", "left_semi"))
+    # A stored customer takes part as a single node, however many identifiers it has.
+    customers = materialize(
+        lookup(stored, met.select(MASTER).distinct(), MASTER, "left_semi")
+        .groupBy(MASTER)
+        .agg(
+            F.concat(F.lit(_STORED_RANK), F.min("node"), F.lit(_SEPARATOR), MASTER).alias("anchor"),
+            F.count("*").alias("identifiers_moved"),
+        )
     )
-    mentions = materialize(mentions.unionByName(lookup(affected, customers, MASTER).select(mentions.columns)))
+    mentions = mentions.unionByName(lookup(met, customers, MASTER).select(mentions.columns))
     labels = materialize(connected_components(star_edges(mentions, ["node"], "anchor")))
 
     best = F.col("component")
     kept_id = F.substring_index(best, _SEPARATOR, -1)
     master = F.when(best.startswith(_STORED_RANK), kept_id).otherwise(master_id(*_identifier(best)))
     absorbed = customers.join(labels.withColumnRenamed("node", "anchor"), "anchor").where(best != F.col("anchor"))
-    merges = absorbed.select(
-        F.col(MASTER).alias("retired_master_id"), kept_id.alias("surviving_master_id"), "identifiers_moved"
-    )
-    return Extension(_graph_rows(_place(mentions, labels), master), merges)
+    carried_along = lookup(stored, absorbed, MASTER, "inner").join(met, "node", "left_anti")
+    rows = _graph_rows(_place(mentions, labels), master).union(_graph_rows(carried_along, kept_id))
+    retired, surviving = F.col(MASTER).alias("retired_master_id"), kept_id.alias("surviving_master_id")
+    return Extension(rows, absorbed.select(retired, surviving, "identifiers_moved"))
 
 
 def assign_masters(rows: DataFrame, graph: DataFrame, how: str = "left") -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.ingest.payloads import event_files
 from tillhouse.sources.landing import arriving_files, arriving_lines, csv_records
+from tillhouse.storage.folder import Folder
+from tillhouse.storage.merge import insert_new
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
 from tillhouse.streaming.runs import StreamRun
@@ -37,16 +39,20 @@ def load_csv_files(
 
 
 def load_event_files(folder: str, bronze: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
-    """Append the events of arriving JSON array files. A broken file is quarantined whole."""
+    """Append the events of arriving JSON array files. A broken file, or one of no bytes, is quarantined whole."""
+    spark = bronze.spark
 
     def load(files: DataFrame, marks: Marks) -> None:
         rows = materialize(event_files(files))
         is_broken = F.col("event").isNull()
         bronze.append(_stamped(rows.where(~is_broken).select("file_name", "event.*")), marks)
-        broken = rows.where(is_broken).select("file_name", F.lit("not_an_array_of_objects").alias("problem"))
-        quarantine.append(_stamped(broken), marks)
+        broken = rows.where(is_broken).select("file_name")
+        if empty := Folder(spark, folder).empty_files():
+            broken = broken.union(spark.createDataFrame([(name,) for name in empty], broken.schema))
+        explained = broken.withColumn("problem", F.lit("not_an_array_of_objects"))
+        insert_new(quarantine, _stamped(explained), ["file_name"], marks)
 
-    return run.each_batch(arriving_files(bronze.spark, folder), load)
+    return run.each_batch(arriving_files(spark, folder), load)
 
 
 def _bronze_name(header: str) -> str:

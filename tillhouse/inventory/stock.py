@@ -33,11 +33,13 @@ def rejected_counts(snapshots: DataFrame) -> DataFrame:
 
 def valid_counts(snapshots: DataFrame) -> DataFrame:
     """One count per store, product and time: the last received. A bad row never displaces a good one."""
-    return (
-        snapshots.where(~any_of(_problems().values()))
-        .groupBy(*COUNT_KEY)
-        .agg(F.max(F.struct("received_at", "stock_qty")).alias("last"), F.count("*").alias("deliveries"))
-        .select(*COUNT_KEY, "last.stock_qty", "last.received_at", "deliveries")
+    # Arrival time, then quantity, as one number: unlike a struct it can be aggregated without sorting.
+    precedence = F.unix_micros("received_at").cast("decimal(19,0)") * 2**31 + F.col("stock_qty")
+    usable = snapshots.where(~any_of(_problems().values()))
+    return usable.groupBy(*COUNT_KEY).agg(
+        F.max_by("stock_qty", precedence).alias("stock_qty"),
+        F.max("received_at").alias("received_at"),
+        F.count("*").alias("deliveries"),
     )
 
 

@@ -2,7 +2,8 @@
 
 An ordinary window sorts all rows of a key in one task. Here the keys are counted first, and the rows of hot
 keys are cut into slices of time that different tasks sort. Each slice starts from one extra row that carries
-the totals of all earlier slices, so the result is the same as that of the uncut window.
+the totals of all earlier slices, so the result is the same as that of the uncut window. In a slice that is still too
+large, as a stuck clock makes it, rows of the same instant are combined first and get their result by a join.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.rows import quoted
 from tillhouse.functions.times import micros
 from tillhouse.operators.evolution import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
@@ -25,8 +28,8 @@ HOT_KEY_ROWS = 100_000
 MOST_SLICED_KEYS = 10_000
 SLICE = timedelta(minutes=10)
 
-# F.sum, F.min or F.max: an aggregate that can also combine its own partial results.
-Combiner = Callable[[Column | str], Column]
+# Columns with F.sum, F.min or F.max: aggregates that can also combine their own partial results.
+Totals = Mapping[str, Callable[[str], Column]]
 
 
 @dataclass(frozen=True)
@@ -39,12 +42,10 @@ class Timeline:
     @classmethod
     def of(cls, keys: Sequence[str], *frames: DataFrame) -> Timeline:
         """Find the hot keys of the frames in one counting pass over their key columns."""
-        limit = int(frames[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-        sizes = union_all(rows.select(F.xxhash64(*keys).alias("key")) for rows in frames).groupBy("key").count()
-        hot = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MOST_SLICED_KEYS)
-        return cls(tuple(keys), tuple(row.key for row in hot.collect()))
+        hashes = union_all(rows.select(F.xxhash64(*keys).alias("_hash")) for rows in frames)
+        return cls(tuple(keys), _oversized(hashes.groupBy("_hash").agg(F.count("*").alias("_rows"))))
 
-    def running(self, rows: DataFrame, time: str, totals: Mapping[str, Combiner]) -> DataFrame:
+    def running(self, rows: DataFrame, time: str, totals: Totals) -> DataFrame:
         """Replace each column of ``totals`` by its total over the key's rows up to and including ``time``."""
         return self._accumulate(rows.withColumn("_at", F.unix_micros(time)), totals, Window.currentRow)
 
@@ -91,34 +92,55 @@ class Timeline:
         counted = self._read_off(rows, time, points, {name: F.sum} | dict.fromkeys(latest, F.max))
         return counted.withColumn(name, or_zero(name))
 
-    def _read_off(
-        self, rows: DataFrame, time: str, points: DataFrame, totals: Mapping[str, Combiner]
-    ) -> DataFrame:
+    def _read_off(self, rows: DataFrame, time: str, points: DataFrame, totals: Totals) -> DataFrame:
         probes = rows.withColumns({"_at": F.unix_micros(time), "_probe": F.lit(True)})
         mixed = union_all([probes, points.dropna(subset=[*self.keys, "_at"])])
         return self._accumulate(mixed, totals, Window.currentRow).where("_probe").drop("_probe")
 
-    def _accumulate(self, rows: DataFrame, totals: Mapping[str, Combiner], frame_end: int) -> DataFrame:
-        groups = self.keys
-        if self.hot:
-            rows, groups = self._sliced(rows, totals), (*self.keys, "_slice")
-        frame = Window.partitionBy(*groups).orderBy("_at").rangeBetween(Window.unboundedPreceding, frame_end)
-        rows = rows.withColumns({name: combine(name).over(frame) for name, combine in totals.items()})
-        return rows.where("_real").drop("_at", "_slice", "_real") if self.hot else rows.drop("_at")
-
-    def _sliced(self, rows: DataFrame, totals: Mapping[str, Combiner]) -> DataFrame:
-        """The rows with their ``_slice`` (null unless the key is hot), plus a carry row before each slice."""
-        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{key}L' for key in self.hot)})")
-        slice_no = F.floor(F.col("_at") / micros(SLICE))
-        per_slice = (
-            rows.where(is_hot)
-            .groupBy(*self.keys, slice_no.alias("_slice"))
-            .agg((F.min("_at") - 1).alias("_at"), *(combine(name).alias(name) for name, combine in totals.items()))
-        )
-        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = per_slice.withColumns({name: combine(name).over(earlier) for name, combine in totals.items()})
-        real = rows.withColumns({"_slice": F.when(is_hot, slice_no), "_real": F.lit(True)})
-        return union_all([real, materialize(carried)])
+    def _accumulate(self, rows: DataFrame, totals: Totals, frame_end: int) -> DataFrame:
+        """Total the columns in order of ``_at``, up to ``frame_end`` microseconds from each row."""
+        if not self.hot:
+            return rows.withColumns(_so_far(totals, self.keys, "_at", frame_end)).drop("_at")
+
+        groups = (*self.keys, "_slice")
+        is_hot = _hashes_to(self.keys, self.hot)
+        rows = rows.withColumn("_slice", F.when(is_hot, F.floor(F.col("_at") / micros(SLICE))))
+        extent = [(F.min("_at") - 1).alias("_at"), F.count("*").alias("_rows")]
+        slices = rows.where(is_hot).groupBy(*groups).agg(*extent, *_combined(totals))
+        carries = materialize(slices.withColumns(_so_far(totals, self.keys, "_slice", -1)))
+
+        def within_slices(part: DataFrame) -> DataFrame:
+            seeded = union_all([part, carries]).withColumns(_so_far(totals, groups, "_at", frame_end))
+            return seeded.where(F.col("_rows").isNull()).drop("_rows")
+
+        dense = _oversized(carries.withColumn("_hash", F.xxhash64(*groups)))
+        if not dense:
+            return within_slices(rows).drop("_at", "_slice")
+        is_dense, instant = _hashes_to(groups, dense), F.struct(*self.keys, "_at").alias("_instant")
+        instants = within_slices(rows.where(is_dense).groupBy(*groups, "_at").agg(*_combined(totals)))
+        crowd = rows.where(is_dense).drop(*totals).select("*", instant)
+        answered = lookup(crowd, instants.select(instant, *totals), "_instant").drop("_instant")
+        return within_slices(rows.where(~is_dense)).unionByName(answered).drop("_at", "_slice")
+
+
+def _oversized(sizes: DataFrame) -> tuple[int, ...]:
+    """The ``_hash`` of the groups that have too many ``_rows`` for one task."""
+    limit = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MOST_SLICED_KEYS)
+    return tuple(row[0] for row in largest.select("_hash").collect())
+
+
+def _hashes_to(columns: Sequence[str], hashes: Sequence[int]) -> Column:
+    return F.expr(f"xxhash64({', '.join(map(quoted, columns))}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
+def _combined(totals: Totals) -> list[Column]:
+    return [combine(name).alias(name) for name, combine in totals.items()]
+
+
+def _so_far(totals: Totals, groups: Sequence[str], order: str, frame_end: int) -> dict[str, Column]:
+    frame = Window.partitionBy(*groups).orderBy(order).rangeBetween(Window.unboundedPreceding, frame_end)
+    return {name: combine(name).over(frame) for name, combine in totals.items()}
 
 
 def trailing_spans(rows: DataFrame, time: str, length: timedelta, *, same_instant: bool) -> DataFrame:

@@ -87,7 +87,8 @@ def build_event_facts(lake: Lakehouse, run: Run) -> None:
         return
     if not intake.first and intake.moved(graph):
         merge(target, reassigned(target.read(), intake.changes(merges), graph.read()), ["event_id"])
-    insert_new(target, event_facts(intake.changes(events), graph.read()), ["event_id"], intake.marks)
+    facts = event_facts(intake.changes(events), graph.read())
+    insert_new(target, facts, ["event_id"], intake.marks, keys_stay_put=True)
 
 
 def score_customers(lake: Lakehouse, run: Run) -> None:

@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the split costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Keep all cores busy on shuffles that are small but costly per row, such as writes into many folders.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A JSON object that repeats a member is still well-formed; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark's default, INT96, carries no min/max statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -17,6 +23,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A pass through the layers generates many more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every Column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

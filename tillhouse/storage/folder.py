@@ -33,6 +33,11 @@ class Folder:
         paths = (status.getPath().toString() for status in self._glob(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def empty_files(self) -> list[str]:
+        """The names of the files of no bytes directly under the root, without hidden ones."""
+        empty = (status for status in self._glob("[^._]*") if status.getLen() == 0 and status.isFile())
+        return [status.getPath().getName() for status in empty]
+
     def size(self, name: str) -> int:
         """The bytes stored under a name."""
         return self._fs.getContentSummary(self._at(name)).getLength()

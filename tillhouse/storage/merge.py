@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import differs_from
 from tillhouse.operators.evolution import conform, evolve_schema
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.layout import partition_path
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
@@ -27,13 +28,17 @@ def when_newer(*order: str) -> UpdateRule:
     return lambda stored: F.struct(*order) > F.struct(*(stored[name].alias(name) for name in order))
 
 
-def insert_new(table: Table, batch: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
+def insert_new(
+    table: Table, batch: DataFrame, keys: Sequence[str], marks: Marks | None = None, *, keys_stay_put: bool = False
+) -> None:
     """Append the batch rows whose key the table lacks. No stored file is rewritten.
 
-    The batch has one row per key, and keys are never null.
+    The batch has one row per key, and keys are never null. ``keys_stay_put`` promises that a key always belongs in
+    the same partition, so that only the batch's partitions need to be searched.
     """
-    if table.exists:
-        batch = batch.join(table.read(), list(keys), "left_anti")
+    if table.partitions:
+        searched = table.partitions_of(batch) if keys_stay_put else None
+        batch = batch.join(table.read(partitions=searched), list(keys), "left_anti")
     table.append(batch, marks)
 
 
@@ -68,8 +73,9 @@ def merge(
     """Upsert a batch that has one row per key, and no null keys, in one commit.
 
     A batch row replaces the stored row whole if ``update`` says so: by default, if any value differs.
-    ``scope`` holds values of some of the key columns for which the batch is complete: stored rows with those
-    values that the batch lacks are deleted. With ``log_keys`` the changed keys are kept for later layers.
+    ``scope`` holds values of some of the key columns, among them those of all stored keys in the batch, and says that
+    the batch is complete for them: their stored rows that it lacks are deleted. With ``log_keys`` the changed keys are
+    kept for later layers.
 
     Returns the changed keys, each with its ``outcome``: ``inserted``, ``updated`` or ``deleted``.
     """
@@ -103,7 +109,7 @@ def _changes(
     incoming = conform(batch, schema).withColumn("_to", place)
     stored = conform(table.read(), schema)
     if scope is not None:
-        stored = stored.join(scope.unionByName(batch.select(scope.columns)), scope.columns, "left_semi")
+        stored = lookup(stored, scope.distinct(), scope.columns, "left_semi")
     stored = stored.select(*keys, F.struct("*").alias("_stored"), place.alias("_from"))
     paired = incoming.join(stored, keys, "left" if scope is None else "full")
     unmatched = F.col("_from").isNull() | F.col("_to").isNull()

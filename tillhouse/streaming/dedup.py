@@ -1,8 +1,8 @@
 """Exactly the first delivery of each event, across batches and restarts.
 
-Spark's state store remembers the ids, and only the ids, so a batch costs the same however long the history is.
-``dropDuplicates`` alone would keep an arbitrary one of the deliveries that share a batch; here it only reports
-which ids are new, and the batch itself decides which delivery came first.
+Spark's state store remembers only how often each id has come, so a batch costs the same however long the history is.
+An id is new if all its deliveries so far are in the current batch, and the batch itself then decides which of them came
+first. (``dropDuplicates`` would keep an arbitrary one, and would send all copies of an id to one task.)
 """
 
 from __future__ import annotations
@@ -21,25 +21,26 @@ from tillhouse.streaming.runs import StreamRun
 
 
 def with_sightings(events: DataFrame, memory: str | None = None) -> DataFrame:
-    """The stream's deliveries, plus a row flagged ``_unseen`` for each id in the batch that first brings it.
+    """The stream's deliveries, plus in each batch a row per id that may be new, with its deliveries ``_so_far``.
 
     Ids are remembered for ever, or for ``memory`` (such as ``"30 days"``) of ingestion time to bound the state.
     """
     identified = events.where(F.col("event_id").isNotNull())
     if memory is None:
-        unseen = identified.select("event_id").dropDuplicates()
+        sightings = identified.groupBy("event_id").agg(F.count("*").alias("_so_far"))
     else:
-        watermarked = identified.select("event_id", "ingestion_timestamp").withWatermark("ingestion_timestamp", memory)
-        unseen = watermarked.dropDuplicatesWithinWatermark(["event_id"])
-    return union_all([identified, unseen.select("event_id", F.lit(True).alias("_unseen"))])
+        recent = identified.select("event_id", "ingestion_timestamp").withWatermark("ingestion_timestamp", memory)
+        sightings = recent.dropDuplicatesWithinWatermark(["event_id"]).select("event_id", F.lit(1).alias("_so_far"))
+    return union_all([identified, sightings])
 
 
 def new_events(batch: DataFrame) -> DataFrame:
     """From a batch of ``with_sightings``: the first delivery of each event that no earlier batch had."""
-    delivery = F.struct(*batch.drop("_unseen").columns)
-    order = F.when(F.col("_unseen").isNull(), F.struct(*DELIVERY_ORDER))
-    per_id = batch.groupBy("event_id").agg(F.min_by(delivery, order).alias("first"), F.max("_unseen").alias("new"))
-    return materialize(per_id.where("new").select("first.*"))
+    is_delivery = F.col("_so_far").isNull()
+    first = F.min_by(F.struct(*batch.drop("_so_far").columns), F.when(is_delivery, F.struct(*DELIVERY_ORDER)))
+    is_new = F.count_if(is_delivery) >= F.max("_so_far")
+    per_id = batch.groupBy("event_id").agg(first.alias("first"), is_new.alias("is_new"))
+    return materialize(per_id.where("is_new").select("first.*"))
 
 
 def each_new_events(

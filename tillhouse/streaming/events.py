@@ -61,7 +61,7 @@ def count_events(events: DataFrame, counts: Table, run: StreamRun, memory: str |
         partials = partials.agg(F.count("*").alias("event_count"), F.count_if(is_late()).alias("late_count"))
         accumulate(counts, partials, {"event_count": F.sum, "late_count": F.sum}, marks)
 
-    return each_new_events(events, run, add, memory)
+    return each_new_events(events.drop("user_id", "metadata"), run, add, memory)
 
 
 def alert_on_velocity(
@@ -93,7 +93,7 @@ def alert_on_velocity(
         days = accumulate(counts, partials, totals, marks)
         alerts.replace(counts.read(partitions=days).where(F.col("event_count") >= threshold), days, marks)
 
-    return each_new_events(events, run, add, memory)
+    return each_new_events(events.drop("event_type", "metadata"), run, add, memory)
 
 
 def _windowed(events: DataFrame, length: str, slide: str) -> DataFrame:

@@ -46,7 +46,7 @@ class StreamRun:
             finally:
                 spark.catalog.dropGlobalTempView(view)
 
-        return self.start(stream.writeStream.foreachBatch(deliver))
+        return self.start(stream.writeStream.outputMode("update").foreachBatch(deliver))
 
     def each_joint_batch(
         self, streams: Mapping[str, DataFrame], handle: Callable[[dict[str, DataFrame], Marks], None]
