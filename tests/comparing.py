@@ -1,9 +1,7 @@
-"""Comparing Spark results with the SQL definitions, value by value and type by type."""
+"""Comparing Spark results with the SQL definitions and with one another, value by value and type by type."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -16,6 +14,7 @@ from tillhouse.sources.tables import table_path
 from tillhouse.sqlfiles import SqlFiles
 
 LIBRARY_SQL = SqlFiles()
+DOUBLE_TOLERANCE = 1e-9
 
 
 def evaluate(name: str, data_dir: str, files: SqlFiles = LIBRARY_SQL) -> pa.Table:
@@ -29,35 +28,42 @@ def evaluate(name: str, data_dir: str, files: SqlFiles = LIBRARY_SQL) -> pa.Tabl
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str, files: SqlFiles = LIBRARY_SQL) -> None:
+    """The result has the columns, types and rows of the definition, apart from the columns that it leaves open."""
     expected = evaluate(name, data_dir, files)
     fixed = result.drop(*files.open_columns(name))
     assert set(result.columns) == {*expected.column_names, *files.open_columns(name)}
     assert dict(fixed.dtypes) == {field.name: from_arrow_type(field.type).simpleString() for field in expected.schema}
-    assert_same_rows(tuples(fixed.toArrow()), tuples(expected.select(fixed.columns)))
+    _assert_same_tables(fixed.toArrow(), expected)
 
 
-def tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    """The same rows equally often, in any order of rows and columns."""
+    assert sorted(actual.dtypes) == sorted(expected.dtypes)
+    _assert_same_tables(actual.toArrow(), expected.toArrow())
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows in a fixed order, with times in UTC."""
-    return sorted(tuples(frame.select(*columns or "*").toArrow()), key=_order)
-
-
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """The same rows equally often, in any order. Doubles may differ by rounding."""
-    actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
-    for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-
-
-def _order(row: tuple) -> list:
-    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
-
-
-def _same(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return found == wanted
+    """The rows as sorted tuples, nulls first, with times in UTC."""
+    table = frame.select(*columns or "*").toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def _assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
+    doubles = [f'"{field.name}"' for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [f'"{field.name}"' for field in actual.schema if not pa.types.is_floating(field.type)]
+    order = ", ".join([*exact, *(f"round({name}, 6)" for name in doubles)])
+    same = [f"a.{name} IS NOT DISTINCT FROM e.{name}" for name in exact] + [
+        f"coalesce(abs(a.{name} - e.{name}) <= {DOUBLE_TOLERANCE} * greatest(1, abs(e.{name})),"
+        f" a.{name} IS NULL AND e.{name} IS NULL)"
+        for name in doubles
+    ]
+    with duckdb.connect() as connection:
+        connection.register("actual", actual)
+        connection.register("expected", expected)
+        mismatch = connection.sql(
+            f"SELECT a::VARCHAR, e::VARCHAR FROM (FROM actual ORDER BY {order}) a"
+            f" POSITIONAL JOIN (FROM expected ORDER BY {order}) e WHERE NOT ({' AND '.join(same)}) LIMIT 1"
+        ).fetchone()
+    assert mismatch is None, f"{actual.num_rows} rows for {expected.num_rows}: found {mismatch[0]}, not {mismatch[1]}"
+    assert actual.num_rows == expected.num_rows

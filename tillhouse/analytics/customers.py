@@ -45,7 +45,8 @@ def full_profiles(profiles: DataFrame, graph: DataFrame, orders: DataFrame, even
     joined = profiles.select(MASTER, "name", "email")
     for summary in (identifiers, _purchases(orders), behaviour):
         joined = joined.join(summary, MASTER, "left")
-    zeros = {name: or_zero(name) for name in ("identifier_count", "order_count", "total_spend", "event_count", *counted)}
+    totals = ("identifier_count", "order_count", "total_spend", "event_count", *counted)
+    zeros = {name: or_zero(name) for name in totals}
     return joined.withColumns(zeros | {"channels": F.coalesce("channels", F.array())})
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.jsontext import as_integer, as_string, member, parse_object
+from tillhouse.functions.jsontext import as_integer, as_string, parse_object
 from tillhouse.functions.text import folded
 from tillhouse.operators.ranking import first_by_key
 from tillhouse.sources.schemas import schema_of
 
 VIEW, CLICK, ADD_TO_CART = "view", "click", "add_to_cart"
 DELIVERY_ORDER = ("ingestion_timestamp", "kafka_partition", "kafka_offset")
+METADATA_SCHEMA = "product_id variant, quantity variant, ip variant, device variant"
 
 
 def first_deliveries(bronze: DataFrame) -> DataFrame:
@@ -22,7 +23,8 @@ def first_deliveries(bronze: DataFrame) -> DataFrame:
 
 def standard_type(event_type: Column | str) -> Column:
     """The event type in one spelling. Some senders write ``view_product`` for ``view``."""
-    return F.regexp_replace(folded(event_type), r"\Aview_product\z", VIEW)
+    label = folded(event_type)
+    return F.when(label == "view_product", VIEW).otherwise(label)
 
 
 def with_metadata(events: DataFrame) -> DataFrame:
@@ -30,12 +32,12 @@ def with_metadata(events: DataFrame) -> DataFrame:
     parsed = F.col("_parsed")
     status = F.when(F.col("metadata").isNull(), "missing").when(parsed.isNull(), "bad").otherwise("ok")
     members = {
-        "product_id": as_string(member(parsed, "product_id")),
-        "quantity": as_integer(member(parsed, "quantity"), "int"),
-        "ip": as_string(member(parsed, "ip")),
-        "device": as_string(member(parsed, "device")),
+        "product_id": as_string(parsed["product_id"]),
+        "quantity": as_integer(parsed["quantity"], "int"),
+        "ip": as_string(parsed["ip"]),
+        "device": as_string(parsed["device"]),
     }
-    events = events.withColumn("_parsed", parse_object("metadata"))
+    events = events.withColumn("_parsed", parse_object("metadata", METADATA_SCHEMA))
     return events.withColumns({"metadata_status": status} | members).drop("_parsed")
 
 

@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.jsontext import (
-    as_string,
-    as_text_map,
-    mark_numbers,
-    member,
-    parse_objects,
-    unmark_numbers,
-    was_number,
-)
+from tillhouse.functions.jsontext import as_string, as_text_map, mark_numbers, parse_objects, unmark_numbers, was_number
 from tillhouse.functions.numbers import MONEY, or_zero
 from tillhouse.functions.text import folded, tidy
 from tillhouse.operators.edit_join import within_edits
@@ -22,6 +14,7 @@ from tillhouse.operators.ranking import first_by_key, latest_by_key
 from tillhouse.storage.scratch import materialize
 
 LISTING_EDITS = 2
+VARIANT_SCHEMA = "sku variant, extra_price variant, options variant"
 
 
 def current_products(catalog: DataFrame) -> DataFrame:
@@ -85,15 +78,15 @@ def flatten_variants(documents: DataFrame) -> DataFrame:
         .when(F.size(variants) == 0, "none")
         .otherwise("ok")
     )
-    parsed = documents.withColumn("parsed", parse_objects(mark_numbers("variants")))
+    parsed = documents.withColumn("parsed", parse_objects(mark_numbers("variants"), VARIANT_SCHEMA))
     elements = F.posexplode_outer(variants).alias("position", "variant")
     per_variant = parsed.select("doc_id", status.alias("status"), elements)
-    sku, price = as_string(member("variant", "sku")), as_string(member("variant", "extra_price"))
+    sku, price = as_string(F.col("variant.sku")), as_string(F.col("variant.extra_price"))
     return per_variant.select(
         "doc_id",
         "status",
         (F.col("position") + 1).alias("variant_no"),
         F.when(~was_number(sku), sku).alias("sku"),
         F.when(was_number(price), unmark_numbers(price).try_cast(MONEY)).alias("extra_price"),
-        F.explode_outer(as_text_map(member("variant", "options"))).alias("option_name", "option_value"),
+        F.explode_outer(as_text_map(F.col("variant.options"))).alias("option_name", "option_value"),
     ).withColumn("option_value", unmark_numbers("option_value"))

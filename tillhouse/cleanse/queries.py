@@ -13,6 +13,7 @@ from tillhouse.plans.jobs import build_from_folder
 from tillhouse.plans.views import Views
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.merge import merge
 from tillhouse.storage.scratch import materialize
 
 
@@ -23,8 +24,9 @@ def customer_records_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_users_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profile of each customer, each attribute from the most trusted and recent record that has it."""
-    table = "silver.users_cleansed"
-    return build_from_folder(Lakehouse.scratch(spark), data_dir, table)[table].read()
+    profiles = Lakehouse.scratch(spark)["silver.users_cleansed"]
+    merge(profiles, Views(spark, data_dir).profiles, [MASTER])
+    return profiles.read()
 
 
 def silver_users_scd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Strict JSON reading and lossless JSON writing.
 
 Spark's own readers forgive too much for a quarantine to rely on: they ignore text after the first value and turn
-numbers into strings when asked for a string. Here JSON is parsed once into a ``variant``, and members are read through
-typed accessors, so that one mistyped member never spoils the others and unused members cost nothing.
+numbers into strings when asked for a string. Here a text must be exactly one value, and its members are declared as
+``variant`` and read through typed accessors, so that one mistyped member never spoils the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 TIMESTAMP_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 # A Unicode noncharacter, reserved for a program's own use: it marks the strings that were numbers.
 _NUMBER_MARK = "\uffff"
@@ -20,35 +23,31 @@ _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER_VALUE = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*:)"
 
 
-def parse_object(text: Column | str) -> Column:
-    """The text as a variant; null unless it is exactly one well-formed JSON object."""
-    pair = F.try_parse_json(_paired_with_null(text))
-    value, closing, surplus = (F.try_variant_get(pair, f"$[{index}]", "variant") for index in range(3))
-    return F.when(F.is_variant_null(closing) & surplus.isNull() & _is_object(value), value)
-
-
-def parse_objects(text: Column | str) -> Column:
-    """The text as an array of variants; null unless it is exactly one JSON array that holds only objects."""
+def parse_object(text: Column | str, members: str) -> Column:
+    """A struct of the ``members``, given as DDL; null unless the text is exactly one well-formed JSON object."""
+    return _parse_whole(text, StructType.fromDDL(members), F.isnotnull)
 
-    def is_whole(pair: Column) -> Column:
-        return (F.size(pair) == 2) & F.get(pair, 1).isNull() & F.forall(F.get(pair, 0), _is_object)
 
-    # A variant per element, because a whole file can exceed the size that one variant may have.
-    parsed = F.from_json(_paired_with_null(text), "array<array<variant>>", _STRICT)
-    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
+def parse_objects(text: Column | str, members: str) -> Column:
+    """An array of such structs; null unless the text is exactly one JSON array that holds only objects."""
+    return _parse_whole(text, ArrayType(StructType.fromDDL(members)), lambda array: F.forall(array, F.isnotnull))
 
 
-def _paired_with_null(text: Column | str) -> Column:
-    """``[text,null]``. The null is only reached, as the second and last element, if nothing follows the value."""
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+def _parse_whole(text: Column | str, data_type: DataType, accept: Callable[[Column], Column]) -> Column:
+    """Parse the text inside an envelope, whose end is only reached in good order if nothing follows the value."""
 
+    def is_whole(parsed: Column) -> Column:
+        values = parsed["values"]
+        return parsed["closed"] & parsed["broken"].isNull() & (F.size(values) == 1) & accept(F.get(values, 0))
 
-def _is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
+    schema = StructType().add("values", ArrayType(data_type)).add("closed", "boolean").add("broken", "string")
+    envelope = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')), schema, _STRICT)
+    # Filtering an array of one names the parse once; a CASE would repeat it in every condition.
+    return F.get(F.get(F.filter(F.array(envelope), is_whole), 0)["values"], 0)
 
 
-def member(value: Column | str, name: str) -> Column:
-    """A member of an object as a variant; null if it is missing or the value is no object."""
+def member(value: Column, name: str) -> Column:
+    """A member of a nested object; null if it is missing or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rows import any_of
+
 # Calling code that replaces the leading 0 of a national phone number.
 HOME_CALLING_CODE = "62"
 
@@ -21,7 +23,9 @@ def matching(text: Column | str, pattern: str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """Collapse runs of spaces, tabs and line breaks, strip the ends, and turn empty text into null."""
-    return blank_to_null(F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " ")))
+    # Most texts have nothing to collapse, and finding that out costs far less than the regular expression.
+    untidy = any_of(F.contains(text, F.lit(gap)) for gap in ("  ", "\t", "\r", "\n"))
+    return blank_to_null(F.trim(F.coalesce(F.when(untidy, F.regexp_replace(text, r"[ \t\r\n]+", " ")), text)))
 
 
 def folded(text: Column | str) -> Column:
@@ -31,13 +35,14 @@ def folded(text: Column | str) -> Column:
 
 def clean_email(text: Column | str) -> Column:
     """A lower-case address with no space and one ``@`` between two non-empty parts, otherwise null."""
-    return matching(folded(text), "[^ @]+@[^ @]+")
+    address = F.regexp_extract(text, r"\A[ \t\r\n]*+([^ \t\r\n@]++@[^ \t\r\n@]++)[ \t\r\n]*+\z", 1)
+    return F.lower(blank_to_null(address))
 
 
 def clean_phone(text: Column | str, calling_code: str = HOME_CALLING_CODE) -> Column:
     """``+`` and 10 to 15 digits in international form. Placeholders and fragments become null."""
-    digits = F.regexp_replace(F.regexp_replace(text, "[^0-9]+", ""), "^0", calling_code)
-    return F.concat(F.lit("+"), matching(digits, "[0-9]{10,15}"))
+    dialled = F.concat(F.lit("+"), F.regexp_replace(text, "[^0-9]+", ""))
+    return matching(F.replace(dialled, F.lit("+0"), F.lit(f"+{calling_code}")), r"\+[0-9]{10,15}")
 
 
 def clean_loyalty_id(text: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components, star_edges
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, broadcast_if_small, lookup
 from tillhouse.storage.scratch import materialize
 
 # Identifier types from the most to the least trusted, with the record column that holds each.
@@ -57,12 +57,11 @@ def extend(graph: DataFrame, records: DataFrame) -> Extension:
     """
     mentions = materialize(_mentions(records))
     stored = graph.withColumn("node", _node_of_row())
-    met = materialize(stored.join(mentions.select("node").distinct(), "node", "left_semi"))
+    met = materialize(among(stored, broadcast_if_small(mentions.select("node")).distinct()))
+    concerned = among(stored, broadcast_if_small(met.select(MASTER)).distinct())
     # A stored customer takes part as a single node, however many identifiers it has.
     customers = materialize(
-        lookup(stored, met.select(MASTER).distinct(), MASTER, "left_semi")
-        .groupBy(MASTER)
-        .agg(
+        concerned.groupBy(MASTER).agg(
             F.concat(F.lit(_STORED_RANK), F.min("node"), F.lit(_SEPARATOR), MASTER).alias("anchor"),
             F.count("*").alias("identifiers_moved"),
         )
@@ -74,7 +73,7 @@ def extend(graph: DataFrame, records: DataFrame) -> Extension:
     kept_id = F.substring_index(best, _SEPARATOR, -1)
     master = F.when(best.startswith(_STORED_RANK), kept_id).otherwise(master_id(*_identifier(best)))
     absorbed = customers.join(labels.withColumnRenamed("node", "anchor"), "anchor").where(best != F.col("anchor"))
-    carried_along = lookup(stored, absorbed, MASTER, "inner").join(met, "node", "left_anti")
+    carried_along = lookup(concerned, absorbed, MASTER, "inner").join(met, "node", "left_anti")
     rows = _graph_rows(_place(mentions, labels), master).union(_graph_rows(carried_along, kept_id))
     retired, surviving = F.col(MASTER).alias("retired_master_id"), kept_id.alias("surviving_master_id")
     return Extension(rows, absorbed.select(retired, surviving, "identifiers_moved"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.cleanse.customers import MARKETPLACE
 from tillhouse.functions.numbers import or_zero
 from tillhouse.identity.graph import GRAPH_KEY, IDENTIFIER_COLUMNS, MASTER, master_id, stitch
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, lookup
 from tillhouse.storage.scratch import materialize
 
 # An identifier on more accounts than this is a dummy value or an agent's, not a person's.
@@ -52,7 +52,7 @@ def stitch_ignoring(records: DataFrame, ignored: DataFrame) -> DataFrame:
 
     accounts = materialize(_of_kind(stitch(guarded), "user_id").select(F.col("user_id").cast("bigint"), MASTER))
     sizes = accounts.groupBy(MASTER).agg(F.count("*").alias("account_count"))
-    dropped = lookup(identifier_uses(records), ignored.select(*GRAPH_KEY), GRAPH_KEY, "left_semi")
+    dropped = among(identifier_uses(records), ignored.select(*GRAPH_KEY))
     losses = dropped.groupBy("user_id").agg(F.count_distinct(*GRAPH_KEY).alias("ignored"))
     return (
         lookup(accounts, sizes, MASTER)

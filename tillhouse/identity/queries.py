@@ -14,7 +14,6 @@ from tillhouse.identity.lookalikes import SIMILARITY_THRESHOLD, fuzzy_pairs, lin
 from tillhouse.identity.trust import stitch_by_trust
 from tillhouse.identity.upkeep import graph_outcomes, repointed, update_graph
 from tillhouse.plans.dates import BATCH_START
-from tillhouse.plans.jobs import build_from_folder
 from tillhouse.plans.views import Views
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.lakehouse import Lakehouse
@@ -24,8 +23,7 @@ from tillhouse.storage.scratch import materialize
 
 def silver_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored identity graph: every identifier of accounts and buyers with its customer's master id."""
-    table = "silver.identity_graph"
-    return build_from_folder(Lakehouse.scratch(spark), data_dir, table)[table].read()
+    return _load_graph(spark, Views(spark, data_dir))["silver.identity_graph"].read()
 
 
 def identity_identifiers(spark: SparkSession, data_dir: str, sharing_limit: int = SHARING_LIMIT) -> DataFrame:
@@ -62,8 +60,12 @@ def identity_master_merges(spark: SparkSession, data_dir: str, batch_start: str
 
 
 def _graph_in_two_loads(spark: SparkSession, data_dir: str, batch_start: str) -> Lakehouse:
+    return _load_graph(spark, Views(spark, data_dir, before=batch_start), Views(spark, data_dir, since=batch_start))
+
+
+def _load_graph(spark: SparkSession, *loads: Views) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
-    for views in (Views(spark, data_dir, before=batch_start), Views(spark, data_dir, since=batch_start)):
+    for views in loads:
         update_graph(lake["silver.identity_graph"], lake["silver.master_merges"], views.sightings)
     return lake
 

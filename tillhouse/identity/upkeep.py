@@ -64,7 +64,8 @@ def graph_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     previous = F.col("previous_master_user_id")
     stored_masters = before.select(MASTER, F.lit(True).alias("_stored")).distinct()
     outcome = F.when(previous == F.col(MASTER), "kept").when(previous.isNotNull(), "moved")
-    paired = after.join(before.select(*GRAPH_KEY, F.col(MASTER).alias("previous_master_user_id")), list(GRAPH_KEY), "left")
+    earlier = before.select(*GRAPH_KEY, F.col(MASTER).alias("previous_master_user_id"))
+    paired = after.join(earlier, list(GRAPH_KEY), "left")
     return lookup(paired, stored_masters, MASTER).select(
         *after.columns, previous, outcome.when(F.col("_stored"), "linked").otherwise("created").alias("outcome")
     )

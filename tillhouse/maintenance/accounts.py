@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleanse.customers import ATTRIBUTES, account_history
 from tillhouse.operators.comparison import compare
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, key_set, lookup
 from tillhouse.operators.ordinals import calendar_of
 from tillhouse.storage.merge import merge
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Marks, Table
 
 HISTORY_KEY = ("user_id", "effective_date")
 
@@ -27,15 +27,15 @@ def snapshot_changes(users: DataFrame) -> DataFrame:
     return lookup(changes, calendar, "position").select("snapshot_time", "user_id", "change_kind", "changed_columns")
 
 
-def merge_account_changes(history: Table, earlier: DataFrame, batch: DataFrame) -> None:
+def merge_account_changes(history: Table, earlier: DataFrame, batch: DataFrame, marks: Marks | None = None) -> None:
     """Merge a batch of user extracts into the stored history of the ``earlier`` ones.
 
     A back-dated change can split, shorten or remove any version, so the accounts of the batch are replayed from
     all of their extracts. Other accounts are left alone.
     """
-    accounts = materialize(batch.select("user_id").distinct())
-    extracts = lookup(earlier, accounts, "user_id", "left_semi").unionByName(batch)
-    merge(history, account_history(extracts), HISTORY_KEY, scope=accounts)
+    accounts = key_set(batch, "user_id")
+    extracts = among(earlier, accounts).unionByName(batch)
+    merge(history, account_history(extracts), HISTORY_KEY, scope=accounts, marks=marks)
 
 
 def history_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

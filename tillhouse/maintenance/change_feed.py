@@ -19,6 +19,7 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
 
 CHANGES_TOPIC = "order_changes"
+CHANGE_SCHEMA = "op variant, lsn variant, before variant, after variant"
 # Create, snapshot read and update all carry the whole new row; delete carries the old key.
 UPSERT_OPS, DELETE_OP = ("c", "r", "u"), "d"
 
@@ -32,9 +33,9 @@ def parse_changes(messages: DataFrame, topic: str = CHANGES_TOPIC) -> DataFrame:
     The null payloads that follow deletes, for the broker's own compaction, are skipped.
     """
     sent = messages.where((F.col("topic") == topic) & F.col("payload").isNotNull())
-    parsed = sent.withColumn("change", parse_object("payload"))
-    op, after = as_string(member("change", "op")), member("change", "after")
-    row = F.when(op == DELETE_OP, member("change", "before")).when(op.isin(*UPSERT_OPS), after)
+    parsed = sent.withColumn("change", parse_object("payload", CHANGE_SCHEMA))
+    op, after = as_string(F.col("change.op")), F.col("change.after")
+    row = F.when(op == DELETE_OP, F.col("change.before")).when(op.isin(*UPSERT_OPS), after)
     changes = parsed.select(
         as_integer(member(row, "order_id")).alias("order_id"),
         as_text(member(after, "user_id")).try_cast("bigint").alias("user_id"),
@@ -42,7 +43,7 @@ def parse_changes(messages: DataFrame, topic: str = CHANGES_TOPIC) -> DataFrame:
         parse_iso_timestamp(as_text(member(after, "created_at"))).alias("created_at"),
         as_text(member(after, "total_amount")).try_cast(MONEY).alias("total_amount"),
         (op == DELETE_OP).alias("deleted"),
-        as_integer(member("change", "lsn")).alias("last_lsn"),
+        as_integer(F.col("change.lsn")).alias("last_lsn"),
         "kafka_partition",
         "kafka_offset",
         "payload",

@@ -35,7 +35,8 @@ def orders_insert_only_merge(spark: SparkSession, data_dir: str, batch_start: st
     offered = batch.select("order_id", F.lit(False)).toDF(*added.columns)
     results = added.union(offered).groupBy("order_id").agg(F.max("added").alias("added"))
     outcome = F.when(F.col("added"), "inserted").when(~F.col("added"), "ignored").otherwise("untouched")
-    return table.read().join(results, "order_id", "left").select(*TRACKED_COLUMNS, "extracted_at", outcome.alias("outcome"))
+    explained = table.read().join(results, "order_id", "left")
+    return explained.select(*TRACKED_COLUMNS, "extracted_at", outcome.alias("outcome"))
 
 
 def orders_upsert_merge(spark: SparkSession, data_dir: str, batch_start: str = BATCH_START) -> DataFrame:

@@ -12,15 +12,11 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.limits import PAIRS_PER_ROW, TILE_ROWS
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-PAIRS_PER_ROW_SETTING = "spark.tillhouse.pairsPerRow"
-# Splitting a row again costs about as much as checking this many pairs.
-PAIRS_PER_ROW = 64
-TILE_ROWS = 1_000
-
 Split = Callable[[DataFrame], DataFrame]
 
 
@@ -63,12 +59,11 @@ def pairs_within(rows: DataFrame, group: str, item: str) -> DataFrame:
 
 
 def _crowded_blocks(rows: DataFrame) -> DataFrame:
-    limit = float(rows.sparkSession.conf.get(PAIRS_PER_ROW_SETTING, str(PAIRS_PER_ROW)))
     sizes = rows.groupBy("block").agg(
         F.count_if("is_left").alias("left_rows"), F.count_if("is_right").alias("right_rows")
     )
     left, right = F.col("left_rows").cast("double"), F.col("right_rows")
-    return materialize(sizes.where(left * right > limit * (left + right)))
+    return materialize(sizes.where(left * right > PAIRS_PER_ROW.of(rows) * (left + right)))
 
 
 def _pairs(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
@@ -80,7 +75,7 @@ def _pairs(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
 
 def _tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
     """Put each item in one strip of its block's grid, and copy it to every tile of that strip."""
-    strips = {name: F.ceil(F.col(f"{name}_rows") / TILE_ROWS) for name in (side, other)}
+    strips = {name: F.ceil(F.col(f"{name}_rows") / TILE_ROWS.of(rows)) for name in (side, other)}
     placed = rows.withColumn(f"{side}_strip", F.pmod(F.xxhash64("item"), strips[side]))
     placed = placed.withColumn(f"{other}_strip", F.explode(F.sequence(F.lit(0), strips[other] - 1)))
     return placed.withColumn("block", F.struct("block", "left_strip", "right_strip"))

@@ -15,22 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.limits import EDGES_PER_TASK
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-EDGES_PER_TASK_SETTING = "spark.tillhouse.edgesPerTask"
-EDGES_PER_TASK = 500_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the edges ``(a, b)``: one row of ``node`` and ``component``, its smallest node.
 
     Nodes are numbers or text. A node whose only edges lead to itself or to null has no row.
     """
-    limit = int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(EDGES_PER_TASK)))
     edges = _simple_graph(edges)
     passes: list[DataFrame] = []
-    while edges.count() > limit:
+    while edges.count() > EDGES_PER_TASK.of(edges):
         passes.append(_choose_parents(edges, seed=len(passes)))
         edges = _simple_graph(relabel_edges(edges, passes[-1], "node", "parent"))
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key is hot, and spare a large table its shuffle where they can."""
 
 from __future__ import annotations
 
@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
+from tillhouse.limits import BROADCAST_BYTES
+from tillhouse.storage.scratch import materialize
+
+# What a broadcast hash table needs for a row beside its values.
+ROW_OVERHEAD_BYTES = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key.
@@ -18,3 +25,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     keys = [keys] if isinstance(keys, str) else list(keys)
     restated = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
     return rows.join(table.withColumns(restated), keys, how)
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all of its columns."""
+    return lookup(rows, keys, keys.columns, "left_semi")
+
+
+def key_set(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some columns, computed once, to pick rows from larger tables with ``among``."""
+    return broadcast_if_small(materialize(rows.select(*columns).distinct()))
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure stored or materialized keys, and mark them for broadcast if they are within ``BROADCAST_BYTES``.
+
+    Adaptive execution would only learn their size after it had begun to shuffle the other side of the join. A session
+    that has turned broadcast joins off gets none.
+    """
+    if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return keys
+    size = keys.agg(total(F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES)).first()[0]
+    return F.broadcast(keys) if size <= BROADCAST_BYTES.of(keys) else keys

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.blocking import matching_pairs, on_both_sides
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 GRAM = 3
@@ -22,9 +23,10 @@ GRAM = 3
 BAND_WIDTHS = (7, 3, 3)
 
 
-def grams(text: Column) -> Column:
-    """The distinct runs of three code points."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1))
+def gram_set(text: Column | str) -> Column:
+    """The distinct runs of three code points, each as a 64-bit hash."""
+    runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1)
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
 def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.05) -> DataFrame:
@@ -34,20 +36,20 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.05) -
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    rows = on_both_sides(texts.where(F.length("text") >= GRAM).select(F.col("text").alias("item")))
+    long_enough = texts.where(F.length("text") >= GRAM).select("text", gram_set("text").alias("grams"))
+    # Each text is filed under dozens of bands, so a number travels in its place.
+    sets = materialize(long_enough.withColumn("item", F.monotonically_increasing_id()))
     splits = (
         partial(_split, seed, width, _bands_needed(threshold, width, miss_rate / len(BAND_WIDTHS)))
         for seed, width in enumerate(BAND_WIDTHS)
     )
-    left, right = F.col("left"), F.col("right")
-    candidates = matching_pairs(rows, splits, left < right)
-    sets = F.array(F.struct(grams(left).alias("a"), grams(right).alias("b")))
-    similarity = F.explode(F.transform(sets, lambda pair: _jaccard(pair.a, pair.b)))
-    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
-
-
-def _jaccard(a: Column, b: Column) -> Column:
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    pairs = matching_pairs(on_both_sides(sets.drop("text")), splits, F.col("left") < F.col("right"))
+    for side in ("left", "right"):
+        found = lookup(pairs.withColumnRenamed(side, "item"), sets, "item", "inner").drop("item")
+        pairs = found.withColumnsRenamed({"text": side, "grams": f"{side}_grams"})
+    both = ("left_grams", "right_grams")
+    similarity = (F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))).alias("similarity")
+    return pairs.select("left", "right", similarity).where(F.col("similarity") >= threshold)
 
 
 def _bands_needed(threshold: float, width: int, miss_rate: float) -> int:
@@ -69,7 +71,6 @@ def _split(seed: int, width: int, bands: int, rows: DataFrame) -> DataFrame:
         bounds = np.arange(len(gram_hashes) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(bounds, keys.T.ravel().view(np.int64))
 
-    hashed = F.transform(grams(F.col("item")), lambda gram: F.xxhash64(gram))
-    signed = materialize(rows.withColumn("_keys", band_keys(hashed)))
+    signed = materialize(rows.withColumn("_keys", band_keys("grams")))
     filed = signed.withColumn("_key", F.explode("_keys"))
     return filed.withColumn("block", F.xxhash64("block", "_key")).drop("_keys", "_key")

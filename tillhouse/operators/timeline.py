@@ -2,31 +2,34 @@
 
 An ordinary window sorts all rows of a key in one task. Here the keys are counted first, and the rows of hot
 keys are cut into slices of time that different tasks sort. Each slice starts from one extra row that carries
-the totals of all earlier slices, so the result is the same as that of the uncut window. In a slice that is still too
-large, as a stuck clock makes it, rows of the same instant are combined first and get their result by a join.
+the totals of all earlier slices, so the result is the same as that of the uncut window. No cut can part rows of the
+same instant, as a stuck clock makes them: those are combined first and get their result by a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.rows import quoted
 from tillhouse.functions.times import micros
+from tillhouse.limits import HOT_KEY_ROWS
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
-HOT_KEY_ROWS = 100_000
 # Only the largest keys are sliced. Any other holds less than 1/10,000 of the rows and is sorted whole.
 MOST_SLICED_KEYS = 10_000
-SLICE = timedelta(minutes=10)
+# Cuts fall at random, so slices aim at a fraction of the rows that a task may sort.
+SLICES_PER_TASK = 10
+MOST_SLICES = 50_000
 
 # Columns with F.sum, F.min or F.max: aggregates that can also combine their own partial results.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -99,14 +102,18 @@ class Timeline:
 
     def _accumulate(self, rows: DataFrame, totals: Totals, frame_end: int) -> DataFrame:
         """Total the columns in order of ``_at``, up to ``frame_end`` microseconds from each row."""
+        whole = rows.withColumns(_so_far(totals, self.keys, "_at", frame_end))
         if not self.hot:
-            return rows.withColumns(_so_far(totals, self.keys, "_at", frame_end)).drop("_at")
+            return whole.drop("_at")
+        is_hot = _hashes_to(self.keys, self.hot)
+        sliced = self._accumulate_slices(_cut(materialize(rows.where(is_hot))), totals, frame_end)
+        # With a filter on both sides, the next calculation on these keys reads only the side that it needs.
+        return whole.where(~is_hot).unionByName(sliced.where(is_hot).drop("_slice")).drop("_at")
 
+    def _accumulate_slices(self, rows: DataFrame, totals: Totals, frame_end: int) -> DataFrame:
         groups = (*self.keys, "_slice")
-        is_hot = _hashes_to(self.keys, self.hot)
-        rows = rows.withColumn("_slice", F.when(is_hot, F.floor(F.col("_at") / micros(SLICE))))
         extent = [(F.min("_at") - 1).alias("_at"), F.count("*").alias("_rows")]
-        slices = rows.where(is_hot).groupBy(*groups).agg(*extent, *_combined(totals))
+        slices = rows.groupBy(*groups).agg(*extent, *_combined(totals))
         carries = materialize(slices.withColumns(_so_far(totals, self.keys, "_slice", -1)))
 
         def within_slices(part: DataFrame) -> DataFrame:
@@ -115,18 +122,25 @@ class Timeline:
 
         dense = _oversized(carries.withColumn("_hash", F.xxhash64(*groups)))
         if not dense:
-            return within_slices(rows).drop("_at", "_slice")
+            return within_slices(rows)
         is_dense, instant = _hashes_to(groups, dense), F.struct(*self.keys, "_at").alias("_instant")
         instants = within_slices(rows.where(is_dense).groupBy(*groups, "_at").agg(*_combined(totals)))
         crowd = rows.where(is_dense).drop(*totals).select("*", instant)
         answered = lookup(crowd, instants.select(instant, *totals), "_instant").drop("_instant")
-        return within_slices(rows.where(~is_dense)).unionByName(answered).drop("_at", "_slice")
+        return within_slices(rows.where(~is_dense)).unionByName(answered)
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """Add ``_slice``, which rises with ``_at``. The cuts are the times of a few rows, so they follow any bursts."""
+    share = min(1.0, SLICES_PER_TASK / HOT_KEY_ROWS.of(rows), MOST_SLICES / max(1, rows.count()))
+    cuts = {float(at) for (at,) in rows.select("_at").dropna().sample(share, seed=0).collect()} or {0.0}
+    slicer = Bucketizer(splits=[-math.inf, *sorted(cuts), math.inf], inputCol="_at", outputCol="_slice")
+    return slicer.transform(rows).withColumn("_slice", F.coalesce(F.col("_slice").cast("int"), F.lit(-1)))
 
 
 def _oversized(sizes: DataFrame) -> tuple[int, ...]:
     """The ``_hash`` of the groups that have too many ``_rows`` for one task."""
-    limit = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MOST_SLICED_KEYS)
+    largest = sizes.where(F.col("_rows") > HOT_KEY_ROWS.of(sizes)).orderBy(F.desc("_rows")).limit(MOST_SLICED_KEYS)
     return tuple(row[0] for row in largest.select("_hash").collect())
 
 

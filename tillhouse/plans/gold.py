@@ -9,14 +9,13 @@ from tillhouse.analytics.sales import sales_cube
 from tillhouse.identity.graph import MASTER
 from tillhouse.identity.upkeep import reassigned
 from tillhouse.operators.evolution import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, key_set
 from tillhouse.plans.run import Intake, Run
 from tillhouse.plans.silver import customer_intake, touched_customers
 from tillhouse.risk.features import scorable_orders
 from tillhouse.risk.scores import customer_risk, last_order_date, save_customer_risk
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.merge import insert_new, merge
-from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.dimensions import date_dimension, load_products, load_stores, load_users
 from tillhouse.warehouse.facts import event_facts, load_order_facts, order_facts
 
@@ -72,9 +71,9 @@ def build_order_facts(lake: Lakehouse, run: Run) -> None:
         touched = [intake.changes(unified)]
         for name, column in DIMENSIONS.items():
             if intake.moved(lake[name]):
-                touched.append(lookup(lines, intake.changes(lake[name]).select(column).distinct(), column, "left_semi"))
-        order_ids = materialize(union_all(rows.select("order_id") for rows in touched).distinct())
-        lines = lookup(lines, order_ids, "order_id", "left_semi")
+                touched.append(among(lines, key_set(intake.changes(lake[name]), column)))
+        order_ids = key_set(union_all(rows.select("order_id") for rows in touched), "order_id")
+        lines = among(lines, order_ids)
     load_order_facts(target, order_facts(lines, *read_dimensions(lake)), order_ids, intake.marks)
 
 

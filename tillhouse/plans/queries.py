@@ -61,5 +61,6 @@ def lakehouse_incremental_run(spark: SparkSession, data_dir: str, batch_start: s
         run_jobs(lake, run, ["gold.fact_orders"])
 
     customers = lake["silver.orders_unified"].read().select(*LINE_KEY, MASTER)
-    sales = channel_sales(lake["gold.fact_orders"].read().join(customers, list(LINE_KEY), "left"), F.col("order_date_key"))
+    facts = lake["gold.fact_orders"].read().join(customers, list(LINE_KEY), "left")
+    sales = channel_sales(facts, F.col("order_date_key"))
     return sales.select("order_date_key", "source_channel", "order_count", "line_count", "revenue", "customer_count")

@@ -15,7 +15,7 @@ from tillhouse.identity.graph import MASTER, assign_masters
 from tillhouse.identity.upkeep import reassigned, update_graph
 from tillhouse.inventory.stock import COUNT_KEY, rejected_counts, valid_counts
 from tillhouse.operators.evolution import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, key_set, lookup
 from tillhouse.operators.ranking import latest_by_key
 from tillhouse.plans.run import Intake, Run
 from tillhouse.storage.lakehouse import Lakehouse
@@ -57,8 +57,8 @@ def touched_customers(lake: Lakehouse, intake: Intake) -> tuple[DataFrame, DataF
     if not intake.first:
         active = assign_masters(intake.changes(records), graph, "inner").select(MASTER)
         retired = intake.changes(lake["silver.master_merges"]).select("retired_master_id")
-        masters = materialize(active.union(retired).distinct())
-        graph = lookup(graph, masters, MASTER, "left_semi")
+        masters = key_set(active.union(retired), MASTER)
+        graph = among(graph, masters)
     return assign_masters(records.read(), graph, "inner"), masters
 
 
@@ -128,12 +128,13 @@ def unify_orders(lake: Lakehouse, run: Run) -> None:
     if not intake.first:
         touched = [intake.changes(orders)]
         if intake.moved(items):
-            touched.append(items.read().join(intake.changes(items), "item_id", "left_semi"))
+            touched.append(among(items.read(), key_set(intake.changes(items), "item_id")))
         if intake.moved(products):
             touched.append(_relisted(target.read(), headers, products.read()))
         ids = union_all(rows.select(F.col("order_id").cast("string")) for rows in touched)
-        order_ids = materialize(ids.distinct())
-        headers = headers.join(order_ids, "order_id", "left_semi")
+        order_ids = key_set(ids, "order_id")
+        headers = among(headers, order_ids)
+        current_items = among(current_items.withColumn("order_id", F.col("order_id").cast("string")), order_ids)
     lines = order_lines(headers, current_items, products.read()).select(*LINE_COLUMNS)
     merge(target, lines, LINE_KEY, scope=order_ids, marks=intake.marks, log_keys=True)
 
@@ -166,5 +167,5 @@ def validate_stock_counts(lake: Lakehouse, run: Run) -> None:
     if intake.pending:
         deliveries = bronze.read()
         if not intake.first:
-            deliveries = lookup(deliveries, intake.changes(bronze).select(*COUNT_KEY).distinct(), COUNT_KEY, "left_semi")
+            deliveries = among(deliveries, key_set(intake.changes(bronze), *COUNT_KEY))
         merge(target, valid_counts(deliveries), COUNT_KEY, marks=intake.marks)

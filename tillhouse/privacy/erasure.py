@@ -16,7 +16,7 @@ from tillhouse.cleanse.customers import buyer_records
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.rows import any_of
 from tillhouse.identity.graph import MASTER, assign_masters
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, broadcast_if_small, key_set, lookup
 from tillhouse.privacy.requests import ERASURE, requests_of, subjects_of
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.merge import insert_new
@@ -74,14 +74,13 @@ DERIVED_TABLES = (
 
 def erased_ids(masters: DataFrame, graph: DataFrame, orders: DataFrame, documents: DataFrame) -> dict[str, DataFrame]:
     """The ids of everything that belongs to the masters, by kind. An order counts if it ever had their account."""
-    theirs = materialize(lookup(graph, masters, MASTER, "left_semi"))
-    ids = {
+    theirs = broadcast_if_small(materialize(among(graph, masters)))
+    return {
         "master": masters,
         "account": theirs.where(F.col("identifier_type") == "user_id").select("identifier_value"),
-        "order": assign_masters(orders.select("order_id", "user_id"), theirs, "inner").select("order_id").distinct(),
-        "document": assign_masters(buyer_records(documents), theirs, "inner").select("record_id").distinct(),
+        "order": key_set(assign_masters(orders.select("order_id", "user_id"), theirs, "inner"), "order_id"),
+        "document": key_set(assign_masters(buyer_records(documents), theirs, "inner"), "record_id"),
     }
-    return {kind: materialize(rows) for kind, rows in ids.items()}
 
 
 def flag_erased(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.functions.jsontext import TIMESTAMP_OPTIONS, row_json
 from tillhouse.identity.graph import GRAPH_KEY, MASTER
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.history import number_versions
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among
 from tillhouse.operators.timeline import Timeline
 
 EXPORT_COLUMNS = {
@@ -41,7 +41,7 @@ def subject_records(
     """The subjects' identifiers, profile versions, order lines and events, each row whole as JSON."""
 
     def theirs(rows: DataFrame) -> DataFrame:
-        return lookup(rows, subjects, MASTER, "left_semi").withColumn("record_json", row_json(*rows.columns))
+        return among(rows, subjects).withColumn("record_json", row_json(*rows.columns))
 
     def section(name: str, rows: DataFrame, key: Column, time: str) -> DataFrame:
         return rows.select(MASTER, F.lit(name), key.cast("string"), time, "record_json").toDF(*EXPORT_COLUMNS)

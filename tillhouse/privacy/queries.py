@@ -18,7 +18,6 @@ from tillhouse.privacy.export import read_export, subject_records, write_export
 from tillhouse.privacy.requests import ACCESS, ERASURE, subjects_of
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.layout import months
-from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.dimensions import load_users
 from tillhouse.warehouse.facts import EVENT_FACT_COLUMNS
 
@@ -29,7 +28,7 @@ def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension, requests = lake["gold.dim_users"], views.raw("privacy_requests")
     load_users(dimension, views.customer_sightings)
 
-    masters = materialize(subjects_of(requests, views.graph, ERASURE))
+    masters = subjects_of(requests, views.graph, ERASURE)
     erasure.log_erasures(lake["audit.erasures"], requests, views.graph, dimension.read())
     erasure.anonymize(dimension, erasure.CUSTOMER_DIMENSION, masters)
     flagged = erasure.flag_erased(dimension.read(), MASTER, masters)
@@ -78,7 +77,7 @@ def privacy_subject_export(
     lake, views = Lakehouse.scratch(spark), Views(spark, data_dir)
     folder, dimension = folder or lake.folder.locate("export"), lake["gold.dim_users"]
     load_users(dimension, views.customer_sightings)
-    subjects = materialize(subjects_of(views.raw("privacy_requests"), views.graph, ACCESS))
+    subjects = subjects_of(views.raw("privacy_requests"), views.graph, ACCESS)
     events = views.event_facts.select(*EVENT_FACT_COLUMNS)
     write_export(subject_records(subjects, views.graph, dimension.read(), views.lines, events), folder, file_format)
     return read_export(spark, folder, file_format)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.text import folded
 from tillhouse.identity.graph import MASTER, assign_masters
+from tillhouse.operators.joins import key_set
 
 ERASURE, ACCESS = "erasure", "access"
 
@@ -16,5 +17,5 @@ def requests_of(requests: DataFrame, graph: DataFrame, request_type: str) -> Dat
 
 
 def subjects_of(requests: DataFrame, graph: DataFrame, request_type: str) -> DataFrame:
-    """The distinct masters that made a request of one type."""
-    return requests_of(requests, graph, request_type).select(MASTER).dropna().distinct()
+    """The ``key_set`` of the masters that made a request of one type."""
+    return key_set(requests_of(requests, graph, request_type).dropna(subset=[MASTER]), MASTER)

@@ -7,11 +7,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import later_than
 
 LATE_AFTER = timedelta(minutes=10)
-# Offsets are folded in ranges of 2^20, those in ranges of 2^40, and those into the whole partition.
-RANGE_BITS = (20, 40)
+# Offsets are folded in words of 2^6, those in ranges of 2^18 and 2^34, and those into the whole partition.
+WORD_BITS = 6
+RANGE_BITS = (18, 34)
 
 
 def is_late(allowance: timedelta = LATE_AFTER) -> Column:
@@ -20,16 +22,22 @@ def is_late(allowance: timedelta = LATE_AFTER) -> Column:
 
 
 def audit_offsets(bronze: DataFrame, allowance: timedelta = LATE_AFTER) -> DataFrame:
-    """Lost, doubled and late messages per topic partition. No task ever sorts a whole partition."""
-    offset = F.col("kafka_offset")
-    stretches = bronze.groupBy("kafka_partition", offset).agg(
-        offset.alias("first_offset"),
-        offset.alias("last_offset"),
-        F.lit(1).alias("message_count"),
-        (F.count("*") - 1).alias("repeated_rows"),
-        F.lit(0).alias("gap_count"),
-        F.lit(0).alias("largest_gap"),
-        F.least(F.count_if(is_late(allowance)), F.lit(1)).alias("late_messages"),
+    """Lost, doubled and late messages per topic partition.
+
+    Each offset sets one bit of a word before the shuffle, and no task ever sorts a whole partition.
+    """
+    offset, word = F.col("kafka_offset"), F.shiftright("kafka_offset", WORD_BITS)
+    bit = F.expr(f"shiftleft(1L, int(pmod(kafka_offset, {2**WORD_BITS})))")
+    landed = F.bit_or(bit)
+    gaps = F.regexp_extract_all(F.bin(landed), F.lit("0+(?=1)"), 0)
+    stretches = bronze.groupBy("kafka_partition", word).agg(
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+        F.bit_count(landed).alias("message_count"),
+        (F.count("*") - F.bit_count(landed)).alias("repeated_rows"),
+        F.size(gaps).alias("gap_count"),
+        or_zero(F.length(F.array_max(gaps))).alias("largest_gap"),
+        F.bit_count(F.bit_or(F.when(is_late(allowance), bit).otherwise(0))).alias("late_messages"),
     )
     for bits in RANGE_BITS:
         ranged = stretches.withColumn("range_no", F.shiftright("first_offset", bits))

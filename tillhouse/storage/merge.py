@@ -1,4 +1,8 @@
-"""Merges into a stored table. Only the partitions that lose or gain a row are rewritten."""
+"""Merges into a stored table.
+
+Only the partitions that lose or gain a row are rewritten. The keys of a small batch are broadcast, so that the table
+is scanned for them and not shuffled.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import differs_from
-from tillhouse.operators.evolution import conform, evolve_schema
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.evolution import conform, evolve_schema, union_all
+from tillhouse.operators.joins import among, broadcast_if_small
 from tillhouse.storage.layout import partition_path
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
@@ -37,8 +41,9 @@ def insert_new(
     the same partition, so that only the batch's partitions need to be searched.
     """
     if table.partitions:
-        searched = table.partitions_of(batch) if keys_stay_put else None
-        batch = batch.join(table.read(partitions=searched), list(keys), "left_anti")
+        batch = materialize(batch)
+        searched = table.read(partitions=table.partitions_of(batch) if keys_stay_put else None)
+        batch = batch.join(_with_keys_of(searched, batch, keys), list(keys), "left_anti")
     table.append(batch, marks)
 
 
@@ -69,48 +74,47 @@ def merge(
     scope: DataFrame | None = None,
     marks: Marks | None = None,
     log_keys: bool = False,
-) -> DataFrame:
+) -> None:
     """Upsert a batch that has one row per key, and no null keys, in one commit.
 
     A batch row replaces the stored row whole if ``update`` says so: by default, if any value differs.
-    ``scope`` holds values of some of the key columns, among them those of all stored keys in the batch, and says that
-    the batch is complete for them: their stored rows that it lacks are deleted. With ``log_keys`` the changed keys are
-    kept for later layers.
-
-    Returns the changed keys, each with its ``outcome``: ``inserted``, ``updated`` or ``deleted``.
+    ``scope`` is a ``key_set`` of some of the key columns that covers all stored keys in the batch. It says that the
+    batch is complete for these values: their stored rows that it lacks are deleted. With ``log_keys`` the changed keys
+    are kept for later layers.
     """
     keys = list(keys)
     if not table.partitions:
         table.overwrite(batch, marks)
-        return table.read().select(*keys, F.lit("inserted").alias("outcome"))
+        return
 
     update = update or when_changed([name for name in batch.columns if name not in keys])
     changes = materialize(_changes(table, batch, keys, update, scope))
-    touched = changes.select(F.explode(F.array_compact(F.array("_from", "_to")))).distinct()
-    partitions = {row[0] for row in touched.collect()}
-    if partitions:
-        leaving = changes.where(F.col("_from").isNotNull())
-        arriving = changes.where(F.col("_to").isNotNull()).drop("_from", "_to")
-        staying = table.read(partitions=partitions).join(leaving, keys, "left_anti")
-        rows = staying.unionByName(arriving, allowMissingColumns=True)
-        table.replace(rows, partitions, marks, changes.select(*keys) if log_keys else None)
-    else:
+    touched = changes.select(F.explode(F.array("_from", "_to"))).dropna().distinct()
+    partitions = {partition for (partition,) in touched.collect()}
+    if not partitions:
         table.advance(marks)
-    outcome = F.when(F.col("_from").isNull(), "inserted").when(F.col("_to").isNull(), "deleted")
-    return changes.select(*keys, outcome.otherwise("updated").alias("outcome"))
+        return
+    leaving = broadcast_if_small(changes.where(F.col("_from").isNotNull()).select(*keys))
+    arriving = changes.where(F.col("_to").isNotNull()).drop("_from", "_to")
+    staying = table.read(partitions=partitions).join(leaving, keys, "left_anti")
+    table.replace(union_all([staying, arriving]), partitions, marks, changes.select(*keys) if log_keys else None)
 
 
-def _changes(
-    table: Table, batch: DataFrame, keys: list[str], update: UpdateRule, scope: DataFrame | None
-) -> DataFrame:
+def _changes(table: Table, batch: DataFrame, keys: list[str], update: UpdateRule, scope: DataFrame | None) -> DataFrame:
     """The rows that change, with the partition each leaves (``_from``) and enters (``_to``)."""
     schema = evolve_schema(table.schema, batch.schema)
+    batch, stored = conform(batch, schema), conform(table.read(), schema)
+    if scope is None:
+        batch = materialize(batch)
+        stored = _with_keys_of(stored, batch, keys)
+    else:
+        stored = among(stored, scope)
     place = partition_path(table.layout)
-    incoming = conform(batch, schema).withColumn("_to", place)
-    stored = conform(table.read(), schema)
-    if scope is not None:
-        stored = lookup(stored, scope.distinct(), scope.columns, "left_semi")
     stored = stored.select(*keys, F.struct("*").alias("_stored"), place.alias("_from"))
-    paired = incoming.join(stored, keys, "left" if scope is None else "full")
+    paired = batch.withColumn("_to", place).join(stored, keys, "full")
     unmatched = F.col("_from").isNull() | F.col("_to").isNull()
     return paired.where(unmatched | update(F.col("_stored"))).drop("_stored")
+
+
+def _with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stored.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")

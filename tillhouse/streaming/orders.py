@@ -12,7 +12,7 @@ from tillhouse.cleanse.customers import buyer_records
 from tillhouse.identity.upkeep import update_graph
 from tillhouse.maintenance.change_feed import apply_changes
 from tillhouse.maintenance.orders import upsert_orders
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among
 from tillhouse.operators.ranking import first_by_key
 from tillhouse.operators.timeline import Timeline
 from tillhouse.risk.features import VELOCITY_WINDOW, with_event_velocity
@@ -53,7 +53,9 @@ class BurstWatch:
     flags: Table
     threshold: int = BURST_EVENTS
 
-    def start(self, extracts: DataFrame, events: DataFrame, run: StreamRun, memory: str | None = None) -> StreamingQuery:
+    def start(
+        self, extracts: DataFrame, events: DataFrame, run: StreamRun, memory: str | None = None
+    ) -> StreamingQuery:
         """Watch both streams, which come in order of arrival. See ``with_sightings`` for ``memory``."""
         sightings = with_sightings(events.drop("metadata", "event_type"), memory)
         return run.each_joint_batch({"extracts": extracts, "events": sightings}, self._judge)
@@ -70,11 +72,11 @@ class BurstWatch:
         reach = events.select("account", F.explode(F.array(happened, happened + VELOCITY_WINDOW)))
         touched = batch["extracts"].select(account, placed).dropna().union(reach)
         nearby = self.orders.read(partitions=self.orders.partitions_of(touched)).where(placed.isNotNull())
-        affected = materialize(lookup(nearby, touched.select("account").distinct(), "account", "left_semi"))
+        affected = materialize(among(nearby, touched.select("account").distinct()))
 
         lead_up = affected.select(F.explode(F.array(placed - VELOCITY_WINDOW, placed)).alias("event_timestamp"))
         activity = self.activity.read(partitions=self.activity.partitions_of(lead_up))
-        activity = materialize(lookup(activity, affected.select("account").distinct(), "account", "left_semi"))
+        activity = materialize(among(activity, affected.select("account").distinct()))
         timeline = Timeline.of(["account"], affected, activity)
         judged = with_event_velocity(affected, activity, timeline, "created_at").drop("account")
         merge(self.flags, judged.where(F.col("event_velocity") >= self.threshold), ["order_id"], marks=marks)

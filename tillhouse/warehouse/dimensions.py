@@ -50,7 +50,7 @@ def load_users(
     versions = customer_versions(records)
     stored = dimension.read() if dimension.exists else None
     if masters is None and stored is not None:
-        masters = stored.select(MASTER)
+        masters = stored.select(MASTER).distinct()
     keyed = assign_keys(versions, VERSION_KEY, "user_key", stored).withColumn("last_updated", F.current_timestamp())
     changed = when_changed(versions.columns)
     merge(dimension, keyed, VERSION_KEY, update=changed, scope=masters, marks=marks, log_keys=True)
