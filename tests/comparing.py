@@ -61,9 +61,9 @@ def _assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     with duckdb.connect() as connection:
         connection.register("actual", actual)
         connection.register("expected", expected)
-        mismatch = connection.sql(
+        mismatches = connection.sql(
             f"SELECT a::VARCHAR, e::VARCHAR FROM (FROM actual ORDER BY {order}) a"
-            f" POSITIONAL JOIN (FROM expected ORDER BY {order}) e WHERE NOT ({' AND '.join(same)}) LIMIT 1"
-        ).fetchone()
-    assert mismatch is None, f"{actual.num_rows} rows for {expected.num_rows}: found {mismatch[0]}, not {mismatch[1]}"
+            f" POSITIONAL JOIN (FROM expected ORDER BY {order}) e WHERE NOT ({' AND '.join(same)}) LIMIT 3"
+        ).fetchall()
+    assert not mismatches, f"{actual.num_rows} rows for {expected.num_rows}; found and expected: {mismatches}"
     assert actual.num_rows == expected.num_rows
