@@ -11,7 +11,7 @@ from tillhouse.cleanse.events import ADD_TO_CART, CLICK, VIEW
 from tillhouse.functions.numbers import money_total, or_zero, ratio
 from tillhouse.functions.times import later_than
 from tillhouse.identity.graph import MASTER
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, lookup
 from tillhouse.operators.ranking import first_by_key
 from tillhouse.operators.timeline import Timeline, trailing_spans
 from tillhouse.storage.scratch import materialize
@@ -95,8 +95,9 @@ def viewed_then_bought_in_store(lines: DataFrame, events: DataFrame, within: tim
     in_store = lines.where(F.col("source_channel") == "pos").dropna(subset=keys)
     bought = materialize(in_store.select(*columns, "order_timestamp"))
     seen = events.where(F.col("event_type") == VIEW).select(*keys, F.col("event_timestamp").alias("last_viewed_at"))
-    views = materialize(seen).dropna()
+    # Narrowed by customer alone: a condition on the product would have the metadata parsed twice.
+    views = materialize(among(seen, bought.select(MASTER).distinct())).dropna()
     spans = trailing_spans(views, "last_viewed_at", within, same_instant=False)
     timeline = Timeline.of(keys, bought, views)
-    counted = timeline.count_covering(bought, "order_timestamp", spans, "view_count", latest=["last_viewed_at"])
+    counted = timeline.count_covering(bought, "order_timestamp", {"view_count": spans}, latest=["last_viewed_at"])
     return counted.where(F.col("view_count") > 0).select(*columns, "view_count", "last_viewed_at")

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.analytics import sales
 from tillhouse.analytics.behaviour import active_users, sessions
 from tillhouse.analytics.customers import channel_combinations, full_profiles, funnel, viewed_then_bought_in_store
-from tillhouse.analytics.sales import TOP_PRODUCTS, best_sellers, loyalty_sales, sales_cube, store_sales
 from tillhouse.cleanse.customers import account_history
+from tillhouse.cleanse.events import ADD_TO_CART, VIEW
 from tillhouse.cleanse.orders import item_lines
+from tillhouse.cleanse.products import map_listings
 from tillhouse.identity.graph import MASTER
+from tillhouse.plans.gold import read_dimensions
+from tillhouse.plans.jobs import build_from_folder
 from tillhouse.plans.views import Views
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.lakehouse import Lakehouse
@@ -26,20 +31,33 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored revenue, units and orders by month, channel and category, with all subtotals."""
     views, table = Views(spark, data_dir), Lakehouse.scratch(spark)["gold.sales_summary"]
-    table.overwrite(sales_cube(views.anonymous_lines, views.products))
+    table.overwrite(sales.sales_cube(views.anonymous_lines, views.products))
     return table.read()
 
 
+def star_schema_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly sales by weekend, city, category and loyalty status, as a dashboard reads them from the star schema."""
+    lake = build_from_folder(Lakehouse.scratch(spark), data_dir, "gold.fact_orders", "gold.dim_date")
+    return sales.star_sales(lake["gold.fact_orders"].read(), lake["gold.dim_date"].read(), *read_dimensions(lake))
+
+
+def marketplace_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly marketplace revenue by category, with what only the mapping of misspelt titles can place."""
+    views = Views(spark, data_dir)
+    listings = map_listings(views.raw("marketplace_orders"), views.products)
+    return sales.marketplace_sales(views.conformed_orders, listings, views.products)
+
+
 def store_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and year-to-date revenue of each store, with its growth and its share of the city."""
     views = Views(spark, data_dir)
-    return store_sales(views.latest_orders, views.stores)
+    return sales.store_sales(views.latest_orders, views.stores)
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str, count: int = TOP_PRODUCTS) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data_dir: str, count: int = sales.TOP_PRODUCTS) -> DataFrame:
     """The best-selling products of each category and month across all channels."""
     views = Views(spark, data_dir)
-    return best_sellers(views.anonymous_lines, views.products, count)
+    return sales.best_sellers(views.anonymous_lines, views.products, count)
 
 
 def loyalty_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +65,14 @@ def loyalty_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views(spark, data_dir)
     history = account_history(views.raw("user_extracts")).drop("version_no", "name", "email", "phone_number", "address")
     orders = views.latest_orders.select("user_id", "created_at", "total_amount")
-    return loyalty_sales(materialize(orders), materialize(history))
+    return sales.loyalty_sales(materialize(orders), materialize(history))
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's way from the first view to a cart to an order in any channel, within a week."""
     views = Views(spark, data_dir)
-    events = views.event_facts.select(MASTER, "event_type", "event_timestamp").dropna()
-    return funnel(materialize(events), views.orders)
+    steps = views.event_facts.where(F.col("event_type").isin(VIEW, ADD_TO_CART))
+    return funnel(materialize(steps.select(MASTER, "event_type", "event_timestamp").dropna()), views.orders)
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:

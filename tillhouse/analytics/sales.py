@@ -20,6 +20,10 @@ def _or_unknown(name: str) -> Column:
     return F.coalesce(name, F.lit(UNKNOWN)).alias(name)
 
 
+def _loyalty_status() -> Column:
+    return F.when(F.col("loyalty_id").isNull(), "non_member").otherwise("member")
+
+
 def sales_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, lines, units and revenue for every combination of month, channel and category.
 
@@ -97,7 +101,7 @@ def store_sales(orders: DataFrame, stores: DataFrame) -> DataFrame:
 
 def loyalty_sales(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly revenue by the account's loyalty status when it ordered and its status today."""
-    status = F.when(F.col("loyalty_id").isNull(), "non_member").otherwise("member")
+    status = _loyalty_status()
     today = history.where("is_current").select("user_id", status.alias("status_now"))
     timed = orders.where(F.col("created_at").isNotNull())
     then = lookup_as_of(timed, "created_at", history.withColumn("status_then", status), ["user_id"], ["status_then"])
@@ -110,3 +114,38 @@ def loyalty_sales(orders: DataFrame, history: DataFrame) -> DataFrame:
             money_total("total_amount").alias("revenue"),
         )
     )
+
+
+def star_sales(
+    facts: DataFrame, dates: DataFrame, users: DataFrame, products: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """Sales by an attribute of every dimension: quarter and weekend, city, category, and loyalty status at the time."""
+    described = {
+        "order_date_key": dates.withColumnRenamed("date_key", "order_date_key"),
+        "store_key": stores,
+        "product_key": products,
+        "user_key": users.select("user_key", _loyalty_status().alias("loyalty_status")),
+    }
+    for key, dimension in described.items():
+        facts = lookup(facts, dimension, key)
+    labels = map(_or_unknown, ("city", "category", "loyalty_status"))
+    return facts.groupBy("year_no", "quarter_no", "is_weekend", *labels).agg(
+        F.count_distinct("order_id").alias("order_count"),
+        total("quantity").alias("units"),
+        money_total("total_amount").alias("revenue"),
+    )
+
+
+def marketplace_sales(orders: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly revenue of each marketplace by category, and by how ``listings`` found the product behind the title."""
+    per_listing = (
+        orders.dropna(subset=["doc_id", "order_timestamp"])
+        .groupBy(utc_month("order_timestamp").alias("order_month"), "source_channel", "listing_name")
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
+    )
+    match_kind = F.coalesce("match_kind", F.lit("none")).alias("match_kind")
+    return (
+        lookup(lookup(per_listing, listings, "listing_name"), products, "product_id")
+        .groupBy("order_month", "source_channel", _or_unknown("category"), match_kind)
+        .agg(F.sum("orders").alias("order_count"), money_total("amount").alias("revenue"))
+    )

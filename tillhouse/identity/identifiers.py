@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleanse.customers import MARKETPLACE
-from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.numbers import or_zero, ratio
+from tillhouse.functions.times import utc_month
 from tillhouse.identity.graph import GRAPH_KEY, IDENTIFIER_COLUMNS, MASTER, master_id, stitch
 from tillhouse.operators.joins import among, lookup
 from tillhouse.storage.scratch import materialize
@@ -80,6 +81,25 @@ def resolve_buyers(buyers: DataFrame, graph: DataFrame) -> DataFrame:
     )
 
 
+def order_coverage(orders: DataFrame, graph: DataFrame) -> DataFrame:
+    """Per month and channel, how many orders are tied to a customer, to one with an account, and to a member."""
+    kind = F.col("identifier_type")
+    customers = graph.groupBy(MASTER).agg(
+        F.bool_or(kind == "user_id").alias("has_account"), F.bool_or(kind == "loyalty_id").alias("is_member")
+    )
+    return (
+        lookup(orders.where(F.col("order_timestamp").isNotNull()), customers, MASTER)
+        .groupBy(utc_month("order_timestamp").alias("order_month"), "source_channel")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count(MASTER).alias("identified_orders"),
+            F.count_if("has_account").alias("account_orders"),
+            F.count_if("is_member").alias("member_orders"),
+            ratio(F.count(MASTER), F.count("*")).alias("identified_share"),
+        )
+    )
+
+
 def _of_kind(identifiers: DataFrame, kind: str) -> DataFrame:
     """The identifiers of one type, with their value under the name it has on a record."""
     chosen = identifiers.where(F.col("identifier_type") == kind)

@@ -9,7 +9,13 @@ from tillhouse.cleanse.customers import latest_accounts
 from tillhouse.cleanse.orders import ORDER_COLUMNS
 from tillhouse.functions.numbers import or_zero
 from tillhouse.identity.graph import MASTER, assign_masters
-from tillhouse.identity.identifiers import SHARING_LIMIT, identifier_profile, resolve_buyers, stitch_ignoring
+from tillhouse.identity.identifiers import (
+    SHARING_LIMIT,
+    identifier_profile,
+    order_coverage,
+    resolve_buyers,
+    stitch_ignoring,
+)
 from tillhouse.identity.lookalikes import SIMILARITY_THRESHOLD, fuzzy_pairs, link_buyers, similar_pairs
 from tillhouse.identity.trust import stitch_by_trust
 from tillhouse.identity.upkeep import graph_outcomes, repointed, update_graph
@@ -31,6 +37,12 @@ def identity_identifiers(spark: SparkSession, data_dir: str, sharing_limit: int
     return identifier_profile(Views(spark, data_dir).sightings, sharing_limit)
 
 
+def identity_order_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's and channel's orders identity resolution ties to a customer."""
+    views = Views(spark, data_dir)
+    return order_coverage(views.orders, views.graph)
+
+
 def identity_batch_lookup(spark: SparkSession, data_dir: str, batch_start: str = BATCH_START) -> DataFrame:
     """The marketplace buyers from ``batch_start`` on, each resolved against the graph as it stood before."""
     batch = Views(spark, data_dir, since=batch_start).buyers

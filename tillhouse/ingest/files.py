@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.ingest.payloads import event_files
+from tillhouse.ingest.payloads import EVENT_COLUMNS, event_files
 from tillhouse.sources.landing import arriving_files, arriving_lines, csv_records
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.merge import insert_new
@@ -26,6 +26,8 @@ def load_csv_files(
     With ``keep_new_columns`` Bronze gains every further header column as text, and older rows read null in it.
     """
     declared = StructType.fromDDL(columns)
+    _declare(bronze, columns)
+    _declare(quarantine, "raw_line string, problem string")
 
     def load(lines: DataFrame, marks: Marks) -> None:
         records = materialize(csv_records(lines, declared, keep_new_columns))
@@ -41,6 +43,8 @@ def load_csv_files(
 def load_event_files(folder: str, bronze: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
     """Append the events of arriving JSON array files. A broken file, or one of no bytes, is quarantined whole."""
     spark = bronze.spark
+    _declare(bronze, EVENT_COLUMNS)
+    _declare(quarantine, "problem string")
 
     def load(files: DataFrame, marks: Marks) -> None:
         rows = materialize(event_files(files))
@@ -55,6 +59,10 @@ def load_event_files(folder: str, bronze: Table, quarantine: Table, run: StreamR
     return run.each_batch(arriving_files(spark, folder), load)
 
 
+def _declare(table: Table, columns: str) -> None:
+    table.create(StructType.fromDDL(f"file_name string, {columns}, ingestion_timestamp timestamp"))
+
+
 def _bronze_name(header: str) -> str:
     return f"source_{header}" if header.lower() in _OWN_COLUMNS else header
 

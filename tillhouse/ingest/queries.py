@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ingest.extracts import catch_up, ingest_increment, ingest_table
+from tillhouse.ingest.extracts import catch_up, ingest_increment
 from tillhouse.plans.dates import RUN_CUTOFFS
 from tillhouse.plans.jobs import run_jobs
 from tillhouse.plans.run import Run

@@ -16,10 +16,15 @@ ANOMALY_Z_SCORE = 1.5
 
 
 def store_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The units ``sold`` per store, product and order time. Returns count negatively."""
+    """``units_sold`` from the latest relational orders and their items."""
     placed = orders.select("order_id", "store_id", "created_at").dropna()
-    lines = lookup(items.select("order_id", "product_id", "quantity").dropna(), placed, "order_id", "inner")
-    return lines.groupBy(*SHELF, "created_at").agg(F.sum("quantity").alias("sold"))
+    return units_sold(lookup(items, placed, "order_id", "inner"))
+
+
+def units_sold(lines: DataFrame) -> DataFrame:
+    """The units ``sold`` per store, product and order time. Returns count negatively."""
+    complete = lines.select(*SHELF, "created_at", "quantity").dropna()
+    return complete.groupBy(*SHELF, "created_at").agg(F.sum("quantity").alias("sold"))
 
 
 def shrinkage(counts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -71,6 +76,7 @@ def theft_ranking(anomalies: DataFrame, stores: DataFrame) -> DataFrame:
         F.sum("units_sold").alias("units_sold"),
         ratio(F.count_if("is_anomaly"), F.count("*")).alias("anomaly_share"),
     )
+    # One row per store is left here, whatever the number of counts, so a single task can rank them.
     worst_first = Window.orderBy(F.desc("anomaly_share"), F.desc("total_loss"), "store_id")
     return per_store.join(stores, "store_id", "left").select(
         "store_id", "store_name", "city", *per_store.columns[1:], F.row_number().over(worst_first).alias("rank_no")

@@ -27,6 +27,22 @@ def snapshot_changes(users: DataFrame) -> DataFrame:
     return lookup(changes, calendar, "position").select("snapshot_time", "user_id", "change_kind", "changed_columns")
 
 
+def deleted_accounts(users: DataFrame) -> DataFrame:
+    """The accounts that are gone, each with ``deleted_at``: the first full extract after it was last seen."""
+    snapshots = users.where("full_extract").agg(F.collect_set("extracted_at")).scalar()
+    last_seen = users.groupBy("user_id").agg(F.max("extracted_at").alias("last_seen"))
+    missed = F.filter("snapshots", lambda taken_at: taken_at > F.col("last_seen"))
+    dated = last_seen.withColumn("snapshots", snapshots).select("user_id", F.array_min(missed).alias("deleted_at"))
+    return dated.dropna()
+
+
+def close_deleted(history: Table, users: DataFrame) -> None:
+    """End the current version of each deleted account in a stored history. No version ends before it begins."""
+    open_versions = history.read().where("is_current").join(deleted_accounts(users), "user_id")
+    closed = {"end_date": F.greatest("deleted_at", "effective_date"), "is_current": F.lit(False)}
+    merge(history, open_versions.withColumns(closed).drop("deleted_at"), HISTORY_KEY)
+
+
 def merge_account_changes(history: Table, earlier: DataFrame, batch: DataFrame, marks: Marks | None = None) -> None:
     """Merge a batch of user extracts into the stored history of the ``earlier`` ones.
 

@@ -12,6 +12,8 @@ from tillhouse.cleanse.orders import latest_orders
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total
 from tillhouse.functions.times import utc_month
 from tillhouse.operators.evolution import union_all
+from tillhouse.operators.joins import among, key_set
+from tillhouse.operators.ranking import latest_by_key
 from tillhouse.storage.merge import insert_new, merge, when_newer
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
@@ -27,6 +29,19 @@ def upsert_orders(table: Table, extracts: DataFrame, marks: Marks | None = None)
     merge(table, latest_orders(extracts), ["order_id"], update=when_newer("extracted_at"), marks=marks)
 
 
+def current_items(bronze: Table, order_ids: DataFrame | None = None) -> DataFrame:
+    """The last loaded state of each order item; given a ``key_set`` of orders, of the items that were ever in them."""
+    items = loaded = bronze.read()
+    if order_ids is not None:
+        loaded = loaded.withColumn("order_id", F.col("order_id").cast(order_ids.schema["order_id"].dataType))
+        items = among(loaded, order_ids)
+    if bronze.head.version == 1:
+        return items
+    if order_ids is not None:
+        items = among(loaded, key_set(items, "item_id"))
+    return latest_by_key(items, ["item_id"], ["run_id"])
+
+
 def reprocess_month(table: Table, orders: DataFrame, month: date) -> None:
     """Replace the stored orders of a month by those of ``orders``, in one commit.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleanse.customers import account_history
-from tillhouse.maintenance.accounts import history_outcomes, merge_account_changes, snapshot_changes
+from tillhouse.maintenance.accounts import close_deleted, history_outcomes, merge_account_changes, snapshot_changes
 from tillhouse.maintenance.change_feed import TRACKED_COLUMNS, apply_changes, remaining_orders, seed_orders
 from tillhouse.maintenance.orders import insert_orders, reprocess_month, revenue_restatements, upsert_orders
 from tillhouse.operators.comparison import compare
@@ -52,7 +52,7 @@ def orders_upsert_merge(spark: SparkSession, data_dir: str, batch_start: str = B
 def orders_change_feed_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the captured inserts, updates and deletes were applied in log order."""
     lake, views = Lakehouse.scratch(spark), Views(spark, data_dir)
-    table = lake["silver.order_states"]
+    table = lake["silver.order_replica"]
     seed_orders(table, views.latest_orders)
     apply_changes(table, lake["quarantine.order_changes"], views.raw("topic_messages"))
     return remaining_orders(table)
@@ -88,6 +88,14 @@ def users_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_changes(read_table(spark, data_dir, "user_extracts"))
 
 
+def users_scd_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored account history after ending the last version of each account that the full extracts lost."""
+    history, users = Lakehouse.scratch(spark)["silver.account_history"], read_table(spark, data_dir, "user_extracts")
+    history.overwrite(account_history(users))
+    close_deleted(history, users)
+    return history.read()
+
+
 def users_scd_late_merge(spark: SparkSession, data_dir: str, batch_start: str = BATCH_START) -> DataFrame:
     """The stored account history after merging later, partly back-dated changes, with each version's outcome."""
     history = Lakehouse.scratch(spark)["silver.account_history"]

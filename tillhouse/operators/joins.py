@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     table just aggregated by the same keys would skip. Restating the table's keys makes Spark shuffle it.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    restated = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
+    restated = {key: F.greatest(key, key) for key in keys}
     return rows.join(table.withColumns(restated), keys, how)
 
 

@@ -80,20 +80,16 @@ class Timeline:
         return self._read_off(rows, time, points, {name: F.sum}).withColumn(name, or_zero(name))
 
     def count_covering(
-        self, rows: DataFrame, time: str, spans: DataFrame, name: str, latest: Sequence[str] = ()
+        self, rows: DataFrame, time: str, spans: Mapping[str, DataFrame], latest: Sequence[str] = ()
     ) -> DataFrame:
-        """Add ``name``: how many of the key's spans cover ``time``.
+        """Add a column for each named set of ``spans``: how many of the key's spans cover ``time``.
 
-        Spans run from ``start`` to ``end``, in microseconds, both included. Of each span column in ``latest``
-        the row also gets the greatest value among the spans that have started.
+        Spans run from ``start`` to ``end``, in microseconds, both included. All sets are counted in one sort. Of each
+        span column in ``latest`` the row also gets the greatest value among the spans that have started.
         """
-        edges = F.array(
-            F.struct(F.col("start").alias("_at"), F.lit(1).alias(name)),
-            F.struct((F.col("end") + 1).alias("_at"), F.lit(-1).alias(name)),
-        )
-        points = spans.select(*self.keys, *latest, F.inline(edges))
-        counted = self._read_off(rows, time, points, {name: F.sum} | dict.fromkeys(latest, F.max))
-        return counted.withColumn(name, or_zero(name))
+        points = union_all(each.select(*self.keys, *latest, _steps(name)) for name, each in spans.items())
+        counted = self._read_off(rows, time, points, dict.fromkeys(spans, F.sum) | dict.fromkeys(latest, F.max))
+        return counted.withColumns({name: or_zero(name) for name in spans})
 
     def _read_off(self, rows: DataFrame, time: str, points: DataFrame, totals: Totals) -> DataFrame:
         probes = rows.withColumns({"_at": F.unix_micros(time), "_probe": F.lit(True)})
@@ -130,6 +126,13 @@ class Timeline:
         return within_slices(rows.where(~is_dense)).unionByName(answered)
 
 
+def _steps(name: str) -> Column:
+    """Two rows per span: the count ``name`` rises by one at its start and falls again just after its end."""
+    rise = F.struct(F.col("start").alias("_at"), F.lit(1).alias(name))
+    fall = F.struct((F.col("end") + 1).alias("_at"), F.lit(-1).alias(name))
+    return F.inline(F.array(rise, fall))
+
+
 def _cut(rows: DataFrame) -> DataFrame:
     """Add ``_slice``, which rises with ``_at``. The cuts are the times of a few rows, so they follow any bursts."""
     share = min(1.0, SLICES_PER_TASK / HOT_KEY_ROWS.of(rows), MOST_SLICES / max(1, rows.count()))

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics.customers import full_profiles
 from tillhouse.analytics.sales import sales_cube
 from tillhouse.identity.graph import MASTER
 from tillhouse.identity.upkeep import reassigned
+from tillhouse.inventory.shrinkage import loss_anomalies, shrinkage, units_sold
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.joins import among, key_set
+from tillhouse.operators.ranking import latest_by_key
 from tillhouse.plans.run import Intake, Run
 from tillhouse.plans.silver import customer_intake, touched_customers
-from tillhouse.risk.features import scorable_orders
-from tillhouse.risk.scores import customer_risk, last_order_date, save_customer_risk
+from tillhouse.risk.features import scorable_orders, with_order_features
+from tillhouse.risk.models import model_inputs, score_orders, train_and_save
+from tillhouse.risk.scores import customer_risk, last_order_date, review_queue, save_customer_risk, with_scores
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.merge import insert_new, merge
 from tillhouse.warehouse.dimensions import date_dimension, load_products, load_stores, load_users
@@ -21,6 +27,8 @@ from tillhouse.warehouse.facts import event_facts, load_order_facts, order_facts
 
 # The dimensions of the order facts, each with the column by which an order line finds its row.
 DIMENSIONS = {"gold.dim_users": MASTER, "gold.dim_products": "product_id", "gold.dim_stores": "store_id"}
+# The orders of this time before the run date test a new fraud model instead of training it.
+HELD_OUT = timedelta(days=28)
 
 
 def read_dimensions(lake: Lakehouse) -> list[DataFrame]:
@@ -91,26 +99,65 @@ def build_event_facts(lake: Lakehouse, run: Run) -> None:
 
 
 def score_customers(lake: Lakehouse, run: Run) -> None:
-    """Write the run date's risk table. Totals and shipping addresses belong to whole orders, so those are read."""
-    orders = scorable_orders(lake["silver.orders"].read())
+    """Write the run date's risk table."""
+    orders, customers = _orders_and_customers(lake)
     run_date = run.run_date or last_order_date(orders)
-    customers, events = lake["gold.dim_users"].read().where("is_current"), lake["gold.fact_events"].read()
-    risk = customer_risk(orders, customers, events, run_date, run.weights, run.threshold)
+    risk = customer_risk(orders, customers, lake["gold.fact_events"].read(), run_date, run.weights, run.threshold)
     save_customer_risk(lake["gold.user_risk_scores"], risk, run_date)
 
 
+def queue_risky_orders(lake: Lakehouse, run: Run) -> None:
+    """Rewrite the queue of each day's riskiest orders without a verdict."""
+    scores = with_scores(with_order_features(*_orders_and_customers(lake)), run.weights, run.threshold)
+    lake["gold.review_queue"].overwrite(review_queue(scores, _current_reviews(lake)))
+
+
+def train_fraud_model(lake: Lakehouse, run: Run) -> None:
+    """Save a new classifier if there is none or the run asks for one. The latest orders are held out to test it."""
+    registry = lake["gold.risk_models"]
+    if run.retrain or not registry.exists:
+        orders, customers = _orders_and_customers(lake)
+        held_out_from = (run.run_date or last_order_date(orders)) - HELD_OUT
+        inputs = model_inputs(orders, customers, lake["gold.fact_events"].read())
+        train_and_save(registry, inputs, _current_reviews(lake), held_out_from.isoformat())
+
+
+def apply_fraud_model(lake: Lakehouse, run: Run) -> None:
+    """Rewrite every order's fraud probability."""
+    inputs = model_inputs(*_orders_and_customers(lake), lake["gold.fact_events"].read())
+    lake["gold.scored_orders"].overwrite(score_orders(lake["gold.risk_models"], inputs))
+
+
+def _orders_and_customers(lake: Lakehouse) -> tuple[DataFrame, DataFrame]:
+    """What risk is scored on. Totals and shipping addresses belong to whole orders, not to the facts' lines."""
+    return scorable_orders(lake["silver.orders"].read()), lake["gold.dim_users"].read().where("is_current")
+
+
+def _current_reviews(lake: Lakehouse) -> DataFrame:
+    return latest_by_key(lake["bronze.order_reviews"].read(), ["order_id"], ["reviewed_at", "is_fraud"])
+
+
 def summarize_sales(lake: Lakehouse, run: Run) -> None:
     """Rewrite the sales aggregate for dashboards."""
-    target, inputs = lake["gold.sales_summary"], [lake["silver.orders_unified"], lake["gold.dim_products"]]
-    intake = Intake(target, *inputs)
-    if intake.pending:
-        target.overwrite(sales_cube(*(table.read() for table in inputs)), intake.marks)
+    _rebuild(lake, "gold.sales_summary", sales_cube, "silver.orders_unified", "gold.dim_products")
 
 
 def profile_customers(lake: Lakehouse, run: Run) -> None:
     """Rewrite the cross-channel customer profiles."""
-    names = ("silver.users_cleansed", "silver.identity_graph", "silver.orders", "gold.fact_events")
-    target, inputs = lake["gold.customer_360"], [lake[name] for name in names]
-    intake = Intake(target, *inputs)
+    inputs = ("silver.users_cleansed", "silver.identity_graph", "silver.orders", "gold.fact_events")
+    _rebuild(lake, "gold.customer_360", full_profiles, *inputs)
+
+
+def measure_stock_losses(lake: Lakehouse, run: Run) -> None:
+    """Rewrite each store's unexplained loss of each product, flagged where it stands out."""
+
+    def losses(counts: DataFrame, lines: DataFrame) -> DataFrame:
+        return loss_anomalies(shrinkage(counts, units_sold(lines.withColumnRenamed("order_timestamp", "created_at"))))
+
+    _rebuild(lake, "gold.stock_losses", losses, "silver.inventory_snapshots", "silver.orders_unified")
+
+
+def _rebuild(lake: Lakehouse, name: str, build: Callable[..., DataFrame], *inputs: str) -> None:
+    intake = Intake(lake[name], *(lake[each] for each in inputs))
     if intake.pending:
-        target.overwrite(full_profiles(*(table.read() for table in inputs)), intake.marks)
+        lake[name].overwrite(build(*(lake[each].read() for each in inputs)), intake.marks)

@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 
-from tillhouse.ingest.extracts import ingest_table
+from tillhouse.ingest.extracts import ingest_increment, ingest_table
 from tillhouse.plans import gold, silver
 from tillhouse.plans.run import Run
-from tillhouse.sources.schemas import schema_of
+from tillhouse.sources.schemas import ARRIVAL_COLUMNS, schema_of
 from tillhouse.sources.tables import table_path
 from tillhouse.storage.lakehouse import Lakehouse
 
@@ -29,17 +29,25 @@ BRONZE_SOURCES = {
     "bronze.store_directory": "store_directory",
     "bronze.events": "bronze_events",
     "bronze.inventory_snapshots": "inventory_snapshots",
+    "bronze.order_reviews": "order_reviews",
 }
 
 
 class Job(NamedTuple):
+    """What a job does, and the names of the jobs that must finish before it."""
+
     action: Callable[[Lakehouse, Run], None]
     needs: tuple[str, ...] = ()
 
 
 def _ingest(table: str, lake: Lakehouse, run: Run) -> None:
+    """Append the rows of the source table, unchanged."""
     name = BRONZE_SOURCES[table]
-    if run.source is not None and (run.tables is None or name in run.tables):
+    if run.source is None or (run.tables is not None and name not in run.tables):
+        lake[table].create(schema_of(name))
+    elif run.incremental and name in ARRIVAL_COLUMNS:
+        ingest_increment(run.source(name), lake[table], run.run_id, ARRIVAL_COLUMNS[name])
+    else:
         ingest_table(run.source, name, lake[table], run.run_id)
 
 
@@ -49,6 +57,7 @@ JOBS = {
     "silver.customer_records": Job(silver.cleanse_records, ("bronze.user_extracts", "bronze.marketplace_orders")),
     "silver.identity_graph": Job(silver.resolve_identities, ("silver.customer_records",)),
     "silver.users_cleansed": Job(silver.refresh_profiles, ("silver.identity_graph",)),
+    "silver.account_history": Job(silver.track_accounts, ("bronze.user_extracts",)),
     "silver.products": Job(silver.refresh_products, ("bronze.product_catalog",)),
     "silver.stores": Job(silver.refresh_stores, ("bronze.store_directory",)),
     "silver.orders": Job(silver.conform_new_orders, ("bronze.order_extracts", "silver.identity_graph")),
@@ -62,6 +71,10 @@ JOBS = {
     "gold.fact_orders": Job(gold.build_order_facts, ("silver.orders_unified", *gold.DIMENSIONS)),
     "gold.fact_events": Job(gold.build_event_facts, ("silver.events", "silver.identity_graph")),
     "gold.user_risk_scores": Job(gold.score_customers, ("gold.fact_orders", "gold.fact_events")),
+    "gold.review_queue": Job(gold.queue_risky_orders, ("gold.fact_orders", "bronze.order_reviews")),
+    "gold.risk_models": Job(gold.train_fraud_model, ("gold.fact_orders", "gold.fact_events", "bronze.order_reviews")),
+    "gold.scored_orders": Job(gold.apply_fraud_model, ("gold.risk_models",)),
+    "gold.stock_losses": Job(gold.measure_stock_losses, ("silver.inventory_snapshots", "silver.orders_unified")),
     "gold.sales_summary": Job(gold.summarize_sales, ("silver.orders_unified", "gold.dim_products")),
     "gold.customer_360": Job(gold.profile_customers, ("silver.users_cleansed", "silver.orders", "gold.fact_events")),
 }
@@ -78,7 +91,9 @@ def with_needs(names: Iterable[str], jobs: Mapping[str, Job] = JOBS) -> list[str
     return [name for name in jobs if name in wanted]
 
 
-def run_jobs(lake: Lakehouse, run: Run, names: Iterable[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> list[str]:
+def run_jobs(
+    lake: Lakehouse, run: Run, names: Iterable[str] | None = None, jobs: Mapping[str, Job] = JOBS
+) -> list[str]:
     """Run the named jobs (all by default) after those they need, and return the ones that had work to do.
 
     Jobs that this run has finished before are skipped. Independent jobs share the cluster. If one fails, its

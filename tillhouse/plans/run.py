@@ -22,10 +22,14 @@ class Run:
     source: Source | None = None
     # The source tables to load in this run; all by default.
     tables: Collection[str] | None = None
+    # Whether to load only the rows of the hourly feeds that arrived after those of earlier runs.
+    incremental: bool = False
     # The day to score risk for; by default that of the latest order.
     run_date: date | None = None
     weights: Weights = EQUAL_WEIGHTS
     threshold: float = FLAG_THRESHOLD
+    # Whether to train a new fraud model although one is saved.
+    retrain: bool = False
 
 
 class Intake:

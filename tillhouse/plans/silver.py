@@ -7,13 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleanse.customers import RECORD_KEY, customer_profiles, customer_records
+from tillhouse.cleanse.customers import RECORD_KEY, account_history, customer_profiles, customer_records
 from tillhouse.cleanse.events import cleanse_events, rejected_events
 from tillhouse.cleanse.orders import LINE_COLUMNS, LINE_KEY, conform_orders, order_lines, rejected_orders
 from tillhouse.cleanse.products import current_products, current_stores, products_by_name
 from tillhouse.identity.graph import MASTER, assign_masters
 from tillhouse.identity.upkeep import reassigned, update_graph
 from tillhouse.inventory.stock import COUNT_KEY, rejected_counts, valid_counts
+from tillhouse.maintenance.accounts import merge_account_changes
+from tillhouse.maintenance.orders import current_items
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.joins import among, key_set, lookup
 from tillhouse.operators.ranking import latest_by_key
@@ -48,7 +50,7 @@ def customer_intake(lake: Lakehouse, target: Table) -> Intake:
 
 
 def touched_customers(lake: Lakehouse, intake: Intake) -> tuple[DataFrame, DataFrame | None]:
-    """All records of the customers that have new ones, and those masters together with the retired ones.
+    """All records of the customers that have new ones or were merged, and those masters, retired ones included.
 
     On the first run that is everybody, and there is no list of masters.
     """
@@ -56,8 +58,8 @@ def touched_customers(lake: Lakehouse, intake: Intake) -> tuple[DataFrame, DataF
     masters = None
     if not intake.first:
         active = assign_masters(intake.changes(records), graph, "inner").select(MASTER)
-        retired = intake.changes(lake["silver.master_merges"]).select("retired_master_id")
-        masters = key_set(active.union(retired), MASTER)
+        merged = F.explode(F.array("retired_master_id", "surviving_master_id"))
+        masters = key_set(active.union(intake.changes(lake["silver.master_merges"]).select(merged)), MASTER)
         graph = among(graph, masters)
     return assign_masters(records.read(), graph, "inner"), masters
 
@@ -71,6 +73,16 @@ def refresh_profiles(lake: Lakehouse, run: Run) -> None:
         merge(target, customer_profiles(records), [MASTER], scope=masters, marks=intake.marks)
 
 
+def track_accounts(lake: Lakehouse, run: Run) -> None:
+    """Repair the Type 2 history of the accounts that have new extracts."""
+    target, users = lake["silver.account_history"], lake["bronze.user_extracts"]
+    intake = Intake(target, users)
+    if intake.first:
+        target.overwrite(account_history(intake.changes(users)), intake.marks)
+    elif intake.pending:
+        merge_account_changes(target, users.read(), intake.changes(users), intake.marks)
+
+
 def refresh_products(lake: Lakehouse, run: Run) -> None:
     """Keep the last edited state of each product."""
     _keep_last_edit(lake["silver.products"], lake["bronze.product_catalog"], current_products)
@@ -122,9 +134,7 @@ def unify_orders(lake: Lakehouse, run: Run) -> None:
     intake = Intake(target, orders, items, products)
     if not intake.pending:
         return
-    headers, current_items, order_ids = orders.read(), items.read(), None
-    if items.head.version > 1:
-        current_items = latest_by_key(current_items, ["item_id"], ["run_id"])
+    headers, order_ids = orders.read(), None
     if not intake.first:
         touched = [intake.changes(orders)]
         if intake.moved(items):
@@ -134,8 +144,7 @@ def unify_orders(lake: Lakehouse, run: Run) -> None:
         ids = union_all(rows.select(F.col("order_id").cast("string")) for rows in touched)
         order_ids = key_set(ids, "order_id")
         headers = among(headers, order_ids)
-        current_items = among(current_items.withColumn("order_id", F.col("order_id").cast("string")), order_ids)
-    lines = order_lines(headers, current_items, products.read()).select(*LINE_COLUMNS)
+    lines = order_lines(headers, current_items(items, order_ids), products.read()).select(*LINE_COLUMNS)
     merge(target, lines, LINE_KEY, scope=order_ids, marks=intake.marks, log_keys=True)
 
 

@@ -29,7 +29,7 @@ from tillhouse.warehouse.facts import event_facts
 
 @dataclass
 class Views:
-    """Views of the rows in ``data_dir``; of the hourly feeds, only those that arrived ``since`` or ``before`` a time."""
+    """Views of the rows in ``data_dir``. ``since`` and ``before`` limit the hourly feeds by time of arrival."""
 
     spark: SparkSession
     data_dir: str

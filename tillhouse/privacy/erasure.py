@@ -19,6 +19,7 @@ from tillhouse.identity.graph import MASTER, assign_masters
 from tillhouse.operators.joins import among, broadcast_if_small, key_set, lookup
 from tillhouse.privacy.requests import ERASURE, requests_of, subjects_of
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.layout import balanced
 from tillhouse.storage.merge import insert_new
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
@@ -59,13 +60,16 @@ DERIVED_TABLES = (
     # Nulls, because a placeholder shared by all erased customers would be read as an identifier.
     PersonalData("silver.customer_records", "account", "user_id", nulled=CONTACT),
     PersonalData("silver.customer_records", "document", "if(user_id IS NULL, record_id, NULL)", nulled=CONTACT),
+    PersonalData("silver.account_history", "account", "user_id", CONTACT),
     PersonalData("silver.users_cleansed", "master", MASTER, CONTACT),
     PersonalData("silver.orders", "master", MASTER, ("shipping_address",), ("raw_payload",)),
+    PersonalData("silver.order_states", "order", "order_id", ("shipping_address",)),
     PersonalData("silver.orders_unified", "master", MASTER, nulled=("raw_payload",)),
     PersonalData("silver.events", "account", "user_id", nulled=("metadata", "ip")),
     PersonalData("quarantine.orders", "account", "user_id", nulled=("raw_payload",)),
     PersonalData("quarantine.orders", "document", "doc_id", nulled=("raw_payload",)),
     PersonalData("quarantine.events", "account", "user_id", nulled=("metadata",)),
+    PersonalData("live.events", "account", "user_id", nulled=("metadata",)),
     CUSTOMER_DIMENSION,
     PersonalData("gold.fact_events", "account", "user_id", nulled=("metadata", "ip")),
     PersonalData("gold.customer_360", "master", MASTER, ("name", "email")),
@@ -98,7 +102,7 @@ def anonymize(table: Table, personal: PersonalData, ids: DataFrame) -> list[str]
     if partitions:
         rows = flag_erased(table.read(partitions=partitions), personal.column, ids)
         replaced = {name: F.when(erased, value).otherwise(F.col(name)) for name, value in replacements.items()}
-        table.rewrite(table.balanced(rows.withColumns(replaced).drop("erased")), partitions)
+        table.rewrite(balanced(rows.withColumns(replaced).drop("erased"), table.layout), partitions)
     return table.drop_history()
 
 
@@ -108,7 +112,7 @@ def forget_contacts(graph: Table, masters: DataFrame) -> list[str]:
     partitions = graph.partitions_of(flag_erased(graph.read(), MASTER, masters).where(personal))
     if partitions:
         rows = flag_erased(graph.read(partitions=partitions), MASTER, masters)
-        graph.rewrite(graph.balanced(rows.where(~personal).drop("erased")), partitions)
+        graph.rewrite(balanced(rows.where(~personal).drop("erased"), graph.layout), partitions)
     return graph.drop_history()
 
 

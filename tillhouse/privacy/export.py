@@ -11,6 +11,8 @@ from tillhouse.operators.evolution import union_all
 from tillhouse.operators.history import number_versions
 from tillhouse.operators.joins import among
 from tillhouse.operators.timeline import Timeline
+from tillhouse.privacy.requests import ACCESS, subjects_of
+from tillhouse.storage.lakehouse import Lakehouse
 
 EXPORT_COLUMNS = {
     MASTER: "string",
@@ -57,6 +59,13 @@ def subject_records(
     )
 
 
+def export_subjects(lake: Lakehouse, requests: DataFrame, folder: str, file_format: str = "json") -> None:
+    """Answer all access requests from the stored tables."""
+    names = ("silver.identity_graph", "gold.dim_users", "silver.orders_unified", "gold.fact_events")
+    graph, *others = (lake[name].read() for name in names)
+    write_export(subject_records(subjects_of(requests, graph, ACCESS), graph, *others), folder, file_format)
+
+
 def write_export(records: DataFrame, folder: str, file_format: str = "json") -> None:
     """Write the records to a new folder as ``json`` or ``csv``, with a subfolder of its own for each subject."""
     writer = records.hint("rebalance", MASTER).write.partitionBy(MASTER)

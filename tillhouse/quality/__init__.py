@@ -1 +1 @@
-"""Checks on keys, references between tables, order rules, histories and offsets."""
+"""Checks on unique and foreign keys, feeds, order rules, histories and offsets."""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.evolution import union_all
+from tillhouse.plans.jobs import build_from_folder
 from tillhouse.plans.views import Views
+from tillhouse.quality.feeds import arrival_delays, layer_totals
 from tillhouse.quality.integrity import missing_parents, repeated_keys
 from tillhouse.quality.offsets import audit_offsets
 from tillhouse.quality.orders import order_rules, split_by_rules, unreconciled_orders
@@ -32,6 +34,14 @@ FOREIGN_KEYS = {
     "stock_product": ("inventory_snapshots", "product_catalog", "product_id"),
 }
 
+# Each feed's columns for when something happened and when its row arrived.
+FEED_TIMES = {
+    "order_extracts": ("last_updated_at", "extracted_at"),
+    "marketplace_orders": ("order_time", "inserted_at"),
+    "bronze_events": ("event_timestamp", "ingestion_timestamp"),
+    "inventory_snapshots": ("snapshot_time", "received_at"),
+}
+
 
 def quality_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every natural key that occurs more than once in the raw tables, and whether its rows differ."""
@@ -68,3 +78,17 @@ def quality_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, doubled and late messages of the landed click stream, per topic partition."""
     return audit_offsets(read_table(spark, data_dir, "bronze_events"))
+
+
+def quality_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how many rows arrive late, from the future or without a time."""
+    return union_all(
+        arrival_delays(read_table(spark, data_dir, table), *times).select(F.lit(table).alias("table_name"), "*")
+        for table, times in FEED_TIMES.items()
+    )
+
+
+def quality_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders, lines and revenue in each stored layer, and the orders on which the layers disagree."""
+    lake = build_from_folder(Lakehouse.scratch(spark), data_dir, "gold.fact_orders")
+    return layer_totals(*(lake[name].read() for name in ("silver.orders", "silver.orders_unified", "gold.fact_orders")))

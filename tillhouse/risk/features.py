@@ -1,9 +1,8 @@
 """Fraud features of each order, from its customer's orders, account age and click stream.
 
-The functions take ``scorable_orders`` and read their inputs several times, so pass stored or materialized rows.
-When chaining them, pass one ``timeline`` of orders and events so that the hot customers are found only once.
-Trailing counts are running sums over the times at which a row enters and leaves the window; an order is never
-joined to each of its customer's events.
+The functions take ``scorable_orders`` and read them several times, so pass stored or materialized rows. Events are
+read once per feature. Trailing counts are running sums over the times at which a row enters and leaves the window; an
+order is never joined to each of its customer's events.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import elapsed, micros, period_no, utc_date
 from tillhouse.identity.graph import MASTER
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, lookup
 from tillhouse.operators.timeline import Timeline, trailing_spans
+from tillhouse.storage.scratch import materialize
 
 FREQUENCY_WINDOW = timedelta(hours=24)
 VELOCITY_WINDOW = timedelta(minutes=10)
@@ -39,8 +39,11 @@ def scorable_orders(orders: DataFrame) -> DataFrame:
     return known.select("order_id", MASTER, "order_timestamp", "total_amount", "shipping_address")
 
 
-def with_order_features(orders: DataFrame, sign_ups: DataFrame, timeline: Timeline | None = None) -> DataFrame:
-    """Replace ``shipping_address`` by ``ORDER_FEATURES``. ``sign_ups`` has each master's ``created_date``."""
+def with_order_features(orders: DataFrame, sign_ups: DataFrame, **event_spans: DataFrame) -> DataFrame:
+    """Replace ``shipping_address`` by ``ORDER_FEATURES``. ``sign_ups`` has each master's ``created_date``.
+
+    Any ``event_spans`` are counted in the same pass, as by ``with_trailing_counts``.
+    """
     placed = F.col("order_timestamp")
     orders = orders.withColumn("shipping_address", F.lower("shipping_address"))
     customers = orders.groupBy(MASTER).agg(
@@ -50,42 +53,49 @@ def with_order_features(orders: DataFrame, sign_ups: DataFrame, timeline: Timeli
     customers = customers.join(sign_ups.select(MASTER, "created_date"), MASTER, "left")
     addresses = orders.groupBy(MASTER, "shipping_address").agg(F.min(placed).alias("first_shipped_at"))
 
-    spans = trailing_spans(orders, "order_timestamp", FREQUENCY_WINDOW, same_instant=True)
-    timeline = timeline or Timeline.of([MASTER], orders)
-    counted = timeline.count_covering(orders, "order_timestamp", spans, ORDER_FEATURES[0])
+    recent = trailing_spans(orders, "order_timestamp", FREQUENCY_WINDOW, same_instant=True)
+    counted = with_trailing_counts(orders, order_frequency_last_24h=recent, **event_spans)
     joined = lookup(lookup(counted, customers, MASTER), addresses, [MASTER, "shipping_address"])
     derived = {
         "minutes_to_first_purchase": elapsed("created_date", "first_order_at", timedelta(minutes=1)),
         "is_new_shipping_address": placed.eqNullSafe(F.col("first_shipped_at")) & (placed > F.col("first_order_at")),
     }
-    return joined.withColumns(derived).select(*orders.drop("shipping_address").columns, *ORDER_FEATURES)
+    return joined.withColumns(derived).select(*orders.drop("shipping_address").columns, *ORDER_FEATURES, *event_spans)
+
 
+def with_trailing_counts(orders: DataFrame, key: str = MASTER, **spans: DataFrame) -> DataFrame:
+    """Add a column for each named set of ``spans``: how many of the customer's spans cover the order's time."""
+    return Timeline.of([key], orders, *spans.values()).count_covering(orders, "order_timestamp", spans)
 
-def with_event_velocity(
-    orders: DataFrame, events: DataFrame, timeline: Timeline | None = None, time: str = "order_timestamp"
-) -> DataFrame:
-    """Add ``event_velocity``: the customer's events in the ten minutes before each order's ``time``."""
-    timeline = timeline or Timeline.of([MASTER], orders, events)
-    spans = trailing_spans(events, "event_timestamp", VELOCITY_WINDOW, same_instant=False)
-    return timeline.count_covering(orders, time, spans, "event_velocity")
+
+def velocity_spans(orders: DataFrame, events: DataFrame, key: str = MASTER) -> DataFrame:
+    """Spans that count the customer's events in the ten minutes before an order.
+
+    Most events precede no order. Only those in an order's own ten-minute period, or in the one before, are kept.
+    """
+    period = period_no("order_timestamp", VELOCITY_WINDOW)
+    lead_ups = orders.select(key, F.explode(F.array(period - 1, period)).alias("period")).distinct()
+    placed = events.select(key, "event_timestamp", period_no("event_timestamp", VELOCITY_WINDOW).alias("period"))
+    nearby = materialize(among(placed, lead_ups).drop("period"))
+    return trailing_spans(nearby, "event_timestamp", VELOCITY_WINDOW, same_instant=False)
 
 
-def with_distinct_ips(orders: DataFrame, events: DataFrame, timeline: Timeline | None = None) -> DataFrame:
-    """Add ``distinct_ips_last_7d``, exactly.
+def ip_spans(events: DataFrame) -> DataFrame:
+    """Spans that count exactly the customer's distinct IP addresses in the seven days up to an order.
 
     Each address's sightings become spans of time that do not overlap, so counting the spans that cover an order
     counts every address once. Sightings within one week collapse first: an address keeps a row per week at most.
     """
     seen = F.unix_micros("event_timestamp")
     weekly = (
-        events.dropna(subset=[MASTER, "ip", "event_timestamp"])
+        events.dropna(subset=[MASTER, "event_timestamp"])
         .groupBy(MASTER, "ip", period_no("event_timestamp", IP_WINDOW))
-        .agg(F.min(seen).alias("start"), (F.max(seen) + micros(IP_WINDOW)).alias("end"))
+        .agg(F.min(seen).alias("start"), (F.max(seen) + micros(IP_WINDOW)).alias("end"), F.count("ip").alias("uses"))
+        # Spark would push a filter on the address itself below the parsing of the metadata, and so parse it twice.
+        .where(F.col("uses") > 0)
     )
     next_start = F.lead("start").over(Window.partitionBy(MASTER, "ip").orderBy("start"))
-    spans = weekly.withColumn("end", F.least("end", next_start - 1))
-    timeline = timeline or Timeline.of([MASTER], orders, events)
-    return timeline.count_covering(orders, "order_timestamp", spans, "distinct_ips_last_7d")
+    return materialize(weekly.select(MASTER, "start", F.least("end", next_start - 1).alias("end")))
 
 
 def daily_distinct_ips(events: DataFrame) -> DataFrame:

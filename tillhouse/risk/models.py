@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,9 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import instant
 from tillhouse.identity.graph import MASTER
-from tillhouse.operators.timeline import Timeline
-from tillhouse.risk.features import with_distinct_ips, with_event_velocity, with_order_features
+from tillhouse.risk.features import ip_spans, velocity_spans, with_order_features
 from tillhouse.risk.scores import TERMS, Weights, verdicts
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
@@ -60,9 +62,8 @@ def as_weights(fitted: DataFrame) -> Weights:
 
 def model_inputs(orders: DataFrame, sign_ups: DataFrame, events: DataFrame) -> DataFrame:
     """The ``scorable_orders`` with every feature that the classifier reads."""
-    timeline = Timeline.of([MASTER], orders, events)
-    features = with_event_velocity(with_order_features(orders, sign_ups, timeline), events, timeline)
-    return with_distinct_ips(features, events, timeline)
+    spans = {"event_velocity": velocity_spans(orders, events), "distinct_ips_last_7d": ip_spans(events)}
+    return with_order_features(orders, sign_ups, **spans)
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel:
@@ -114,5 +115,23 @@ def load_model(registry: Table) -> PipelineModel:
     return PipelineModel.load(registry.folder.locate(name))
 
 
+def train_and_save(registry: Table, inputs: DataFrame, reviews: DataFrame, held_out_from: datetime | str) -> DataFrame:
+    """Learn from the verdicts on orders before ``held_out_from``, and save the model with its quality on later ones.
+
+    Returns the predictions for those later orders.
+    """
+    examples = materialize(inputs.join(verdicts(reviews), "order_id"))
+    held_out = F.col("order_timestamp") >= instant(held_out_from)
+    model = train_classifier(examples.where(~held_out))
+    predictions = with_probabilities(examples.where(held_out), model)
+    save_model(registry, model, held_out_quality(predictions))
+    return predictions
+
+
+def score_orders(registry: Table, inputs: DataFrame) -> DataFrame:
+    """The fraud probability of every order of ``model_inputs``, by the model that was saved last."""
+    return with_probabilities(inputs, load_model(registry)).select("order_id", MASTER, "fraud_probability", "flagged")
+
+
 def _class_counts(examples: DataFrame) -> DataFrame:
     return examples.agg(F.count("*").alias("example_count"), F.count_if("is_fraud").alias("fraud_count"))

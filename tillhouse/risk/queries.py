@@ -6,9 +6,7 @@ from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.times import instant
 from tillhouse.identity.graph import MASTER
 from tillhouse.plans.dates import BATCH_START
 from tillhouse.plans.views import Views
@@ -24,11 +22,6 @@ def _orders(views: Views) -> DataFrame:
     return materialize(features.scorable_orders(views.orders))
 
 
-def _events(views: Views, *columns: str) -> DataFrame:
-    placed = [MASTER, "event_timestamp"]
-    return materialize(views.event_facts.dropna(subset=placed).select(*placed, *columns))
-
-
 def risk_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's fraud features from its customer's order history and account age."""
     views = Views(spark, data_dir)
@@ -38,13 +31,15 @@ def risk_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_event_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's events in the ten minutes before each order, which show up bots."""
     views = Views(spark, data_dir)
-    return features.with_event_velocity(_orders(views), _events(views)).select("order_id", MASTER, "event_velocity")
+    orders = _orders(views)
+    counted = features.with_trailing_counts(orders, event_velocity=features.velocity_spans(orders, views.event_facts))
+    return counted.select("order_id", MASTER, "event_velocity")
 
 
 def risk_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of IP addresses that the customer used in the seven days up to each order."""
     views = Views(spark, data_dir)
-    counted = features.with_distinct_ips(_orders(views), _events(views, "ip"))
+    counted = features.with_trailing_counts(_orders(views), distinct_ips_last_7d=features.ip_spans(views.event_facts))
     return counted.select("order_id", MASTER, "distinct_ips_last_7d")
 
 
@@ -87,7 +82,7 @@ def gold_user_risk_scores(
     views, table = Views(spark, data_dir), Lakehouse.scratch(spark)["gold.user_risk_scores"]
     orders = _orders(views)
     run_date = run_date or scores.last_order_date(orders)
-    risk = scores.customer_risk(orders, views.sign_ups, _events(views, "ip"), run_date, weights)
+    risk = scores.customer_risk(orders, views.sign_ups, views.event_facts, run_date, weights)
     scores.save_customer_risk(table, risk, run_date)
     return table.read()
 
@@ -98,7 +93,7 @@ def risk_model_train(
     """Train and save a fraud classifier, and return its probabilities for the later orders that it never saw."""
     views = Views(spark, data_dir)
     registry = registry or _session_registry(spark, data_dir)
-    predictions = _train(registry, _model_inputs(views), views.raw("order_reviews"), held_out_from)
+    predictions = models.train_and_save(registry, _model_inputs(views), views.raw("order_reviews"), held_out_from)
     return predictions.select("order_id", "is_fraud", "fraud_probability")
 
 
@@ -108,9 +103,8 @@ def risk_model_score(spark: SparkSession, data_dir: str, registry: Table | None
     registry, inputs = registry or _session_registry(spark, data_dir), _model_inputs(views)
     if not registry.exists:
         inputs = materialize(inputs)
-        _train(registry, inputs, views.raw("order_reviews"), BATCH_START)
-    scored = models.with_probabilities(inputs, models.load_model(registry))
-    table.overwrite(scored.select("order_id", MASTER, "fraud_probability", "flagged"))
+        models.train_and_save(registry, inputs, views.raw("order_reviews"), BATCH_START)
+    table.overwrite(models.score_orders(registry, inputs))
     return table.read()
 
 
@@ -121,13 +115,4 @@ def _session_registry(spark: SparkSession, data_dir: str) -> Table:
 
 
 def _model_inputs(views: Views) -> DataFrame:
-    return models.model_inputs(_orders(views), views.sign_ups, _events(views, "ip"))
-
-
-def _train(registry: Table, inputs: DataFrame, reviews: DataFrame, held_out_from: str) -> DataFrame:
-    examples = materialize(inputs.join(scores.verdicts(reviews), "order_id"))
-    held_out = F.col("order_timestamp") >= instant(held_out_from)
-    model = models.train_classifier(examples.where(~held_out))
-    predictions = models.with_probabilities(examples.where(held_out), model)
-    models.save_model(registry, model, models.held_out_quality(predictions))
-    return predictions
+    return models.model_inputs(_orders(views), views.sign_ups, views.event_facts)

@@ -13,8 +13,7 @@ from tillhouse.functions.numbers import comparable, or_zero, ratio
 from tillhouse.functions.times import utc_date, within_days
 from tillhouse.identity.graph import MASTER
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.timeline import Timeline
-from tillhouse.risk.features import IP_WINDOW, with_event_velocity, with_order_features
+from tillhouse.risk.features import IP_WINDOW, velocity_spans, with_order_features
 from tillhouse.storage.table import Table
 
 FLAG_THRESHOLD = 6.0
@@ -105,8 +104,7 @@ def customer_risk(
     """Each customer's risk features and highest score, from the ``scorable_orders`` up to the end of ``run_date``."""
     day = F.lit(run_date)
     orders = orders.where(utc_date("order_timestamp") <= day)
-    timeline = Timeline.of([MASTER], orders, events)
-    features = with_event_velocity(with_order_features(orders, sign_ups, timeline), events, timeline)
+    features = with_order_features(orders, sign_ups, event_velocity=velocity_spans(orders, events))
     scored = with_scores(features, weights, threshold)
     per_customer = scored.groupBy(MASTER).agg(
         F.count("*").alias("order_count"),

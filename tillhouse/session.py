@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+FEWEST_LISTING_TASKS = 8
+
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the split costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -46,7 +48,10 @@ LOCAL_SETTINGS = {
 
 def apply_runtime_defaults(spark: SparkSession) -> None:
     """Give a session the ``RUNTIME_DEFAULTS`` that its owner has not set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    # Spark lists files with a task per path, up to 10,000 of them. A task per core is as quick and far cheaper.
+    listing_tasks = max(FEWEST_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for name, value in (RUNTIME_DEFAULTS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.ingest.payloads import event_messages
+from tillhouse.sources.schemas import SCHEMAS, schema_of
+from tillhouse.sources.tables import Source
 
 
 def kafka_messages(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
@@ -27,6 +29,13 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
-    """Rows of the raw table ``name`` as Parquet files arrive in a folder."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
+def topic_streams(messages: DataFrame) -> dict[str, DataFrame]:
+    """The streams that broker messages carry: the messages themselves, and the events in the shape of Bronze."""
+    events = event_messages(messages).where(F.col("event").isNotNull())
+    stamped = events.select("event.*", "kafka_offset", "kafka_partition", F.current_timestamp())
+    return {"topic_messages": messages, "bronze_events": stamped.toDF(*schema_of("bronze_events").names)}
+
+
+def folder_streams(spark: SparkSession, root: str, **options: str) -> Source:
+    """Rows of the raw tables as Parquet files arrive, in a subfolder of ``root`` for each table."""
+    return lambda name: spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{root}/{name}")

@@ -8,6 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import functions as F
 
 from tillhouse.operators.zorder import with_z_value
+from tillhouse.storage.layout import labelled
 from tillhouse.storage.table import Table
 
 TARGET_FILE_BYTES = 512 * 2**20
@@ -37,7 +38,7 @@ def compact(
         return
     files = max(1, math.ceil(stored_bytes(table, partitions) / target_file_bytes))
     old_place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = table.labelled(table.read(partitions=partitions).withColumn("_place", old_place))
+    rows = labelled(table.read(partitions=partitions).withColumn("_place", old_place), table.layout)
     order = [*(part.name for part in table.layout), "_z", *cluster_by, "_place"]
     clustered = (
         with_z_value(rows, cluster_by, "_z", F.col("_place"))

@@ -18,6 +18,7 @@ LAYOUTS: dict[str, Layout] = {
     "bronze.setup_check": (months("event_ts"),),
     "silver.events": (days("ingestion_timestamp"),),
     "silver.inventory_snapshots": (months("snapshot_time"),),
+    "silver.order_replica": (months("created_at"),),
     "silver.order_states": (months("created_at"),),
     "silver.orders": (months("order_timestamp"),),
     "silver.orders_unified": (days("order_timestamp"),),

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import blank_to_null
-from tillhouse.functions.times import utc_date, utc_month
+from tillhouse.functions.times import period_no, utc_date, utc_month
 
 NULL_LABEL = "none"
 LONGEST_LABEL = 64
@@ -34,6 +35,11 @@ class PartitionField:
 Layout = tuple[PartitionField, ...]
 
 
+def hours(column: str) -> PartitionField:
+    """A folder per hour of a timestamp, labelled with the hours since 1970."""
+    return PartitionField(f"{column}_hour", column, _hour_no)
+
+
 def days(column: str) -> PartitionField:
     """A folder per UTC day of a timestamp."""
     return PartitionField(f"{column}_day", column, utc_date)
@@ -49,6 +55,10 @@ def values(column: str) -> PartitionField:
     return PartitionField(f"{column}_value", column, _folder_safe)
 
 
+def _hour_no(timestamp: Column) -> Column:
+    return period_no(timestamp, timedelta(hours=1))
+
+
 def _folder_safe(value: Column) -> Column:
     safe = F.regexp_replace(value.cast("string"), "[^A-Za-z0-9_-]+", "")
     return blank_to_null(F.lower(F.left(safe, F.lit(LONGEST_LABEL))))
@@ -57,3 +67,13 @@ def _folder_safe(value: Column) -> Column:
 def partition_path(layout: Layout) -> Column:
     """The partition that a row belongs in, such as ``created_at_month=2025-01-01``; empty without layout."""
     return F.concat_ws("/", *(F.concat(F.lit(f"{field.name}="), field.label()) for field in layout))
+
+
+def labelled(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with a column for each level of the layout."""
+    return rows.select("*", *(field.label().alias(field.name) for field in layout))
+
+
+def balanced(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows ``labelled`` and arranged so that a small partition gets one file and a large one many tasks."""
+    return labelled(rows, layout).hint("rebalance", *(field.name for field in layout)) if layout else rows

@@ -1,7 +1,7 @@
 """Merges into a stored table.
 
-Only the partitions that lose or gain a row are rewritten. The keys of a small batch are broadcast, so that the table
-is scanned for them and not shuffled.
+Only the partitions that lose a row are rewritten; those that merely gain rows get another file. The keys of a small
+batch are broadcast, so that the table is scanned for them and not shuffled.
 """
 
 from __future__ import annotations
@@ -89,15 +89,15 @@ def merge(
 
     update = update or when_changed([name for name in batch.columns if name not in keys])
     changes = materialize(_changes(table, batch, keys, update, scope))
-    touched = changes.select(F.explode(F.array("_from", "_to"))).dropna().distinct()
-    partitions = {partition for (partition,) in touched.collect()}
-    if not partitions:
+    origins = {partition for (partition,) in changes.select("_from").distinct().collect()}
+    if not origins:
         table.advance(marks)
         return
-    leaving = broadcast_if_small(changes.where(F.col("_from").isNotNull()).select(*keys))
-    arriving = changes.where(F.col("_to").isNotNull()).drop("_from", "_to")
-    staying = table.read(partitions=partitions).join(leaving, keys, "left_anti")
-    table.replace(union_all([staying, arriving]), partitions, marks, changes.select(*keys) if log_keys else None)
+    rows = changes.where(F.col("_to").isNotNull()).drop("_from", "_to")
+    if partitions := origins - {None}:
+        leaving = broadcast_if_small(changes.where(F.col("_from").isNotNull()).select(*keys))
+        rows = union_all([table.read(partitions=partitions).join(leaving, keys, "left_anti"), rows])
+    table.replace(rows, partitions, marks, changes.select(*keys) if log_keys else None)
 
 
 def _changes(table: Table, batch: DataFrame, keys: list[str], update: UpdateRule, scope: DataFrame | None) -> DataFrame:

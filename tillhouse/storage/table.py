@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.evolution import conform, empty_frame, evolve_schema
 from tillhouse.storage.folder import Folder
-from tillhouse.storage.layout import Layout, partition_path
+from tillhouse.storage.layout import Layout, balanced, partition_path
 
 Marks = Mapping[str, int]
 
@@ -70,7 +70,13 @@ class Table:
     @property
     def layout(self) -> Layout:
         """The declared layout. A table that holds unpartitioned files, such as attached ones, has none."""
-        return () if "" in self.partitions else self._layout
+        partitions = self.partitions
+        if "" in partitions:
+            return ()
+        levels = [part.name for part in self._layout]
+        if partitions and [level.split("=")[0] for level in min(partitions).split("/")] != levels:
+            raise ValueError(f"{self.name} is stored in another layout than the declared one; call adopt_layout")
+        return self._layout
 
     def reached(self, marks: Marks) -> bool:
         """Whether a write with these marks, or later ones, has been committed."""
@@ -146,9 +152,9 @@ class Table:
 
         ``changes_since`` reports ``changed_keys`` for this version or, without them, the rows.
         """
-        base = self.head
+        base, layout = self.head, self.layout
         schema = evolve_schema(StructType.fromJson(base.schema), rows.schema)
-        written = self._write(self.balanced(conform(rows, schema)), self.layout)
+        written = self._write(balanced(conform(rows, schema), layout), layout)
         changes = written if changed_keys is None else self._write(changed_keys, ())
         folders = _without(base.folders, partitions) | written
         self._commit(base, marks, schema=schema.jsonValue(), folders=folders, changes=list(changes))
@@ -162,6 +168,11 @@ class Table:
         written = self._write(rows, self.layout, **parquet_options)
         self._commit(base, folders=_without(base.folders, partitions) | written)
 
+    def adopt_layout(self) -> None:
+        """Rewrite the whole table in the declared layout, for instance by day once its months have grown too large."""
+        base = self.head
+        self._commit(base, folders=self._write(balanced(self.read(), self._layout), self._layout))
+
     def advance(self, marks: Marks | None) -> None:
         """Record progress that changed no row."""
         if marks and not self.reached(marks):
@@ -181,15 +192,6 @@ class Table:
         foreign = (name for name in sorted(superseded) if not self.folder.remove_own(name))
         return [self.folder.locate(name) for name in foreign if self.folder.exists(name)]
 
-    def labelled(self, rows: DataFrame) -> DataFrame:
-        """The rows with a column for each level of the layout."""
-        return rows.select("*", *(part.label().alias(part.name) for part in self.layout))
-
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """The rows ``labelled`` and arranged so that a small partition gets one file and a large one many tasks."""
-        levels = [part.name for part in self.layout]
-        return self.labelled(rows).hint("rebalance", *levels) if levels else rows
-
     def _write(self, rows: DataFrame, layout: Layout, **options: str) -> dict[str, str]:
         target = self.folder.make_unique("data/")
         writer = rows.write.mode("append").options(**options).partitionBy([part.name for part in layout])

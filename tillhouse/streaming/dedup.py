@@ -43,8 +43,6 @@ def new_events(batch: DataFrame) -> DataFrame:
     return materialize(per_id.where("is_new").select("first.*"))
 
 
-def each_new_events(
-    events: DataFrame, run: StreamRun, handle: Callable[[DataFrame, Marks], None], memory: str | None = None
-) -> StreamingQuery:
+def each_new_events(events: DataFrame, run: StreamRun, handle: Callable[[DataFrame, Marks], None]) -> StreamingQuery:
     """Call ``handle`` with the new events of each batch of a stream that comes in order of ingestion."""
-    return run.each_batch(with_sightings(events, memory), lambda batch, marks: handle(new_events(batch), marks))
+    return run.each_batch(with_sightings(events, run.memory), lambda batch, marks: handle(new_events(batch), marks))

@@ -47,12 +47,12 @@ def land_events(messages: DataFrame, bronze: Table, quarantine: Table, run: Stre
     return run.each_batch(messages, land)
 
 
-def deduplicate_events(events: DataFrame, output: Table, run: StreamRun, memory: str | None = None) -> StreamingQuery:
-    """Append the first delivery of each event. See ``with_sightings`` for ``memory``."""
-    return each_new_events(events, run, output.append, memory)
+def deduplicate_events(events: DataFrame, output: Table, run: StreamRun) -> StreamingQuery:
+    """Append the first delivery of each event."""
+    return each_new_events(events, run, output.append)
 
 
-def count_events(events: DataFrame, counts: Table, run: StreamRun, memory: str | None = None) -> StreamingQuery:
+def count_events(events: DataFrame, counts: Table, run: StreamRun) -> StreamingQuery:
     """Keep the numbers of events, and of late ones, per type and five-minute window."""
 
     def add(batch: DataFrame, marks: Marks) -> None:
@@ -61,16 +61,11 @@ def count_events(events: DataFrame, counts: Table, run: StreamRun, memory: str |
         partials = partials.agg(F.count("*").alias("event_count"), F.count_if(is_late()).alias("late_count"))
         accumulate(counts, partials, {"event_count": F.sum, "late_count": F.sum}, marks)
 
-    return each_new_events(events.drop("user_id", "metadata"), run, add, memory)
+    return each_new_events(events.drop("user_id", "metadata"), run, add)
 
 
 def alert_on_velocity(
-    events: DataFrame,
-    counts: Table,
-    alerts: Table,
-    run: StreamRun,
-    threshold: int = ALERT_EVENTS,
-    memory: str | None = None,
+    events: DataFrame, counts: Table, alerts: Table, run: StreamRun, threshold: int = ALERT_EVENTS
 ) -> StreamingQuery:
     """Keep an alert for each user and sliding ten-minute window with at least ``threshold`` events.
 
@@ -93,7 +88,7 @@ def alert_on_velocity(
         days = accumulate(counts, partials, totals, marks)
         alerts.replace(counts.read(partitions=days).where(F.col("event_count") >= threshold), days, marks)
 
-    return each_new_events(events.drop("event_type", "metadata"), run, add, memory)
+    return each_new_events(events.drop("event_type", "metadata"), run, add)
 
 
 def _windowed(events: DataFrame, length: str, slide: str) -> DataFrame:

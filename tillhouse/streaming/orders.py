@@ -14,8 +14,7 @@ from tillhouse.maintenance.change_feed import apply_changes
 from tillhouse.maintenance.orders import upsert_orders
 from tillhouse.operators.joins import among
 from tillhouse.operators.ranking import first_by_key
-from tillhouse.operators.timeline import Timeline
-from tillhouse.risk.features import VELOCITY_WINDOW, with_event_velocity
+from tillhouse.risk.features import VELOCITY_WINDOW, velocity_spans, with_trailing_counts
 from tillhouse.storage.merge import insert_new, merge
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
@@ -53,11 +52,9 @@ class BurstWatch:
     flags: Table
     threshold: int = BURST_EVENTS
 
-    def start(
-        self, extracts: DataFrame, events: DataFrame, run: StreamRun, memory: str | None = None
-    ) -> StreamingQuery:
-        """Watch both streams, which come in order of arrival. See ``with_sightings`` for ``memory``."""
-        sightings = with_sightings(events.drop("metadata", "event_type"), memory)
+    def start(self, extracts: DataFrame, events: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Watch both streams, which come in order of arrival."""
+        sightings = with_sightings(events.drop("metadata", "event_type"), run.memory)
         return run.each_joint_batch({"extracts": extracts, "events": sightings}, self._judge)
 
     def _judge(self, batch: dict[str, DataFrame], marks: Marks) -> None:
@@ -76,7 +73,7 @@ class BurstWatch:
 
         lead_up = affected.select(F.explode(F.array(placed - VELOCITY_WINDOW, placed)).alias("event_timestamp"))
         activity = self.activity.read(partitions=self.activity.partitions_of(lead_up))
-        activity = materialize(among(activity, affected.select("account").distinct()))
-        timeline = Timeline.of(["account"], affected, activity)
-        judged = with_event_velocity(affected, activity, timeline, "created_at").drop("account")
-        merge(self.flags, judged.where(F.col("event_velocity") >= self.threshold), ["order_id"], marks=marks)
+        timed = affected.withColumn("order_timestamp", placed)
+        judged = with_trailing_counts(timed, "account", event_velocity=velocity_spans(timed, activity, "account"))
+        flagged = judged.where(F.col("event_velocity") >= self.threshold).drop("account", "order_timestamp")
+        merge(self.flags, flagged, ["order_id"], marks=marks)

@@ -21,11 +21,13 @@ from tillhouse.storage.table import Marks
 class StreamRun:
     """Where a job keeps its progress, and how often it runs a micro-batch.
 
-    Without an ``interval`` the job processes what has arrived and then stops.
+    Without an ``interval`` the job processes what has arrived and then stops. Jobs that drop resent events remember
+    ids for ever or, to bound their state, for ``memory`` (such as ``"30 days"``) of ingestion time.
     """
 
     checkpoint: str
     interval: str | None = "5 minutes"
+    memory: str | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}

@@ -13,8 +13,8 @@ from tillhouse.cleanse.orders import latest_orders
 from tillhouse.functions.numbers import or_zero
 from tillhouse.inventory.shrinkage import store_sales
 from tillhouse.inventory.stock import SHELF, valid_counts
-from tillhouse.maintenance.orders import upsert_orders
-from tillhouse.operators.joins import lookup
+from tillhouse.maintenance.orders import current_items, upsert_orders
+from tillhouse.operators.joins import among, key_set, lookup
 from tillhouse.operators.ranking import latest_by_key
 from tillhouse.storage.merge import merge
 from tillhouse.storage.scratch import materialize
@@ -30,11 +30,14 @@ LEVELS = """
 
 @dataclass(frozen=True)
 class StockWatch:
-    """Keeps ``levels`` current. ``orders`` remembers each order's state, so a correction moves its sales."""
+    """Keeps ``levels`` current. ``orders`` remembers each order's state, so a correction moves its sales.
+
+    ``items`` is the Bronze table of order items, as it stands at each batch.
+    """
 
     levels: Table
     orders: Table
-    items: DataFrame
+    items: Table
 
     def start(self, snapshots: DataFrame, extracts: DataFrame, run: StreamRun) -> StreamingQuery:
         """Watch a stream of stock counts and a stream of order extracts, both in any order."""
@@ -51,18 +54,18 @@ class StockWatch:
 
     def _changed_levels(self, snapshots: DataFrame, extracts: DataFrame) -> DataFrame:
         """The level of every shelf that was counted in the batch, or that one of its orders sells or sold from."""
-        stored, order_ids = self.orders.read(), extracts.select("order_id").distinct()
-        states = materialize(stored.join(order_ids, "order_id", "left_semi").unionByName(latest_orders(extracts)))
+        stored, order_ids = self.orders.read(), key_set(extracts, "order_id")
+        states = materialize(among(stored, order_ids).unionByName(latest_orders(extracts)))
         counts = valid_counts(snapshots).select(*SHELF, *COUNT_ORDER)
-        shelves = self.items.join(states, "order_id").select(*SHELF).union(snapshots.select(*SHELF)).distinct()
-        known = self.levels.read().join(shelves, list(SHELF), "left_semi").select(counts.columns)
+        sold_from = current_items(self.items, order_ids).join(states, "order_id").select(*SHELF)
+        known = among(self.levels.read(), sold_from.union(snapshots.select(*SHELF)).distinct()).select(counts.columns)
         latest = materialize(latest_by_key(known.union(counts), SHELF, COUNT_ORDER))
 
         oldest_count = latest.agg(F.min(F.unix_micros("snapshot_time"))).first()[0]
         recent = stored.where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest_count).cast("bigint")))
         orders = recent.join(order_ids, "order_id", "left_anti").unionByName(latest_orders(states))
         since = (
-            lookup(store_sales(orders, self.items), latest, SHELF, "inner")
+            lookup(store_sales(orders, current_items(self.items)), latest, SHELF, "inner")
             .where(F.col("created_at") >= F.col("snapshot_time"))
             .groupBy(*SHELF)
             .agg(F.sum("sold").alias("sold_since"))
