@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillhouse.cli import Query
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.tables import table_path
 from tillhouse.sqlfiles import SqlFiles
@@ -36,6 +41,26 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str, files: SqlFi
     _assert_same_tables(fixed.toArrow(), expected)
 
 
+def compare_side_by_side(
+    request: pytest.FixtureRequest, queries: Mapping[str, Query], files: SqlFiles = LIBRARY_SQL
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """The body of a fixture that starts the comparison of each selected test's query ``name`` on its ``tables``.
+
+    A query on small tables is a chain of short Spark jobs that leaves most cores idle, so several run at once.
+    """
+    table_sets = request.getfixturevalue("table_sets")
+
+    def compare(name: str, tables: str) -> None:
+        spark, data_dir = table_sets[tables]
+        assert_matches_sql(queries[name](spark, data_dir), name, data_dir, files)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    threads = ThreadPoolExecutor(min(6, os.cpu_count()))
+    yield {(case["name"], case["tables"]): threads.submit(compare, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     """The same rows equally often, in any order of rows and columns."""
     assert sorted(actual.dtypes) == sorted(expected.dtypes)
