@@ -12,8 +12,9 @@ from tests.building import at, frame
 from tests.comparing import assert_same_rows, rows_of
 from tillhouse.functions.jsontext import TIMESTAMP_OPTIONS
 from tillhouse.ingest.extracts import catch_up, high_water_mark, ingest_increment, ingest_table
+from tillhouse.ingest.payloads import topic_streams
 from tillhouse.plans.live import load_files
-from tillhouse.sources.streams import as_messages, topic_streams
+from tillhouse.sources.streams import as_messages
 from tillhouse.sources.tables import export_source, jdbc_source, parquet_source, read_table
 from tillhouse.storage.lakehouse import Lakehouse
 

@@ -12,10 +12,10 @@ from tests.comparing import assert_same_rows, rows_of
 from tillhouse.storage.catalog import DECLARED_TABLES, create_layers, publish
 from tillhouse.storage.compaction import compact, stored_bytes
 from tillhouse.storage.folder import Folder
-from tillhouse.storage.layout import days, hours, months, values
+from tillhouse.storage.layout import balanced, days, hours, months, values
 from tillhouse.storage.merge import accumulate, insert_new, merge, when_newer
 from tillhouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Table, WriteConflict
 
 COLUMNS = "id int, time timestamp, value string"
 JANUARY, FEBRUARY, MARCH = at("2025-01-31 23:00"), at("2025-02-01"), at("2025-03-05")
@@ -171,6 +171,26 @@ def test_compacting_one_partition_leaves_the_others(table, rows):
     assert len(files(table, "2025-01-01")) == 1 and files(table, "2025-02-01") == february
 
 
+def test_upkeep_keeps_what_the_writer_appends_meanwhile(spark, table, rows):
+    def arrange(stored):
+        Table(spark, table.folder.root, table.layout).append(rows((5, JANUARY, "e")), {"batch": 7})
+        return balanced(stored, table.layout)
+
+    table.rewrite(table.partitions, arrange)
+    assert rows_of(table.read()) == [*STORED, (5, JANUARY, "e")]
+    assert table.reached({"batch": 7})
+
+
+def test_upkeep_gives_way_to_a_merge_into_the_same_partition(spark, table, rows):
+    def arrange(stored):
+        merge(Table(spark, table.folder.root, table.layout), rows((1, JANUARY, "merged")), ["id"])
+        return balanced(stored, table.layout)
+
+    with pytest.raises(WriteConflict):
+        table.rewrite(table.partitions, arrange)
+    assert rows_of(table.read()) == [(1, JANUARY, "merged"), *STORED[1:]]
+
+
 def test_the_catalog_follows_commits_and_setting_up_again_harms_nothing(spark, lake):
     create_layers(lake, "storage_")
     assert all(spark.table(f"storage_{name}").isEmpty() for name in DECLARED_TABLES)

@@ -11,6 +11,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.ingest.payloads import topic_streams
 from tillhouse.plans.jobs import BRONZE_SOURCES, JOBS, run_jobs
 from tillhouse.plans.live import FEEDS, STREAM_JOBS, load_files
 from tillhouse.plans.run import Run
@@ -18,7 +19,7 @@ from tillhouse.privacy.erasure import erase_everywhere
 from tillhouse.privacy.export import FORMATS, export_subjects
 from tillhouse.risk.scores import FLAG_THRESHOLD, TERMS, Weights
 from tillhouse.session import build_session
-from tillhouse.sources.streams import folder_streams, kafka_messages, topic_streams
+from tillhouse.sources.streams import folder_streams, kafka_messages
 from tillhouse.sources.tables import Source, export_source, jdbc_source, mongodb_source, parquet_source
 from tillhouse.storage.catalog import create_layers, publish
 from tillhouse.storage.compaction import TARGET_FILE_BYTES, compact

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rows import any_of
-
 # Calling code that replaces the leading 0 of a national phone number.
 HOME_CALLING_CODE = "62"
 
@@ -23,9 +21,7 @@ def matching(text: Column | str, pattern: str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """Collapse runs of spaces, tabs and line breaks, strip the ends, and turn empty text into null."""
-    # Most texts have nothing to collapse, and finding that out costs far less than the regular expression.
-    untidy = any_of(F.contains(text, F.lit(gap)) for gap in ("  ", "\t", "\r", "\n"))
-    return blank_to_null(F.trim(F.coalesce(F.when(untidy, F.regexp_replace(text, r"[ \t\r\n]+", " ")), text)))
+    return blank_to_null(F.trim(F.regexp_replace(text, r"[ \t\r\n]{2,}|[\t\r\n]", " ")))
 
 
 def folded(text: Column | str) -> Column:

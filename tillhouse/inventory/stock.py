@@ -12,7 +12,6 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.rows import any_of, names_where
 from tillhouse.functions.times import elapsed, instant, utc_date
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordinals import calendar_of
 from tillhouse.operators.timeline import Timeline
 from tillhouse.storage.scratch import materialize
 
@@ -74,7 +73,7 @@ def daily_stock(counts: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in levels), F.count("*").alias("counted"))
     )
 
-    calendar = calendar_of(closing, "stock_date")
+    calendar = _counting_days(closing)
     product_days = Window.partitionBy("product_id").orderBy("position")
     holds_until = F.coalesce(F.lead("position").over(product_days) - 1, "last_position")
     totals = lookup(changes, calendar, "stock_date").select(
@@ -89,6 +88,12 @@ def daily_stock(counts: DataFrame) -> DataFrame:
     return dated.select("product_id", "stock_date", *levels, carried.alias("carried_stores"))
 
 
+def _counting_days(closing: DataFrame) -> DataFrame:
+    """Each ``stock_date`` with its ``position`` from 0 and the ``last_position``. The calendar bounds their number."""
+    days = closing.agg(F.sort_array(F.collect_set("stock_date")).alias("all"))
+    return days.select(F.posexplode("all").alias("position", "stock_date"), (F.size("all") - 1).alias("last_position"))
+
+
 def intervals(counts: DataFrame, timeline: Timeline, carried: Sequence[str] = ()) -> DataFrame:
     """Each count that has an earlier one, with its time and quantity and the ``carried`` columns in ``previous``."""
     paired = timeline.previous(counts, "snapshot_time", ["stock_qty", *carried], "previous")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.cleanse.customers import ATTRIBUTES, account_history
 from tillhouse.operators.comparison import compare
 from tillhouse.operators.joins import among, key_set, lookup
-from tillhouse.operators.ordinals import calendar_of
+from tillhouse.operators.timeline import Timeline
 from tillhouse.storage.merge import merge
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
@@ -18,22 +18,28 @@ HISTORY_KEY = ("user_id", "effective_date")
 
 def snapshot_changes(users: DataFrame) -> DataFrame:
     """Compare each full extract with the one before. Hourly extracts never show that an account was deleted."""
-    full = users.where("full_extract").withColumnRenamed("extracted_at", "snapshot_time")
-    calendar = materialize(calendar_of(full, "snapshot_time"))
-    rows = lookup(full.select("snapshot_time", "user_id", *ATTRIBUTES).distinct(), calendar, "snapshot_time")
-    position = F.col("position")
-    older = rows.where(position < F.col("last_position")).withColumn("position", position + 1)
-    changes = compare(older, rows.where(position > 0), ["position", "user_id"], sorted(ATTRIBUTES))
-    return lookup(changes, calendar, "position").select("snapshot_time", "user_id", "change_kind", "changed_columns")
+    full = users.where("full_extract")
+    successors = _next_snapshots(full)
+    states = full.select("extracted_at", "user_id", *ATTRIBUTES).distinct()
+    older = lookup(states, successors, "extracted_at", "inner")
+    newer = among(states.withColumnRenamed("extracted_at", "snapshot_time"), successors.select("snapshot_time"))
+    changes = compare(older, newer, ["snapshot_time", "user_id"], sorted(ATTRIBUTES))
+    return changes.select("snapshot_time", "user_id", "change_kind", "changed_columns")
 
 
 def deleted_accounts(users: DataFrame) -> DataFrame:
     """The accounts that are gone, each with ``deleted_at``: the first full extract after it was last seen."""
-    snapshots = users.where("full_extract").agg(F.collect_set("extracted_at")).scalar()
-    last_seen = users.groupBy("user_id").agg(F.max("extracted_at").alias("last_seen"))
-    missed = F.filter("snapshots", lambda taken_at: taken_at > F.col("last_seen"))
-    dated = last_seen.withColumn("snapshots", snapshots).select("user_id", F.array_min(missed).alias("deleted_at"))
-    return dated.dropna()
+    last_seen = users.groupBy("user_id").agg(F.max("extracted_at").alias("extracted_at"))
+    missed = lookup(last_seen, _next_snapshots(users), "extracted_at", "inner")
+    return missed.select("user_id", F.col("snapshot_time").alias("deleted_at"))
+
+
+def _next_snapshots(users: DataFrame) -> DataFrame:
+    """Each ``extracted_at`` that a full extract follows, with the ``snapshot_time`` of the first such."""
+    extracts = users.groupBy("extracted_at").agg(F.bool_or("full_extract").alias("full"), F.lit("users").alias("feed"))
+    extracts = materialize(extracts)
+    paired = Timeline.of(["feed"], extracts).following(extracts, "extracted_at", "snapshot_time", only=F.col("full"))
+    return key_set(paired.dropna(), "extracted_at", "snapshot_time")
 
 
 def close_deleted(history: Table, users: DataFrame) -> None:

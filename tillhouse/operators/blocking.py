@@ -48,6 +48,23 @@ def on_both_sides(items: DataFrame) -> DataFrame:
     return items.withColumns({"is_left": F.lit(True), "is_right": F.lit(True)})
 
 
+def parity_bits(elements: Column | str) -> Column:
+    """A 64-bit digest of an array, in which each element flips one bit. See ``may_differ_by``."""
+
+    def flip(bits: Column, element: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(element), 64)))
+
+    return F.aggregate(elements, F.lit(0).cast("bigint"), flip)
+
+
+def may_differ_by(field: str, most: Column | int) -> Column:
+    """False if the ``parity_bits`` in this field of the items prove that more than ``most`` elements are not shared.
+
+    It costs a few instructions and rules out most candidates, so it goes before the real comparison.
+    """
+    return F.bit_count(F.col("left")[field].bitwiseXOR(F.col("right")[field])) <= most
+
+
 def pairs_within(rows: DataFrame, group: str, item: str) -> DataFrame:
     """The pairs ``left < right`` of items with equal ``group``, for results that must list each of them.
 

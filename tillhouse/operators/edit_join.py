@@ -10,13 +10,14 @@ blocks are split again in the same way, taking the columns in turn.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 from itertools import cycle, islice
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.blocking import matching_pairs
+from tillhouse.operators.blocking import matching_pairs, may_differ_by, parity_bits
 
 SPLITS = 5
 
@@ -28,22 +29,27 @@ def within_edits(left: DataFrame, right: DataFrame | None, limits: Mapping[str,
     ``right`` the rows are paired with one another, each pair once. Null texts match nothing. Pass each distinct
     text once: copies would multiply the work.
     """
+    left_texts, right_texts = F.col("left.texts"), F.col("right.texts")
     distances = {
-        f"{name}_distance": F.levenshtein(F.col("left")[name], F.col("right")[name], limit)
-        for name, limit in limits.items()
+        f"{name}_distance": F.levenshtein(left_texts[name], right_texts[name], limit) for name, limit in limits.items()
     }
-    matches = F.col("left") < F.col("right") if right is None else F.lit(True)
-    for distance in distances.values():
-        matches &= distance >= 0
+    conditions = [
+        # An edit takes away one letter and adds one, at most.
+        *(may_differ_by(f"{name}_letters", 2 * limit) for name, limit in limits.items()),
+        *([left_texts < right_texts] if right is None else []),
+        *(distance >= 0 for distance in distances.values()),
+    ]
     rows = _items(left, limits, True).unionByName(_items(left if right is None else right, limits, False))
     splits = (partial(_split, name, limit) for name, limit in islice(cycle(limits.items()), SPLITS))
-    return matching_pairs(rows, splits, matches).withColumns(distances)
+    pairs = matching_pairs(rows, splits, reduce(and_, conditions))
+    return pairs.withColumns(distances | {"left": left_texts, "right": right_texts})
 
 
 def _items(rows: DataFrame, limits: Mapping[str, int], is_left: bool) -> DataFrame:
+    letters = (parity_bits(F.split(name, "")).alias(f"{name}_letters") for name in limits)
     return rows.dropna(subset=list(limits)).select(
         *limits,
-        F.struct(*limits).alias("item"),
+        F.struct(F.struct(*limits).alias("texts"), *letters).alias("item"),
         F.lit(is_left).alias("is_left"),
         F.lit(not is_left).alias("is_right"),
     )

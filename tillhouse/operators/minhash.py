@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.blocking import matching_pairs, on_both_sides
+from tillhouse.operators.blocking import matching_pairs, may_differ_by, on_both_sides, parity_bits
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
@@ -37,13 +37,16 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.05) -
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     long_enough = texts.where(F.length("text") >= GRAM).select("text", gram_set("text").alias("grams"))
-    # Each text is filed under dozens of bands, so a number travels in its place.
-    sets = materialize(long_enough.withColumn("item", F.monotonically_increasing_id()))
+    # Each text is filed under dozens of bands, so a few numbers travel in its place.
+    digest = [F.size("grams").alias("size"), parity_bits("grams").alias("bits")]
+    sets = materialize(long_enough.withColumn("item", F.struct(F.monotonically_increasing_id().alias("id"), *digest)))
     splits = (
         partial(_split, seed, width, _bands_needed(threshold, width, miss_rate / len(BAND_WIDTHS)))
         for seed, width in enumerate(BAND_WIDTHS)
     )
-    pairs = matching_pairs(on_both_sides(sets.drop("text")), splits, F.col("left") < F.col("right"))
+    most_unshared = F.ceil((F.col("left.size") + F.col("right.size")) * ((1 - threshold) / (1 + threshold)))
+    plausible = (F.col("left.id") < F.col("right.id")) & may_differ_by("bits", most_unshared)
+    pairs = matching_pairs(on_both_sides(sets.drop("text")), splits, plausible)
     for side in ("left", "right"):
         found = lookup(pairs.withColumnRenamed(side, "item"), sets, "item", "inner").drop("item")
         pairs = found.withColumnsRenamed({"text": side, "grams": f"{side}_grams"})

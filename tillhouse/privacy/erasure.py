@@ -6,7 +6,7 @@ folders that earlier runs wrote; erasure is complete once the storage's retentio
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -95,25 +95,30 @@ def flag_erased(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
 
 
 def anonymize(table: Table, personal: PersonalData, ids: DataFrame) -> list[str]:
-    """Replace the personal values of the rows with these ids. Only partitions that still hold any are rewritten."""
-    erased, replacements = F.col("erased"), personal.replacements()
-    still_readable = any_of(~F.col(name).eqNullSafe(value) for name, value in replacements.items())
-    partitions = table.partitions_of(flag_erased(table.read(), personal.column, ids).where(erased & still_readable))
-    if partitions:
-        rows = flag_erased(table.read(partitions=partitions), personal.column, ids)
-        replaced = {name: F.when(erased, value).otherwise(F.col(name)) for name, value in replacements.items()}
-        table.rewrite(balanced(rows.withColumns(replaced).drop("erased"), table.layout), partitions)
-    return table.drop_history()
+    """Replace the personal values of the rows with these ids."""
+    replacements = personal.replacements()
+    exposed = F.col("erased") & any_of(~F.col(name).eqNullSafe(value) for name, value in replacements.items())
+    replaced = {name: F.when(exposed, value).otherwise(F.col(name)) for name, value in replacements.items()}
+    return _scrub(table, personal.column, ids, exposed, lambda rows: rows.withColumns(replaced))
 
 
 def forget_contacts(graph: Table, masters: DataFrame) -> list[str]:
     """Remove the masters' emails and phone numbers from the identity graph. Their accounts keep their master."""
-    personal = F.col("erased") & F.col("identifier_type").isin("email", "phone")
-    partitions = graph.partitions_of(flag_erased(graph.read(), MASTER, masters).where(personal))
-    if partitions:
-        rows = flag_erased(graph.read(partitions=partitions), MASTER, masters)
-        graph.rewrite(balanced(rows.where(~personal).drop("erased"), graph.layout), partitions)
-    return graph.drop_history()
+    exposed = F.col("erased") & F.col("identifier_type").isin("email", "phone")
+    return _scrub(graph, MASTER, masters, exposed, lambda rows: rows.where(~exposed))
+
+
+def _scrub(
+    table: Table, column: str, ids: DataFrame, exposed: Column, remedy: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Apply the ``remedy`` to those partitions only that still hold an ``exposed`` row, and end the history."""
+
+    def scrubbed(rows: DataFrame) -> DataFrame:
+        return balanced(remedy(flag_erased(rows, column, ids)).drop("erased"), table.layout)
+
+    if partitions := table.partitions_of(flag_erased(table.read(), column, ids).where(exposed)):
+        table.rewrite(partitions, scrubbed)
+    return table.drop_history()
 
 
 def erase_tables(lake: Lakehouse, tables: Sequence[PersonalData], ids: Mapping[str, DataFrame]) -> list[str]:
@@ -126,16 +131,17 @@ def erase_tables(lake: Lakehouse, tables: Sequence[PersonalData], ids: Mapping[s
 
 
 def erase_everywhere(lake: Lakehouse, requests: DataFrame) -> list[str]:
-    """Log the erasure requests and apply them to every layer. Run it when the pipeline has caught up."""
-    graph = lake["silver.identity_graph"].read()
-    log_erasures(lake["audit.erasures"], requests, graph, lake["gold.dim_users"].read())
+    """Apply the erasure requests to every layer, and then log them. Run it when the other jobs have caught up."""
+    graph = lake["silver.identity_graph"]
     orders, documents = lake["bronze.order_extracts"].read(), lake["bronze.marketplace_orders"].read()
-    ids = erased_ids(subjects_of(requests, graph, ERASURE), graph, orders, documents)
-    return erase_tables(lake, DERIVED_TABLES + BRONZE_TABLES, ids)
+    ids = erased_ids(subjects_of(requests, graph.read(), ERASURE), graph.read(), orders, documents)
+    superseded = erase_tables(lake, DERIVED_TABLES + BRONZE_TABLES, ids)
+    log_erasures(lake["audit.erasures"], requests, graph.read(), lake["gold.dim_users"].read())
+    return superseded
 
 
 def log_erasures(audit: Table, requests: DataFrame, graph: DataFrame, versions: DataFrame) -> None:
-    """Append each erasure request to the audit log, once, with what it anonymises and no personal data.
+    """Append each erasure request to the audit log, once, with what it anonymised and no personal data.
 
     A customer's first request is ``applied``, later ones are a ``repeat``, and one from an account that is not
     known has an ``unknown_subject``.

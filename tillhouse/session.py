@@ -1,4 +1,4 @@
-"""Spark settings that the jobs are designed for."""
+"""Spark settings that the jobs are designed for. A default never overrides what a session's owner has set."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-FEWEST_LISTING_TASKS = 8
+# The cores to plan for at least: in any session, and on a cluster whose executors may not have started yet.
+FEWEST_CORES, CLUSTER_CORES = 8, 64
 
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the split costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Keep all cores busy on shuffles that are small but costly per row, such as writes into many folders.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A JSON object that repeats a member is still well-formed; the last value counts.
@@ -21,6 +21,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+CLUSTER_DEFAULTS = {
+    # The ids that deduplicating streams remember outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -31,14 +39,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CLUSTER_SETTINGS = {
-    # The ids that deduplicating streams remember outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Listing a local disk is quicker than starting a job to list it.
@@ -46,22 +46,41 @@ LOCAL_SETTINGS = {
 }
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Give a session the ``RUNTIME_DEFAULTS`` that its owner has not set."""
-    # Spark lists files with a task per path, up to 10,000 of them. A task per core is as quick and far cheaper.
-    listing_tasks = max(FEWEST_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for name, value in (RUNTIME_DEFAULTS | listing).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on ``local_cores`` threads or, without them, on the master that ``spark-submit`` names."""
-    builder = SparkSession.builder.appName("tillhouse").config(map=STARTUP_SETTINGS | RUNTIME_DEFAULTS)
-    if local_cores is None:
-        builder = builder.config(map=CLUSTER_SETTINGS)
-    else:
+    builder = SparkSession.builder.appName("tillhouse").config(map=STARTUP_SETTINGS)
+    if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if local_cores is None:
+        _set_if_unset(spark, CLUSTER_DEFAULTS | _sized_defaults(max(CLUSTER_CORES, _cores(spark))))
+    apply_runtime_defaults(spark)
+    return spark
+
+
+def apply_runtime_defaults(spark: SparkSession) -> None:
+    """Give any session the ``RUNTIME_DEFAULTS`` and those that follow from its number of cores."""
+    _set_if_unset(spark, RUNTIME_DEFAULTS | _sized_defaults(_cores(spark)))
+
+
+def _sized_defaults(cores: int) -> dict[str, str]:
+    # The pieces that a hot key or a large partition is cut into. Where there are few cores there is little data, and
+    # one piece of the usual size would keep the other cores waiting.
+    piece = f"{min(2 * cores, 128)}m"
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": piece,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": piece,
+        # Spark would list files with a task per path. A task per core is as quick and far cheaper.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+
+
+def _cores(spark: SparkSession) -> int:
+    return max(FEWEST_CORES, spark.sparkContext.defaultParallelism)
+
+
+def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

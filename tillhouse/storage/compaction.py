@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.zorder import with_z_value
@@ -37,14 +38,15 @@ def compact(
     if not partitions:
         return
     files = max(1, math.ceil(stored_bytes(table, partitions) / target_file_bytes))
-    old_place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = labelled(table.read(partitions=partitions).withColumn("_place", old_place), table.layout)
     order = [*(part.name for part in table.layout), "_z", *cluster_by, "_place"]
-    clustered = (
-        with_z_value(rows, cluster_by, "_z", F.col("_place"))
-        .repartitionByRange(files, *order)
-        .sortWithinPartitions(*order)
-        .drop("_z", "_place")
-    )
-    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in bloom_filters}
-    table.rewrite(clustered, partitions, **options)
+
+    def cluster(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        return (
+            with_z_value(labelled(placed, table.layout), cluster_by, "_z", F.col("_place"))
+            .repartitionByRange(files, *order)
+            .sortWithinPartitions(*order)
+            .drop("_z", "_place")
+        )
+
+    table.rewrite(partitions, cluster, **{f"parquet.bloom.filter.enabled#{column}": "true" for column in bloom_filters})

@@ -2,13 +2,14 @@
 
 Spark writes each change into a new folder; a small numbered JSON file then lists the folders that make up the
 table. Nothing is overwritten, so a job that stops midway leaves the table as it was, a merge can read the
-table it replaces, and earlier versions stay readable. A table has one writer at a time.
+table it replaces, and earlier versions stay readable. A table has one writer at a time, beside which compaction
+may run.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -22,6 +23,10 @@ from tillhouse.storage.layout import Layout, balanced, partition_path
 Marks = Mapping[str, int]
 
 
+class WriteConflict(RuntimeError):
+    """Two jobs wrote the same rows at once. The one that gets this error has changed nothing."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One version of a table."""
@@ -156,22 +161,23 @@ class Table:
         schema = evolve_schema(StructType.fromJson(base.schema), rows.schema)
         written = self._write(balanced(conform(rows, schema), layout), layout)
         changes = written if changed_keys is None else self._write(changed_keys, ())
-        folders = _without(base.folders, partitions) | written
-        self._commit(base, marks, schema=schema.jsonValue(), folders=folders, changes=list(changes))
+        self._swap(base, partitions, written, marks, schema=schema.jsonValue(), changes=list(changes))
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str], **parquet_options: str) -> None:
-        """Like ``replace``, for upkeep that later layers need not process, such as compaction.
+    def rewrite(
+        self, partitions: Collection[str], arrange: Callable[[DataFrame], DataFrame], **parquet_options: str
+    ) -> None:
+        """Pass some partitions through ``arrange``, for upkeep that later layers need not process.
 
-        The rows come from ``labelled`` or ``balanced`` and are written as they are arranged.
+        ``arrange`` returns rows that are ``labelled`` or ``balanced``. What is appended in the meantime stays.
         """
         base = self.head
-        written = self._write(rows, self.layout, **parquet_options)
-        self._commit(base, folders=_without(base.folders, partitions) | written)
+        written = self._write(arrange(self.read(base.version, partitions)), self.layout, **parquet_options)
+        self._swap(base, partitions, written)
 
     def adopt_layout(self) -> None:
         """Rewrite the whole table in the declared layout, for instance by day once its months have grown too large."""
         base = self.head
-        self._commit(base, folders=self._write(balanced(self.read(), self._layout), self._layout))
+        self._commit(base, folders=self._write(balanced(self.read(base.version), self._layout), self._layout))
 
     def advance(self, marks: Marks | None) -> None:
         """Record progress that changed no row."""
@@ -207,6 +213,17 @@ class Table:
     def _load(self, version: int) -> Commit:
         return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
 
+    def _swap(
+        self, base: Commit, partitions: Collection[str], written: dict[str, str], marks: Marks | None = None, **changed
+    ) -> None:
+        """Commit the written folders in place of those that the partitions had in ``base``."""
+        head = self.head
+        outdated = {name for name, part in base.folders.items() if part in partitions}
+        if not outdated <= head.folders.keys() or (marks and head.marks != base.marks):
+            raise WriteConflict(f"another job changed {self.name} meanwhile; run this one again")
+        kept = {name: part for name, part in head.folders.items() if name not in outdated}
+        self._commit(head, marks, folders=kept | written, **changed)
+
     def _commit(self, base: Commit, marks: Marks | None = None, **changed) -> None:
         commit = replace(
             base,
@@ -221,7 +238,3 @@ class Table:
 
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
-
-
-def _without(folders: Mapping[str, str], partitions: Collection[str]) -> dict[str, str]:
-    return {name: part for name, part in folders.items() if part not in partitions}
