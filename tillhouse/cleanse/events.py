@@ -41,9 +41,14 @@ def with_metadata(events: DataFrame) -> DataFrame:
     return events.withColumns({"metadata_status": status} | members).drop("_parsed")
 
 
+def standardized(events: DataFrame) -> DataFrame:
+    """The events with a standard type and typed metadata. Those with unreadable metadata stay, with nulls."""
+    return with_metadata(events).withColumn("event_type", standard_type("event_type"))
+
+
 def cleanse_events(bronze: DataFrame) -> DataFrame:
-    """One row per event. Events with unreadable metadata stay, with nulls for its members."""
-    return with_metadata(first_deliveries(bronze)).withColumn("event_type", standard_type("event_type"))
+    """One ``standardized`` row per event."""
+    return standardized(first_deliveries(bronze))
 
 
 def rejected_events(bronze: DataFrame, cleansed: DataFrame) -> DataFrame:

@@ -26,6 +26,6 @@ EDGES_PER_TASK = Limit("spark.tillhouse.edgesPerTask", 500_000)
 # A key with more rows than this is not sorted in one task.
 HOT_KEY_ROWS = Limit("spark.tillhouse.hotKeyRows", 100_000)
 # A block of a similarity join that would yield more pairs per row than this is split again.
-PAIRS_PER_ROW = Limit("spark.tillhouse.pairsPerRow", 64)
+PAIRS_PER_ROW = Limit("spark.tillhouse.pairsPerRow", 512)
 # The rows on each side of a tile, for blocks that no split can thin out.
 TILE_ROWS = Limit("spark.tillhouse.tileRows", 1_000)

@@ -109,10 +109,7 @@ def conform_new_orders(lake: Lakehouse, run: Run) -> None:
     intake = Intake(target, extracts, documents, graph, merges)
     if not intake.pending:
         return
-    new_documents = intake.changes(documents)
-    conformed = conform_orders(intake.changes(extracts), new_documents)
-    insert_new(lake["quarantine.orders"], rejected_orders(conformed, new_documents), ["problem", "record_id"])
-
+    conformed = conform_orders(intake.changes(extracts), intake.changes(documents))
     batch = assign_masters(conformed, graph.read()).drop("email", "phone_number")
     arrival = ("received_at", "doc_id")
     if not intake.first:
@@ -128,10 +125,13 @@ def conform_new_orders(lake: Lakehouse, run: Run) -> None:
 
 
 def unify_orders(lake: Lakehouse, run: Run) -> None:
-    """Rebuild the lines of the orders that changed, got new items, or now name another product."""
-    target = lake["silver.orders_unified"]
+    """Rebuild the lines of the orders that changed, got new items, or now name another product.
+
+    Orders without a time and documents without an order number go to the quarantine.
+    """
+    target, documents = lake["silver.orders_unified"], lake["bronze.marketplace_orders"]
     orders, items, products = lake["silver.orders"], lake["bronze.order_items"], lake["silver.products"]
-    intake = Intake(target, orders, items, products)
+    intake = Intake(target, orders, items, products, documents)
     if not intake.pending:
         return
     headers, order_ids = orders.read(), None
@@ -144,6 +144,7 @@ def unify_orders(lake: Lakehouse, run: Run) -> None:
         ids = union_all(rows.select(F.col("order_id").cast("string")) for rows in touched)
         order_ids = key_set(ids, "order_id")
         headers = among(headers, order_ids)
+    insert_new(lake["quarantine.orders"], rejected_orders(headers, intake.changes(documents)), ["problem", "record_id"])
     lines = order_lines(headers, current_items(items, order_ids), products.read()).select(*LINE_COLUMNS)
     merge(target, lines, LINE_KEY, scope=order_ids, marks=intake.marks, log_keys=True)
 

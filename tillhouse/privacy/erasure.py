@@ -16,12 +16,11 @@ from tillhouse.cleanse.customers import buyer_records
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.rows import any_of
 from tillhouse.identity.graph import MASTER, assign_masters
-from tillhouse.operators.joins import among, broadcast_if_small, key_set, lookup
-from tillhouse.privacy.requests import ERASURE, requests_of, subjects_of
+from tillhouse.operators.joins import key_set, lookup
+from tillhouse.privacy.requests import ERASURE, requests_of, subgraph, subjects_of
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.layout import balanced
 from tillhouse.storage.merge import insert_new
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 REDACTED = "REDACTED"
@@ -78,7 +77,7 @@ DERIVED_TABLES = (
 
 def erased_ids(masters: DataFrame, graph: DataFrame, orders: DataFrame, documents: DataFrame) -> dict[str, DataFrame]:
     """The ids of everything that belongs to the masters, by kind. An order counts if it ever had their account."""
-    theirs = broadcast_if_small(materialize(among(graph, masters)))
+    theirs = subgraph(graph, masters)
     return {
         "master": masters,
         "account": theirs.where(F.col("identifier_type") == "user_id").select("identifier_value"),

@@ -37,33 +37,29 @@ FORMATS = {
 }
 
 
-def subject_records(
-    subjects: DataFrame, graph: DataFrame, versions: DataFrame, lines: DataFrame, events: DataFrame
-) -> DataFrame:
-    """The subjects' identifiers, profile versions, order lines and events, each row whole as JSON."""
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return among(rows, subjects).withColumn("record_json", row_json(*rows.columns))
+def subject_records(graph: DataFrame, versions: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
+    """The subjects' identifiers, profile versions, order lines and events in one shape, each row whole as JSON."""
 
     def section(name: str, rows: DataFrame, key: Column, time: str) -> DataFrame:
-        return rows.select(MASTER, F.lit(name), key.cast("string"), time, "record_json").toDF(*EXPORT_COLUMNS)
+        whole = row_json(*rows.drop("version_no").columns)
+        return rows.select(MASTER, F.lit(name), key.cast("string"), time, whole).toDF(*EXPORT_COLUMNS)
 
-    numbered = number_versions(theirs(versions), Timeline.of([MASTER], versions))
+    numbered = number_versions(versions, Timeline.of([MASTER], versions))
     return union_all(
         [
-            section("silver_identity_resolution", theirs(graph), F.concat_ws(":", *GRAPH_KEY), "last_seen_timestamp"),
+            section("silver_identity_resolution", graph, F.concat_ws(":", *GRAPH_KEY), "last_seen_timestamp"),
             section("gold_dim_users", numbered, F.col("version_no"), "effective_date"),
-            section("silver_unified_orders", theirs(lines), F.concat_ws("/", "order_id", "item_id"), "order_timestamp"),
-            section("gold_fact_events", theirs(events), F.col("event_id"), "event_timestamp"),
+            section("silver_unified_orders", lines, F.concat_ws("/", "order_id", "item_id"), "order_timestamp"),
+            section("gold_fact_events", events, F.col("event_id"), "event_timestamp"),
         ]
     )
 
 
 def export_subjects(lake: Lakehouse, requests: DataFrame, folder: str, file_format: str = "json") -> None:
     """Answer all access requests from the stored tables."""
+    subjects = subjects_of(requests, lake["silver.identity_graph"].read(), ACCESS)
     names = ("silver.identity_graph", "gold.dim_users", "silver.orders_unified", "gold.fact_events")
-    graph, *others = (lake[name].read() for name in names)
-    write_export(subject_records(subjects_of(requests, graph, ACCESS), graph, *others), folder, file_format)
+    write_export(subject_records(*(among(lake[name].read(), subjects) for name in names)), folder, file_format)
 
 
 def write_export(records: DataFrame, folder: str, file_format: str = "json") -> None:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleanse.customers import ATTRIBUTES
+from tillhouse.cleanse.events import first_deliveries, standardized
+from tillhouse.cleanse.orders import LINE_COLUMNS, order_lines
 from tillhouse.functions.times import instant
-from tillhouse.identity.graph import MASTER
+from tillhouse.identity.graph import MASTER, assign_masters
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.history import state_at
 from tillhouse.plans.dates import LOOK_BACK_TO
@@ -15,10 +17,11 @@ from tillhouse.plans.jobs import BRONZE_SOURCES
 from tillhouse.plans.views import Views
 from tillhouse.privacy import erasure
 from tillhouse.privacy.export import read_export, subject_records, write_export
-from tillhouse.privacy.requests import ACCESS, ERASURE, subjects_of
+from tillhouse.privacy.requests import ACCESS, ERASURE, subgraph, subjects_of
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.layout import months
-from tillhouse.warehouse.dimensions import load_users
+from tillhouse.storage.scratch import materialize
+from tillhouse.warehouse.dimensions import customer_versions, load_users
 from tillhouse.warehouse.facts import EVENT_FACT_COLUMNS
 
 
@@ -38,7 +41,9 @@ def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 def privacy_erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit log of erasure requests and what each one anonymises."""
     audit, views = Lakehouse.scratch(spark)["audit.erasures"], Views(spark, data_dir)
-    erasure.log_erasures(audit, views.raw("privacy_requests"), views.graph, views.versions)
+    requests = views.raw("privacy_requests")
+    graph = subgraph(views.graph, subjects_of(requests, views.graph, ERASURE))
+    erasure.log_erasures(audit, requests, graph, customer_versions(assign_masters(views.sightings, graph, "inner")))
     return audit.read()
 
 
@@ -76,10 +81,16 @@ def privacy_subject_export(
     """Export everything held on those who asked for access, to a subfolder each, and return it as written."""
     lake, views = Lakehouse.scratch(spark), Views(spark, data_dir)
     folder, dimension = folder or lake.folder.locate("export"), lake["gold.dim_users"]
-    load_users(dimension, views.customer_sightings)
     subjects = subjects_of(views.raw("privacy_requests"), views.graph, ACCESS)
-    events = views.event_facts.select(*EVENT_FACT_COLUMNS)
-    write_export(subject_records(subjects, views.graph, dimension.read(), views.lines, events), folder, file_format)
+
+    # Only the subjects' rows are taken through the costly steps.
+    graph = subgraph(views.graph, subjects)
+    load_users(dimension, assign_masters(views.sightings, graph, "inner"))
+    orders = assign_masters(views.conformed_orders, graph, "inner")
+    lines = order_lines(materialize(orders), views.raw("order_items"), views.products).select(*LINE_COLUMNS)
+    deliveries = assign_masters(first_deliveries(views.raw("bronze_events")), graph, "inner")
+    events = standardized(deliveries).select(*EVENT_FACT_COLUMNS)
+    write_export(subject_records(graph, dimension.read(), lines, events), folder, file_format)
     return read_export(spark, folder, file_format)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.text import folded
 from tillhouse.identity.graph import MASTER, assign_masters
-from tillhouse.operators.joins import key_set
+from tillhouse.operators.joins import among, broadcast_if_small, key_set
+from tillhouse.storage.scratch import materialize
 
 ERASURE, ACCESS = "erasure", "access"
 
@@ -19,3 +20,8 @@ def requests_of(requests: DataFrame, graph: DataFrame, request_type: str) -> Dat
 def subjects_of(requests: DataFrame, graph: DataFrame, request_type: str) -> DataFrame:
     """The ``key_set`` of the masters that made a request of one type."""
     return key_set(requests_of(requests, graph, request_type).dropna(subset=[MASTER]), MASTER)
+
+
+def subgraph(graph: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The subjects' part of the graph. It finds their rows in large tables, usually without a shuffle."""
+    return broadcast_if_small(materialize(among(graph, subjects)))
