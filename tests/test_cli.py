@@ -1,12 +1,13 @@
 """The command line from end to end, down to erasure and export. Both customers are made up for the tests."""
 
 from decimal import Decimal
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import at, raw
+from tests.building import at, frame, raw
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_tables import write_tables
 from tillhouse.cli import find_queries, main
@@ -70,6 +71,28 @@ def test_query_saves_its_result(spark, tmp_path, small_dir):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), "orders_latest", small_dir)
 
 
+def test_an_operational_database_and_a_document_export_feed_one_run(spark, tmp_path, lake):
+    # Derby ships with Spark and runs inside the test's own JVM.
+    url = "jdbc:derby:memory:operational;create=true"
+    frame(spark, "user_id int, email string, tier int", [(1, "ana@mail.example", 3)]).write.jdbc(url, "users")
+    orders = frame(spark, "order_id int, user_id int, source string, created_at timestamp", [(5, 1, "pos", NOON)])
+    orders.write.jdbc(url, "orders")
+    columns = "_id string, mp_order_id string, user_email string, order_time timestamp, amount double"
+    frame(spark, columns, [("d1", "M1", "Ana@mail.example", NOON, 2.5)]).write.parquet(f"{tmp_path}/sales.parquet")
+
+    run = ["run", "--lake", lake.folder.root, "--run-id", "1"]
+    database = ["--jdbc", f"url={url}", "--named", "user_extracts=users", "--named", "order_extracts=orders"]
+    main([*run, *database, "bronze.user_extracts"])
+    main([*run, *database, "--incremental", "order_extracts=created_at", "bronze.order_extracts"])
+    main([*run, "--data", str(tmp_path), "--named", "marketplace_orders=sales", "bronze.marketplace_orders"])
+    main([*run, "silver.orders"])
+
+    assert rows_of(lake["bronze.user_extracts"].read(), "tier", "address", "full_extract") == [(3, None, True)]
+    master = sha256(b"email:ana@mail.example").hexdigest()
+    stored = rows_of(lake["silver.orders"].read(), "order_id", MASTER, "total_amount")
+    assert stored == [("5", master, None), ("mp:M1", master, Decimal("2.50"))]
+
+
 def test_land_stream_and_compact(spark, tmp_path, lake):
     (tmp_path / "landing").mkdir()
     for user in (1, 2):
@@ -84,6 +107,14 @@ def test_land_stream_and_compact(spark, tmp_path, lake):
     assert rows_of(lake["silver.order_states"].read(), "order_id") == [(5,)]
 
 
+def test_publish_writes_to_the_sink_that_its_options_name(spark, tmp_path):
+    message = {"topic": "events", "payload": '{"event_id": "e1", "timestamp": "2025-01-05T12:00:00"}'}
+    raw(spark, "topic_messages", message).write.parquet(f"{tmp_path}/new/topic_messages")
+    progress = ["--once", "--checkpoint", f"{tmp_path}/progress"]
+    main(["publish", "parquet", "--option", f"path={tmp_path}/topic", "--arrivals", f"{tmp_path}/new", *progress])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/topic"), "key") == [("e1",)]
+
+
 def test_run_writes_every_table_and_setup_makes_them_readable_from_sql(spark, shop):
     lake, _ = shop
     assert set(JOBS) <= set(lake.table_names())

@@ -74,8 +74,8 @@ def grown(spark, odd_dir):
         return rows if name in ARRIVAL_COLUMNS else rows.where(~is_early(name))
 
     lake = Lakehouse.scratch(spark)
-    run_jobs(lake, Run(1, first_part, incremental=True, run_date=EARLIER_RUN_DATE))
-    run_jobs(lake, Run(2, rest, incremental=True))
+    run_jobs(lake, Run(1, first_part, incremental=ARRIVAL_COLUMNS, run_date=EARLIER_RUN_DATE))
+    run_jobs(lake, Run(2, rest, incremental=ARRIVAL_COLUMNS))
     return lake
 
 

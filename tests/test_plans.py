@@ -9,6 +9,7 @@ from tillhouse.cli import find_queries
 from tillhouse.limits import BROADCAST_BYTES
 from tillhouse.operators.joins import among, key_set, lookup
 from tillhouse.plans.views import Views
+from tillhouse.session import apply_runtime_defaults
 
 
 @pytest.fixture
@@ -51,6 +52,15 @@ def test_joins_have_keys_and_no_row_passes_through_python(spark, small_dir, plan
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(find_queries()[name](spark, small_dir)))
 
 
+def test_defaults_fill_in_only_what_the_sessions_owner_left_unset(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "9")
+    apply_runtime_defaults(session)
+    assert session.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"
+    assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_cut_off_by_arrival_reaches_the_scan(spark, small_dir, plan_of):
     plan = plan_of(Views(spark, small_dir, before="2025-02-01").latest_orders)
     assert re.search(r"PushedFilters: .*LessThan\(extracted_at", plan)

@@ -92,6 +92,19 @@ def test_each_message_lands_once_in_bronze_or_in_the_quarantine(lake, odd, repla
     assert not bronze.isEmpty() and not quarantine.isEmpty()
 
 
+def test_a_job_with_an_interval_takes_in_what_arrives_while_it_runs(spark, tmp_path, lake, once, events):
+    folder = str(tmp_path / "bronze_events")
+    events(("a", NOON)).write.parquet(folder)
+    job = live.deduplicate_events(lake, folder_streams(spark, str(tmp_path)), StreamRun(once.checkpoint, "1 second"))
+    try:
+        job.processAllAvailable()
+        events(("a", NOON), ("b", NOON)).write.mode("append").parquet(folder)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert rows_of(lake["live.events"].read(), "event_id", "kafka_offset") == [("a", 0), ("b", 2)]
+
+
 def test_exactly_the_first_delivery_of_each_event_is_handed_on(lake, odd, replay):
     replay(live.deduplicate_events, "bronze_events", "ingestion_timestamp")
     assert_same_rows(lake["live.events"].read(), first_deliveries(odd.raw("bronze_events")))

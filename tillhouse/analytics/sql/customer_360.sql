@@ -12,7 +12,8 @@ LATERAL (
 ) purchases,
 LATERAL (
     SELECT count(*) AS event_count, count(*) FILTER (event_type = 'view') AS view_count,
-        count(*) FILTER (event_type = 'click') AS click_count, count(*) FILTER (event_type = 'add_to_cart') AS cart_count,
+        count(*) FILTER (event_type = 'click') AS click_count,
+        count(*) FILTER (event_type = 'add_to_cart') AS cart_count,
         max(event_timestamp) AS last_event_at
     FROM gold_fact_events WHERE master_user_id = u.master_user_id
 ) behaviour

@@ -1,6 +1,7 @@
 -- uses: events_cleansed
 WITH paused AS (
-    SELECT *, epoch_us(event_timestamp) - lag(epoch_us(event_timestamp)) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS pause
+    SELECT *, epoch_us(event_timestamp) - lag(epoch_us(event_timestamp))
+        OVER (PARTITION BY user_id ORDER BY event_timestamp) AS pause
     FROM events_cleansed WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS visit FROM paused

@@ -5,7 +5,8 @@ SELECT order_id::VARCHAR AS order_id, user_id, NULL AS doc_id, store_id, created
 FROM labelled_orders
 UNION ALL
 SELECT 'mp:' || mp_order_id, NULL, doc_id, NULL, order_time, amount,
-    coalesce('marketplace_' || lower(nullif(trim(regexp_replace(platform, '[ \t\r\n]+', ' ', 'g'), ' '), '')), 'marketplace'),
+    coalesce('marketplace_' || lower(nullif(trim(regexp_replace(platform, '[ \t\r\n]+', ' ', 'g'), ' '), '')),
+        'marketplace'),
     nullif(trim(regexp_replace(shipping_address, '[ \t\r\n]+', ' ', 'g'), ' '), '')
 FROM marketplace_orders
 WHERE mp_order_id IS NOT NULL

@@ -8,7 +8,8 @@ WITH listed AS (
 )
 SELECT o.order_id, coalesce(item_id, -1) AS item_id, master_user_id,
     coalesce(i.product_id, listed.product_id) AS product_id, o.store_id, o.order_timestamp,
-    if(i.item_id IS NULL, o.total_amount, TRY_CAST(i.quantity * price::DECIMAL(28, 2) AS DECIMAL(18, 2))) AS total_amount,
+    if(i.item_id IS NULL, o.total_amount, TRY_CAST(i.quantity * price::DECIMAL(28, 2) AS DECIMAL(18, 2)))
+        AS total_amount,
     if(c.doc_id IS NULL, i.quantity, 1) AS quantity, o.source_channel
 FROM orders_with_master o
 JOIN orders_conformed c USING (order_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from importlib import import_module, resources
 
@@ -20,7 +20,7 @@ from tillhouse.privacy.export import FORMATS, export_subjects
 from tillhouse.risk.scores import FLAG_THRESHOLD, TERMS, Weights
 from tillhouse.session import build_session
 from tillhouse.sources.streams import folder_streams, kafka_messages
-from tillhouse.sources.tables import Source, export_source, jdbc_source, mongodb_source, parquet_source
+from tillhouse.sources.tables import Source, export_source, extracts_of, jdbc_source, mongodb_source, parquet_source
 from tillhouse.storage.catalog import create_layers, publish
 from tillhouse.storage.compaction import TARGET_FILE_BYTES, compact
 from tillhouse.storage.lakehouse import Lakehouse
@@ -78,12 +78,12 @@ def _setup(args: Namespace) -> None:
 
 def _run(args: Namespace) -> None:
     """Run batch jobs, all by default, after those that they need."""
-    lake = _lake(args)
+    lake, incremental = _lake(args), dict(args.incremental)
     run = Run(
         args.run_id,
-        _source(lake.spark, args),
+        _source(lake.spark, args, incremental),
         tables=args.table,
-        incremental=args.incremental,
+        incremental=incremental,
         run_date=args.run_date,
         weights=Weights(*args.weights),
         threshold=args.threshold,
@@ -136,16 +136,18 @@ def _lake(args: Namespace) -> Lakehouse:
     return Lakehouse(_session(args), args.lake)
 
 
-def _source(spark: SparkSession, args: Namespace) -> Source | None:
+def _source(spark: SparkSession, args: Namespace, incremental: Collection[str] = ()) -> Source | None:
     if args.jdbc:
-        return jdbc_source(spark, dict(args.jdbc), dict(args.split))
-    if args.mongodb:
-        return mongodb_source(spark, dict(args.mongodb))
-    if args.data is None:
+        source = jdbc_source(spark, dict(args.jdbc), dict(args.split))
+    elif args.mongodb:
+        source = mongodb_source(spark, dict(args.mongodb))
+    elif args.data is None:
         return None
-    if args.data_format == "parquet":
-        return parquet_source(spark, args.data)
-    return export_source(spark, args.data, args.data_format, header="true")
+    elif args.data_format == "parquet":
+        source = parquet_source(spark, args.data)
+    else:
+        source = export_source(spark, args.data, args.data_format, header="true")
+    return extracts_of(source, dict(args.named), incremental)
 
 
 def _streams(spark: SparkSession, args: Namespace) -> Source:
@@ -200,7 +202,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("jobs", nargs="*", metavar="JOB")
     run.add_argument("--run-id", type=int, required=True, help="rises from run to run; repeat one to resume it")
     run.add_argument("--table", action="append", choices=BRONZE_SOURCES.values(), help="load only these source tables")
-    run.add_argument("--incremental", action="store_true", help="load the hourly feeds by high-water mark")
+    run.add_argument("--incremental", **_PAIRS, help="a table to load by high-water mark, and its time column")
     run.add_argument("--run-date", type=date.fromisoformat, help="the day to score risk for")
     run.add_argument("--weights", type=float, nargs=len(TERMS), default=[], metavar=TERMS)
     run.add_argument("--threshold", type=float, default=FLAG_THRESHOLD, help="the score from which orders are flagged")
@@ -243,7 +245,8 @@ def _source_arguments(parser: ArgumentParser, required: bool = True) -> None:
     source.add_argument("--jdbc", **_PAIRS, help="an option of Spark's JDBC reader, such as url")
     source.add_argument("--mongodb", **_PAIRS, help="an option of the MongoDB connector")
     parser.add_argument("--data-format", choices=("parquet", "json", "csv", "orc", "avro"), default="parquet")
-    parser.add_argument("--split", **_PAIRS, help="a table and the column by which JDBC reads it in parallel")
+    parser.add_argument("--named", **_PAIRS, help="a raw table and what the source calls it")
+    parser.add_argument("--split", **_PAIRS, help="a source table and the column by which JDBC reads it in parallel")
 
 
 def _progress_arguments(parser: ArgumentParser) -> None:

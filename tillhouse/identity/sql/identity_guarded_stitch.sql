@@ -1,6 +1,7 @@
 -- uses: identity_identifiers
 WITH RECURSIVE marked AS (
-    SELECT r.*, coalesce(overshared, false) AS overshared, dense_rank() OVER (ORDER BY type_rank, identifier_value) AS node
+    SELECT r.*, coalesce(overshared, false) AS overshared,
+        dense_rank() OVER (ORDER BY type_rank, identifier_value) AS node
     FROM record_identifiers r LEFT JOIN identity_identifiers USING (identifier_type, identifier_value)
 ), links AS (
     SELECT DISTINCT a.node AS here, b.node AS there

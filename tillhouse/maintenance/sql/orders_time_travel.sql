@@ -5,4 +5,5 @@ WITH monthly AS (
     FROM orders_at_each_run WHERE created_at IS NOT NULL GROUP BY ALL
 )
 SELECT m.*, m.revenue - earlier.revenue AS revenue_change
-FROM monthly m LEFT JOIN monthly earlier ON earlier.order_month = m.order_month AND earlier.version_no = m.version_no - 1
+FROM monthly m LEFT JOIN monthly earlier ON earlier.order_month = m.order_month
+    AND earlier.version_no = m.version_no - 1

@@ -25,11 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are numbers or text. A node whose only edges lead to itself or to null has no row.
     """
-    edges = _simple_graph(edges)
+    edges = materialize(_undirected(edges))
     passes: list[DataFrame] = []
     while edges.count() > EDGES_PER_TASK.of(edges):
         passes.append(_choose_parents(edges, seed=len(passes)))
-        edges = _simple_graph(relabel_edges(edges, passes[-1], "node", "parent"))
+        edges = materialize(_undirected(relabel_edges(edges, passes[-1], "node", "parent")).distinct())
 
     labels = _solve_in_one_task(edges)
     if not passes:
@@ -55,9 +55,9 @@ def relabel_edges(edges: DataFrame, mapping: DataFrame, old: str, new: str) -> D
     return edges
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
+def _undirected(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:

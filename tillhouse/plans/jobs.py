@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from tillhouse.ingest.extracts import ingest_increment, ingest_table
 from tillhouse.plans import gold, silver
 from tillhouse.plans.run import Run
-from tillhouse.sources.schemas import ARRIVAL_COLUMNS, schema_of
+from tillhouse.sources.schemas import schema_of
 from tillhouse.sources.tables import table_path
 from tillhouse.storage.lakehouse import Lakehouse
 
@@ -45,8 +45,8 @@ def _ingest(table: str, lake: Lakehouse, run: Run) -> None:
     name = BRONZE_SOURCES[table]
     if run.source is None or (run.tables is not None and name not in run.tables):
         lake[table].create(schema_of(name))
-    elif run.incremental and name in ARRIVAL_COLUMNS:
-        ingest_increment(run.source(name), lake[table], run.run_id, ARRIVAL_COLUMNS[name])
+    elif name in run.incremental:
+        ingest_increment(run.source(name), lake[table], run.run_id, run.incremental[name])
     else:
         ingest_table(run.source, name, lake[table], run.run_id)
 

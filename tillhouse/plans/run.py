@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,8 +22,8 @@ class Run:
     source: Source | None = None
     # The source tables to load in this run; all by default.
     tables: Collection[str] | None = None
-    # Whether to load only the rows of the hourly feeds that arrived after those of earlier runs.
-    incremental: bool = False
+    # The source tables to load by high-water mark instead of whole, each with the time column to go by.
+    incremental: Mapping[str, str] = field(default_factory=dict)
     # The day to score risk for; by default that of the latest order.
     run_date: date | None = None
     weights: Weights = EQUAL_WEIGHTS

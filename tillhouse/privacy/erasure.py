@@ -55,7 +55,9 @@ BRONZE_TABLES = (
     PersonalData("bronze.marketplace_orders", "document", "doc_id", BUYER_CONTACT),
 )
 
-DERIVED_TABLES = (
+FURTHER_TABLES = (
+    PersonalData("bronze.users_files", "account", "user_id", ("name", "email", "phone_number")),
+    PersonalData("bronze.events_files", "account", "user_id", nulled=("metadata",)),
     # Nulls, because a placeholder shared by all erased customers would be read as an identifier.
     PersonalData("silver.customer_records", "account", "user_id", nulled=CONTACT),
     PersonalData("silver.customer_records", "document", "if(user_id IS NULL, record_id, NULL)", nulled=CONTACT),
@@ -134,7 +136,7 @@ def erase_everywhere(lake: Lakehouse, requests: DataFrame) -> list[str]:
     graph = lake["silver.identity_graph"]
     orders, documents = lake["bronze.order_extracts"].read(), lake["bronze.marketplace_orders"].read()
     ids = erased_ids(subjects_of(requests, graph.read(), ERASURE), graph.read(), orders, documents)
-    superseded = erase_tables(lake, DERIVED_TABLES + BRONZE_TABLES, ids)
+    superseded = erase_tables(lake, FURTHER_TABLES + BRONZE_TABLES, ids)
     log_erasures(lake["audit.erasures"], requests, graph.read(), lake["gold.dim_users"].read())
     return superseded
 

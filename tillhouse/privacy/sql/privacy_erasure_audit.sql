@@ -8,6 +8,8 @@ WITH judged AS (
     FROM privacy_subjects WHERE kind = 'erasure'
 )
 SELECT *,
-    (SELECT count(*) FROM gold_dim_users WHERE master_user_id = j.master_user_id AND status = 'applied') AS versions_redacted,
-    (SELECT count(*) FROM account_masters WHERE master_user_id = j.master_user_id AND status = 'applied') AS accounts_covered
+    (SELECT count(*) FROM gold_dim_users WHERE master_user_id = j.master_user_id AND status = 'applied')
+        AS versions_redacted,
+    (SELECT count(*) FROM account_masters WHERE master_user_id = j.master_user_id AND status = 'applied')
+        AS accounts_covered
 FROM judged j

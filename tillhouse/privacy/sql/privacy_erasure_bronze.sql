@@ -8,7 +8,8 @@ WITH accounts AS (
         name, email, phone_number, address
     FROM user_extracts
     UNION ALL
-    SELECT 'marketplace_orders', doc_id, doc_id IN (FROM documents), buyer_name, user_email, buyer_phone, shipping_address
+    SELECT 'marketplace_orders', doc_id, doc_id IN (FROM documents), buyer_name, user_email, buyer_phone,
+        shipping_address
     FROM marketplace_orders
 ), shipments AS (
     SELECT *, order_id IN (SELECT order_id FROM order_extracts JOIN accounts ON account = user_id::VARCHAR) AS erased

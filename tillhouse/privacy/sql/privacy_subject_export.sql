@@ -9,7 +9,8 @@ SELECT * FROM (
         (row_number() OVER (PARTITION BY master_user_id ORDER BY effective_date))::VARCHAR, effective_date
     FROM gold_dim_users
     UNION ALL
-    SELECT master_user_id, 'silver_unified_orders', order_id || '/' || item_id, order_timestamp FROM silver_unified_orders
+    SELECT master_user_id, 'silver_unified_orders', order_id || '/' || item_id,
+        order_timestamp FROM silver_unified_orders
     UNION ALL
     SELECT master_user_id, 'gold_fact_events', event_id, event_timestamp FROM gold_fact_events
 )

@@ -6,6 +6,7 @@ WITH messages AS (
 )
 SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset, count(*) AS message_count,
     sum(copies - 1)::BIGINT AS repeated_rows, coalesce(sum(gap), 0)::BIGINT AS missing_offsets,
-    count(*) FILTER (gap > 0) AS gap_count, coalesce(max(gap), 0) AS largest_gap, count(*) FILTER (late) AS late_messages
+    count(*) FILTER (gap > 0) AS gap_count, coalesce(max(gap), 0) AS largest_gap,
+    count(*) FILTER (late) AS late_messages
 FROM messages
 GROUP BY kafka_partition

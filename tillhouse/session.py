@@ -69,6 +69,7 @@ def _sized_defaults(cores: int) -> dict[str, str]:
     # one piece of the usual size would keep the other cores waiting.
     piece = f"{min(2 * cores, 128)}m"
     return {
+        "spark.sql.shuffle.partitions": str(3 * cores),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": piece,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": piece,
         # Spark would list files with a task per path. A task per core is as quick and far cheaper.
@@ -77,7 +78,8 @@ def _sized_defaults(cores: int) -> dict[str, str]:
 
 
 def _cores(spark: SparkSession) -> int:
-    return max(FEWEST_CORES, spark.sparkContext.defaultParallelism)
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(CLUSTER_CORES if may_grow else FEWEST_CORES, spark.sparkContext.defaultParallelism)
 
 
 def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> None:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.operators.evolution import conform
 from tillhouse.session import apply_runtime_defaults
-from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.schemas import SCHEMAS, schema_of
 
 Source = Callable[[str], DataFrame]
 
@@ -59,11 +62,7 @@ def jdbc_source(
 
 def mongodb_source(spark: SparkSession, options: Mapping[str, str]) -> Source:
     """Collections of a document store, through the MongoDB connector, which must be on the class path."""
-
-    def read(name: str) -> DataFrame:
-        return spark.read.format("mongodb").schema(SCHEMAS[name]).options(**options, collection=name).load()
-
-    return read
+    return lambda name: spark.read.format("mongodb").options(**options, collection=name).load()
 
 
 def export_source(spark: SparkSession, folder: str, file_format: str = "json", **options: str) -> Source:
@@ -73,3 +72,24 @@ def export_source(spark: SparkSession, folder: str, file_format: str = "json", *
     """
     settings = {"mode": "FAILFAST", "timeZone": "UTC"} | options
     return lambda name: spark.read.load(f"{folder}/{name}", file_format, SCHEMAS[name], **settings)
+
+
+def extracts_of(source: Source, names: Mapping[str, str], incremental: Collection[str] = ()) -> Source:
+    """Operational tables and collections in the shape of the raw tables, under the source's own ``names`` for them.
+
+    Rows that don't say when they arrived count as extracted now, and in full unless their table is ``incremental``.
+    Other declared columns that the source lacks are null, and further ones are kept.
+    """
+
+    def read(name: str) -> DataFrame:
+        rows, declared = source(names.get(name, name)), schema_of(name)
+        present = {column.lower() for column in rows.columns}
+        known = dict.fromkeys(("extracted_at", "inserted_at", "received_at"), F.current_timestamp())
+        known["full_extract"] = F.lit(name not in incremental)
+        if "_id" in present:
+            known["doc_id"] = F.col("_id")
+        further = [field for field in rows.schema if field.name.lower() not in declared.names]
+        stamped = rows.withColumns({column: value for column, value in known.items() if column not in present})
+        return conform(stamped, StructType([*declared, *further]))
+
+    return read

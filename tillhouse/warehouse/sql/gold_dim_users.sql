@@ -8,7 +8,8 @@ WITH states AS (
     JOIN preferred_records r ON r.master_user_id = m.master_user_id AND r.changed_at <= m.changed_at
     GROUP BY ALL
 ), starts AS (
-    SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY master_user_id ORDER BY changed_at)
+    SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state)
+        OVER (PARTITION BY master_user_id ORDER BY changed_at)
 )
 SELECT master_user_id, state[1] AS name, state[2] AS email, state[3] AS phone_number, state[4] AS loyalty_id,
     state[5] AS address, created_date, changed_at AS effective_date,
