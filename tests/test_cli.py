@@ -1,5 +1,6 @@
 """The command line from end to end, down to erasure and export. Both customers are made up for the tests."""
 
+from datetime import UTC, datetime
 from decimal import Decimal
 from hashlib import sha256
 from pathlib import Path
@@ -136,6 +137,16 @@ def test_an_export_holds_one_customers_rows_alike_in_both_formats(spark, tmp_pat
     assert dict(rows_of(exports[0].groupBy("table_name").count())) == counts
 
 
+def test_an_export_can_look_back_to_before_a_change(spark, tmp_path, shop):
+    lake, arguments = shop
+    events, before = lake["gold.fact_events"], datetime.now(UTC)
+    stored = events.read()
+    events.overwrite(stored.limit(0))
+    main(["export", *arguments, "--output", str(tmp_path / "then"), "--as-of", before.isoformat()])
+    events.overwrite(stored)
+    assert read_export(spark, str(tmp_path / "then")).where("table_name = 'gold_fact_events'").count() == 2
+
+
 def test_erasure_leaves_traces_only_in_the_folders_that_it_lists_and_keeps_the_sales(capsys, shop):
     lake, arguments = shop
     facts = lake["gold.fact_orders"].read()

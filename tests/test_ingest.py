@@ -15,7 +15,7 @@ from tillhouse.ingest.extracts import catch_up, high_water_mark, ingest_incremen
 from tillhouse.ingest.payloads import topic_streams
 from tillhouse.plans.live import load_files
 from tillhouse.sources.streams import as_messages
-from tillhouse.sources.tables import export_source, jdbc_source, parquet_source, read_table
+from tillhouse.sources.tables import export_source, extracts_of, jdbc_source, parquet_source, read_table
 from tillhouse.storage.lakehouse import Lakehouse
 
 NOON, HOUR = at("2025-01-05 12:00"), timedelta(hours=1)
@@ -71,6 +71,12 @@ def test_exported_collections_read_back_exactly(spark, tmp_path, odd_dir, file_f
     assert_same_rows(export_source(spark, str(tmp_path), file_format)("marketplace_orders"), documents)
 
 
+def test_nested_documents_become_rows_with_json_text(spark):
+    collection = frame(spark, "_id string, variants array<struct<sku: string>>", [("d1", [{"sku": "A"}])])
+    documents = extracts_of(lambda name: collection, {})("marketplace_orders").dropna(subset=["inserted_at"])
+    assert rows_of(documents, "doc_id", "variants") == [("d1", '[{"sku":"A"}]')]
+
+
 def test_broker_records_become_messages_and_events(spark):
     columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     sent = b'{"event_id": "e1", "user_id": 7, "timestamp": "2025-01-05T19:00:00+07:00"}'

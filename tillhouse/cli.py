@@ -11,6 +11,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import zoned
 from tillhouse.ingest.payloads import topic_streams
 from tillhouse.plans.jobs import BRONZE_SOURCES, JOBS, run_jobs
 from tillhouse.plans.live import FEEDS, STREAM_JOBS, load_files
@@ -112,7 +113,7 @@ def _publish(args: Namespace) -> None:
 
 def _compact(args: Namespace) -> None:
     """Rewrite a table's small files into few, clustered by some columns."""
-    compact(_lake(args)[args.table], args.cluster_by, args.file_bytes, args.partition)
+    compact(_lake(args)[args.table], args.cluster_by, args.file_bytes, args.partition, args.bloom_filters)
 
 
 def _erase(args: Namespace) -> None:
@@ -125,7 +126,7 @@ def _erase(args: Namespace) -> None:
 def _export(args: Namespace) -> None:
     """Answer access requests, with a subfolder for each customer."""
     lake = _lake(args)
-    export_subjects(lake, _source(lake.spark, args)("privacy_requests"), args.output, args.output_format)
+    export_subjects(lake, _source(lake.spark, args)("privacy_requests"), args.output, args.output_format, args.as_of)
 
 
 def _session(args: Namespace) -> SparkSession:
@@ -226,12 +227,14 @@ def _parser() -> ArgumentParser:
     compaction.add_argument("--cluster-by", nargs="+", required=True, metavar="COLUMN")
     compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     compaction.add_argument("--partition", action="append", help="rewrite only these partitions")
+    compaction.add_argument("--bloom-filters", nargs="+", default=[], metavar="COLUMN", help="for point lookups")
 
     command(_erase, _lake_arguments, _source_arguments)
 
     export = command(_export, _lake_arguments, _source_arguments)
     export.add_argument("--output", required=True, help="a new folder")
     export.add_argument("--output-format", choices=FORMATS, default="json")
+    export.add_argument("--as-of", type=zoned, help="export the tables as they stood at this time")
     return parser
 
 

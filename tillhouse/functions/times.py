@@ -20,13 +20,16 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
-def instant(moment: datetime | str) -> Column:
-    """A timestamp literal from a datetime or ISO 8601 text. Without a zone it is UTC."""
+def zoned(moment: datetime | str) -> datetime:
+    """A datetime or ISO 8601 text with its zone. Without one it is UTC."""
     if isinstance(moment, str):
         moment = datetime.fromisoformat(moment)
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit(micros(moment - EPOCH)))
+    return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment
+
+
+def instant(moment: datetime | str) -> Column:
+    """A timestamp literal of the ``zoned`` moment."""
+    return F.timestamp_micros(F.lit(micros(zoned(moment) - EPOCH)))
 
 
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:

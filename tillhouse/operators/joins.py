@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
@@ -37,13 +37,19 @@ def key_set(rows: DataFrame, *columns: str) -> DataFrame:
     return broadcast_if_small(materialize(rows.select(*columns).distinct()))
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Measure stored or materialized keys, and mark them for broadcast if they are within ``BROADCAST_BYTES``.
+def broadcast_if_small(keys: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark stored or materialized keys for broadcast if they are within ``BROADCAST_BYTES``.
 
-    Adaptive execution would only learn their size after it had begun to shuffle the other side of the join. A session
-    that has turned broadcast joins off gets none.
+    They are measured here, unless the caller has their ``broadcast_size``. Adaptive execution would only learn it after
+    it had begun to shuffle the other side of the join. A session that has turned broadcast joins off gets none.
     """
     if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return keys
-    size = keys.agg(total(F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES)).first()[0]
+    if size is None:
+        size = keys.agg(broadcast_size(keys.columns)).first()[0]
     return F.broadcast(keys) if size <= BROADCAST_BYTES.of(keys) else keys
+
+
+def broadcast_size(columns: Sequence[str]) -> Column:
+    """An aggregate of the bytes that these columns would take in a broadcast."""
+    return total(F.octet_length(F.concat_ws("", *columns)) + ROW_OVERHEAD_BYTES)

@@ -22,7 +22,6 @@ from tillhouse.operators.ranking import latest_by_key
 from tillhouse.plans.run import Intake, Run
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.merge import insert_new, merge, when_newer
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 
@@ -157,14 +156,14 @@ def _relisted(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataF
 
 def cleanse_new_events(lake: Lakehouse, run: Run) -> None:
     """Append the events that Silver has not seen, and quarantine what is unusable."""
-    target, bronze = lake["silver.events"], lake["bronze.events"]
+    target, quarantine, bronze = lake["silver.events"], lake["quarantine.events"], lake["bronze.events"]
     intake = Intake(target, bronze)
     if intake.pending:
-        deliveries = intake.changes(bronze)
-        events = materialize(cleanse_events(deliveries))
-        rejected = rejected_events(deliveries, events)
-        insert_new(lake["quarantine.events"], rejected, ["kafka_partition", "kafka_offset"])
-        insert_new(target, events, ["event_id"], intake.marks)
+        insert_new(target, cleanse_events(intake.changes(bronze)), ["event_id"], intake.marks)
+    unchecked = Intake(quarantine, bronze, target)
+    if unchecked.pending:
+        rejected = rejected_events(unchecked.changes(bronze), unchecked.changes(target))
+        insert_new(quarantine, rejected, ["kafka_partition", "kafka_offset"], unchecked.marks)
 
 
 def validate_stock_counts(lake: Lakehouse, run: Run) -> None:

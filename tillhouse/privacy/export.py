@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +57,14 @@ def subject_records(graph: DataFrame, versions: DataFrame, lines: DataFrame, eve
     )
 
 
-def export_subjects(lake: Lakehouse, requests: DataFrame, folder: str, file_format: str = "json") -> None:
-    """Answer all access requests from the stored tables."""
-    subjects = subjects_of(requests, lake["silver.identity_graph"].read(), ACCESS)
+def export_subjects(
+    lake: Lakehouse, requests: DataFrame, folder: str, file_format: str = "json", as_of: datetime | None = None
+) -> None:
+    """Answer all access requests from the stored tables, as they are now or as they stood at a past time."""
     names = ("silver.identity_graph", "gold.dim_users", "silver.orders_unified", "gold.fact_events")
-    write_export(subject_records(*(among(lake[name].read(), subjects) for name in names)), folder, file_format)
+    tables = [lake[name].read(None if as_of is None else lake[name].version_at(as_of)) for name in names]
+    subjects = subjects_of(requests, tables[0], ACCESS)
+    write_export(subject_records(*(among(rows, subjects) for rows in tables)), folder, file_format)
 
 
 def write_export(records: DataFrame, folder: str, file_format: str = "json") -> None:

@@ -78,18 +78,19 @@ def extracts_of(source: Source, names: Mapping[str, str], incremental: Collectio
     """Operational tables and collections in the shape of the raw tables, under the source's own ``names`` for them.
 
     Rows that don't say when they arrived count as extracted now, and in full unless their table is ``incremental``.
-    Other declared columns that the source lacks are null, and further ones are kept.
+    Other declared columns that the source lacks are null, nested ones become JSON text, and further ones are kept.
     """
-
-    def read(name: str) -> DataFrame:
-        rows, declared = source(names.get(name, name)), schema_of(name)
-        present = {column.lower() for column in rows.columns}
-        known = dict.fromkeys(("extracted_at", "inserted_at", "received_at"), F.current_timestamp())
-        known["full_extract"] = F.lit(name not in incremental)
-        if "_id" in present:
-            known["doc_id"] = F.col("_id")
-        further = [field for field in rows.schema if field.name.lower() not in declared.names]
-        stamped = rows.withColumns({column: value for column, value in known.items() if column not in present})
-        return conform(stamped, StructType([*declared, *further]))
-
-    return read
+    return lambda name: _as_extract(source(names.get(name, name)), schema_of(name), name not in incremental)
+
+
+def _as_extract(rows: DataFrame, declared: StructType, full: bool) -> DataFrame:
+    present = {column.lower(): data_type for column, data_type in rows.dtypes}
+    stamps = dict.fromkeys(("extracted_at", "inserted_at", "received_at"), F.current_timestamp())
+    stamps["full_extract"] = F.lit(full)
+    if "_id" in present:
+        stamps["doc_id"] = F.col("_id")
+    missing = {column: value for column, value in stamps.items() if column not in present}
+    nested = [column for column in declared.names if present.get(column, "").startswith(("array", "map", "struct"))]
+    further = [field for field in rows.schema if field.name.lower() not in declared.names]
+    adapted = rows.withColumns(missing | {column: F.to_json(column) for column in nested})
+    return conform(adapted, StructType([*declared, *further]))

@@ -16,7 +16,6 @@ from tillhouse.storage.table import Table
 LAYOUTS: dict[str, Layout] = {
     "bronze.events": (days("ingestion_timestamp"), values("event_type")),
     "bronze.setup_check": (months("event_ts"),),
-    "silver.events": (days("ingestion_timestamp"),),
     "silver.inventory_snapshots": (months("snapshot_time"),),
     "silver.order_replica": (months("created_at"),),
     "silver.order_states": (months("created_at"),),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import differs_from
 from tillhouse.operators.evolution import conform, evolve_schema, union_all
-from tillhouse.operators.joins import among, broadcast_if_small
+from tillhouse.operators.joins import among, broadcast_if_small, broadcast_size
 from tillhouse.storage.layout import partition_path
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
@@ -89,13 +89,14 @@ def merge(
 
     update = update or when_changed([name for name in batch.columns if name not in keys])
     changes = materialize(_changes(table, batch, keys, update, scope))
-    origins = {partition for (partition,) in changes.select("_from").distinct().collect()}
+    origins = dict(changes.groupBy("_from").agg(broadcast_size(keys)).collect())
     if not origins:
         table.advance(marks)
         return
     rows = changes.where(F.col("_to").isNotNull()).drop("_from", "_to")
-    if partitions := origins - {None}:
-        leaving = broadcast_if_small(changes.where(F.col("_from").isNotNull()).select(*keys))
+    if partitions := origins.keys() - {None}:
+        size = sum(origins[partition] for partition in partitions)
+        leaving = broadcast_if_small(changes.where(F.col("_from").isNotNull()).select(*keys), size)
         rows = union_all([table.read(partitions=partitions).join(leaving, keys, "left_anti"), rows])
     table.replace(rows, partitions, marks, changes.select(*keys) if log_keys else None)
 
