@@ -12,7 +12,7 @@ from tillhouse.cleanse.customers import account_records
 from tillhouse.identity import queries
 from tillhouse.identity.graph import MASTER
 from tillhouse.identity.trust import stitch_by_trust
-from tillhouse.identity.upkeep import repointed, update_graph
+from tillhouse.identity.upkeep import MERGE_LOG, final_survivors, repointed, update_graph
 from tillhouse.sources.tables import read_table
 
 SEEN = at("2025-01-05")
@@ -52,6 +52,12 @@ def test_merges_are_logged_and_followed_to_the_last_survivor(spark, lake, add_re
     assert rows_of(repointed(orders, merges)) == [(0, first["L1"])]
 
 
+def test_an_id_that_was_given_anew_makes_no_endless_chain(spark):
+    steps = [("a", "b"), ("b", "c"), ("c", "a")]
+    merges = frame(spark, MERGE_LOG, [(*step, 1, at(f"2025-01-0{day}")) for day, step in enumerate(steps, 1)])
+    assert rows_of(final_survivors(merges)) == [("a", "a"), ("b", "a"), ("c", "a")]
+
+
 def test_a_shared_phone_never_joins_two_loyalty_customers(spark):
     accounts = [
         {"user_id": 1, "loyalty_id": "L1", "phone_number": "081200000001", "email": "a@x"},

@@ -33,15 +33,22 @@ def update_graph(graph: Table, merge_log: Table, records: DataFrame, marks: Mark
 
 
 def final_survivors(merges: DataFrame) -> DataFrame:
-    """Each retired ``master_user_id`` of the log with its ``survivor``, followed through later merges."""
+    """Each retired ``master_user_id`` of the log with its ``survivor``, followed through later merges.
+
+    Earlier merges are not followed: an id can be given anew once erasure has removed the identifier that it hashes.
+    """
     steps = latest_by_key(merges, ["retired_master_id"], ["merged_at"])
-    links = steps.select(F.col("retired_master_id").alias(MASTER), F.col("surviving_master_id").alias("survivor"))
+    links = steps.selectExpr(
+        f"retired_master_id AS {MASTER}", "surviving_master_id AS survivor", "merged_at AS since", "merged_at AS until"
+    )
+    goes_on = F.col("next.since") > F.col("until")
+    extended = {name: F.when(goes_on, F.col("next")[name]).otherwise(F.col(name)) for name in ("survivor", "until")}
     while True:
-        onward = links.select(F.col(MASTER).alias("survivor"), F.col("survivor").alias("next"))
+        onward = links.select(F.col(MASTER).alias("survivor"), F.struct("survivor", "since", "until").alias("next"))
         jumped = materialize(lookup(links, onward, "survivor"))
-        links = jumped.select(MASTER, F.coalesce("next", "survivor").alias("survivor"))
-        if jumped.where(F.col("next").isNotNull()).isEmpty():
-            return links
+        links = jumped.withColumns(extended).drop("next")
+        if jumped.where(goes_on).isEmpty():
+            return links.select(MASTER, "survivor")
 
 
 def repointed(rows: DataFrame, merges: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def follow_buyers(lake: Lakehouse, streams: Source, run: StreamRun) -> Streaming
 
 def flag_bursts(lake: Lakehouse, streams: Source, run: StreamRun) -> StreamingQuery:
     """Flag orders that follow a burst of events."""
-    watch = orders.BurstWatch(lake["live.judged_orders"], lake["live.user_activity"], lake["live.fraud_flags"])
+    watch = orders.BurstWatch(lake["live.first_seen_orders"], lake["live.user_activity"], lake["live.fraud_flags"])
     return watch.start(streams("order_extracts"), streams("bronze_events"), run)
 
 

@@ -26,7 +26,7 @@ LAYOUTS: dict[str, Layout] = {
     "gold.fact_orders": (months("order_timestamp"), values("source_channel")),
     "gold.user_risk_scores": (values("run_date"),),
     "live.event_counts": (days("window_start"),),
-    "live.judged_orders": (days("created_at"),),
+    "live.first_seen_orders": (days("created_at"),),
     "live.order_states": (months("created_at"),),
     "live.user_activity": (days("event_timestamp"),),
     "live.velocity_alerts": (days("window_start"),),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cleanse.customers import buyer_records
+from tillhouse.functions.times import period_no
 from tillhouse.identity.upkeep import update_graph
 from tillhouse.maintenance.change_feed import apply_changes
 from tillhouse.maintenance.orders import upsert_orders
@@ -22,6 +23,7 @@ from tillhouse.streaming.dedup import new_events, with_sightings
 from tillhouse.streaming.runs import StreamRun
 
 BURST_EVENTS = 10
+FLAGGED_ORDER = ("order_id", "user_id", "created_at", "total_amount")
 
 
 def upsert_order_stream(extracts: DataFrame, orders: Table, run: StreamRun) -> StreamingQuery:
@@ -44,7 +46,7 @@ class BurstWatch:
     """Flags orders that follow a burst of their account's events, whichever of the two arrives first.
 
     ``orders`` keeps each order as it was first seen and ``activity`` the time of each event, both partitioned by
-    time. A batch judges again only the orders of its own accounts in the partitions that it can affect.
+    time. A batch counts again only for the orders that it can affect.
     """
 
     orders: Table
@@ -55,25 +57,32 @@ class BurstWatch:
     def start(self, extracts: DataFrame, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Watch both streams, which come in order of arrival."""
         sightings = with_sightings(events.drop("metadata", "event_type"), run.memory)
-        return run.each_joint_batch({"extracts": extracts, "events": sightings}, self._judge)
+        extracts = extracts.select(*FLAGGED_ORDER, "extracted_at")
+        return run.each_joint_batch({"extracts": extracts, "events": sightings}, self._update)
 
-    def _judge(self, batch: dict[str, DataFrame], marks: Marks) -> None:
+    def _update(self, batch: dict[str, DataFrame], marks: Marks) -> None:
         events = new_events(batch["events"]).select(F.col("user_id").alias("account"), "event_timestamp").dropna()
-        first_seen = first_by_key(batch["extracts"], ["order_id"], ["extracted_at"])
-        account = F.col("user_id").cast("string").alias("account")
-        orders = first_seen.select("order_id", "user_id", "created_at", "total_amount", account)
+        extracts = batch["extracts"].withColumn("account", F.col("user_id").cast("string"))
+        first_seen = first_by_key(extracts, ["order_id"], ["extracted_at"]).drop("extracted_at")
         self.activity.append(events, marks)
-        insert_new(self.orders, orders, ["order_id"], marks)
+        insert_new(self.orders, first_seen, ["order_id"], marks)
 
-        happened, placed = F.col("event_timestamp"), F.col("created_at")
-        reach = events.select("account", F.explode(F.array(happened, happened + VELOCITY_WINDOW)))
-        touched = batch["extracts"].select(account, placed).dropna().union(reach)
-        nearby = self.orders.read(partitions=self.orders.partitions_of(touched)).where(placed.isNotNull())
-        affected = materialize(among(nearby, touched.select("account").distinct()))
+        counted = self._with_velocity(self._affected_orders(extracts, events))
+        merge(self.flags, counted.where(F.col("event_velocity") >= self.threshold), ["order_id"], marks=marks)
 
-        lead_up = affected.select(F.explode(F.array(placed - VELOCITY_WINDOW, placed)).alias("event_timestamp"))
+    def _affected_orders(self, extracts: DataFrame, events: DataFrame) -> DataFrame:
+        """The stored orders in the ten-minute periods in which their account has a new order, or a new event counts."""
+        happened, period = F.col("event_timestamp"), period_no("created_at", VELOCITY_WINDOW).alias("period")
+        reach = events.select("account", F.explode(F.array(happened, happened + VELOCITY_WINDOW)))
+        moments = extracts.select("account", "created_at").dropna().union(reach)
+        touched = materialize(moments.groupBy("account", period).agg(F.min("created_at").alias("created_at")))
+        nearby = self.orders.read(partitions=self.orders.partitions_of(touched)).select("*", period)
+        return materialize(among(nearby, touched.drop("created_at")).drop("period"))
+
+    def _with_velocity(self, orders: DataFrame) -> DataFrame:
+        placed = F.col("created_at")
+        lead_up = orders.select(F.explode(F.array(placed - VELOCITY_WINDOW, placed)).alias("event_timestamp"))
         activity = self.activity.read(partitions=self.activity.partitions_of(lead_up))
-        timed = affected.withColumn("order_timestamp", placed)
-        judged = with_trailing_counts(timed, "account", event_velocity=velocity_spans(timed, activity, "account"))
-        flagged = judged.where(F.col("event_velocity") >= self.threshold).drop("account", "order_timestamp")
-        merge(self.flags, flagged, ["order_id"], marks=marks)
+        timed = orders.withColumn("order_timestamp", placed)
+        counted = with_trailing_counts(timed, "account", event_velocity=velocity_spans(timed, activity, "account"))
+        return counted.select(*FLAGGED_ORDER, "event_velocity")
