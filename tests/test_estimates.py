@@ -1,5 +1,6 @@
 """Sketches stay close to the exact counts, and learned models to their optimum and to held-out accuracy."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
@@ -90,6 +91,13 @@ def test_the_classifier_ranks_held_out_fraud_and_scores_alike_once_loaded(spark,
     assert all(scored[order_id][0] == probability for order_id, _, probability in held_out)
 
 
+def test_models_that_are_saved_at_once_are_all_listed(spark, lake):
+    registry, model = lake["gold.risk_models"], models.train_classifier(frame(spark, "is_fraud boolean", []))
+    with ThreadPoolExecutor() as threads:
+        list(threads.map(lambda _: models.save_model(registry, model, spark.range(1)), range(4)))
+    assert rows_of(registry.read(), "model_no") == [(1,), (2,), (3,), (4,)]
+
+
 def test_null_and_negative_inputs_still_get_a_probability(spark, lake, odd_dir):
     scored = rows_of(queries.risk_model_score(spark, odd_dir, lake["gold.risk_models"]), "fraud_probability")
     assert len(scored) == evaluate("risk_order_features", odd_dir).num_rows

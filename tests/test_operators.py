@@ -1,4 +1,4 @@
-"""Components, similarity joins, surrogate keys and schema evolution."""
+"""Components, similarity joins, surrogate keys and schema evolution. Names and addresses are made up for the tests."""
 
 import random
 from itertools import combinations, pairwise

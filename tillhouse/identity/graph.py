@@ -66,7 +66,7 @@ def extend(graph: DataFrame, records: DataFrame) -> Extension:
             F.count("*").alias("identifiers_moved"),
         )
     )
-    mentions = mentions.unionByName(lookup(met, customers, MASTER).select(mentions.columns))
+    mentions = mentions.unionByName(materialize(lookup(met, customers, MASTER).select(mentions.columns)))
     labels = materialize(connected_components(star_edges(mentions, ["node"], "anchor")))
 
     best = F.col("component")

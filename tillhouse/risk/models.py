@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from threading import Lock
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -36,6 +37,9 @@ PREPARED_FEATURES = {
     "x_addresses": "log1p(distinct_ips_last_7d)",
 }
 
+# Threads of one application may train at once, but a registry, like any table, takes one writer at a time.
+_LISTING = Lock()
+
 
 def fit_weights(scores: DataFrame, reviews: DataFrame) -> DataFrame:
     """The weights and intercept of a logistic regression on the four terms; no rows unless both classes occur.
@@ -105,8 +109,9 @@ def save_model(registry: Table, model: PipelineModel, quality: DataFrame) -> Non
     """Store a model and then list it, with its quality, so that no reader finds one that is half written."""
     name = registry.folder.make_unique("models/") + "/pipeline"
     model.save(registry.folder.locate(name))
-    entry = {"model_no": F.lit(registry.head.version + 1), "model": F.lit(name), "trained_at": F.current_timestamp()}
-    registry.append(quality.withColumns(entry))
+    entry = quality.withColumns({"model": F.lit(name), "trained_at": F.current_timestamp()})
+    with _LISTING:
+        registry.append(entry.withColumn("model_no", F.lit(registry.head.version + 1)))
 
 
 def load_model(registry: Table) -> PipelineModel:
