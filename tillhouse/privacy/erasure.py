@@ -55,6 +55,7 @@ BRONZE_TABLES = (
     PersonalData("bronze.marketplace_orders", "document", "doc_id", BUYER_CONTACT),
 )
 
+# The other tables that hold personal data: landed files, and all that is derived from Bronze.
 FURTHER_TABLES = (
     PersonalData("bronze.users_files", "account", "user_id", ("name", "email", "phone_number")),
     PersonalData("bronze.events_files", "account", "user_id", nulled=("metadata",)),
@@ -90,9 +91,9 @@ def erased_ids(masters: DataFrame, graph: DataFrame, orders: DataFrame, document
 
 def flag_erased(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """Add ``erased``: whether the column holds one of the distinct ids."""
-    listed = ids.select(F.col(ids.columns[0]).cast("string").alias("_id"), F.lit(True).alias("erased"))
-    flagged = lookup(rows.withColumn("_id", F.expr(column).cast("string")), listed, "_id")
-    return flagged.withColumn("erased", F.col("erased").isNotNull()).drop("_id")
+    listed = ids.select(F.col(ids.columns[0]).cast("string").alias("_erased_id"), F.lit(True).alias("erased"))
+    flagged = lookup(rows.withColumn("_erased_id", F.expr(column).cast("string")), listed, "_erased_id")
+    return flagged.withColumn("erased", F.col("erased").isNotNull()).drop("_erased_id")
 
 
 def anonymize(table: Table, personal: PersonalData, ids: DataFrame) -> list[str]:
