@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from importlib import import_module, resources
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +30,24 @@ from tillhouse.streaming.runs import StreamRun
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+AREAS = (
+    "analytics",
+    "cleanse",
+    "identity",
+    "ingest",
+    "inventory",
+    "maintenance",
+    "plans",
+    "privacy",
+    "quality",
+    "risk",
+    "warehouse",
+)
+
 
 def find_queries() -> dict[str, Query]:
-    """The public functions of each subpackage's ``queries`` module, by name."""
-    areas = sorted(area.name for area in resources.files(__package__).iterdir() if (area / "queries.py").is_file())
-    modules = (import_module(f"{__package__}.{area}.queries") for area in areas)
+    """The public functions of the ``queries`` module of each of the lakehouse's ``AREAS``, by name."""
+    modules = (import_module(f"{__package__}.{area}.queries") for area in AREAS)
     return {
         name: function
         for module in modules
