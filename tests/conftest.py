@@ -16,7 +16,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 # With these, a few hundred rows take the paths that billions take on a cluster.
 TINY_LIMITS = {
-    limits.EDGES_PER_TASK.name: 20,
+    limits.EDGES_IN_MEMORY.name: 20,
     limits.HOT_KEY_ROWS.name: 20,
     limits.PAIRS_PER_ROW.name: 2,
     limits.TILE_ROWS.name: 3,

@@ -21,8 +21,8 @@ class Limit:
 
 # A set of keys up to this size is broadcast to the table that it filters; a larger one is joined by a shuffle.
 BROADCAST_BYTES = Limit("spark.tillhouse.broadcastBytes", 32 * 2**20)
-# Graphs are contracted across the cluster until no more edges than this are left.
-EDGES_PER_TASK = Limit("spark.tillhouse.edgesPerTask", 500_000)
+# The edges of its partition that a task holds and joins at a time.
+EDGES_IN_MEMORY = Limit("spark.tillhouse.edgesInMemory", 500_000)
 # A key with more rows than this is not sorted in one task.
 HOT_KEY_ROWS = Limit("spark.tillhouse.hotKeyRows", 100_000)
 # A block of a similarity join that would yield more pairs per row than this is split again.

@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by repeated contraction, the same at every size.
 
-In each pass every node merges into the neighbour with the smallest hash. That shrinks any graph, long chains
-included, by a constant factor, and takes only aggregations and many-to-one joins, so a hub never gathers its
-neighbours in one place. Once the remaining edges are counted to fit one task, that task finishes them.
+Each partition joins its own edges into stars, whose roots are the nodes with the smallest hash. A node that lies in
+several stars links their roots, and those links are the smaller graph of the next pass, until no edge is left. The
+random order of the roots shrinks long chains by a constant factor per pass. A hub never gathers its neighbours in one
+place, only one root from each set of edges that was joined.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.limits import EDGES_PER_TASK
+from tillhouse.limits import EDGES_IN_MEMORY
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,19 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are numbers or text. A node whose only edges lead to itself or to null has no row.
     """
-    edges = materialize(_undirected(edges))
-    passes: list[DataFrame] = []
-    while edges.count() > EDGES_PER_TASK.of(edges):
-        passes.append(_choose_parents(edges, seed=len(passes)))
-        edges = materialize(_undirected(relabel_edges(edges, passes[-1], "node", "parent")).distinct())
+    passes, edges_left = [], True
+    while edges_left:
+        in_order = F.sort_array(F.collect_set(F.struct(F.xxhash64("root"), "root")))
+        roots = _stars(edges).groupBy("node").agg(in_order["root"].alias("roots"))
+        roots, (edges_left,) = materialize_and_measure(roots, F.bool_or(F.size("roots") > 1))
+        passes.append(roots.select("node", F.col("roots")[0].alias("root")))
+        edges = roots.select(F.col("roots")[0].alias("a"), F.explode("roots").alias("b"))
 
-    labels = _solve_in_one_task(edges)
-    if not passes:
-        return labels
-    for parents in reversed(passes):
-        labels = _expand(parents, labels)
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return lookup(labels, smallest, "component").select("node", F.col("smallest").alias("component"))
+    labels = passes.pop()
+    while passes:
+        labels = _expand(passes.pop(), labels)
+    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return lookup(labels, smallest, "root").select("node", "component")
 
 
 def star_edges(rows: DataFrame, shared: Sequence[str], node: str) -> DataFrame:
@@ -55,38 +56,40 @@ def relabel_edges(edges: DataFrame, mapping: DataFrame, old: str, new: str) -> D
     return edges
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _expand(merged: DataFrame, labels: DataFrame) -> DataFrame:
+    """Hand the roots of a contracted graph back to the nodes that were merged into it."""
+    labelled = lookup(merged, labels.toDF("root", "final"), "root")
+    return materialize(labelled.select("node", F.coalesce("final", "root").alias("root")))
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("parent")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer").parent.alias("parent")))
+def _stars(edges: DataFrame) -> DataFrame:
+    """Union-find within each partition: every ``node`` with the ``root`` of each star that it lies in."""
+    most = EDGES_IN_MEMORY.of(edges)
 
-
-def _expand(parents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Hand the labels of a contracted graph back to the nodes that were merged into it."""
-    labelled = lookup(parents, labels.withColumnRenamed("node", "parent"), "parent")
-    return materialize(labelled.select("node", F.coalesce("component", "parent").alias("component")))
-
-
-def _solve_in_one_task(edges: DataFrame) -> DataFrame:
-    # Defined here so that it is shipped by value and executors need not have this package installed.
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        table = pa.Table.from_batches(received)
-        nodes = pa.chunked_array(table["a"].chunks + table["b"].chunks).unique().sort()
-        a, b = (pc.index_in(table[end], nodes).to_numpy() for end in "ab")
+    # Defined here so that they are shipped by value and executors need not have this package installed.
+    def join(held: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_tables(pa.table({"hash": held[f"hash_{end}"], "node": held[end]}) for end in "ab")
+        nodes = ends.sort_by([("hash", "ascending"), ("node", "ascending")])["node"].unique()
+        a, b = (pc.index_in(held[end], nodes).to_numpy() for end in "ab")
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(solve, f"node {node_type}, component {node_type}")
+        return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for first in range(0, len(batch), most):
+                held.append(batch.slice(first, most))
+                if sum(map(len, held)) >= most:
+                    yield join(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield join(pa.Table.from_batches(held))
+
+    proper = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    hashed = proper.distinct().withColumns({f"hash_{end}": F.xxhash64(end) for end in "ab"})
+    node_type = proper.schema["a"].dataType.simpleString()
+    return hashed.mapInArrow(combine, f"node {node_type}, root {node_type}")

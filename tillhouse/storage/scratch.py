@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.storage.folder import Folder
 
@@ -35,3 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
+    """``materialize``, with some aggregates of the rows from the same pass."""
+    seen = Observation()
+    rows = materialize(rows.observe(seen, *(measure.alias(str(at)) for at, measure in enumerate(measures))))
+    values = seen.get
+    return rows, tuple(values[str(at)] for at in range(len(measures)))
