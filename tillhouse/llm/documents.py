@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import materialize, materialize_and_measure, scratch_folder
 
 KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
-KEY_BYTES = 32
+KEY_BYTES = 48
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -27,9 +27,10 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(_text(docs)).alias("variant"))
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose ``document_key`` is a ``key`` of ``chosen``."""
-    return _filter(docs, chosen, "left_semi")
+def sized_for_join(keys: DataFrame) -> DataFrame:
+    """Rows of a ``key`` and at most one number, computed once and marked for broadcast if they prove to be few."""
+    keys, (n_keys,) = materialize_and_measure(keys, F.count("*"))
+    return broadcast_if_small(keys, n_keys * (KEY_BYTES + ROW_OVERHEAD_BYTES))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -37,6 +38,14 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _filter(docs, rejected, "left_anti")
 
 
+def kept_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of each document that stays. ``decisions`` has every ``key`` with its ``n_rows`` and ``kept``."""
+    exceptions = materialize(decisions.where("NOT kept OR n_rows > 1").select("key", "kept"))
+    repeated = _filter(docs, exceptions.where("kept"), "left_semi")
+    once = repeated.select(document_key(repeated).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return without(docs, exceptions).union(once.select("row.*"))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows, written once as Parquet in the shared folder, for results of which later passes read few columns."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
@@ -45,8 +54,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def _filter(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    keys = materialize(keys.select("key"))
-    keys = broadcast_if_small(keys, keys.count() * (KEY_BYTES + ROW_OVERHEAD_BYTES))
+    keys = sized_for_join(keys.select("key"))
     return docs.join(keys, document_key(docs) == keys["key"], how)
 
 

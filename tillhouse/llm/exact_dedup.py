@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import document_key, keyed_texts, only, without
+from tillhouse.llm.documents import kept_once, keyed_texts
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
@@ -52,10 +52,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row, with all its columns, for each document that ``exact_duplicates`` keeps."""
-    decisions = materialize(exact_duplicates(docs, block_bytes).where("NOT kept OR n_rows > 1").select("key", "kept"))
-    repeated = only(docs, decisions.where("kept"))
-    once = repeated.select(document_key(repeated).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return without(docs, decisions).union(once.select("row.*"))
+    return kept_once(docs, exact_duplicates(docs, block_bytes))
 
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import benchmark_overlaps
 from tillhouse.llm.exact_dedup import exact_duplicates
+from tillhouse.llm.language_id import identify_languages, train_languages
+from tillhouse.llm.licenses import license_report
+from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.packing import pack
+from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.token_counts import length_histogram
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenizing import tokenizer_file
+from tillhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tillhouse.sources.tables import table_path
 from tillhouse.storage.scratch import scratch_folder
 
@@ -50,3 +56,49 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(corpus_table(spark, data_dir), path, tokenizer_file(BYTE_TOKENIZER), STORED_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum, "coded_bytes")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return license_report(corpus_table(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first of those that it is linked to by nearly equal texts."""
+    return near_duplicates(corpus_table(spark, data_dir)).drop("key", "n_rows")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and of its parts, learnt from the three quarters that are not held out."""
+    docs, held_out = corpus_table(spark, data_dir), _in_fold(2, of=4)
+    predicted = identify_languages(docs, train_languages(docs.where(~held_out)))
+    languages = F.array_join(F.sort_array(F.array_distinct("spans.lang")), ",").alias("languages")
+    n_spans = F.size("spans").alias("n_spans")
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans, languages)
+
+
+def contaminated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of a document that repeats a benchmark item, even with some words changed."""
+    return benchmark_overlaps(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark")).drop("key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from ``toxicity_model``."""
+    scored = score_toxicity(corpus_table(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learnt from the labels, of which a fifth are held out to measure it."""
+    labels = corpus_table(spark, data_dir, "labels")
+    return train_toxicity(corpus_table(spark, data_dir), labels.where(~_in_fold(0, of=5)))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, with a digest of those that it keeps."""
+    cut = remove_repeated_passages(corpus_table(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
