@@ -19,6 +19,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
         firsts = np.flatnonzero(changes(starts // size))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

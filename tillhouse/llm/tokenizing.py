@@ -25,7 +25,7 @@ from tillhouse.llm.words import hash_strings
 ID_TYPE = "<u4"
 ID_BYTES = 4
 # What a worker remembers of pieces and their ids, and the size of the table that finds them.
-REMEMBERED_BYTES, SLOT_BITS = 48 * 2**20, 23
+REMEMBERED_PIECES, REMEMBERED_BYTES, SLOT_BITS = 1_500_000, 28 * 2**20, 22
 PIECES_PER_CALL = 256
 
 # Steps of a tokenizer that never look across the end of a word.
@@ -117,7 +117,7 @@ class PieceEncoder:
         self._cut_after = np.zeros(256, np.uint8)
         self._cut_after[list(SPACES)], self._cut_after[list(PUNCTUATION)] = VISIBLE, ALPHANUMERIC
         # The remembered pieces and their ids, and where to find them by the hash of a piece.
-        self._pieces = self._ids = pa.array([b""])
+        self._pieces, self._ids = _Shelf(), _Shelf()
         self._places = np.zeros(2**SLOT_BITS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,16 +140,18 @@ class PieceEncoder:
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         slots = hash_strings(pieces) >> np.uint64(64 - SLOT_BITS)
         places = self._places[slots]
-        missing = np.flatnonzero(pc.not_equal(self._pieces.take(places), pieces))
-        places[missing] = self._places[slots[missing]] = len(self._pieces) + np.arange(len(missing))
-        self._pieces = pa.concat_arrays([self._pieces, pieces.take(missing)])
-        self._ids = pa.concat_arrays([self._ids, *self._ask_library(pieces.take(missing))])
-        found = self._ids.take(places)
-        while self._pieces.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+        unknown = pc.not_equal(self._pieces.take(places), pieces)
+        new_pieces = pieces.filter(unknown)
+        new_ids = pa.chunked_array(self._ask_library(new_pieces), pa.binary()).combine_chunks()
+        found = pc.replace_with_mask(self._ids.take(places), unknown, new_ids)
+        if self._pieces.has_room(new_pieces) and self._ids.has_room(new_ids):
+            self._places[slots[np.flatnonzero(unknown)]] = self._pieces.size + np.arange(len(new_pieces))
+            self._pieces.extend(new_pieces)
+            self._ids.extend(new_ids)
+        else:
             # Frequent pieces turn up early, so the older half is the one to keep.
-            half = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-            self._places[self._places >= half] = 0
+            self._pieces.size = self._ids.size = (self._ids.size + 1) // 2
+            self._places[self._places >= self._ids.size] = 0
         return found
 
     def _ask_library(self, pieces: pa.Array) -> Iterator[pa.Array]:
@@ -162,6 +164,30 @@ class PieceEncoder:
             yield to_binary(np.array(encoding.ids, ID_TYPE), bounds_of(lengths))
 
 
+class _Shelf:
+    """Byte strings in buffers of a fixed size. The first is the empty one."""
+
+    def __init__(self):
+        self.size = 1
+        self._data = np.empty(REMEMBERED_BYTES, np.uint8)
+        self._bounds = np.zeros(REMEMBERED_PIECES + 1, np.int32)
+
+    def has_room(self, values: pa.Array) -> bool:
+        free = len(self._data) - int(self._bounds[self.size])
+        return self.size + len(values) < len(self._bounds) and values.total_values_length <= free
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = from_binary(values, np.uint8)
+        used = self._bounds[self.size]
+        self._data[used : used + len(data)] = data
+        self._bounds[self.size : self.size + len(bounds)] = used + bounds
+        self.size += len(values)
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.size, buffers).take(places)
+
+
 def _cuts_at_word_ends(definition: dict) -> bool:
     def steps(part: str, members: str) -> list[dict]:
         step = definition.get(part)
