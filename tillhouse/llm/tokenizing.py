@@ -91,7 +91,7 @@ def tokenize(
 
 
 def shard_offsets(tokenized: DataFrame) -> DataFrame:
-    """For each ``shard`` of stored ``tokenize`` output, its ids (``shard_tokens``) and all before it (``shard_base``)."""
+    """Per ``shard`` of stored ``tokenize`` output, its ids (``shard_tokens``) and all before it (``shard_base``)."""
     totals = tokenized.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     through = F.sum("shard_tokens").over(Window.orderBy("shard"))
     return totals.withColumn("shard_base", through - F.col("shard_tokens"))
@@ -209,5 +209,5 @@ def _endings() -> np.ndarray:
     for character in filter(str.isprintable, map(chr, range(ord("!"), 0x800))):
         encoded = character.encode()
         before = encoded[0] if len(encoded) == 2 else slice(None)
-        table[before, encoded[-1]] = ALPHANUMERIC if character.isalnum() else VISIBLE
+        table[before, encoded[-1]] = ALPHANUMERIC if character.lower().isalnum() else VISIBLE
     return table
