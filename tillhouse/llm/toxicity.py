@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY_TYPE, keyed_texts, texts_of, without
-from tillhouse.llm.ragged import bounds_of, changes, chunks, owners, ranges, row_sums, to_lists
+from tillhouse.llm.ragged import bounds_of, chunks, owners, ranges, row_sums, to_lists
 from tillhouse.llm.words import Words, character_grams, plain_words
 from tillhouse.storage.scratch import materialize_and_measure
 
@@ -27,6 +28,9 @@ GRAM_SIZES, GRAM_BITS = range(3, 8), 22
 # Every text counts as so many neutral words longer, so that one odd word does not decide a very short one.
 NEUTRAL_WORDS = 10
 THRESHOLD = 0.5
+# How much a text can have of an n-gram: so many occurrences at least, and so many per word. A stem that clean texts
+# have once in a while still stands out at the higher levels.
+LEVELS = ((1, 0.001), (2, 0.005), (3, 0.01))
 # A chunk of examples grows into some twenty n-grams per word.
 EXAMPLE_CHUNK_BYTES = 2**19
 
@@ -39,7 +43,7 @@ class Training:
     max_grams: int = 2_048
     dimensions: int = 16
     steps: int = 300
-    learning_rate: float = 0.1
+    learning_rate: float = 0.15
     seed: int = 0
 
 
@@ -103,36 +107,43 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _gram_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A text, an n-gram and a count for each n-gram of each distinct word of each text."""
+    """Each text with each of its distinct n-grams and how often it has that one, in the order of the texts."""
     size = len(words.vocabulary)
-    pairs, counts = np.unique(owners(words.counts) * size + words.codes, return_counts=True)
+    pairs, uses = np.unique(owners(words.counts) * size + words.codes, return_counts=True)
     texts, codes = np.divmod(pairs, max(size, 1))
-    parts = []
+    cells, counts = [], []
     for hashes, bounds in character_grams(words.vocabulary, GRAM_SIZES, GRAM_BITS):
         lengths = np.diff(bounds)[codes]
-        parts.append((np.repeat(texts, lengths), hashes[ranges(bounds[codes], lengths)], np.repeat(counts, lengths)))
-    return tuple(np.concatenate(column) for column in zip(*parts))
+        cells.append(np.repeat(texts << GRAM_BITS, lengths) | hashes[ranges(bounds[codes], lengths)])
+        counts.append(np.repeat(uses, lengths))
+    cells, counts = np.unique(np.repeat(np.concatenate(cells), np.concatenate(counts)), return_counts=True)
+    return *np.divmod(cells, 2**GRAM_BITS), counts
 
 
 def _telling_grams(examples: DataFrame, n_clean: int, n_toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose presence depends most on the label, and the G statistic of each."""
+    """The n-grams that toxic examples have more of, and the evidence for it: G statistics summed over ``LEVELS``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(2 * 2**GRAM_BITS, np.int32)
+        holders = np.zeros((2, len(LEVELS), 2**GRAM_BITS), np.int32)
         for chunk in chunks(batches, size=EXAMPLE_CHUNK_BYTES):
-            texts, grams, _ = _gram_counts(plain_words(chunk["text"]))
-            held = np.sort(grams * len(chunk) + texts)
-            grams, texts = np.divmod(held[changes(held)], len(chunk))
-            np.add.at(holders, 2 * grams + chunk["toxic"].to_numpy(zero_copy_only=False)[texts], np.int32(1))
-        clean, toxic = holders[0::2], holders[1::2]
-        seen = np.flatnonzero(clean + toxic)
-        yield pa.record_batch({"gram": seen, "clean": clean[seen], "toxic": toxic[seen]})
-
-    counts = examples.mapInArrow(count, "gram long, clean int, toxic int").groupBy("gram")
+            words = plain_words(chunk["text"])
+            texts, grams, counts = _gram_counts(words)
+            shares = counts / (words.counts[texts] + NEUTRAL_WORDS)
+            labels = chunk["toxic"].cast(pa.int8()).to_numpy()[texts]
+            for level, (least_count, least_share) in enumerate(LEVELS):
+                reached = (counts >= least_count) & (shares >= least_share)
+                np.add.at(holders, (labels[reached], level, grams[reached]), np.int32(1))
+        levels, grams = np.nonzero(holders.any(0))
+        clean, toxic = (of_label[levels, grams] for of_label in holders)
+        yield pa.record_batch({"gram": grams, "level": levels, "clean": clean, "toxic": toxic})
+
+    counts = examples.mapInArrow(count, "gram long, level long, clean int, toxic int").groupBy("gram", "level")
     clean, toxic = F.sum("clean"), F.sum("toxic")
     apart = _log_likelihood(clean, n_clean) + _log_likelihood(toxic, n_toxic)
-    evidence = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
-    best = counts.agg(evidence.alias("evidence")).orderBy(F.desc("evidence"), "gram").limit(most).toArrow()
+    statistic = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
+    by_level = counts.agg(F.when(toxic * n_clean > clean * n_toxic, statistic).cast("decimal(18,6)").alias("evidence"))
+    by_gram = by_level.dropna().groupBy("gram").agg(F.sum("evidence").cast("double").alias("evidence"))
+    best = by_gram.orderBy(F.desc("evidence"), "gram").limit(most).toArrow()
     return best["gram"].to_numpy(), best["evidence"].to_numpy()
 
 
@@ -151,15 +162,14 @@ def _bags(examples: DataFrame, grams: np.ndarray) -> DataFrame:
             words = plain_words(chunk["text"])
             texts, hashes, counts = _gram_counts(words)
             known = np.flatnonzero(place_of[hashes] >= 0)
-            cells, cell_of = np.unique(texts[known] * len(grams) + place_of[hashes[known]], return_inverse=True)
-            texts, places = np.divmod(cells, max(len(grams), 1))
-            shares = np.bincount(cell_of, counts[known]) / (words.counts[texts] + NEUTRAL_WORDS)
+            texts, places = texts[known], place_of[hashes[known]]
+            shares = counts[known] / (words.counts[texts] + NEUTRAL_WORDS)
             bounds = np.searchsorted(texts, np.arange(len(chunk) + 1))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "toxic": chunk["toxic"],
-                    "places": to_lists(places.astype(np.int32), bounds),
+                    "places": to_lists(places, bounds),
                     "shares": to_lists(shares.astype(np.float32), bounds),
                 }
             )
@@ -168,17 +178,17 @@ def _bags(examples: DataFrame, grams: np.ndarray) -> DataFrame:
 
 
 def _fit(bags: pa.Table, grams: np.ndarray, evidence: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise the cross-entropy. An embedding learns at a rate in proportion to its n-gram's evidence."""
+    """Minimise the cross-entropy. The less evidence an n-gram has, the slower its embedding learns."""
     toxic = bags["toxic"].to_numpy().astype(np.float64)
-    places, shares = (bags[name].combine_chunks() for name in ("places", "shares"))
-    lengths = places.value_lengths().to_numpy()
-    bounds, places, shares = bounds_of(lengths), places.flatten().to_numpy().astype(np.intp), shares.flatten().to_numpy()
+    places, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("places", "shares"))
+    lengths = pc.list_value_length(bags["places"]).to_numpy()
+    bounds, places = bounds_of(lengths), places.astype(np.intp)
 
     embeddings = np.zeros((len(grams), training.dimensions))
     output = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
     bias = np.log([len(toxic) - toxic.sum() + 1, toxic.sum() + 0.5])
     weights = (embeddings, output, bias)
-    rates = (evidence[:, None] / evidence.max(initial=1e-9), 1, 1)
+    rates = ((evidence[:, None] / evidence.max(initial=1e-9)) ** 2, 1, 1)
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     signs = np.array([-1.0, 1.0])
 
