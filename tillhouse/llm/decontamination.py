@@ -124,7 +124,7 @@ def _document_seeds(texts: DataFrame, bloom_filter: np.ndarray, widths: list[int
     return texts.mapInArrow(seed, f"key {KEY_TYPE}, {SEED_SCHEMA}")
 
 
-def _seed_rows(names: pa.RecordBatch, words: Words, starts: np.ndarray, width: int, seeds: np.ndarray) -> pa.RecordBatch:
+def _seed_rows(ids: pa.RecordBatch, words: Words, starts: np.ndarray, width: int, seeds: np.ndarray) -> pa.RecordBatch:
     rows = words.text_at(starts)
     spelt = words.vocabulary.take(words.codes[ranges(starts, np.full(len(starts), width))])
     windows = {
@@ -132,7 +132,7 @@ def _seed_rows(names: pa.RecordBatch, words: Words, starts: np.ndarray, width: i
         "position": starts - words.bounds[rows],
         "words": to_lists(spelt, np.arange(len(starts) + 1) * width),
     }
-    return pa.record_batch({name: names[name].take(rows) for name in names.column_names} | windows)
+    return pa.record_batch({name: ids[name].take(rows) for name in ids.column_names} | windows)
 
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:

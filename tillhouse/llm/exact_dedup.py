@@ -38,8 +38,9 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     names = _name_blocks(_blocks(texts, block_bytes), n_blocks or 0)
     identities = _identities(names, levels=(longest or 0).bit_length())
     members = materialize(documents.join(identities, "key"))
-    groups = members.groupBy("level", "name").agg(F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["level", "name"], "inner").select(
+    identity = ["level", "name"]
+    groups = members.groupBy(identity).agg(F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return lookup(members, groups, identity, "inner").select(
         "key.doc_id",
         "keep_id",
         "group_size",

@@ -77,8 +77,8 @@ def license_report(
         joined(F.col("label")).alias("labels"),
         F.max("score").alias("score"),
     )
-    counted = keyed_texts(docs).select("key", "key.doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
-    report = counted.join(found, "key", "left").drop("key")
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words")
+    report = keyed_texts(docs).select("key", "key.doc_id", n_words).join(found, "key", "left").drop("key")
     return report.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 

@@ -114,7 +114,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _full_sets(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``shingles`` of each wanted ``node``. Those of all documents would outweigh the corpus, so they are redone."""
+    """The ``shingles`` of each wanted ``node``. Keeping those of all documents would outweigh the corpus."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -169,7 +169,8 @@ def _hidden_links(
     hopeful = hopeful.where(likeness.reached(at_best, F.col("n_shingles"), at_best))
 
     tiles = _tiles(materialize(members.join(hopeful, "node")), likeness.tile_shingles).join(sets, "node")
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(lambda tile: _join_tile(tile, likeness), "a long, b long")
+    tiles = tiles.groupBy("bucket", "low", "high")
+    return tiles.applyInArrow(lambda tile: _join_tile(tile, likeness), "a long, b long")
 
 
 def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The operators with their production settings, over a folder that holds ``documents``, ``labels`` and ``benchmark``."""
+"""The operators with their production settings, over a folder of ``documents``, ``labels`` and ``benchmark``."""
 
 from __future__ import annotations
 

@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 2 * 2**20
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Whole rows, about ``size`` bytes of a column at a time, which bounds the working memory of a task."""
     for batch in batches:
         starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]

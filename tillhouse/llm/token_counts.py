@@ -61,7 +61,8 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
     """For each ``share`` from 0 to 1, the least length ``n_tokens`` that so many of the documents do not exceed."""
     exact = F.array(*(F.lit(Decimal(str(share))) for share in shares))
-    rows = histogram.withColumn("share", F.explode(exact)).where(_docs_at_most() >= F.col("share") * F.col("total_docs"))
+    rows = histogram.withColumn("share", F.explode(exact))
+    rows = rows.where(_docs_at_most() >= F.col("share") * F.col("total_docs"))
     return rows.groupBy(F.col("share").cast("double").alias("share")).agg(F.min("n_tokens").alias("n_tokens"))
 
 
