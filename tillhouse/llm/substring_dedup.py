@@ -1,32 +1,35 @@
 """Removal of passages that an earlier document already has, found through ``recompression``.
 
-1. Every window of words gets a high-level symbol as its anchor. Equal windows have equal anchors and neighbouring
-   windows mostly share one, so only a fraction as many anchors as words are shuffled.
-2. Anchors that several documents hold reveal the repeats. Only their windows are compared, by a 96-bit fingerprint of
-   all their words, to find those that a document with a smaller id has too.
-3. The words that such windows cover are cut.
+1. Every window of words gets a high-level symbol as its anchor. Equal windows have equal anchors, and the windows of a
+   stretch share one, so only about a quarter as many rows as words are shuffled.
+2. The holders of an anchor compare the fingerprints of their stretches. That verifies the inside of a long repeat.
+3. Where the stretches around one anchor differ, as at the ends of a repeat, their windows are compared one by one.
+4. The words of repeated stretches and windows are cut.
 
 A task settles by itself what the documents of one chunk share, and sends one row for them all, so a passage that
-stands in a third of the corpus makes no large group.
+stands in a third of the corpus makes no large group. Wrongly equal fingerprints would have to agree in 96 bits or more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import texts_of
-from tillhouse.llm.ragged import bounds_of, changes, chunks, to_lists
+from tillhouse.llm.ragged import bounds_of, changes, chunks, ranges, to_lists
 from tillhouse.llm.recompression import WIDEST_WINDOW, anchors
 from tillhouse.llm.words import MIX_SECOND, Words, mix, run_hashes, split_words
+from tillhouse.storage.scratch import materialize
 
 WINDOW_WORDS = 13
-HOLDER_SCHEMA = "doc_id long, value long, check int, settled boolean"
+# What a task knows of a stretch. A warning tells an anchor's other holders that the task saw different stretches of it.
+OPEN, REPEATED, DOUBTFUL, WARNING = range(4)
 RESULT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, text string, removed array<struct<first_word: long, n_words: long>>"
 )
@@ -35,7 +38,7 @@ RESULT_SCHEMA = (
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Remove each word in a window of ``window_words`` words that a document with a smaller ``doc_id`` also has.
 
-    Words are the runs between ASCII white space, and windows are judged on the input. Returns for every row: ``doc_id``,
+    Words are the runs between ASCII white space, and windows are judged on the input. Returns per row: ``doc_id``,
     ``n_words``, ``n_removed``, the kept words joined by single spaces as ``text``, and the ``removed`` spans.
 
     Rows that share an id, repeated ones included, take nothing from each other, and neither do the repeats within one
@@ -47,74 +50,114 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     texts = texts_of(docs)
     ordered, unordered = texts.where("doc_id IS NOT NULL"), texts.where("doc_id IS NULL")
 
-    held = ordered.mapInArrow(lambda batches: _anchor_holders(batches, window_words), HOLDER_SCHEMA)
-    shared = _findings(held, F.count("*").over(_same_value()) > 1)
-    suspects = ordered.join(shared, "doc_id")
-    held = suspects.mapInArrow(lambda batches: _window_holders(batches, window_words), HOLDER_SCHEMA)
-    repeated = _findings(held, F.col("doc_id") > F.min("doc_id").over(_same_value()))
-    judged = ordered.join(repeated, "doc_id", "left").unionByName(unordered, allowMissingColumns=True)
+    stretches = materialize(_judged_stretches(ordered, window_words))
+    suspects = ordered.join(stretches.where("size(doubtful) > 0").drop("repeated"), "doc_id")
+    findings = stretches.drop("doubtful").join(_repeated_windows(suspects, window_words), "doc_id", "left")
+    # Spark renames the columns of a union's first part, which would keep the two joins from sharing the texts' shuffle.
+    judged = unordered.unionByName(ordered.join(findings, "doc_id", "left"), allowMissingColumns=True)
     return judged.mapInArrow(lambda batches: _cut(batches, window_words), RESULT_SCHEMA)
 
 
-def _same_value() -> Window:
-    """The holders of one value. Those that are settled already are spread out by document instead."""
-    return Window.partitionBy("value", "check", F.when(F.col("settled"), F.col("doc_id")))
-
-
-def _findings(holders: DataFrame, found: Column) -> DataFrame:
-    """Per ``doc_id``, the ``findings``: the values that it holds and that are settled or meet a condition."""
-    findings = holders.withColumn("found", found).where("settled OR found")
-    return findings.groupBy("doc_id").agg(F.collect_set("value").alias("findings"))
-
-
-def _anchor_holders(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words = split_words(chunk["text"])
-        starts = words.window_starts(width)
-        doc_ids, values = chunk["doc_id"].to_numpy()[words.text_at(starts)], anchors(words.hashes(), starts, width)
-        fresh = np.flatnonzero(changes(doc_ids, values))
-        holders = _holders(doc_ids[fresh], values[fresh], np.zeros(len(fresh), np.int32))
-        yield holders
-        # Sharing is mutual, so it is settled for the first holder in the chunk as well.
-        settled = holders["settled"].to_numpy(zero_copy_only=False)
-        firsts = holders.take(np.flatnonzero(~settled[:-1] & settled[1:]))
-        yield firsts.drop_columns("settled").append_column("settled", pc.invert(firsts["settled"]))
-
-
-def _window_holders(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words = split_words(chunk["text"])
-        hashes, starts = words.hashes(), words.window_starts(width)
-        starts = starts[_is_finding(chunk, words.text_at(starts), anchors(hashes, starts, width))]
-        values = run_hashes(hashes, starts, starts + width).view(np.int64)
-        checks = run_hashes(words.hashes(seed=1), starts, starts + width, MIX_SECOND).astype(np.int32)
-        yield _holders(chunk["doc_id"].to_numpy()[words.text_at(starts)], values, checks)
-
-
-def _holders(doc_ids: np.ndarray, values: np.ndarray, checks: np.ndarray) -> pa.RecordBatch:
-    """One row per value and document. It is ``settled`` if a smaller document of the chunk holds the value too."""
-    order = np.lexsort((doc_ids, checks, values))
-    order = order[changes(values[order], checks[order], doc_ids[order])]
-    doc_ids, values, checks = doc_ids[order], values[order], checks[order]
-    return pa.record_batch({"doc_id": doc_ids, "value": values, "check": checks, "settled": ~changes(values, checks)})
-
-
-def _is_finding(chunk: pa.RecordBatch, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each value is among the ``findings`` of its row."""
-    salts, findings = mix(np.arange(len(chunk), dtype=np.uint64)).view(np.int64), chunk["findings"]
-    known = pc.list_flatten(findings).to_numpy() ^ salts[pc.list_parent_indices(findings).to_numpy()]
-    return pc.is_in(pa.array(values ^ salts[rows]), pa.array(known)).to_numpy(zero_copy_only=False)
+class _Stretches(NamedTuple):
+    """The runs of neighbouring windows with one anchor in a chunk: their row, words, anchor and fingerprint."""
+
+    rows: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    anchors: np.ndarray
+    fingerprints: np.ndarray
+
+
+def _stretches(words: Words, hashes: np.ndarray, width: int) -> _Stretches:
+    starts = words.window_starts(width)
+    anchored = anchors(hashes, starts, width)
+    cuts = np.append(np.flatnonzero(changes(anchored, words.text_at(starts))), len(starts))
+    firsts, ends = starts[cuts[:-1]], starts[cuts[1:] - 1] + width
+    fingerprints = run_hashes(hashes, firsts, ends).view(np.int64)
+    return _Stretches(words.text_at(firsts), firsts, ends, anchored[cuts[:-1]], fingerprints)
+
+
+def _judged_stretches(texts: DataFrame, width: int) -> DataFrame:
+    """Per ``doc_id``, the stretches that are ``repeated`` whole, and the ``doubtful`` ones that may be in part."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = split_words(chunk["text"])
+            found = _stretches(words, words.hashes(), width)
+            doc_ids = chunk["doc_id"].to_numpy()[found.rows]
+            anchor, fingerprint, doc_id = _sorted_distinct(found.anchors, found.fingerprints, doc_ids)
+            leads, repeated = changes(anchor), ~changes(anchor, fingerprint)
+            group = np.cumsum(leads) - 1
+            mixed = (np.bincount(group, ~repeated) > 1)[group]
+            verdict = np.select([repeated, mixed], [REPEATED, DOUBTFUL], OPEN).astype(np.int32)
+            rows = pa.record_batch({"fingerprint": fingerprint, "anchor": anchor, "doc_id": doc_id, "verdict": verdict})
+            yield rows
+            warnings = rows.filter(leads & mixed).drop_columns("verdict")
+            yield warnings.append_column("verdict", pa.array(np.full(len(warnings), WARNING, np.int32)))
+
+    holders = texts.mapInArrow(hold, "fingerprint long, anchor long, doc_id long, verdict int")
+    verdict, doc_id = F.col("verdict"), F.col("doc_id")
+    holders = holders.withColumn("salt", F.when(verdict.isin(REPEATED, DOUBTFUL), doc_id))
+    same_stretch = Window.partitionBy("anchor", "salt", "fingerprint")
+    same_anchor = Window.partitionBy("anchor", "salt").orderBy("fingerprint")
+    same_anchor = same_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differ = F.min("fingerprint").over(same_anchor) != F.max("fingerprint").over(same_anchor)
+    judged = holders.withColumn("mixed", differ | (F.max(verdict).over(same_anchor) != OPEN))
+    judged = judged.withColumn("whole", (verdict == REPEATED) | (doc_id > F.min(doc_id).over(same_stretch)))
+    findings = judged.where("whole OR mixed").groupBy("doc_id")
+    return findings.agg(
+        F.collect_set(F.when(F.col("whole"), F.col("fingerprint"))).alias("repeated"),
+        F.collect_set(F.when(~F.col("whole"), F.col("fingerprint"))).alias("doubtful"),
+    )
+
+
+def _repeated_windows(suspects: DataFrame, width: int) -> DataFrame:
+    """Per ``doc_id``, the ``windows`` of its doubtful stretches that a smaller document has too."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = split_words(chunk["text"])
+            hashes = words.hashes()
+            found = _stretches(words, hashes, width)
+            doubtful = _is_listed(chunk["doubtful"], found.rows, found.fingerprints)
+            starts = ranges(found.firsts[doubtful], (found.ends - found.firsts)[doubtful] - width + 1)
+            fingerprint, check, doc_id = _sorted_distinct(
+                run_hashes(hashes, starts, starts + width).view(np.int64),
+                run_hashes(words.hashes(seed=1), starts, starts + width, MIX_SECOND).astype(np.int32),
+                chunk["doc_id"].to_numpy()[words.text_at(starts)],
+            )
+            settled = ~changes(fingerprint, check)
+            yield pa.record_batch({"fingerprint": fingerprint, "check": check, "doc_id": doc_id, "settled": settled})
+
+    holders = suspects.mapInArrow(hold, "fingerprint long, check int, doc_id long, settled boolean")
+    same_window = Window.partitionBy("fingerprint", "check", F.when(F.col("settled"), F.col("doc_id")))
+    repeated = holders.withColumn("first", F.min("doc_id").over(same_window)).where("settled OR doc_id > first")
+    return repeated.groupBy("doc_id").agg(F.collect_set("fingerprint").alias("windows"))
+
+
+def _sorted_distinct(*columns: np.ndarray) -> list[np.ndarray]:
+    order = np.lexsort(columns[::-1])
+    order = order[changes(*(column[order] for column in columns))]
+    return [column[order] for column in columns]
+
+
+def _is_listed(lists: pa.Array, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value is in the list of its row."""
+    salts = mix(np.arange(len(lists), dtype=np.uint64)).view(np.int64)
+    listed = pc.list_flatten(lists).to_numpy() ^ salts[pc.list_parent_indices(lists).to_numpy()]
+    return pc.is_in(pa.array(values ^ salts[rows]), pa.array(listed)).to_numpy(zero_copy_only=False)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = split_words(chunk["text"])
-        starts = words.window_starts(width)
-        values = run_hashes(words.hashes(), starts, starts + width).view(np.int64)
-        starts = starts[_is_finding(chunk, words.text_at(starts), values)]
-        covered = np.zeros(len(words.codes), bool)
-        for offset in range(width):
-            covered[starts + offset] = True
+        hashes, starts = words.hashes(), words.window_starts(width)
+        found, windows = _stretches(words, hashes, width), run_hashes(hashes, starts, starts + width).view(np.int64)
+        whole = _is_listed(chunk["repeated"], found.rows, found.fingerprints)
+        starts = starts[_is_listed(chunk["windows"], words.text_at(starts), windows)]
+        covered = np.zeros(len(hashes), bool)
+        covered[ranges(found.firsts[whole], (found.ends - found.firsts)[whole])] = True
+        covered[ranges(starts, np.full(len(starts), width))] = True
 
         removed_bounds = bounds_of(covered)[words.bounds]
         kept = to_lists(words.vocabulary.take(words.codes[~covered]).cast(pa.string()), words.bounds - removed_bounds)
