@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
@@ -17,6 +18,7 @@ from tillhouse.cli import Query
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.tables import table_path
 from tillhouse.sqlfiles import SqlFiles
+from tillhouse.storage.table import Table
 
 LIBRARY_SQL = SqlFiles()
 DOUBLE_TOLERANCE = 1e-9
@@ -74,6 +76,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_written(table: Table, since: int) -> int:
+    """The rows in all files that a table got after a version."""
+    folders = {name for commit in table.history() for name in commit.folders if commit.version > since}
+    new = (Path(table.folder.locate(name)) for name in folders - table.commit(since).folders.keys())
+    return sum(pq.read_metadata(file).num_rows for folder in new for file in folder.glob("*.parquet"))
+
+
 def _assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     doubles = [f'"{field.name}"' for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [f'"{field.name}"' for field in actual.schema if not pa.types.is_floating(field.type)]

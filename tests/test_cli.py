@@ -16,6 +16,7 @@ from tillhouse.identity.graph import MASTER
 from tillhouse.plans.jobs import JOBS
 from tillhouse.plans.live import STREAM_JOBS
 from tillhouse.privacy.export import read_export
+from tillhouse.storage.catalog import publish
 from tillhouse.storage.lakehouse import Lakehouse
 
 NOON = at("2025-01-05 12:00")
@@ -147,16 +148,23 @@ def test_an_export_can_look_back_to_before_a_change(spark, tmp_path, shop):
     assert read_export(spark, str(tmp_path / "then")).where("table_name = 'gold_fact_events'").count() == 2
 
 
-def test_erasure_leaves_traces_only_in_the_folders_that_it_lists_and_keeps_the_sales(capsys, shop):
+def files_with_traces(lake, superseded):
+    files = [path for path in Path(lake.folder.root).glob("*/*/data/**/*.parquet") if path.parent not in superseded]
+    contents = {path: str(pq.ParquetFile(path).read().to_pylist()) for path in files}
+    return [path for path, text in contents.items() if any(trace in text for trace in TRACES)]
+
+
+def test_erasure_leaves_traces_only_in_the_folders_that_it_lists_and_outlasts_later_loads(spark, capsys, shop):
     lake, arguments = shop
     facts = lake["gold.fact_orders"].read()
+    by_name = publish(lake, "gold.dim_users", "shop_")
+    assert spark.table(by_name).where("email = 'REDACTED'").isEmpty()
     capsys.readouterr()
     main(["erase", *arguments])
     superseded = {Path(line) for line in capsys.readouterr().out.splitlines()}
 
-    files = [path for path in Path(lake.folder.root).glob("*/*/data/**/*.parquet") if path.parent not in superseded]
-    contents = {path: str(pq.ParquetFile(path).read().to_pylist()) for path in files}
-    assert [path for path, text in contents.items() if any(trace in text for trace in TRACES)] == []
+    assert files_with_traces(lake, superseded) == []
+    assert rows_of(spark.table(by_name), "email") == rows_of(lake["gold.dim_users"].read(), "email")
     assert rows_of(lake["gold.dim_users"].read(), "email") == [("REDACTED",), ("remembered@mail.example",)]
     assert_same_rows(lake["gold.fact_orders"].read(), facts)
     logged = [(0, "applied"), (1, "repeat"), (2, "unknown_subject")]
@@ -166,3 +174,9 @@ def test_erasure_leaves_traces_only_in_the_folders_that_it_lists_and_keeps_the_s
     main(["erase", *arguments])
     assert {name: lake[name].head.folders for name in JOBS} == stored
     assert rows_of(lake["audit.erasures"].read(), "request_id", "status") == logged
+
+    final = {name: lake[name].read() for name in ("silver.users_cleansed", "gold.dim_users", "gold.fact_orders")}
+    main(["run", *arguments, "--run-id", "2"])
+    assert files_with_traces(lake, superseded) == []
+    for name, rows in final.items():
+        assert_same_rows(lake[name].read(), rows)

@@ -7,14 +7,16 @@ from tillhouse.cli import find_queries
 
 QUERIES = find_queries()
 
-# Estimates, learned models and one iterative job. Their areas' tests hold them to brute force or to held-out accuracy.
+# Estimates, learned models and iterative jobs. Their areas' tests hold them to brute force or to held-out accuracy.
 WITHOUT_SQL = {
     "active_users_approx",
     "identity_similar_pairs_approx",
     "identity_trust_stitch",
+    "lakehouse_trusted_identity_run",
     "risk_distinct_ips_approx",
     "risk_model_score",
     "risk_model_train",
+    "risk_monthly_refit_run",
     "risk_weights_fit",
 }
 

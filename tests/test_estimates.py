@@ -13,7 +13,9 @@ from tillhouse.analytics.behaviour import active_users
 from tillhouse.analytics.queries import active_users_approx
 from tillhouse.risk import models, queries
 from tillhouse.risk.features import daily_distinct_ips
+from tillhouse.risk.refit import WEIGHT_COLUMNS
 from tillhouse.risk.scores import TERMS
+from tillhouse.sources.tables import read_table
 
 
 def exact_rows(name, data_dir):
@@ -60,20 +62,43 @@ def test_daily_addresses_of_the_heaviest_user_are_close(crowd):
     assert rows_of(daily_distinct_ips(events))[-1][2:] == (30_000, pytest.approx(120_000, rel=0.1))
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
-def test_fitted_weights_are_the_minimum_that_newtons_method_finds(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
-    examples = evaluate("scores_with_verdicts", data_dir).to_pandas().dropna(subset="is_fraud")
+def weights_by_newtons_method(examples):
     x, y = examples[list(TERMS)].assign(intercept=1.0).to_numpy(), examples["is_fraud"].to_numpy(float)
     penalty, weights = np.diag([1.0] * len(TERMS) + [0.0]), np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
+    return weights
 
+
+@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
+def test_each_month_is_scored_by_what_was_known_before_it(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    scores = evaluate("scores_with_verdicts", data_dir).to_pandas().set_index("order_id")
+    reviews = rows_of(read_table(spark, data_dir, "order_reviews").dropna(), "order_id", "reviewed_at")
+    result = queries.risk_monthly_refit_run(spark, data_dir).toPandas().set_index("order_id")
+    assert sorted(result.index) == sorted(scores.index)
+    for month, orders in result.groupby("order_month"):
+        start = at(month.isoformat())
+        known = scores.index.isin([str(order_id) for order_id, time in reviews if time < start])
+        examples = scores[known & (scores.order_timestamp < start)]
+        fitted = examples.is_fraud.nunique() == 2
+        *weights, intercept = weights_by_newtons_method(examples) if fitted else [1, 1, 1, 1, -6]
+        [used] = orders[["example_count", "fitted", *WEIGHT_COLUMNS, "threshold"]].drop_duplicates().to_numpy(float)
+        assert used == pytest.approx([len(examples), float(fitted), *weights, -intercept], rel=0.01, abs=0.001)
+        terms = scores.loc[orders.index, list(TERMS)].to_numpy()
+        assert orders.risk_score.to_numpy() == pytest.approx(terms @ used[2:6])
+        assert (orders.flagged == (orders.risk_score.round(6) >= used[6])).all()
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
+def test_fitted_weights_are_the_minimum_that_newtons_method_finds(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    examples = evaluate("scores_with_verdicts", data_dir).to_pandas().dropna(subset="is_fraud")
     fitted = queries.risk_weights_fit(spark, data_dir)
-    expected = dict(zip([*TERMS, "intercept"], weights))
+    expected = dict(zip([*TERMS, "intercept"], weights_by_newtons_method(examples)))
     assert dict(rows_of(fitted, "term", "weight")) == pytest.approx(expected, rel=0.01, abs=0.001)
-    assert set(rows_of(fitted, "example_count", "fraud_count")) == {(len(y), y.sum())}
+    assert set(rows_of(fitted, "example_count", "fraud_count")) == {(len(examples), examples.is_fraud.sum())}
     assert models.as_weights(fitted).address_term == pytest.approx(expected["address_term"], rel=0.01, abs=0.001)
 
 

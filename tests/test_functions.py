@@ -106,3 +106,16 @@ def test_row_json_keeps_nulls_and_microseconds(spark):
     row = frame(spark, "name string, seen timestamp", [(None, at("2025-01-05 23:00:00.000001"))])
     [(text,)] = rows_of(row.select(jsontext.row_json("name", "seen")))
     assert json.loads(text) == {"name": None, "seen": "2025-01-05T23:00:00.000001Z"}
+
+
+def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    tails = ['],"x":[1', '],"values":[{"id":"b"}', '],"closed":true}', ",{}]}", ",null", ',[{}]]}']
+    objects = {'{"id":"a"}' + tail: False for tail in tails} | {'{"id":"a"}': True}
+    assert evaluated(spark, lambda text: jsontext.parse_object(text, "id variant").isNotNull(), objects) == objects
+    arrays = {'[{"id":"a"}]' + tail: False for tail in tails} | {'[{"id":"a"}]': True}
+    assert evaluated(spark, lambda text: jsontext.parse_objects(text, "id variant").isNotNull(), arrays) == arrays
+
+
+def test_numbers_become_text_without_an_exponent(spark):
+    texts = {"1.2e10": "12000000000", "-5E-7": "-0.0000005", "1e40": "1" + "0" * 40, "1e2": "100", '"1E5"': "1E5"}
+    assert evaluated(spark, lambda text: jsontext.as_text(F.parse_json(text)), texts) == texts

@@ -1,9 +1,11 @@
 """Identity resolution. The emails and phone numbers are made up for the tests."""
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Row
 
 from tests.brute_force import edit_distance, smallest_reachable
 from tests.building import at, frame, raw
@@ -11,8 +13,10 @@ from tests.comparing import evaluate, rows_of
 from tillhouse.cleanse.customers import account_records
 from tillhouse.identity import queries
 from tillhouse.identity.graph import MASTER
-from tillhouse.identity.trust import stitch_by_trust
+from tillhouse.identity.trust import stitch_by_trust, trusted_graph
 from tillhouse.identity.upkeep import MERGE_LOG, final_survivors, repointed, update_graph
+from tillhouse.plans.queries import lakehouse_trusted_identity_run
+from tillhouse.plans.views import Views
 from tillhouse.sources.tables import read_table
 
 SEEN = at("2025-01-05")
@@ -67,7 +71,7 @@ def test_a_shared_phone_never_joins_two_loyalty_customers(spark):
     ]
     users = raw(spark, "user_extracts", *(account | {"extracted_at": SEEN} for account in accounts))
     expected = [(1, 1, 2, 2, True), (2, 2, 1, None, True), (3, 1, 2, 2, True), (4, 4, 1, None, False)]
-    assert rows_of(stitch_by_trust(users)) == expected
+    assert rows_of(stitch_by_trust(account_records(users))) == expected
 
 
 def links_by_level(records):
@@ -120,3 +124,61 @@ def test_similar_pairs_miss_at_most_a_tenth_and_no_equal_texts(request, spark, t
     assert len(reported) == len(found) >= 0.9 * len(exact) > 0
     assert found == pytest.approx({pair: exact[pair] for pair in found})
     assert all(pair in found for pair, value in exact.items() if value == 1)
+
+
+def customers_by_brute_force(records, sharing_limit=5):
+    """For each account and document that has a customer: the type and value of the id that names the customer."""
+    shareable = ("loyalty_id", "email", "phone_number")
+    holders = defaultdict(set)
+    for record in (record for record in records if record.user_id is not None):
+        for column in shareable:
+            holders[column, record[column]].add(record.user_id)
+    usable = {held: users for held, users in holders.items() if held[1] is not None and len(users) <= sharing_limit}
+    dropped = holders.keys() - usable.keys()
+    records = [
+        Row(**{name: None if (name, value) in dropped else value for name, value in record.asDict().items()})
+        for record in sorted(records, key=lambda record: record.received_at)
+    ]
+    accounts = [record for record in records if record.user_id is not None]
+    buyers = [record for record in records if record.user_id is None]
+    group = {user: first for user, first, *_ in stitched_by_brute_force(accounts)}
+    latest = {record.user_id: record for record in accounts}
+    spelt = [record for record in latest.values() if record.name and record.address]
+
+    def candidates(buyer):
+        yield usable.get(("email", buyer.email))
+        yield usable.get(("phone_number", buyer.phone_number))
+        peers = [other for other in buyers if buyer.email and other.email == buyer.email]
+        yield [user for peer in peers for user in usable.get(("phone_number", peer.phone_number), [])]
+        edits = {
+            account.user_id: [edit_distance(buyer[name].lower(), account[name].lower()) for name in ("name", "address")]
+            for account in spelt
+            if buyer.name and buyer.address
+        }
+        near = sorted((name + address, user) for user, (name, address) in edits.items() if name <= 2 and address <= 3)
+        yield [user for _, user in near[:1]]
+
+    joined = {buyer.record_id: min(next(filter(None, candidates(buyer)), [None])) for buyer in buyers}
+    unjoined = (buyer for buyer in buyers if joined[buyer.record_id] is None)
+    strangers = [(buyer.record_id, {buyer.email, buyer.phone_number} - {None}) for buyer in unjoined]
+    firsts = smallest_reachable((a, b) for a, ours in strangers for b, theirs in strangers if ours & theirs)
+    return (
+        {("user_id", str(user)): ("user_id", first) for user, first in group.items()}
+        | {("doc_id", doc): ("user_id", group[user]) for doc, user in joined.items() if user is not None}
+        | {("doc_id", doc): ("doc_id", first) for doc, first in firsts.items()}
+    )
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+def test_the_trusted_graph_and_the_dimension_built_on_it_equal_brute_force(request, spark, tables):
+    views = Views(spark, request.getfixturevalue(tables))
+    expected = customers_by_brute_force(views.records.collect())
+    graph, contested = (rows_of(rows) for rows in trusted_graph(views.records))
+    masters = {(kind, value): master for kind, value, master, _ in graph if kind in ("user_id", "doc_id")}
+    assert masters == {held: sha256(f"{kind}:{first}".encode()).hexdigest() for held, (kind, first) in expected.items()}
+    assert len({row[:2] for row in graph + contested}) == len(graph) + len(contested)
+
+    accounts = Counter(customer for (kind, _), customer in expected.items() if kind == "user_id")
+    customers = {(f"{'doc:' * (kind == 'doc_id')}{first}", accounts[kind, first]) for kind, first in expected.values()}
+    current = lakehouse_trusted_identity_run(spark, views.data_dir).where("is_current")
+    assert rows_of(current, "customer_ref", "account_count") == sorted(customers)

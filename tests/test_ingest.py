@@ -45,7 +45,7 @@ def deliver(tmp_path, lake, once):
 def test_a_repeated_run_adds_nothing_and_each_run_has_one_time(spark, lake, odd_dir):
     bronze, source = lake["bronze.order_extracts"], parquet_source(spark, odd_dir)
     for run_id in (1, 1, 2, 1):
-        ingest_table(source, "order_extracts", bronze, run_id)
+        ingest_table(source("order_extracts"), bronze, run_id)
     runs = bronze.read().groupBy("run_id", "ingestion_timestamp").count().dropna()
     assert rows_of(runs, "run_id", "count") == [(run_id, source("order_extracts").count()) for run_id in (1, 2)]
 
@@ -115,7 +115,7 @@ def test_every_csv_record_is_loaded_or_quarantined(deliver):
     good = ['1,,"web, ""app""",2025-01-05T12:00:00,1.5', "", "2,7, pos ,,"]
     bad = ["3,7,web,,1.505", "4,7,web,2025-01-05,", "5.0,7,web,,", "6,7,web,", "7,7,web,,,"]
     loaded, quarantined = deliver("orders", {"a b+%.csv": "\r\n".join([ORDER_HEADER, *good, *bad])})
-    assert rows_of(loaded.drop("ingestion_timestamp")) == [
+    assert rows_of(loaded.drop("place", "delivered_at", "ingestion_timestamp")) == [
         ("a b+%.csv", 1, None, 'web, "app"', NOON, Decimal("1.50")),
         ("a b+%.csv", 2, 7, " pos ", None, None),
     ]
@@ -154,3 +154,26 @@ def test_event_files_are_loaded_or_quarantined_whole(deliver):
     assert rows_of(loaded, "file_name", "user_id", "event_timestamp") == [("good", "7", None)] * 2
     assert json.loads(loaded.first().metadata) == event["metadata"]
     assert rows_of(quarantined, "file_name") == [("cut",), ("empty",), ("mixed",)]
+
+
+def test_a_wide_or_headerless_file_neither_blocks_the_feed_nor_adds_junk_columns(deliver):
+    wide = ",".join(["order_id", *(f"c{number}" for number in range(1_001))]) + "\n2" + ",x" * 1_001
+    files = {"good.csv": "order_id\n1\n", "wide.csv": wide, "headerless.csv": "7,3,web\n8,3,web\n"}
+    loaded, quarantined = deliver("orders", files, keep_new_columns=True)
+    assert rows_of(loaded, "order_id", "c1000") == [(1, None), (2, "x")]
+    assert {"7", "3", "web"}.isdisjoint(loaded.columns)
+    assert rows_of(quarantined, "raw_line", "problem") == [("7,3,web", "header_missing"), ("8,3,web", "header_missing")]
+
+
+def test_exports_are_read_by_name_and_keep_what_is_not_declared(spark, tmp_path):
+    exports = {
+        ("user_extracts", "csv"): "name,tier,email,user_id\nAna,gold,ana@mail.example,1\n",
+        ("marketplace_orders", "json"): '{"_id": "d1", "amount": 10.10, "gift": true, "inserted_at": null}\n',
+    }
+    read = []
+    for (name, file_format), text in exports.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part").write_text(text)
+        read.append(extracts_of(export_source(spark, str(tmp_path), file_format), {})(name))
+    assert rows_of(read[0], "user_id", "name", "email", "tier") == [(1, "Ana", "ana@mail.example", "gold")]
+    assert rows_of(read[1].dropna(subset="inserted_at"), "doc_id", "amount", "gift") == [("d1", Decimal("10.10"), True)]

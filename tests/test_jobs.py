@@ -1,22 +1,25 @@
 """Running jobs by name: their order, stops and resumption, and increments that end like a full rebuild."""
 
+import json
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, raw
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, rows_written
 from tillhouse.identity.graph import MASTER, with_best_identifier
 from tillhouse.plans.gold import read_dimensions
 from tillhouse.plans.jobs import JOBS, Job, run_jobs, with_needs
 from tillhouse.plans.run import Run
-from tillhouse.sources.schemas import ARRIVAL_COLUMNS
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
+from tillhouse.sources.tables import export_source, extracts_of, read_table, table_path
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.warehouse.facts import with_natural_keys
 
 ARRIVALS = ARRIVAL_COLUMNS | {"bronze_events": "ingestion_timestamp"}
+ORDER = {"order_id": 1, "created_at": at("2025-01-05"), "extracted_at": at("2025-01-05")}
 EARLIER_RUN_DATE = date(2025, 1, 15)
 
 
@@ -46,15 +49,103 @@ def test_a_failure_holds_back_only_dependants_and_the_run_resumes_there(lake):
     assert run_jobs(lake, Run(2), ["d"], jobs) == ["a", "d"]
 
 
-def test_an_item_that_moves_to_another_order_leaves_the_first(spark, lake):
-    orders = [{"order_id": order, "created_at": at("2025-01-05"), "extracted_at": at("2025-01-05")} for order in (1, 2)]
+@pytest.fixture
+def load(spark, lake):
+    """Run the jobs up to a table on some rows of the sources, and return that table."""
+    run_ids = count(1)
 
-    def load(run_id, **rows):
-        run_jobs(lake, Run(run_id, lambda name: raw(spark, name, *rows[name]), rows), ["silver.orders_unified"])
-        return rows_of(lake["silver.orders_unified"].read(), "order_id", "item_id")
+    def load(table, options=None, **rows):
+        sources = {name: raw(spark, name, *given) if isinstance(given, list) else given for name, given in rows.items()}
+        run_jobs(lake, Run(next(run_ids), sources.get, sources, **options or {}), [table])
+        return lake[table].read()
 
-    assert load(1, order_extracts=orders, order_items=[{"item_id": 7, "order_id": 1}]) == [("1", 7), ("2", -1)]
-    assert load(2, order_items=[{"item_id": 7, "order_id": 2}]) == [("1", -1), ("2", 7)]
+    return load
+
+
+def test_a_full_load_of_items_replaces_them_and_a_partial_one_overrides_them(load):
+    def lines(items, options=None, **rows):
+        items = [{"item_id": item, "order_id": order} for item, order in items.items()]
+        return rows_of(load("silver.orders_unified", options, order_items=items, **rows), "order_id", "item_id")
+
+    orders = [ORDER, ORDER | {"order_id": 2}]
+    assert lines({7: 1, 8: 1, 9: 1}, order_extracts=orders) == [("1", 7), ("1", 8), ("1", 9), ("2", -1)]
+    assert lines({7: 1, 9: 2}) == [("1", 7), ("2", 9)]
+    assert lines({7: 2}, {"partial": ["order_items"]}) == [("1", -1), ("2", 7), ("2", 9)]
+
+
+def test_a_deleted_order_leaves_the_facts_and_no_extract_brings_it_back(load):
+    def change(offset, **payload):
+        return {"topic": "order_changes", "kafka_partition": 0, "kafka_offset": offset, "payload": json.dumps(payload)}
+
+    def orders(**rows):
+        return rows_of(load("gold.fact_orders", **rows), "order_id")
+
+    created = [change(no, op="c", lsn=no, after={"order_id": no, "created_at": "2025-01-05T12:00"}) for no in (1, 2)]
+    assert orders(order_extracts=[ORDER]) == [("1",)]
+    assert orders(topic_messages=[*created, change(3, op="d", lsn=3, before={"order_id": 1})]) == [("2",)]
+    assert orders(topic_messages=created, order_extracts=[ORDER | {"extracted_at": at("2025-02-01")}]) == [("2",)]
+
+
+def test_a_new_column_is_in_the_payload_at_once_and_in_the_lines_once_adopted(spark, lake, load):
+    widened = raw(spark, "order_extracts", ORDER).withColumn("coupon", F.lit(5))
+    lines = load("silver.orders_unified", order_extracts=widened)
+    source_row = json.loads(lines.first().raw_payload)
+    assert source_row["coupon"] == 5 and "run_id" not in source_row and "coupon" not in lines.columns
+    assert rows_of(load("silver.orders_unified", {"adopt": ["coupon"]}), "coupon") == [(5,)]
+    version = lake["silver.orders_unified"].head.version
+    load("silver.orders_unified", {"adopt": ["coupon"]})
+    assert lake["silver.orders_unified"].head.version == version
+    with pytest.raises(ValueError, match="voucher"):
+        load("silver.orders_unified", {"adopt": ["voucher"]})
+
+
+def test_a_corrected_export_replaces_the_order(spark, tmp_path, load):
+    (tmp_path / "marketplace_orders").mkdir()
+    for amount in (10, 20):
+        document = {"_id": "d", "mp_order_id": "M", "amount": amount}
+        (tmp_path / "marketplace_orders" / "part").write_text(json.dumps(document))
+        documents = extracts_of(export_source(spark, str(tmp_path)), {})("marketplace_orders")
+        assert rows_of(load("silver.orders", marketplace_orders=documents), "total_amount") == [(amount,)]
+
+
+def test_the_history_of_an_account_that_a_full_extract_lacks_can_be_closed(load):
+    def extract(time, *users):
+        return [{"user_id": user, "extracted_at": at(time), "full_extract": True} for user in users]
+
+    load("silver.account_history", user_extracts=extract("2025-01-01", 1, 2))
+    history = load("silver.account_history", {"close_deleted": True}, user_extracts=extract("2025-02-01", 1))
+    assert rows_of(history, "user_id", "end_date") == [(1, None), (2, at("2025-02-01"))]
+
+
+def test_stitching_by_trust_parts_the_strangers_that_a_dummy_phone_joined(lake, load):
+    # The phone number is made up for the test.
+    users = [{"user_id": no, "phone_number": "080000000000", "extracted_at": at("2025-01-01")} for no in range(7)]
+    orders = [ORDER | {"order_id": no, "user_id": no} for no in range(7)]
+    assert len(set(rows_of(load("gold.fact_orders", user_extracts=users, order_extracts=orders), "user_key"))) == 1
+    keys = rows_of(load("gold.fact_orders", {"by_trust": True}), "user_key")
+    assert keys == rows_of(lake["gold.dim_users"].read(), "user_key") and len(set(keys)) == 7
+
+
+def test_an_hour_writes_under_a_twentieth_of_each_table_and_equals_a_rebuild(spark, lake, medium_dir, tmp_path):
+    def until(time):
+        def source(name):
+            rows = read_table(spark, medium_dir, name)
+            return rows.where(F.col(ARRIVALS[name]) < at(time)) if name in ARRIVALS else rows
+
+        return source
+
+    jobs = ["silver.users_cleansed", "gold.fact_orders", "gold.fact_events"]
+    run_jobs(lake, Run(1, until("2025-02-26 10:00"), incremental=ARRIVALS), jobs)
+    names = [*jobs, "silver.identity_graph", "silver.orders", "silver.orders_unified", "gold.dim_users"]
+    versions = {name: lake[name].head.version for name in names}
+    run_jobs(lake, Run(2, until("2025-02-26 11:00"), incremental=ARRIVALS), jobs)
+    shares = {name: rows_written(lake[name], version) / lake[name].read().count() for name, version in versions.items()}
+    assert 0 < shares["gold.fact_orders"] and max(shares.values()) < 0.05, shares
+
+    for name in SCHEMAS:
+        until("2025-02-26 11:00")(name).write.parquet(table_path(str(tmp_path), name))
+    facts = with_natural_keys(lake["gold.fact_orders"].read(), *read_dimensions(lake))
+    assert_matches_sql(as_rebuilt(lake, facts), "gold_fact_orders", str(tmp_path))
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +166,7 @@ def grown(spark, odd_dir):
 
     lake = Lakehouse.scratch(spark)
     run_jobs(lake, Run(1, first_part, incremental=ARRIVAL_COLUMNS, run_date=EARLIER_RUN_DATE))
-    run_jobs(lake, Run(2, rest, incremental=ARRIVAL_COLUMNS))
+    run_jobs(lake, Run(2, rest, incremental=ARRIVAL_COLUMNS, partial=["order_items"]))
     return lake
 
 

@@ -1,11 +1,19 @@
-"""Anonymising one table. The buyers are made up for the tests; erasure across all layers is in ``test_cli``."""
+"""Anonymising tables. The buyers are made up for the tests; erasure across all layers is in ``test_cli``."""
+
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.building import at, frame
+from tests.building import at, frame, raw
 from tests.comparing import rows_of
-from tillhouse.privacy.erasure import REDACTED, PersonalData, anonymize
+from tillhouse.identity.graph import MASTER
+from tillhouse.plans.jobs import run_jobs
+from tillhouse.plans.run import Run
+from tillhouse.privacy.erasure import anonymize, erase_everywhere
+from tillhouse.privacy.personal import REDACTED, PersonalData
+from tillhouse.privacy.queries import privacy_erasure
 from tillhouse.storage.layout import months
+from tillhouse.storage.scratch import CHECKPOINT_SETTING
 from tillhouse.storage.table import Table
 
 JANUARY, MARCH = at("2025-01-05"), at("2025-03-05")
@@ -24,3 +32,33 @@ def test_only_personal_values_go_and_no_earlier_copy_of_them_stays(any_scale, tm
     assert march and march < set(table.read().inputFiles())
     on_disk = [pq.ParquetFile(path).read()["name"].to_pylist() for path in tmp_path.rglob("*.parquet")]
     assert sorted(sum(on_disk, [])) == ["Budi", "Dewi", REDACTED, REDACTED]
+
+
+def test_erasure_leaves_none_of_its_intermediate_results(spark, small_dir):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.glob("*/rdd-*"))
+    assert not privacy_erasure(spark, small_dir).isEmpty()
+    assert set(shared.glob("*/rdd-*")) <= before
+
+
+def test_what_arrives_after_erasure_is_redacted_and_keeps_its_customer(spark, lake):
+    def load(run_id, time, **user):
+        account = {"user_id": 1, "extracted_at": time}
+        document = {"doc_id": f"d{run_id}", "mp_order_id": f"M{run_id}", "order_time": time, "inserted_at": time}
+        rows = {
+            "user_extracts": account | user,
+            "order_extracts": account | {"order_id": run_id, "created_at": time, "shipping_address": "1 Main Road"},
+            "marketplace_orders": document | {"user_email": " ANA@mail.example", "shipping_address": "1 Main Road"},
+        }
+        run = Run(run_id, lambda name: raw(spark, name, rows[name]), rows)
+        run_jobs(lake, run, ["silver.orders", "gold.dim_users"])
+
+    load(1, JANUARY, name="Ana", email="ana@mail.example")
+    load(2, at("2025-02-05"), name="Ani")
+    erase_everywhere(lake, raw(spark, "privacy_requests", {"request_id": 1, "user_id": 1, "request_type": "erasure"}))
+    versions = rows_of(lake["gold.dim_users"].read(), MASTER, "user_key", "name")
+    load(3, MARCH)
+    assert rows_of(lake["gold.dim_users"].read(), MASTER, "user_key", "name") == versions
+    assert [name for *_, name in versions] == [REDACTED] * 2
+    orders = rows_of(lake["silver.orders"].read(), MASTER, "shipping_address", "raw_payload")
+    assert orders == [(versions[0][0], REDACTED, None)] * 6

@@ -1,6 +1,6 @@
 """Stored tables: atomic writes, versions, merges, compaction and the catalog."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, rows_of
+from tillhouse.limits import MERGES_PER_FOLD
 from tillhouse.storage.catalog import DECLARED_TABLES, create_layers, publish
 from tillhouse.storage.compaction import compact, stored_bytes
 from tillhouse.storage.folder import Folder
-from tillhouse.storage.layout import balanced, days, hours, months, values
+from tillhouse.storage.layout import balanced, days, months, values
 from tillhouse.storage.merge import accumulate, insert_new, merge, when_newer
-from tillhouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from tillhouse.storage.scratch import CHECKPOINT_SETTING, intermediates, materialize, scratch_folder
 from tillhouse.storage.table import Table, WriteConflict
 
 COLUMNS = "id int, time timestamp, value string"
@@ -81,13 +82,23 @@ def test_a_new_column_and_a_wider_type_rewrite_no_file(spark, table):
     assert rows_of(table.read()) == [*((*row, None) for row in STORED), (2**40, None, None, "x")]
 
 
-def test_a_changed_layout_must_be_adopted_before_writing(spark, table, rows):
-    hourly = Table(spark, table.folder.root, (hours("time"),))
+def test_a_table_is_not_written_in_another_layout_than_it_has(spark, table, rows):
     with pytest.raises(ValueError, match="another layout"):
-        merge(hourly, rows((1, MARCH, "moved")), ["id"])
-    hourly.adopt_layout()
-    merge(hourly, rows((1, MARCH, "moved")), ["id"])
-    assert rows_of(hourly.read()) == [(1, MARCH, "moved"), *STORED[1:]]
+        merge(Table(spark, table.folder.root, (days("time"),)), rows((1, MARCH, "moved")), ["id"])
+
+
+def test_reading_a_week_opens_seven_day_folders(spark, tmp_path, rows):
+    daily = Table(spark, str(tmp_path), (days("time"),))
+    daily.append(rows((0, None, ""), *((day, at(f"2025-01-{day:02} 23:59"), "") for day in range(1, 20))))
+    week = daily.read_days(date(2025, 1, 9), date(2025, 1, 15))
+    assert rows_of(week, "id") == [(day,) for day in range(9, 16)]
+    assert len({Path(file).parent for file in week.inputFiles()}) == 7
+
+
+def test_reading_days_of_a_monthly_table_opens_their_months(table):
+    assert rows_of(table.read_days(date(2025, 1, 31), date(2025, 1, 31))) == STORED[:2]
+    assert table.read_days(date(2025, 1, 2), date(2025, 1, 30)).isEmpty()
+    assert set(table.read_days(date(2025, 2, 1)).inputFiles()) == files(table, "2025-02-01")
 
 
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
@@ -111,12 +122,34 @@ def test_dropping_history_removes_only_folders_that_the_same_object_wrote(spark,
         later.read(1)
 
 
-def test_merge_moves_a_row_and_rewrites_only_the_partition_that_it_left(table, rows):
-    january, february = files(table, "2025-01-01"), files(table, "2025-02-01")
-    merge(table, rows((1, FEBRUARY, None), (3, FEBRUARY, "c"), (5, MARCH, "e")), ["id"], log_keys=True)
-    assert rows_of(table.read()) == [(1, FEBRUARY, None), *STORED[1:], (5, MARCH, "e")]
-    assert january.isdisjoint(files(table, "2025-01-01")) and february < files(table, "2025-02-01")
-    assert rows_of(table.changes_since(1), "id") == [(1,), (5,)]
+def test_merge_moves_a_row_without_rewriting_and_folding_spares_other_partitions(table, rows):
+    before, february = set(table.read().inputFiles()), files(table, "2025-02-01")
+    merge(table, rows((1, MARCH, None), (3, FEBRUARY, "c"), (5, MARCH, "e")), ["id"])
+    assert before < set(table.read().inputFiles())
+    for _ in range(2):
+        assert rows_of(table.read()) == [(1, MARCH, None), *STORED[1:], (5, MARCH, "e")]
+        assert rows_of(table.read(partitions={"time_month=2025-01-01"})) == [STORED[1]]
+        assert rows_of(table.changes_since(1), "id") == [(1,), (5,)]
+        table.fold()
+    assert before.isdisjoint(files(table, "2025-01-01")) and files(table, "2025-02-01") == february
+
+
+def test_revisions_are_folded_in_after_so_many_merges(spark, table):
+    session = spark.newSession()
+    session.conf.set(MERGES_PER_FOLD.name, 3)
+    waiting = []
+    for value in "wxyz":
+        merge(table, frame(session, COLUMNS, [(1, JANUARY, value)]), ["id"])
+        waiting.append(table.unfolded_merges)
+    assert waiting == [1, 2, 0, 1]
+    assert rows_of(table.read()) == [(1, JANUARY, "z"), *STORED[1:]]
+
+
+def test_a_deleted_key_can_come_back(spark, table, rows):
+    merge(table, rows(), ["id"], scope=frame(spark, "id int", [(1,), (2,)]))
+    merge(table, rows((1, MARCH, "merged")), ["id"])
+    insert_new(table, rows((2, MARCH, "inserted")), ["id"])
+    assert rows_of(table.read()) == [(1, MARCH, "merged"), (2, MARCH, "inserted"), *STORED[2:]]
 
 
 def test_merging_what_is_stored_makes_no_version(table, rows):
@@ -133,6 +166,7 @@ def test_merge_when_newer_ignores_older_and_equal_rows(table, rows):
 def test_merge_deletes_what_the_batch_lacks_within_its_scope(spark, table, rows):
     merge(table, rows(STORED[0]), ["id"], scope=frame(spark, "id int", [(1,), (3,)]))
     assert rows_of(table.read(), "id") == [(1,), (2,), (4,)]
+    table.fold()
     assert "time_month=2025-02-01" not in table.partitions
 
 
@@ -181,11 +215,22 @@ def test_upkeep_keeps_what_the_writer_appends_meanwhile(spark, table, rows):
     assert table.reached({"batch": 7})
 
 
-def test_upkeep_gives_way_to_a_merge_into_the_same_partition(spark, table, rows):
+def test_upkeep_keeps_what_the_writer_merges_meanwhile(spark, table, rows):
     def arrange(stored):
         merge(Table(spark, table.folder.root, table.layout), rows((1, JANUARY, "merged")), ["id"])
         return balanced(stored, table.layout)
 
+    table.rewrite(table.partitions, arrange)
+    assert rows_of(table.read()) == [(1, JANUARY, "merged"), *STORED[1:]]
+
+
+def test_upkeep_gives_way_to_a_rewrite_of_the_same_partition(spark, table, rows):
+    def arrange(stored):
+        writer = Table(spark, table.folder.root, table.layout)
+        merge(writer, rows((1, JANUARY, "merged")), ["id"])
+        writer.fold()
+        return balanced(stored, table.layout)
+
     with pytest.raises(WriteConflict):
         table.rewrite(table.partitions, arrange)
     assert rows_of(table.read()) == [(1, JANUARY, "merged"), *STORED[1:]]
@@ -199,8 +244,10 @@ def test_the_catalog_follows_commits_and_setting_up_again_harms_nothing(spark, l
         lake["gold.fact_orders"].overwrite(frame(spark, columns, [("1", JANUARY, note), ("2", MARCH, note)]))
         name = publish(lake, "gold.fact_orders", "storage_")
     create_layers(lake, "storage_")
+    merge(lake["gold.fact_orders"], frame(spark, columns, [("2", MARCH, "third")]), ["order_id"])
+    publish(lake, "gold.fact_orders", "storage_")
     march = spark.sql(f"SELECT order_id, note FROM {name} WHERE order_timestamp_month = '2025-03-01'")
-    assert rows_of(march) == [("2", "second")]
+    assert rows_of(march) == [("2", "third")]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -209,3 +256,12 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     kept = materialize(spark.range(5))
     assert set(shared.glob("*/rdd-*")) - before and kept.count() == 5
     assert Path(scratch_folder(spark)).parent == shared
+
+
+def test_a_job_releases_its_own_intermediate_results_even_if_it_fails(spark):
+    shared, earlier = Path(spark.conf.get(CHECKPOINT_SETTING)), materialize(spark.range(5))
+    before = set(shared.glob("*/rdd-*"))
+    with pytest.raises(OSError, match="stopped"), intermediates():
+        own = materialize(earlier.where("id > 1"))
+        raise OSError(f"stopped after {own.count()} rows")
+    assert set(shared.glob("*/rdd-*")) <= before and earlier.count() == 5

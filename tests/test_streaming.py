@@ -3,13 +3,14 @@
 import json
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.building import at, raw
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, rows_written
 from tillhouse.cleanse.customers import buyer_records
 from tillhouse.cleanse.events import first_deliveries
 from tillhouse.identity.graph import MASTER, stitch, with_best_identifier
@@ -17,8 +18,10 @@ from tillhouse.maintenance.change_feed import remaining_orders, seed_orders
 from tillhouse.plans import live
 from tillhouse.plans.jobs import build_from_folder
 from tillhouse.plans.views import Views
+from tillhouse.sources.schemas import ARRIVAL_COLUMNS
 from tillhouse.sources.streams import folder_streams
 from tillhouse.storage.folder import Folder
+from tillhouse.storage.scratch import CHECKPOINT_SETTING
 from tillhouse.streaming.events import PLACE, publish_events, read_published
 from tillhouse.streaming.runs import StreamRun
 
@@ -110,12 +113,44 @@ def test_exactly_the_first_delivery_of_each_event_is_handed_on(lake, odd, replay
     assert_same_rows(lake["live.events"].read(), first_deliveries(odd.raw("bronze_events")))
 
 
-def test_a_bounded_memory_drops_repeats_only_while_it_lasts(lake, once, feed, events):
-    run = StreamRun(once.checkpoint, interval=None, memory="2 days")
-    for days, names in [(0, "aa"), (1, "ab"), (10, "c"), (11, "a")]:
+def test_the_first_delivery_in_a_backfilled_file_is_handed_on(lake, feed, events):
+    for days, names in [(0, "aa"), (10, "b"), (20, "c"), (1, "da")]:
         sent = events(*((name, NOON) for name in names), ingested=NOON + days * DAY)
-        feed(live.deduplicate_events, run, bronze_events=sent)
-    assert rows_of(lake["live.events"].read(), "kafka_offset", "event_id") == [(0, "a"), (3, "b"), (4, "c"), (5, "a")]
+        feed(live.deduplicate_events, bronze_events=sent)
+    assert rows_of(lake["live.events"].read(), "kafka_offset", "event_id") == [(0, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_a_batch_leaves_no_intermediate_result_behind(spark, feed, events):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.glob("*/rdd-*"))
+    feed(live.count_events, bronze_events=events(("a", NOON)))
+    assert set(shared.glob("*/rdd-*")) <= before
+
+
+@pytest.mark.parametrize("history", [10, 100])
+def test_an_event_revises_its_two_windows_however_full_their_day_is(lake, feed, events, history):
+    feed(live.alert_on_velocity, bronze_events=events(*((f"e{no}", NOON + 5 * no * MINUTE) for no in range(history))))
+    counts, version = lake["live.velocity_counts"], lake["live.velocity_counts"].head.version
+    feed(live.alert_on_velocity, bronze_events=events(("late", NOON)))
+    assert rows_written(counts, version) == 2
+
+
+@pytest.mark.parametrize("history", [10, 100])
+def test_an_order_writes_one_row_of_each_table_however_many_came_before(spark, lake, feed, history):
+    def orders(numbers):
+        common = {"store_id": "S1", "created_at": NOON, "extracted_at": NOON}
+        return raw(spark, "order_extracts", *(common | {"order_id": number} for number in numbers))
+
+    items = [{"item_id": no, "order_id": no, "product_id": f"P{no % 5}", "quantity": 1} for no in range(history + 1)]
+    count = {"store_id": "S1", "snapshot_time": NOON, "received_at": NOON, "stock_qty": 50}
+    counts = raw(spark, "inventory_snapshots", *(count | {"product_id": f"P{no}"} for no in range(history)))
+    lake["bronze.order_items"].append(raw(spark, "order_items", *items))
+    feed(live.track_stock, inventory_snapshots=counts, order_extracts=orders(range(history)))
+    tables = ("live.stock_levels", "live.order_states", "live.store_sales")
+    versions = {name: lake[name].head.version for name in tables}
+    feed(live.track_stock, order_extracts=orders([history]))
+    assert [rows_written(lake[name], version) for name, version in versions.items()] == [1, 1, 1]
+    assert rows_of(lake["live.stock_levels"].read().where("product_id = 'P0'"), "sold_since") == [(history // 5 + 1,)]
 
 
 def test_counts_take_in_late_events_but_not_resent_ones(lake, feed, feed_with_stop, events):
@@ -219,3 +254,13 @@ def test_stock_levels_follow_corrected_orders_and_late_counts(spark, lake, feed,
     corrections = orders((0, "S2", NOON, NOON + DAY), (1, "S2", NOON, NOON - DAY))
     feed_with_stop(live.track_stock, inventory_snapshots=late_counts, order_extracts=corrections)
     assert levels() == [("S1", 10, -1, 11), ("S2", 2, 3, -1), ("S3", 20, 5, 15)]
+
+
+def test_streamed_scores_end_up_equal_to_batch_scores(lake, odd, odd_dir, feed, feed_with_stop):
+    build_from_folder(lake, odd_dir, "silver.users_cleansed", "gold.scored_orders")
+    arrivals = ARRIVAL_COLUMNS | {"bronze_events": "ingestion_timestamp"}
+    for deliver, early in ((feed, True), (feed_with_stop, False)):
+        wave = {name: odd.raw(name).where((F.col(time) < at("2025-01-20")) == early) for name, time in arrivals.items()}
+        deliver(live.score_orders, **wave)
+    in_batch = lake["gold.scored_orders"].read()
+    assert_same_rows(lake["live.order_scores"].read().select(in_batch.columns), in_batch)

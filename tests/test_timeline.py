@@ -16,10 +16,10 @@ START, TICK = at("2025-01-01"), timedelta(microseconds=1)
 
 
 def draw(seed):
-    """A third of the rows on one key, and a third on a key whose clock hardly moves."""
+    """Bursts ten seconds apart. A third of the rows are on one key, and a third on a key whose clock hardly moves."""
     dice = random.Random(seed)
     keys = [dice.choice(["hot", "stuck", f"k{dice.randrange(30)}"]) for _ in range(300)]
-    ticks = [dice.randrange(2 if key == "stuck" else 60) for key in keys]
+    ticks = [dice.randrange(2) if key == "stuck" else dice.randrange(8) * 10**7 + dice.randrange(20) for key in keys]
     return [(no, key, START + tick * TICK, dice.randrange(-5, 9)) for no, (key, tick) in enumerate(zip(keys, ticks))]
 
 
@@ -47,8 +47,15 @@ def timeline(rows, others):
 
 
 def test_only_keys_over_the_limit_are_sliced(spark, strained):
-    assert Timeline.of(["key"], frame(spark, COLUMNS, ROWS)).hot == ()
-    assert len(Timeline.of(["key"], frame(strained, COLUMNS, ROWS)).hot) == 2
+    assert Timeline.of(["key"], frame(spark, COLUMNS, ROWS)).hot is None
+    assert Timeline.of(["key"], frame(strained, COLUMNS, ROWS)).hot.count() == 2
+
+
+def test_every_hot_key_is_sliced_however_many_there_are(strained):
+    rows = strained.range(21 * 10_500).selectExpr("id % 10500 AS key", "timestamp_seconds(id) AS time", "1L AS value")
+    timeline = Timeline.of(["key"], rows)
+    assert timeline.hot.count() == 10_500
+    assert timeline.running(rows, "time", {"value": F.sum}).where("value != unix_seconds(time) div 10500 + 1").isEmpty()
 
 
 def test_running_total_includes_ties(timeline, rows):

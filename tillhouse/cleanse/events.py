@@ -16,9 +16,10 @@ METADATA_SCHEMA = "product_id variant, quantity variant, ip variant, device vari
 
 
 def first_deliveries(bronze: DataFrame) -> DataFrame:
-    """The first delivery of each event id."""
-    identified = bronze.select(schema_of("bronze_events").names).where(F.col("event_id").isNotNull())
-    return first_by_key(identified, ["event_id"], DELIVERY_ORDER)
+    """The first delivery of each event id. In a tie, a row that a batch run loaded beats a streamed one."""
+    order = [*DELIVERY_ORDER, *([F.asc_nulls_last("run_id")] if "run_id" in bronze.columns else [])]
+    first = first_by_key(bronze.where(F.col("event_id").isNotNull()), ["event_id"], order)
+    return first.select(schema_of("bronze_events").names)
 
 
 def standard_type(event_type: Column | str) -> Column:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.cleanse.customers import latest_accounts
 from tillhouse.cleanse.products import products_by_name
-from tillhouse.functions.jsontext import row_json
+from tillhouse.functions.jsontext import TIMESTAMP_OPTIONS, row_json
 from tillhouse.functions.numbers import MONEY
+from tillhouse.functions.rows import quoted
 from tillhouse.functions.text import clean_email, clean_phone, folded, tidy
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest_by_key
-from tillhouse.sources.schemas import schema_of
+from tillhouse.sources.schemas import ERASED_MASTER, LOAD_STAMPS
 
 # The values of an order's source that name a sales channel.
 CHANNELS = ("web", "pos", "marketplace")
@@ -81,7 +83,7 @@ def conform_orders(extracts: DataFrame, documents: DataFrame) -> DataFrame:
         source_channel("source").alias("source_channel"),
         tidy("shipping_address").alias("shipping_address"),
         F.col("extracted_at").alias("received_at"),
-        _raw_payload("order_extracts"),
+        _raw_payload(extracts),
     )
     numbered = documents.where(F.col("mp_order_id").isNotNull())
     marketplace = latest_by_key(numbered, ["mp_order_id"], ["inserted_at", "doc_id"]).select(
@@ -95,13 +97,23 @@ def conform_orders(extracts: DataFrame, documents: DataFrame) -> DataFrame:
         platform_channel("platform").alias("source_channel"),
         tidy("shipping_address").alias("shipping_address"),
         F.col("inserted_at").alias("received_at"),
-        _raw_payload("marketplace_orders"),
+        _raw_payload(documents),
     )
     return union_all([relational, marketplace])
 
 
-def _raw_payload(table: str) -> Column:
-    return row_json(*schema_of(table).names).alias("raw_payload")
+def _raw_payload(rows: DataFrame) -> Column:
+    """Every column that came from the source, declared or not. Nothing is kept for an erased customer."""
+    payload = row_json(*(quoted(name) for name in rows.columns if name not in LOAD_STAMPS))
+    if ERASED_MASTER in rows.columns:
+        payload = F.when(F.col(ERASED_MASTER).isNull(), payload)
+    return payload.alias("raw_payload")
+
+
+def adopted_values(columns: StructType) -> dict[str, Column]:
+    """Further columns of the relational source, as the payload of a conformed order has them."""
+    source_row = F.from_json(F.when(F.col("doc_id").isNull(), F.col("raw_payload")), columns, TIMESTAMP_OPTIONS)
+    return {name: source_row[name] for name in columns.names}
 
 
 def rejected_orders(orders: DataFrame, documents: DataFrame) -> DataFrame:
@@ -113,7 +125,7 @@ def rejected_orders(orders: DataFrame, documents: DataFrame) -> DataFrame:
         F.lit("order_number_missing").alias("problem"),
         F.col("doc_id").alias("record_id"),
         "doc_id",
-        _raw_payload("marketplace_orders"),
+        _raw_payload(documents),
     )
     return union_all([timeless, unnumbered.distinct()])
 
@@ -124,26 +136,32 @@ def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     An order without items is one line with the order's total. So is a marketplace order, whose product is the
     one that its listing names exactly.
     """
-    timed = orders.where(F.col("order_timestamp").isNotNull())
-    with_items = items.select(F.col("order_id").cast("string").alias("order_id")).distinct()
-    whole = lookup(timed, with_items, "order_id", "left_anti")
-    named = products_by_name(products).select("listing_name", "product_id")
-    whole = lookup(whole, named, "listing_name").withColumns(
-        {"item_id": F.lit(WHOLE_ORDER), "quantity": F.when(F.col("doc_id").isNotNull(), 1)}
-    )
-    return item_lines(timed, items).unionByName(whole)
+    timed = orders.where(F.col("order_timestamp").isNotNull()).withColumnRenamed("total_amount", "_order_total")
+    named = products_by_name(products).select("listing_name", F.col("product_id").alias("_listed_product"))
+    lines = lookup(timed, named, "listing_name").join(_priced(items), "order_id", "left")
+    whole = {
+        "item_id": F.lit(WHOLE_ORDER),
+        "product_id": F.col("_listed_product"),
+        "quantity": F.when(F.col("doc_id").isNotNull(), 1),
+        "total_amount": F.col("_order_total"),
+    }
+    filled = {name: F.when(F.col("item_id").isNull(), value).otherwise(F.col(name)) for name, value in whole.items()}
+    return lines.withColumns(filled).drop("_order_total", "_listed_product")
 
 
 def item_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """A row per item of the conformed orders, with quantity times price as its ``total_amount``."""
-    priced = items.select(
+    return lookup(_priced(items), orders.drop("total_amount"), "order_id", "inner")
+
+
+def _priced(items: DataFrame) -> DataFrame:
+    return items.select(
         F.col("order_id").cast("string").alias("order_id"),
         "item_id",
         "product_id",
         "quantity",
         (F.col("quantity") * F.col("price")).try_cast(MONEY).alias("total_amount"),
     )
-    return lookup(priced, orders.drop("total_amount"), "order_id", "inner")
 
 
 def candidate_keys(orders: DataFrame, users: DataFrame) -> DataFrame:

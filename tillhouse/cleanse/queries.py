@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleanse.customers import account_history
-from tillhouse.cleanse.events import rejected_events
 from tillhouse.cleanse.orders import ORDER_COLUMNS, candidate_keys, with_extract_counts
 from tillhouse.cleanse.products import LISTING_EDITS, flatten_variants, map_listings
 from tillhouse.identity.graph import MASTER
@@ -14,7 +13,6 @@ from tillhouse.plans.views import Views
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.merge import merge
-from tillhouse.storage.scratch import materialize
 
 
 def customer_records_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +63,7 @@ def web_order_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, with typed metadata. Rows without an id and unreadable metadata go to a quarantine."""
-    views = Views(spark, data_dir)
-    events = materialize(views.events)
-    Lakehouse.scratch(spark)["quarantine.events"].append(rejected_events(views.raw("bronze_events"), events))
+    events = build_from_folder(Lakehouse.scratch(spark), data_dir, "silver.events")["silver.events"].read()
     identity = ["event_id", "user_id", "event_timestamp", "ingestion_timestamp", "event_type"]
     return events.select(*identity, "metadata_status", "product_id", "quantity", "ip", "device")
 
@@ -80,4 +76,4 @@ def product_name_mapping(spark: SparkSession, data_dir: str, most_edits: int = L
 
 def marketplace_variants_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON product variants of marketplace documents as rows of variant and option."""
-    return flatten_variants(read_table(spark, data_dir, "marketplace_orders"))
+    return flatten_variants(Views(spark, data_dir).raw("marketplace_orders"))

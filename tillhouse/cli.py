@@ -6,20 +6,22 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import zoned
+from tillhouse.identity.identifiers import SHARING_LIMIT
 from tillhouse.ingest.payloads import topic_streams
 from tillhouse.plans.jobs import BRONZE_SOURCES, JOBS, run_jobs
-from tillhouse.plans.live import FEEDS, STREAM_JOBS, load_files
+from tillhouse.plans.live import STREAM_JOBS, load_files
 from tillhouse.plans.run import Run
 from tillhouse.privacy.erasure import erase_everywhere
 from tillhouse.privacy.export import FORMATS, export_subjects
 from tillhouse.risk.scores import FLAG_THRESHOLD, TERMS, Weights
 from tillhouse.session import build_session
+from tillhouse.sources.schemas import FILE_FEEDS
 from tillhouse.sources.streams import folder_streams, kafka_messages
 from tillhouse.sources.tables import Source, export_source, extracts_of, jdbc_source, mongodb_source, parquet_source
 from tillhouse.storage.catalog import create_layers, publish
@@ -95,9 +97,16 @@ def _run(args: Namespace) -> None:
     lake, incremental = _lake(args), dict(args.incremental)
     run = Run(
         args.run_id,
-        _source(lake.spark, args, incremental),
+        _source(lake.spark, args, [*incremental, *args.partial]),
         tables=args.table,
+        change_feed=args.change_feed,
         incremental=incremental,
+        overlap=timedelta(minutes=args.overlap_minutes),
+        partial=args.partial,
+        adopt=args.adopt,
+        close_deleted=args.close_deleted,
+        by_trust=args.by_trust,
+        sharing_limit=args.sharing_limit,
         run_date=args.run_date,
         weights=Weights(*args.weights),
         threshold=args.threshold,
@@ -160,7 +169,7 @@ def _source(spark: SparkSession, args: Namespace, incremental: Collection[str] =
     elif args.data_format == "parquet":
         source = parquet_source(spark, args.data)
     else:
-        source = export_source(spark, args.data, args.data_format, header="true")
+        source = export_source(spark, args.data, args.data_format)
     return extracts_of(source, dict(args.named), incremental)
 
 
@@ -178,7 +187,7 @@ def _streams(spark: SparkSession, args: Namespace) -> Source:
 
 
 def _stream_run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, None if args.once else args.interval, getattr(args, "memory", None))
+    return StreamRun(args.checkpoint, None if args.once else args.interval)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -217,19 +226,25 @@ def _parser() -> ArgumentParser:
     run.add_argument("--run-id", type=int, required=True, help="rises from run to run; repeat one to resume it")
     run.add_argument("--table", action="append", choices=BRONZE_SOURCES.values(), help="load only these source tables")
     run.add_argument("--incremental", **_PAIRS, help="a table to load by high-water mark, and its time column")
+    run.add_argument("--overlap-minutes", type=int, default=0, help="how far those loads reach back before the mark")
+    run.add_argument("--partial", action="append", default=[], metavar="TABLE", help="a table that gives only changes")
+    run.add_argument("--change-feed", action="store_true", help="also load captured order changes, deletes included")
+    run.add_argument("--adopt", action="append", default=[], metavar="COLUMN", help="carry a new order column to Gold")
+    run.add_argument("--close-deleted", action="store_true", help="end the history of accounts that are gone")
+    run.add_argument("--by-trust", action="store_true", help="group customers by the hierarchy of trust from now on")
+    run.add_argument("--sharing-limit", type=int, default=SHARING_LIMIT, help="the most accounts on one identifier")
     run.add_argument("--run-date", type=date.fromisoformat, help="the day to score risk for")
     run.add_argument("--weights", type=float, nargs=len(TERMS), default=[], metavar=TERMS)
     run.add_argument("--threshold", type=float, default=FLAG_THRESHOLD, help="the score from which orders are flagged")
     run.add_argument("--retrain", action="store_true", help="train a new fraud model")
 
     land = command(_land, _lake_arguments, _progress_arguments)
-    land.add_argument("feed", choices=FEEDS)
+    land.add_argument("feed", choices=FILE_FEEDS)
     land.add_argument("--folder", required=True)
     land.add_argument("--keep-new-columns", action="store_true", help="add further CSV columns to Bronze as text")
 
     stream = command(_stream, _lake_arguments, _progress_arguments, _stream_arguments)
     stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB")
-    stream.add_argument("--memory", help="how long event ids are remembered, such as '30 days'; for ever by default")
 
     publisher = command(_publish, _progress_arguments, _stream_arguments)
     publisher.add_argument("sink", choices=("kafka", "parquet"))

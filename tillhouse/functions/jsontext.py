@@ -8,6 +8,7 @@ numbers into strings when asked for a string. Here a text must be exactly one va
 from __future__ import annotations
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ TIMESTAMP_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:s
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# A member name that no sender can know, so that no text can close the envelope around it by itself.
+_SEAL = f"s{token_hex(8)}"
+_SEAL_JSON = f'{{"{_SEAL}":true}}'
+# As many optional places as the smallest double has.
+_PLAIN_NUMBER = "0." + "#" * 340
+
 # A Unicode noncharacter, reserved for a program's own use: it marks the strings that were numbers.
 _NUMBER_MARK = "\uffff"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -25,25 +32,43 @@ _NUMBER_VALUE = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*:)"
 
 def parse_object(text: Column | str, members: str) -> Column:
     """A struct of the ``members``, given as DDL; null unless the text is exactly one well-formed JSON object."""
-    return _parse_whole(text, StructType.fromDDL(members), F.isnotnull)
+    values = _enveloped(text, _sealable(members), _SEAL_JSON, lambda value, last: value.isNotNull() & last[_SEAL])
+    return F.get(F.transform(values, _unsealed), 0)
 
 
 def parse_objects(text: Column | str, members: str) -> Column:
     """An array of such structs; null unless the text is exactly one JSON array that holds only objects."""
-    return _parse_whole(text, ArrayType(StructType.fromDDL(members)), lambda array: F.forall(array, F.isnotnull))
 
+    def accept(value: Column, last: Column) -> Column:
+        return F.forall(value, F.isnotnull) & F.get(last, 0)[_SEAL]
+
+    return F.transform(F.get(_enveloped(text, ArrayType(_sealable(members)), f"[{_SEAL_JSON}]", accept), 0), _unsealed)
+
+
+def _enveloped(
+    text: Column | str, data_type: DataType, seal: str, accept: Callable[[Column, Column], Column]
+) -> Column:
+    """An array of the text's value, or an empty one.
 
-def _parse_whole(text: Column | str, data_type: DataType, accept: Callable[[Column], Column]) -> Column:
-    """Parse the text inside an envelope, whose end is only reached in good order if nothing follows the value."""
+    The text is parsed as the first of two elements. The ``seal`` only arrives as the second if the text was one value.
+    """
 
     def is_whole(parsed: Column) -> Column:
-        values = parsed["values"]
-        return parsed["closed"] & parsed["broken"].isNull() & (F.size(values) == 1) & accept(F.get(values, 0))
+        pair = parsed[_SEAL]
+        return parsed["broken"].isNull() & (F.size(pair) == 2) & accept(F.get(pair, 0), F.get(pair, 1))
 
-    schema = StructType().add("values", ArrayType(data_type)).add("closed", "boolean").add("broken", "string")
-    envelope = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')), schema, _STRICT)
+    schema = StructType().add(_SEAL, ArrayType(data_type)).add("broken", "string")
+    envelope = F.from_json(F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}")), schema, _STRICT)
     # Filtering an array of one names the parse once; a CASE would repeat it in every condition.
-    return F.get(F.get(F.filter(F.array(envelope), is_whole), 0)["values"], 0)
+    return F.transform(F.filter(F.array(envelope), is_whole), lambda parsed: F.get(parsed[_SEAL], 0))
+
+
+def _sealable(members: str) -> StructType:
+    return StructType.fromDDL(members).add(_SEAL, "boolean")
+
+
+def _unsealed(value: Column) -> Column:
+    return value.dropFields(_SEAL)
 
 
 def member(value: Column, name: str) -> Column:
@@ -62,8 +87,11 @@ def as_integer(value: Column, data_type: str = "bigint") -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A string without its quotes, any other value as JSON, and null for JSON null."""
-    return value.cast("string")
+    """A string without its quotes, a number without an exponent, any other value as JSON, and null for JSON null."""
+    text = value.cast("string")
+    scientific = (text.contains("E") | text.endswith(".0")) & (F.schema_of_variant(value) == "DOUBLE")
+    plain = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_NUMBER))
+    return F.when(scientific, plain).otherwise(text)
 
 
 def as_text_map(value: Column) -> Column:

@@ -20,6 +20,8 @@ from tillhouse.storage.scratch import materialize
 IDENTIFIER_COLUMNS = {"loyalty_id": "loyalty_id", "email": "email", "phone": "phone_number", "user_id": "user_id"}
 GRAPH_KEY = ("identifier_type", "identifier_value")
 MASTER = "master_user_id"
+# The identifier type under which stitching by trust lists each marketplace document.
+DOCUMENT = "doc_id"
 
 # A node is an identifier's rank digit followed by its value, so the smallest node is the best identifier.
 # A stored customer's node is rank 0, its best identifier's node, this separator and its master id.
@@ -79,13 +81,17 @@ def extend(graph: DataFrame, records: DataFrame) -> Extension:
     return Extension(rows, absorbed.select(retired, surviving, "identifiers_moved"))
 
 
-def assign_masters(rows: DataFrame, graph: DataFrame, how: str = "left") -> DataFrame:
+def assign_masters(rows: DataFrame, graph: DataFrame, how: str = "left", by_document: bool = False) -> DataFrame:
     """Add the master of each row's account or, lacking one, of its cleansed email or phone number.
 
     Works on whichever of those columns the rows have. With ``how="inner"`` rows without a master are left out.
+    ``by_document`` is for a graph that lists marketplace documents themselves, since their identifiers may be shared.
     """
-    kinds = [kind for kind in ("user_id", "email", "phone") if IDENTIFIER_COLUMNS[kind] in rows.columns]
-    held = [F.col(IDENTIFIER_COLUMNS[kind]).cast("string") for kind in kinds]
+    columns = {kind: IDENTIFIER_COLUMNS[kind] for kind in ("user_id", "email", "phone")}
+    if by_document:
+        columns = {"user_id": "user_id", DOCUMENT: "record_id" if "record_id" in rows.columns else "doc_id"}
+    kinds = [kind for kind, column in columns.items() if column in rows.columns]
+    held = [F.col(columns[kind]).cast("string") for kind in kinds]
     first_kind = F.coalesce(*(F.when(value.isNotNull(), kind) for kind, value in zip(kinds, held)))
     keyed = rows.withColumns(dict(zip(GRAPH_KEY, (first_kind, F.coalesce(*held)))))
     known = graph.where(F.col("identifier_type").isin(kinds)).select(*GRAPH_KEY, MASTER)

@@ -17,10 +17,10 @@ SHARING_LIMIT = 5
 SHAREABLE = {kind: column for kind, column in IDENTIFIER_COLUMNS.items() if kind != "user_id"}
 
 
-def identifier_uses(records: DataFrame) -> DataFrame:
-    """A row per record and loyalty id, email or phone number on it."""
+def identifier_uses(records: DataFrame, *carried: str) -> DataFrame:
+    """A row per record and loyalty id, email or phone number on it, with any ``carried`` columns of the record."""
     held = F.create_map(*(part for kind, column in SHAREABLE.items() for part in (F.lit(kind), F.col(column))))
-    uses = records.select("record_type", "user_id", "received_at", F.explode(held).alias(*GRAPH_KEY))
+    uses = records.select("record_type", "user_id", "received_at", *carried, F.explode(held).alias(*GRAPH_KEY))
     return uses.where(F.col("identifier_value").isNotNull())
 
 
@@ -43,14 +43,18 @@ def identifier_profile(records: DataFrame, sharing_limit: int = SHARING_LIMIT) -
     )
 
 
-def stitch_ignoring(records: DataFrame, ignored: DataFrame) -> DataFrame:
-    """Each account's master if the ``ignored`` identifiers neither link nor name a customer."""
-    guarded = records
+def ignoring(records: DataFrame, ignored: DataFrame) -> DataFrame:
+    """The records with null in place of the ``ignored`` identifiers."""
     for kind, column in SHAREABLE.items():
         listed = _of_kind(ignored, kind).select(column, F.lit(True).alias("_ignored"))
         kept = F.when(F.col("_ignored").isNull(), F.col(column))
-        guarded = lookup(guarded, listed, column).withColumn(column, kept).drop("_ignored")
+        records = lookup(records, listed, column).withColumn(column, kept).drop("_ignored")
+    return records
+
 
+def stitch_ignoring(records: DataFrame, ignored: DataFrame) -> DataFrame:
+    """Each account's master if the ``ignored`` identifiers neither link nor name a customer."""
+    guarded = ignoring(records, ignored)
     accounts = materialize(_of_kind(stitch(guarded), "user_id").select(F.col("user_id").cast("bigint"), MASTER))
     sizes = accounts.groupBy(MASTER).agg(F.count("*").alias("account_count"))
     dropped = among(identifier_uses(records), ignored.select(*GRAPH_KEY))

@@ -51,7 +51,13 @@ def link_buyers(
     """For each buyer record that no identifier ties to an account: the closest lookalike account, if any."""
     with_account = graph.where(F.col("identifier_type") == "user_id").select(MASTER).distinct()
     strangers = lookup(assign_masters(buyers, graph), with_account, MASTER, "left_anti")
-    strangers = materialize(strangers.select(F.col("record_id").alias("doc_id"), _spelling().alias("left")))
+    linked = assign_masters(closest_accounts(strangers, accounts, limits), graph)
+    return linked.select("doc_id", "candidate_count", "user_id", MASTER, "total_distance")
+
+
+def closest_accounts(buyers: DataFrame, accounts: DataFrame, limits: Mapping[str, int] = EDIT_LIMITS) -> DataFrame:
+    """For each buyer record: how many accounts look like it, and the closest of those."""
+    strangers = materialize(buyers.select(F.col("record_id").alias("doc_id"), _spelling().alias("left")))
     spellings = materialize(
         accounts.groupBy(_spelling().alias("right")).agg(F.min("user_id").alias("user_id"), F.count("*").alias("size"))
     )
@@ -63,10 +69,8 @@ def link_buyers(
         .groupBy("left")
         .agg(F.sum("size").alias("candidates"), F.min(F.struct(total_distance, "user_id")).alias("best"))
     )
-    linked = lookup(strangers, assign_masters(best.select("left", "candidates", "best.*"), graph), "left")
-    return linked.select(
-        "doc_id", or_zero("candidates").alias("candidate_count"), "user_id", MASTER, "total_distance"
-    )
+    linked = lookup(strangers, best, "left")
+    return linked.select("doc_id", or_zero("candidates").alias("candidate_count"), "best.*")
 
 
 def _spelling() -> Column:

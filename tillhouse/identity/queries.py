@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.cleanse.customers import latest_accounts
+from tillhouse.cleanse.customers import account_records, latest_accounts
 from tillhouse.cleanse.orders import ORDER_COLUMNS
 from tillhouse.functions.numbers import or_zero
 from tillhouse.identity.graph import MASTER, assign_masters
@@ -92,7 +92,7 @@ def identity_guarded_stitch(spark: SparkSession, data_dir: str, sharing_limit: i
 
 def identity_trust_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped level by level down the hierarchy of trust, never joining two loyalty customers."""
-    return stitch_by_trust(read_table(spark, data_dir, "user_extracts"))
+    return stitch_by_trust(account_records(Views(spark, data_dir).raw("user_extracts")))
 
 
 def identity_fuzzy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

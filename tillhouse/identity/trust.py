@@ -8,21 +8,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleanse.customers import account_records, latest_accounts
-from tillhouse.identity.identifiers import SHAREABLE
-from tillhouse.identity.lookalikes import lookalike_edges
+from tillhouse.cleanse.customers import ACCOUNT, MARKETPLACE
+from tillhouse.identity.graph import DOCUMENT, GRAPH_KEY, MASTER, master_id
+from tillhouse.identity.identifiers import SHAREABLE, SHARING_LIMIT, identifier_profile, identifier_uses, ignoring
+from tillhouse.identity.lookalikes import closest_accounts, lookalike_edges
 from tillhouse.operators.components import connected_components, relabel_edges, star_edges
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import latest_by_key
 from tillhouse.storage.scratch import materialize
 
 LOYALTY_LEVEL = 1
 
 
-def stitch_by_trust(users: DataFrame) -> DataFrame:
-    """Each account's group, the weakest level at which that grew, and whether a link of its was ``blocked``."""
-    held = materialize(account_records(users).select("user_id", *SHAREABLE.values()).distinct())
+def trusted_graph(records: DataFrame, sharing_limit: int = SHARING_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """The identity graph by the whole hierarchy of trust, and the identifiers that it leaves out.
+
+    Those are the ones on more than ``sharing_limit`` accounts, which link nobody, and the ones that several customers
+    hold. Accounts and marketplace documents are listed by their own ids. A customer is named after its smallest one.
+    """
+    overshared = materialize(identifier_profile(records, sharing_limit).where("overshared"))
+    guarded = materialize(ignoring(records, overshared))
+    accounts, buyers = (guarded.where(F.col("record_type") == kind) for kind in (ACCOUNT, MARKETPLACE))
+    groups = stitch_by_trust(accounts).select("user_id", master_id(F.lit("user_id"), "group_id").alias(MASTER))
+
+    buyers = materialize(_with_accounts(buyers.drop("user_id"), accounts))
+    placed = lookup(buyers, groups, "user_id", "inner").select("record_id", MASTER)
+    placed = placed.union(_among_themselves(buyers.where(F.col("user_id").isNull())))
+    owners = placed.withColumn("record_type", F.lit(MARKETPLACE))
+    owners = owners.union(groups.select(F.col("user_id").cast("string"), MASTER, F.lit(ACCOUNT)))
+    owned = materialize(lookup(records.drop("name", "address"), owners, ["record_type", "record_id"]))
+
+    seen = F.max("received_at").alias("last_seen_timestamp")
+    kind = F.when(F.col("record_type") == ACCOUNT, "user_id").otherwise(DOCUMENT)
+    own_ids = owned.dropna(subset=[MASTER]).groupBy(kind, "record_id", MASTER).agg(seen)
+    holders = identifier_uses(owned, MASTER).groupBy(*GRAPH_KEY, MASTER).agg(F.max("received_at").alias("received_at"))
+    shared = holders.groupBy(*GRAPH_KEY).agg(F.min(MASTER).alias(MASTER), seen, F.count(MASTER).alias("customer_count"))
+    shared = lookup(shared, overshared.select(*GRAPH_KEY, "overshared"), GRAPH_KEY).fillna({"overshared": False})
+    shared = materialize(shared)
+    graph = shared.where("customer_count = 1 AND NOT overshared").select(*GRAPH_KEY, MASTER, "last_seen_timestamp")
+    return graph.union(own_ids), shared.where("customer_count > 1 OR overshared").drop(MASTER)
+
+
+def stitch_by_trust(records: DataFrame) -> DataFrame:
+    """From account records: each account's group, the weakest level at which that grew, and if it was ``blocked``."""
+    held = materialize(records.select("user_id", *SHAREABLE.values()).distinct())
     levels = [star_edges(held.dropna(subset=[column]), [column], "user_id") for column in SHAREABLE.values()]
-    levels.append(lookalike_edges(latest_accounts(users)))
+    levels.append(lookalike_edges(_latest(records)))
 
     accounts = held.groupBy("user_id").agg(
         F.col("user_id").alias("group_id"),
@@ -55,3 +86,27 @@ def _join_groups(accounts: DataFrame, links: DataFrame, level: int) -> DataFrame
         "blocked": F.col("blocked") | merged.eqNullSafe(False),
     }
     return lookup(accounts, verdicts, "group_id").withColumns(after).drop("cluster", "merged")
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    return latest_by_key(records, ["user_id"], ["received_at"])
+
+
+def _with_accounts(buyers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the ``user_id`` that a buyer joins: by email, by phone, through buyers with its email, or as a lookalike."""
+    for column in ("email", "phone_number"):
+        buyers = lookup(buyers, accounts.groupBy(column).agg(F.min("user_id").alias(f"by_{column}")), column)
+    peers = buyers.groupBy("email").agg(F.min("by_phone_number").alias("by_peers"))
+    tied = F.coalesce("by_email", "by_phone_number", "by_peers")
+    buyers = materialize(lookup(buyers, peers, "email").withColumn("user_id", tied))
+    closest = closest_accounts(buyers.where(F.col("user_id").isNull()), _latest(accounts))
+    closest = closest.select(F.col("doc_id").alias("record_id"), F.col("user_id").alias("by_looks"))
+    return lookup(buyers, closest, "record_id").withColumn("user_id", F.coalesce("user_id", "by_looks"))
+
+
+def _among_themselves(buyers: DataFrame) -> DataFrame:
+    """The master of each buyer without an account that has an email or phone. Those that share one are one customer."""
+    uses = identifier_uses(buyers, "record_id")
+    labels = connected_components(star_edges(uses, GRAPH_KEY, "record_id")).withColumnRenamed("node", "record_id")
+    labelled = lookup(buyers.dropna(how="all", subset=["email", "phone_number"]), labels, "record_id")
+    return labelled.select("record_id", master_id(F.lit(DOCUMENT), F.coalesce("component", "record_id")))

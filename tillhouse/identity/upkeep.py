@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.identity.graph import GRAPH_KEY, MASTER, assign_masters, extend, stitch
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import apart_from, key_set, lookup
 from tillhouse.operators.ranking import latest_by_key
 from tillhouse.storage.merge import merge
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
 
 MERGE_LOG = "retired_master_id string, surviving_master_id string, identifiers_moved bigint, merged_at timestamp"
+BY_TRUST = "by trust"
 
 
 def update_graph(graph: Table, merge_log: Table, records: DataFrame, marks: Marks | None = None) -> None:
@@ -21,6 +22,8 @@ def update_graph(graph: Table, merge_log: Table, records: DataFrame, marks: Mark
 
     The log is written first, so no merge goes unlogged if the job stops in between.
     """
+    if is_trusted(graph):
+        raise ValueError(f"{graph.name} is stitched by trust, which only a batch run can bring up to date")
     if graph.reached(marks or {}):
         return
     if not graph.partitions:
@@ -32,6 +35,22 @@ def update_graph(graph: Table, merge_log: Table, records: DataFrame, marks: Mark
     merge(graph, extension.rows, GRAPH_KEY, marks=marks)
 
 
+def is_trusted(graph: Table) -> bool:
+    """Whether the graph was last written by ``regroup_by_trust``."""
+    return BY_TRUST in graph.head.marks
+
+
+def regroup_by_trust(graph: Table, rows: DataFrame, frozen: DataFrame | None, marks: Marks) -> None:
+    """Make the stored graph equal the rows of a ``trusted_graph``, except for the ``frozen`` rows, which stay.
+
+    A new record can part customers as well as join them, so the whole graph is compared. Only differences are written.
+    """
+    if frozen is not None:
+        rows = apart_from(rows, frozen.select(*GRAPH_KEY)).unionByName(frozen)
+    everything = key_set(graph.read(), "identifier_type") if graph.exists else None
+    merge(graph, rows, GRAPH_KEY, scope=everything, marks={**marks, BY_TRUST: 1})
+
+
 def final_survivors(merges: DataFrame) -> DataFrame:
     """Each retired ``master_user_id`` of the log with its ``survivor``, followed through later merges.
 
@@ -57,10 +76,16 @@ def repointed(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return moved.withColumn(MASTER, F.col("survivor")).select(rows.columns)
 
 
-def reassigned(rows: DataFrame, merges: DataFrame, graph: DataFrame) -> DataFrame:
-    """The stored rows whose master has changed: by a merge, or because their account was not yet known."""
+def adopted(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows without a master whose account is among these new rows of the graph, now under its master."""
     orphans = rows.where(F.col(MASTER).isNull() & F.col("user_id").isNotNull()).drop(MASTER)
-    return repointed(rows, merges).unionByName(assign_masters(orphans, graph, "inner"))
+    return assign_masters(orphans, accounts, "inner")
+
+
+def regrouped(rows: DataFrame, graph: DataFrame) -> DataFrame:
+    """The rows to which a graph that is stitched by trust now gives another master, or none."""
+    again = assign_masters(rows.withColumnRenamed(MASTER, "_before"), graph, by_document=True)
+    return again.where(~F.col(MASTER).eqNullSafe(F.col("_before"))).drop("_before")
 
 
 def graph_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import EPOCH, instant
-from tillhouse.sources.tables import Source
+from tillhouse.operators.joins import among, key_set
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 RUN = "run"
 HIGH_WATER = "high water"
+# The version that last received the source table whole. What that load lacks, the source no longer has.
+FULL_LOAD = "full load"
 
 
-def ingest_table(source: Source, name: str, bronze: Table, run_id: int) -> None:
-    """Append every row of a source table, unchanged, with the run's id and time."""
-    bronze.append(_stamped(source(name), run_id), {RUN: run_id})
+def ingest_table(rows: DataFrame, bronze: Table, run_id: int, full: bool = True) -> None:
+    """Append source rows, unchanged, with the run's id and time. ``full`` says that they are the whole table."""
+    if not bronze.reached({RUN: run_id}):
+        bronze.append(_stamped(rows, run_id), {RUN: run_id} | ({FULL_LOAD: bronze.head.version + 1} if full else {}))
 
 
 def high_water_mark(bronze: Table) -> datetime | None:
@@ -33,19 +36,29 @@ def high_water_mark(bronze: Table) -> datetime | None:
 
 
 def ingest_increment(
-    rows: DataFrame, bronze: Table, run_id: int, changed_at: str, overlap: timedelta = timedelta(0)
+    rows: DataFrame,
+    bronze: Table,
+    run_id: int,
+    changed_at: str,
+    overlap: timedelta = timedelta(0),
+    keys: Sequence[str] = (),
 ) -> None:
     """Append the source rows whose ``changed_at`` lies after the high-water mark, or all rows if there is none.
 
-    Rows with a null or back-dated time are missed. ``overlap`` reaches back before the mark to catch some of
-    them, at the price of repeats that Silver removes; ``catch_up`` finds all missing keys.
+    That alone misses rows with a null or back-dated time. ``overlap`` reaches back before the mark to catch some of
+    them, at the price of repeats that Silver removes. With ``keys``, the keys behind the mark are compared with those
+    in Bronze, and every missing row is loaded too.
     """
     mark = high_water_mark(bronze)
-    if mark is None:
-        rows = rows.withColumn("mark_used", F.lit(None).cast("timestamp"))
-    else:
-        rows = rows.where(F.col(changed_at) > instant(mark - overlap)).withColumn("mark_used", instant(mark))
-    _append_and_advance(rows, bronze, run_id, changed_at)
+    recent = F.lit(False) if mark is None else F.col(changed_at) > instant(mark - overlap)
+    if keys and bronze.partitions:
+        behind = rows.where(~recent.eqNullSafe(True))
+        missing = key_set(behind.join(bronze.read(), list(keys), "left_anti"), *keys)
+        rows = rows.where(recent).unionByName(among(behind, missing))
+    elif mark is not None:
+        rows = rows.where(recent)
+    mark_used = F.lit(None).cast("timestamp") if mark is None else instant(mark)
+    _append_and_advance(rows.withColumn("mark_used", mark_used), bronze, run_id, changed_at)
 
 
 def catch_up(rows: DataFrame, bronze: Table, run_id: int, changed_at: str, keys: Sequence[str]) -> None:

@@ -2,61 +2,102 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.rows import quoted
+from tillhouse.functions.times import zoned
 from tillhouse.ingest.payloads import EVENT_COLUMNS, event_files
-from tillhouse.sources.landing import arriving_files, arriving_lines, csv_records
-from tillhouse.storage.folder import Folder
+from tillhouse.operators.joins import among, apart_from, key_set, lookup
+from tillhouse.operators.ranking import latest_by_key
+from tillhouse.sources.landing import arriving_files, arriving_lines, csv_records, empty_files
+from tillhouse.sources.schemas import FileFeed
 from tillhouse.storage.merge import insert_new
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
 from tillhouse.streaming.runs import StreamRun
 
-_OWN_COLUMNS = ("file_name", "ingestion_timestamp")
+# What Bronze notes about each record of a file.
+FILE_STAMPS = ("file_name", "place", "delivered_at", "ingestion_timestamp")
 
 
-def load_csv_files(
-    folder: str, columns: str, bronze: Table, quarantine: Table, run: StreamRun, keep_new_columns: bool = False
-) -> StreamingQuery:
-    """Append the good records of arriving CSV files, typed as the DDL ``columns`` declare.
+@dataclass(frozen=True)
+class Landing:
+    """A landing folder and the tables for its good and bad records.
 
-    With ``keep_new_columns`` Bronze gains every further header column as text, and older rows read null in it.
+    ``manifest`` has the ``delivered_at`` of each ``file_name``; other files count as delivered when they are loaded.
+    Good records pass through ``admit`` before they are stored.
     """
-    declared = StructType.fromDDL(columns)
-    _declare(bronze, columns)
-    _declare(quarantine, "raw_line string, problem string")
-
-    def load(lines: DataFrame, marks: Marks) -> None:
-        records = materialize(csv_records(lines, declared, keep_new_columns))
-        names = records.schema["values"].dataType.names
-        values = (F.col("values")[name].alias(_bronze_name(name)) for name in names)
-        good = records.where(F.col("problem").isNull()).select("file_name", *values)
-        bronze.append(_stamped(good), marks)
-        quarantine.append(_stamped(records.where(F.col("problem").isNotNull()).drop("values")), marks)
-
-    return run.each_batch(arriving_lines(bronze.spark, folder), load)
-
 
-def load_event_files(folder: str, bronze: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
-    """Append the events of arriving JSON array files. A broken file, or one of no bytes, is quarantined whole."""
-    spark = bronze.spark
-    _declare(bronze, EVENT_COLUMNS)
-    _declare(quarantine, "problem string")
-
-    def load(files: DataFrame, marks: Marks) -> None:
-        rows = materialize(event_files(files))
-        is_broken = F.col("event").isNull()
-        bronze.append(_stamped(rows.where(~is_broken).select("file_name", "event.*")), marks)
-        broken = rows.where(is_broken).select("file_name")
-        if empty := Folder(spark, folder).empty_files():
-            broken = broken.union(spark.createDataFrame([(name,) for name in empty], broken.schema))
-        explained = broken.withColumn("problem", F.lit("not_an_array_of_objects"))
-        insert_new(quarantine, _stamped(explained), ["file_name"], marks)
-
-    return run.each_batch(arriving_files(spark, folder), load)
+    folder: str
+    bronze: Table
+    quarantine: Table
+    manifest: DataFrame | None = None
+    admit: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def load_csv(self, columns: str, run: StreamRun, keep_new_columns: bool = False) -> StreamingQuery:
+        """Append the good records of arriving CSV files, typed as the DDL ``columns`` declare.
+
+        With ``keep_new_columns`` Bronze gains every further header column as text, and older rows read null in it.
+        """
+        declared = StructType.fromDDL(columns)
+        _declare(self.bronze, columns)
+        _declare(self.quarantine, "raw_line string, problem string")
+
+        def load(lines: DataFrame, marks: Marks) -> None:
+            records = materialize(csv_records(lines, declared, keep_new_columns))
+            names = records.schema["values"].dataType.names
+            values = (F.col("values")[name].alias(_bronze_name(name)) for name in names)
+            self._store(records.where(F.col("problem").isNull()).select("file_name", "place", *values), marks)
+            self.quarantine.append(_stamped(records.where(F.col("problem").isNotNull()).drop("place", "values")), marks)
+
+        return run.each_batch(arriving_lines(self.bronze.spark, self.folder), load)
+
+    def load_events(self, run: StreamRun) -> StreamingQuery:
+        """Append the events of arriving JSON array files. A broken file, or one of no bytes, is quarantined whole."""
+        spark = self.bronze.spark
+        _declare(self.bronze, EVENT_COLUMNS)
+        _declare(self.quarantine, "problem string")
+
+        def load(files: DataFrame, marks: Marks) -> None:
+            rows = materialize(event_files(files))
+            is_broken = F.col("event").isNull()
+            self._store(rows.where(~is_broken).select("file_name", "place", "event.*"), marks)
+            last_batch = self.quarantine.head
+            empty = empty_files(spark, self.folder, zoned(last_batch.committed_at) if last_batch.marks else None)
+            broken = rows.where(is_broken).select("file_name").union(empty)
+            explained = broken.withColumn("problem", F.lit("not_an_array_of_objects"))
+            insert_new(self.quarantine, _stamped(explained), ["file_name"], marks)
+
+        return run.each_batch(arriving_files(spark, self.folder), load)
+
+    def _store(self, records: DataFrame, marks: Marks) -> None:
+        delivered = F.current_timestamp()
+        if self.manifest is not None:
+            records = lookup(records, self.manifest.select("file_name", "delivered_at"), "file_name")
+            delivered = F.coalesce("delivered_at", delivered)
+        self.bronze.append(_stamped(self.admit(records.withColumn("delivered_at", delivered))), marks)
+
+
+def as_source_rows(records: DataFrame, feed: FileFeed, stored: DataFrame) -> DataFrame:
+    """Landed records as further rows of the raw table that their feed adds to, leaving out those without an id.
+
+    Of the rows with one id and time of arrival a ``stored`` one wins, and otherwise the greatest file's last record.
+    """
+    rows = records.drop(feed.arrival).withColumnRenamed("delivered_at", feed.arrival)
+    if feed.id_column:
+        key = [feed.id_column, feed.arrival]
+        rows = latest_by_key(rows.dropna(subset=[feed.id_column]), key, ["file_name", "place"])
+        rows = apart_from(rows, among(stored.select(key), key_set(rows, *key)).distinct())
+    # A file's further columns are text, even where the table has them under another type.
+    types = {field.name: field.dataType for field in stored.schema if field.name in rows.columns}
+    rows = rows.withColumns({name: rows[quoted(name)].try_cast(data_type) for name, data_type in types.items()})
+    return rows.drop("place")
 
 
 def _declare(table: Table, columns: str) -> None:
@@ -64,7 +105,7 @@ def _declare(table: Table, columns: str) -> None:
 
 
 def _bronze_name(header: str) -> str:
-    return f"source_{header}" if header.lower() in _OWN_COLUMNS else header
+    return f"source_{header}" if header.lower() in FILE_STAMPS else header
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

@@ -29,3 +29,5 @@ HOT_KEY_ROWS = Limit("spark.tillhouse.hotKeyRows", 100_000)
 PAIRS_PER_ROW = Limit("spark.tillhouse.pairsPerRow", 512)
 # The rows on each side of a tile, for blocks that no split can thin out.
 TILE_ROWS = Limit("spark.tillhouse.tileRows", 1_000)
+# After so many merges, a day of hourly runs, their revisions are folded into the table's partitions.
+MERGES_PER_FOLD = Limit("spark.tillhouse.mergesPerFold", 24)

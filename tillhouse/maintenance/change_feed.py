@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cleanse.orders import latest_orders
 from tillhouse.functions.jsontext import as_integer, as_string, as_text, member, parse_object
 from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.times import parse_iso_timestamp
@@ -25,6 +26,9 @@ UPSERT_OPS, DELETE_OP = ("c", "r", "u"), "d"
 
 TRACKED_COLUMNS = ("order_id", "user_id", "source", "created_at", "total_amount")
 LOG_POSITION = {"last_lsn": "bigint", "kafka_partition": "int", "kafka_offset": "bigint"}
+REPLICA_COLUMNS = """
+    order_id bigint, user_id bigint, source string, created_at timestamp, total_amount decimal(18,2), deleted boolean,
+    last_lsn bigint, kafka_partition int, kafka_offset bigint"""
 
 
 def parse_changes(messages: DataFrame, topic: str = CHANGES_TOPIC) -> DataFrame:
@@ -71,3 +75,9 @@ def apply_changes(table: Table, quarantine: Table, messages: DataFrame, marks: M
 def remaining_orders(table: Table) -> DataFrame:
     """The orders that are not deleted, each with the log position of its last change."""
     return table.read().where(~F.col("deleted")).select(*TRACKED_COLUMNS, "last_lsn")
+
+
+def captured_states(changes: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The orders that these last changes leave, as extracts. What the feed does not carry is as last extracted."""
+    untracked = latest_orders(extracts).drop(*TRACKED_COLUMNS[1:])
+    return changes.where(~F.col("deleted")).select(*TRACKED_COLUMNS).join(untracked, "order_id", "left")

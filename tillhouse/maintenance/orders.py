@@ -7,13 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.cleanse.orders import latest_orders
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total
 from tillhouse.functions.times import utc_month
-from tillhouse.operators.evolution import union_all
+from tillhouse.ingest.extracts import FULL_LOAD
+from tillhouse.operators.evolution import conform, empty_frame, evolve_schema, union_all
 from tillhouse.operators.joins import among, key_set
-from tillhouse.operators.ranking import latest_by_key
+from tillhouse.operators.ranking import overridden
+from tillhouse.sources.schemas import schema_of
 from tillhouse.storage.merge import insert_new, merge, when_newer
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
@@ -29,17 +32,23 @@ def upsert_orders(table: Table, extracts: DataFrame, marks: Marks | None = None)
     merge(table, latest_orders(extracts), ["order_id"], update=when_newer("extracted_at"), marks=marks)
 
 
-def current_items(bronze: Table, order_ids: DataFrame | None = None) -> DataFrame:
-    """The last loaded state of each order item; given a ``key_set`` of orders, of the items that were ever in them."""
-    items = loaded = bronze.read()
-    if order_ids is not None:
-        loaded = loaded.withColumn("order_id", F.col("order_id").cast(order_ids.schema["order_id"].dataType))
-        items = among(loaded, order_ids)
-    if bronze.head.version == 1:
-        return items
-    if order_ids is not None:
-        items = among(loaded, key_set(items, "item_id"))
-    return latest_by_key(items, ["item_id"], ["run_id"])
+def current_items(bronze: Table, version: int | None = None) -> DataFrame:
+    """The order items as a version of Bronze knows them: its last full load, overridden by the partial ones since."""
+    version = bronze.head.version if version is None else version
+    full = bronze.commit(version).marks.get(FULL_LOAD, 0)
+    schema = evolve_schema(bronze.schema, StructType().add("run_id", "integer"))
+    loaded = bronze.changes_since(full - 1, full) if full else empty_frame(bronze.spark, schema)
+    later = conform(bronze.changes_since(full, version), schema)
+    return overridden(loaded, later, ["item_id"], ["run_id"]).select(schema_of("order_items").names)
+
+
+def orders_with_changed_items(bronze: Table, since: int) -> DataFrame:
+    """The ``order_id`` of each item that came, changed or went after a version, and of the order that it left."""
+    before, after = current_items(bronze, since), current_items(bronze)
+    if bronze.head.marks.get(FULL_LOAD, 0) <= since:
+        loaded = key_set(bronze.changes_since(since), "item_id")
+        before, after = among(before, loaded), among(after, loaded)
+    return before.union(after).groupBy(after.columns).count().where("count = 1").select("order_id")
 
 
 def reprocess_month(table: Table, orders: DataFrame, month: date) -> None:

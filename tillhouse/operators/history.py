@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rows import differs_from
+from tillhouse.functions.rows import any_of, differs_from
+from tillhouse.operators.evolution import union_all
 from tillhouse.operators.timeline import Timeline
 
 
@@ -38,11 +39,14 @@ def lookup_as_of(
     rows: DataFrame, time: str, history: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``columns`` from the version that held at each row's ``time``; null if none did."""
-    timeline = Timeline.of(keys, rows, history)
-    found = timeline.as_of(rows, time, history, "effective_date", ["end_date", *columns], "_version")
+    keyless = any_of(F.col(key).isNull() for key in keys)
+    keyed = rows.where(~keyless)
+    timeline = Timeline.of(keys, keyed, history)
+    found = timeline.as_of(keyed, time, history, "effective_date", ["end_date", *columns], "_version")
     version = F.col("_version")
     still_open = version.end_date.isNull() | (version.end_date > F.col(time))
-    return found.withColumns({name: F.when(still_open, version[name]) for name in columns}).drop("_version")
+    found = found.withColumns({name: F.when(still_open, version[name]) for name in columns})
+    return union_all([found.drop("_version"), rows.where(keyless)])
 
 
 def state_at(history: DataFrame, keys: Sequence[str], columns: Sequence[str], moment: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.limits import BROADCAST_BYTES
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_and_measure
 
 # What a broadcast hash table needs for a row beside its values.
 ROW_OVERHEAD_BYTES = 64
@@ -32,9 +32,15 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_semi")
 
 
+def apart_from(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that are not ``among`` the keys."""
+    return lookup(rows, keys, keys.columns, "left_anti")
+
+
 def key_set(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of some columns, computed once, to pick rows from larger tables with ``among``."""
-    return broadcast_if_small(materialize(rows.select(*columns).distinct()))
+    keys, (size,) = materialize_and_measure(rows.select(*columns).distinct(), broadcast_size(columns))
+    return broadcast_if_small(keys, size)
 
 
 def broadcast_if_small(keys: DataFrame, size: int | None = None) -> DataFrame:

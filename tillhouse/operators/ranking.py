@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rows import quoted
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank_no"
@@ -28,3 +30,15 @@ def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the one with the greatest values of ``order``. Null is smallest."""
     return first_by_key(rows, keys, [F.desc_nulls_last(name) for name in order])
+
+
+def overridden(
+    rows: DataFrame, revisions: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Column | None = None
+) -> DataFrame:
+    """The rows with the latest revision of each key in their place, or with nothing if that is not ``wanted``."""
+    latest = latest_by_key(revisions, keys, order)
+    if wanted is not None:
+        latest = latest.where(wanted)
+    untouched = rows.join(revisions.select(*keys), list(keys), "left_anti")
+    columns = [quoted(name) for name in rows.columns]
+    return untouched.select(columns).union(latest.select(columns))

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import among, key_set
 from tillhouse.storage.scratch import materialize
 
 # What a fact points to when its dimension has no matching row.
@@ -27,21 +28,24 @@ def assign_keys(
 
     Among billions of rows two hashes can coincide. That is checked, and the newcomer is hashed again.
     """
-    natural = list(natural)
+    natural, columns = list(natural), rows.columns
     if stored is None:
-        stored = rows.limit(0).withColumn(key, hashed_key(natural))
-    known = stored.select(*natural, key, F.lit(False).alias("_new"))
-    keyed = rows.join(known, natural, "left").withColumns(
-        {key: F.coalesce(key, hashed_key(natural, 0, bits)), "_new": F.col("_new").isNull()}
-    )
+        keyed = rows.withColumns({key: hashed_key(natural, 0, bits), "_new": F.lit(True)})
+    else:
+        rows, known = materialize(rows), stored.select(*natural, key, F.lit(False).alias("_new"))
+        keyed = rows.join(among(known, key_set(rows, *natural)), natural, "left").withColumns(
+            {key: F.coalesce(key, hashed_key(natural, 0, bits)), "_new": F.col("_new").isNull()}
+        )
     claim = F.struct("_new", *natural)
     for attempt in count(1):
         keyed = materialize(keyed)
-        claims = keyed.where("_new").select(known.columns).unionByName(known)
+        claims = keyed.where("_new").select(*natural, key, "_new")
+        if stored is not None:
+            claims = claims.unionByName(among(known, key_set(claims, key)))
         contested = claims.groupBy(key).count().where(F.col("count") > 1)
         if contested.isEmpty():
             break
         owners = claims.join(contested, key, "left_semi").groupBy(key).agg(F.min(claim).alias("_owner"))
         settled = F.when(claim != F.col("_owner"), hashed_key(natural, attempt, bits)).otherwise(F.col(key))
         keyed = keyed.join(owners, key, "left").withColumn(key, settled).drop("_owner")
-    return keyed.select(key, *rows.columns)
+    return keyed.select(key, *columns)

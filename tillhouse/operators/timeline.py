@@ -3,33 +3,27 @@
 An ordinary window sorts all rows of a key in one task. Here the keys are counted first, and the rows of hot
 keys are cut into slices of time that different tasks sort. Each slice starts from one extra row that carries
 the totals of all earlier slices, so the result is the same as that of the uncut window. No cut can part rows of the
-same instant, as a stuck clock makes them: those are combined first and get their result by a join.
+same few seconds, as a stuck clock makes them: those of one instant are combined first and get their result by a join.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.functions.rows import quoted
 from tillhouse.functions.times import micros
 from tillhouse.limits import HOT_KEY_ROWS
 from tillhouse.operators.evolution import union_all
-from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.joins import key_set, lookup
+from tillhouse.storage.scratch import materialize, materialize_and_measure
 
-# Only the largest keys are sliced. Any other holds less than 1/10,000 of the rows and is sorted whole.
-MOST_SLICED_KEYS = 10_000
-# Cuts fall at random, so slices aim at a fraction of the rows that a task may sort.
-SLICES_PER_TASK = 10
-MOST_SLICES = 50_000
+# Cuts fall between ticks of 2 ** TICK_BITS microseconds. A year has about as many ticks as a tick has instants.
+TICK_BITS = 23
 
 # Columns with F.sum, F.min or F.max: aggregates that can also combine their own partial results.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -37,16 +31,17 @@ Totals = Mapping[str, Callable[[str], Column]]
 
 @dataclass(frozen=True)
 class Timeline:
-    """The key columns to calculate by, and the hashes of the keys that must be sliced."""
+    """The key columns to calculate by, and the ``_hot_hash`` of every key that must be sliced, if there are any."""
 
     keys: tuple[str, ...]
-    hot: tuple[int, ...] = ()
+    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, keys: Sequence[str], *frames: DataFrame) -> Timeline:
         """Find the hot keys of the frames in one counting pass over their key columns."""
-        hashes = union_all(rows.select(F.xxhash64(*keys).alias("_hash")) for rows in frames)
-        return cls(tuple(keys), _oversized(hashes.groupBy("_hash").agg(F.count("*").alias("_rows"))))
+        hashes = union_all(rows.select(F.xxhash64(*keys).alias("_hot_hash")) for rows in frames)
+        hot = hashes.groupBy("_hot_hash").count().where(F.col("count") > HOT_KEY_ROWS.of(hashes))
+        return cls(tuple(keys), key_set(hot, "_hot_hash") if hot.count() else None)
 
     def running(self, rows: DataFrame, time: str, totals: Totals) -> DataFrame:
         """Replace each column of ``totals`` by its total over the key's rows up to and including ``time``."""
@@ -98,28 +93,26 @@ class Timeline:
 
     def _accumulate(self, rows: DataFrame, totals: Totals, frame_end: int) -> DataFrame:
         """Total the columns in order of ``_at``, up to ``frame_end`` microseconds from each row."""
-        whole = rows.withColumns(_so_far(totals, self.keys, "_at", frame_end))
-        if not self.hot:
-            return whole.drop("_at")
-        is_hot = _hashes_to(self.keys, self.hot)
-        sliced = self._accumulate_slices(_cut(materialize(rows.where(is_hot))), totals, frame_end)
-        # With a filter on both sides, the next calculation on these keys reads only the side that it needs.
-        return whole.where(~is_hot).unionByName(sliced.where(is_hot).drop("_slice")).drop("_at")
+        if self.hot is None:
+            return rows.withColumns(_so_far(totals, self.keys, "_at", frame_end)).drop("_at")
+        is_hot = F.xxhash64(*self.keys) == F.col("_hot_hash")
+        whole = rows.join(self.hot, is_hot, "left_anti").withColumns(_so_far(totals, self.keys, "_at", frame_end))
+        sliced = self._accumulate_slices(materialize(rows.join(self.hot, is_hot, "left_semi")), totals, frame_end)
+        return whole.unionByName(sliced.drop("_slice", "_dense")).drop("_at")
 
     def _accumulate_slices(self, rows: DataFrame, totals: Totals, frame_end: int) -> DataFrame:
+        rows, (any_dense,) = materialize_and_measure(_cut(rows, self.keys), F.bool_or("_dense"))
         groups = (*self.keys, "_slice")
-        extent = [(F.min("_at") - 1).alias("_at"), F.count("*").alias("_rows")]
-        slices = rows.groupBy(*groups).agg(*extent, *_combined(totals))
-        carries = materialize(slices.withColumns(_so_far(totals, self.keys, "_slice", -1)))
+        slices = rows.groupBy(*groups).agg((F.min("_at") - 1).alias("_at"), *_combined(totals))
+        carries = materialize(slices.withColumns(_so_far(totals, self.keys, "_slice", -1) | {"_carry": F.lit(True)}))
 
         def within_slices(part: DataFrame) -> DataFrame:
             seeded = union_all([part, carries]).withColumns(_so_far(totals, groups, "_at", frame_end))
-            return seeded.where(F.col("_rows").isNull()).drop("_rows")
+            return seeded.where(F.col("_carry").isNull()).drop("_carry")
 
-        dense = _oversized(carries.withColumn("_hash", F.xxhash64(*groups)))
-        if not dense:
+        if not any_dense:
             return within_slices(rows)
-        is_dense, instant = _hashes_to(groups, dense), F.struct(*self.keys, "_at").alias("_instant")
+        is_dense, instant = F.col("_dense"), F.struct(*self.keys, "_at").alias("_instant")
         instants = within_slices(rows.where(is_dense).groupBy(*groups, "_at").agg(*_combined(totals)))
         crowd = rows.where(is_dense).drop(*totals).select("*", instant)
         answered = lookup(crowd, instants.select(instant, *totals), "_instant").drop("_instant")
@@ -133,22 +126,16 @@ def _steps(name: str) -> Column:
     return F.inline(F.array(rise, fall))
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """Add ``_slice``, which rises with ``_at``. The cuts are the times of a few rows, so they follow any bursts."""
-    share = min(1.0, SLICES_PER_TASK / HOT_KEY_ROWS.of(rows), MOST_SLICES / max(1, rows.count()))
-    cuts = {float(at) for (at,) in rows.select("_at").dropna().sample(share, seed=0).collect()} or {0.0}
-    slicer = Bucketizer(splits=[-math.inf, *sorted(cuts), math.inf], inputCol="_at", outputCol="_slice")
-    return slicer.transform(rows).withColumn("_slice", F.coalesce(F.col("_slice").cast("int"), F.lit(-1)))
-
-
-def _oversized(sizes: DataFrame) -> tuple[int, ...]:
-    """The ``_hash`` of the groups that have too many ``_rows`` for one task."""
-    largest = sizes.where(F.col("_rows") > HOT_KEY_ROWS.of(sizes)).orderBy(F.desc("_rows")).limit(MOST_SLICED_KEYS)
-    return tuple(row[0] for row in largest.select("_hash").collect())
-
-
-def _hashes_to(columns: Sequence[str], hashes: Sequence[int]) -> Column:
-    return F.expr(f"xxhash64({', '.join(map(quoted, columns))}) IN ({', '.join(f'{value}L' for value in hashes)})")
+def _cut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises with ``_at``, and whether that is one tick with too many rows (``_dense``)."""
+    most, size = HOT_KEY_ROWS.of(rows), F.col("count")
+    tick = F.struct(F.xxhash64(*keys).alias("key"), F.shiftright("_at", TICK_BITS).alias("number"))
+    ticked = rows.withColumn("_tick", tick)
+    through = F.sum(size).over(Window.partitionBy("_tick.key").orderBy("_tick.number"))
+    # Counting at both ends of a tick gives one that spans a multiple of the limit a slice of its own.
+    number = F.floor((through - size) / most) + F.floor(through / most)
+    cuts = ticked.groupBy("_tick").count().select("_tick", number.alias("_slice"), (size > most).alias("_dense"))
+    return lookup(ticked, cuts, "_tick", "inner").drop("_tick")
 
 
 def _combined(totals: Totals) -> list[Column]:

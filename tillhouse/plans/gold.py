@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics.customers import full_profiles
 from tillhouse.analytics.sales import sales_cube
 from tillhouse.identity.graph import MASTER
-from tillhouse.identity.upkeep import reassigned
 from tillhouse.inventory.shrinkage import loss_anomalies, shrinkage, units_sold
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.joins import among, key_set
 from tillhouse.operators.ranking import latest_by_key
 from tillhouse.plans.run import Intake, Run
-from tillhouse.plans.silver import customer_intake, touched_customers
-from tillhouse.risk.features import scorable_orders, with_order_features
+from tillhouse.plans.silver import customer_intake, reassigned_rows, touched_customers
+from tillhouse.risk.features import IP_WINDOW, scorable_orders, with_order_features
 from tillhouse.risk.models import model_inputs, score_orders, train_and_save
+from tillhouse.risk.refit import refit_month
 from tillhouse.risk.scores import customer_risk, last_order_date, review_queue, save_customer_risk, with_scores
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.merge import insert_new, merge
+from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.dimensions import date_dimension, load_products, load_stores, load_users
 from tillhouse.warehouse.facts import event_facts, load_order_facts, order_facts
 
@@ -41,7 +42,7 @@ def build_user_dimension(lake: Lakehouse, run: Run) -> None:
     target = lake["gold.dim_users"]
     intake = customer_intake(lake, target)
     if intake.pending:
-        load_users(target, *touched_customers(lake, intake), intake.marks)
+        load_users(target, *touched_customers(lake, intake, target), intake.marks)
 
 
 def build_product_dimension(lake: Lakehouse, run: Run) -> None:
@@ -92,8 +93,8 @@ def build_event_facts(lake: Lakehouse, run: Run) -> None:
     intake = Intake(target, events, graph, merges)
     if not intake.pending:
         return
-    if not intake.first and intake.moved(graph):
-        merge(target, reassigned(target.read(), intake.changes(merges), graph.read()), ["event_id"])
+    if moved := reassigned_rows(lake, intake, target):
+        merge(target, union_all(moved), ["event_id"], keys_stay_put=True)
     facts = event_facts(intake.changes(events), graph.read())
     insert_new(target, facts, ["event_id"], intake.marks, keys_stay_put=True)
 
@@ -101,8 +102,9 @@ def build_event_facts(lake: Lakehouse, run: Run) -> None:
 def score_customers(lake: Lakehouse, run: Run) -> None:
     """Write the run date's risk table."""
     orders, customers = _orders_and_customers(lake)
-    run_date = run.run_date or last_order_date(orders)
-    risk = customer_risk(orders, customers, lake["gold.fact_events"].read(), run_date, run.weights, run.threshold)
+    run_date, events = run.run_date or last_order_date(orders), lake["gold.fact_events"]
+    last_week = events.read_days(run_date - IP_WINDOW + timedelta(days=1), run_date)
+    risk = customer_risk(orders, customers, events.read(), last_week, run_date, run.weights, run.threshold)
     save_customer_risk(lake["gold.user_risk_scores"], risk, run_date)
 
 
@@ -112,6 +114,13 @@ def queue_risky_orders(lake: Lakehouse, run: Run) -> None:
     lake["gold.review_queue"].overwrite(review_queue(scores, _current_reviews(lake)))
 
 
+def refit_risk_weights(lake: Lakehouse, run: Run) -> None:
+    """Score the orders of the run date's month with weights learnt from the verdicts before it."""
+    orders, customers = _orders_and_customers(lake)
+    features = materialize(with_order_features(orders, customers))
+    refit_month(lake, features, _current_reviews(lake), run.run_date or last_order_date(orders))
+
+
 def train_fraud_model(lake: Lakehouse, run: Run) -> None:
     """Save a new classifier if there is none or the run asks for one. The latest orders are held out to test it."""
     registry = lake["gold.risk_models"]

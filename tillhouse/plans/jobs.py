@@ -9,13 +9,19 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import functions as F
 
-from tillhouse.ingest.extracts import ingest_increment, ingest_table
+from tillhouse.ingest.extracts import FULL_LOAD, ingest_increment, ingest_table
+from tillhouse.ingest.files import as_source_rows
+from tillhouse.maintenance.change_feed import CHANGES_TOPIC
 from tillhouse.plans import gold, silver
-from tillhouse.plans.run import Run
-from tillhouse.sources.schemas import schema_of
+from tillhouse.plans.run import Intake, Run
+from tillhouse.privacy.register import admitted
+from tillhouse.sources.schemas import FILE_FEEDS, schema_of
 from tillhouse.sources.tables import table_path
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import intermediates
+from tillhouse.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +36,10 @@ BRONZE_SOURCES = {
     "bronze.events": "bronze_events",
     "bronze.inventory_snapshots": "inventory_snapshots",
     "bronze.order_reviews": "order_reviews",
+    "bronze.order_changes": "topic_messages",
 }
+# The sources whose rows never change, with the keys by which an incremental load finds those that came late.
+SOURCE_KEYS = {"marketplace_orders": ("doc_id",), "topic_messages": ("kafka_partition", "kafka_offset")}
 
 
 class Job(NamedTuple):
@@ -41,14 +50,32 @@ class Job(NamedTuple):
 
 
 def _ingest(table: str, lake: Lakehouse, run: Run) -> None:
-    """Append the rows of the source table, unchanged."""
-    name = BRONZE_SOURCES[table]
-    if run.source is None or (run.tables is not None and name not in run.tables):
-        lake[table].create(schema_of(name))
-    elif name in run.incremental:
-        ingest_increment(run.source(name), lake[table], run.run_id, run.incremental[name])
-    else:
-        ingest_table(run.source, name, lake[table], run.run_id)
+    """Append the rows of the source table and of newly landed files, unchanged unless their customer is erased."""
+    name, bronze = BRONZE_SOURCES[table], lake[table]
+    if run.loads(name):
+        rows = admitted(lake, table, run.source(name))
+        if name == "topic_messages":
+            rows = rows.where(F.col("topic") == CHANGES_TOPIC)
+        if name in run.incremental:
+            ingest_increment(rows, bronze, run.run_id, run.incremental[name], run.overlap, SOURCE_KEYS.get(name, ()))
+        else:
+            ingest_table(rows, bronze, run.run_id, full=name not in run.partial)
+    bronze.create(schema_of(name))
+    for feed in FILE_FEEDS:
+        if FILE_FEEDS[feed].table == name and lake[f"bronze.{feed}_files"].partitions:
+            _add_landed(lake, feed, bronze)
+
+
+def _add_landed(lake: Lakehouse, feed: str, bronze: Table) -> None:
+    landed, id_column = lake[f"bronze.{feed}_files"], FILE_FEEDS[feed].id_column
+    intake = Intake(bronze, landed)
+    if not intake.pending:
+        return
+    records = intake.changes(landed)
+    if id_column:
+        nameless = records.where(F.col(id_column).isNull()).withColumn("problem", F.lit("id_missing"))
+        lake[f"quarantine.{feed}_records"].append(nameless, intake.marks)
+    bronze.append(as_source_rows(records, FILE_FEEDS[feed], bronze.read()), intake.marks)
 
 
 # A job is named after the table that it maintains, and stands after the jobs that it needs.
@@ -60,7 +87,10 @@ JOBS = {
     "silver.account_history": Job(silver.track_accounts, ("bronze.user_extracts",)),
     "silver.products": Job(silver.refresh_products, ("bronze.product_catalog",)),
     "silver.stores": Job(silver.refresh_stores, ("bronze.store_directory",)),
-    "silver.orders": Job(silver.conform_new_orders, ("bronze.order_extracts", "silver.identity_graph")),
+    "silver.order_replica": Job(silver.follow_order_changes, ("bronze.order_changes",)),
+    "silver.orders": Job(
+        silver.conform_new_orders, ("bronze.order_extracts", "silver.order_replica", "silver.identity_graph")
+    ),
     "silver.orders_unified": Job(silver.unify_orders, ("silver.orders", "bronze.order_items", "silver.products")),
     "silver.events": Job(silver.cleanse_new_events, ("bronze.events",)),
     "silver.inventory_snapshots": Job(silver.validate_stock_counts, ("bronze.inventory_snapshots",)),
@@ -72,6 +102,7 @@ JOBS = {
     "gold.fact_events": Job(gold.build_event_facts, ("silver.events", "silver.identity_graph")),
     "gold.user_risk_scores": Job(gold.score_customers, ("gold.fact_orders", "gold.fact_events")),
     "gold.review_queue": Job(gold.queue_risky_orders, ("gold.fact_orders", "bronze.order_reviews")),
+    "gold.monthly_risk_scores": Job(gold.refit_risk_weights, ("gold.fact_orders", "bronze.order_reviews")),
     "gold.risk_models": Job(gold.train_fraud_model, ("gold.fact_orders", "gold.fact_events", "bronze.order_reviews")),
     "gold.scored_orders": Job(gold.apply_fraud_model, ("gold.risk_models",)),
     "gold.stock_losses": Job(gold.measure_stock_losses, ("silver.inventory_snapshots", "silver.orders_unified")),
@@ -109,7 +140,8 @@ def run_jobs(
             return False
         log.info("run %s: starting %s", run.run_id, name)
         lake.spark.sparkContext.setJobDescription(f"run {run.run_id}: {name}")
-        jobs[name].action(lake, run)
+        with intermediates():
+            jobs[name].action(lake, run)
         lake.folder.publish_text(finished, "")
         return True
 
@@ -119,10 +151,11 @@ def run_jobs(
     return [name for name, outcome in started.items() if outcome.result()]
 
 
-def build_from_folder(lake: Lakehouse, data_dir: str, *names: str) -> Lakehouse:
+def build_from_folder(lake: Lakehouse, data_dir: str, *names: str, run: Run = Run(run_id=1)) -> Lakehouse:
     """Run jobs on an empty lakehouse whose Bronze tables are the raw tables of a folder, read in place."""
     needed = with_needs(names)
-    for table in BRONZE_SOURCES.keys() & needed:
-        lake[table].attach(table_path(data_dir, BRONZE_SOURCES[table]), schema_of(BRONZE_SOURCES[table]))
-    run_jobs(lake, Run(run_id=1), needed)
+    for table in BRONZE_SOURCES.keys() & set(needed) - {"bronze.order_changes"}:
+        source = BRONZE_SOURCES[table]
+        lake[table].attach(table_path(data_dir, source), schema_of(source), {FULL_LOAD: 1})
+    run_jobs(lake, run, needed)
     return lake

@@ -6,40 +6,51 @@ A job takes its streams from a source by the name of the raw table whose rows th
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ingest.files import load_csv_files, load_event_files
+from tillhouse.ingest.files import Landing
+from tillhouse.privacy.register import admitted
+from tillhouse.risk.models import load_model
 from tillhouse.sources.schemas import CSV_FEEDS
 from tillhouse.sources.tables import Source
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.table import Table
 from tillhouse.streaming import events, orders
 from tillhouse.streaming.runs import StreamRun
+from tillhouse.streaming.scores import ModelWatch
 from tillhouse.streaming.stock import StockWatch
 
 StreamJob = Callable[[Lakehouse, Source, StreamRun], StreamingQuery]
 
-FEEDS = (*CSV_FEEDS, "events")
-
 
 def load_files(
-    lake: Lakehouse, feed: str, folder: str, run: StreamRun, keep_new_columns: bool = False
+    lake: Lakehouse,
+    feed: str,
+    folder: str,
+    run: StreamRun,
+    keep_new_columns: bool = False,
+    manifest: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Load a feed's landing folder into ``bronze.<feed>_files`` and ``quarantine.<feed>_files``."""
+    """Load a feed's landing folder into ``bronze.<feed>_files``, from where the next batch run takes it on."""
     bronze, quarantine = lake[f"bronze.{feed}_files"], lake[f"quarantine.{feed}_files"]
-    if feed in CSV_FEEDS:
-        return load_csv_files(folder, CSV_FEEDS[feed], bronze, quarantine, run, keep_new_columns)
-    return load_event_files(folder, bronze, quarantine, run)
+    landing = Landing(folder, bronze, quarantine, manifest, partial(admitted, lake, bronze.name))
+    return landing.load_csv(CSV_FEEDS[feed], run, keep_new_columns) if feed in CSV_FEEDS else landing.load_events(run)
 
 
-def land_events(lake: Lakehouse, streams: Source, run: StreamRun) -> StreamingQuery:
+def land_events(lake: Lakehouse, streams: Source, run: StreamRun, broker_time: bool = False) -> StreamingQuery:
     """Append the events topic to Bronze."""
-    return events.land_events(streams("topic_messages"), lake["bronze.events"], lake["quarantine.event_messages"], run)
+    bronze, quarantine = lake["bronze.events"], lake["quarantine.event_messages"]
+    admit = partial(admitted, lake, bronze.name)
+    return events.land_events(streams("topic_messages"), bronze, quarantine, run, admit, broker_time)
 
 
 def deduplicate_events(lake: Lakehouse, streams: Source, run: StreamRun) -> StreamingQuery:
     """Hand on each event once."""
-    return events.deduplicate_events(streams("bronze_events"), lake["live.events"], run)
+    deliveries = admitted(lake, "bronze.events", streams("bronze_events"))
+    return events.deduplicate_events(deliveries, lake["live.events"], run)
 
 
 def count_events(lake: Lakehouse, streams: Source, run: StreamRun) -> StreamingQuery:
@@ -61,7 +72,8 @@ def enrich_events(lake: Lakehouse, streams: Source, run: StreamRun) -> Streaming
 
 def upsert_orders(lake: Lakehouse, streams: Source, run: StreamRun) -> StreamingQuery:
     """Keep the last extracted state of each order."""
-    return orders.upsert_order_stream(streams("order_extracts"), lake["silver.order_states"], run)
+    extracts = admitted(lake, "bronze.order_extracts", streams("order_extracts"))
+    return orders.upsert_order_stream(extracts, lake["silver.order_states"], run)
 
 
 def follow_change_feed(lake: Lakehouse, streams: Source, run: StreamRun) -> StreamingQuery:
@@ -84,10 +96,26 @@ def flag_bursts(lake: Lakehouse, streams: Source, run: StreamRun) -> StreamingQu
 
 def track_stock(lake: Lakehouse, streams: Source, run: StreamRun) -> StreamingQuery:
     """Keep each shelf's latest count, less what was sold since. Order items are read from Bronze."""
-    watch = StockWatch(lake["live.stock_levels"], lake["live.order_states"], lake["bronze.order_items"])
+    names = ("live.stock_levels", "live.order_states", "live.store_sales", "bronze.order_items")
+    watch = StockWatch(*(lake[name] for name in names))
     return watch.start(streams("inventory_snapshots"), streams("order_extracts"), run)
 
 
+def score_orders(lake: Lakehouse, streams: Source, run: StreamRun, registry: Table | None = None) -> StreamingQuery:
+    """Keep every order's fraud probability current, by the model that was saved last."""
+    watch = ModelWatch(
+        load_model(registry or lake["gold.risk_models"]),
+        graph=lake["silver.identity_graph"],
+        profiles=lake["silver.users_cleansed"],
+        orders=lake["live.customer_orders"],
+        activity=lake["live.customer_activity"],
+        scores=lake["live.order_scores"],
+    )
+    extracts = admitted(lake, "bronze.order_extracts", streams("order_extracts"))
+    documents = admitted(lake, "bronze.marketplace_orders", streams("marketplace_orders"))
+    return watch.start(extracts, documents, admitted(lake, "bronze.events", streams("bronze_events")), run)
+
+
 # Like a batch job, a streaming job is named after the table that it maintains.
 STREAM_JOBS: dict[str, StreamJob] = {
     "bronze.events": land_events,
@@ -98,6 +126,7 @@ STREAM_JOBS: dict[str, StreamJob] = {
     "live.event_counts": count_events,
     "live.events": deduplicate_events,
     "live.fraud_flags": flag_bursts,
+    "live.order_scores": score_orders,
     "live.stock_levels": track_stock,
     "live.velocity_alerts": alert_on_velocity,
 }

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import channel_sales
+from tillhouse.cleanse.customers import ATTRIBUTES
 from tillhouse.cleanse.orders import LINE_KEY
+from tillhouse.functions.numbers import money_total, or_zero
 from tillhouse.functions.times import utc_month
-from tillhouse.identity.graph import MASTER
+from tillhouse.identity.graph import DOCUMENT, MASTER
+from tillhouse.identity.identifiers import SHARING_LIMIT
+from tillhouse.operators.evolution import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.dates import BATCH_START
-from tillhouse.plans.jobs import run_jobs
+from tillhouse.plans.dates import BATCH_START, RUN_CUTOFFS
+from tillhouse.plans.gold import read_dimensions
+from tillhouse.plans.jobs import build_from_folder, run_jobs
 from tillhouse.plans.run import Run
 from tillhouse.plans.views import Views
 from tillhouse.sources.schemas import ARRIVAL_COLUMNS
 from tillhouse.sources.tables import parquet_source, read_table
-from tillhouse.storage.catalog import create_layers, publish
+from tillhouse.storage.catalog import LAYERS, create_layers, publish
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import materialize
+from tillhouse.warehouse.facts import DIMENSION_KEYS, with_natural_keys
 
 
 def lakehouse_setup_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +36,7 @@ def lakehouse_setup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     create_layers(lake, prefix)
     users = read_table(spark, data_dir, "user_extracts").select("user_id", "name", "extracted_at")
     lake["bronze.setup_check"].overwrite(users.toDF("id", "name", "event_ts"))
-    return (
+    proof = materialize(
         spark.table(publish(lake, "bronze.setup_check", prefix))
         .groupBy(utc_month("event_ts").alias("event_month"))
         .agg(
@@ -38,6 +47,9 @@ def lakehouse_setup_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("event_ts").alias("last_ts"),
         )
     )
+    for layer in LAYERS:
+        spark.sql(f"DROP DATABASE {prefix}{layer} CASCADE")
+    return proof
 
 
 def lakehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +76,50 @@ def lakehouse_incremental_run(spark: SparkSession, data_dir: str, batch_start: s
     facts = lake["gold.fact_orders"].read().join(customers, list(LINE_KEY), "left")
     sales = channel_sales(facts, F.col("order_date_key"))
     return sales.select("order_date_key", "source_channel", "order_count", "line_count", "revenue", "customer_count")
+
+
+def lakehouse_change_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order facts after a second run carried the captured inserts, updates and deletes into them."""
+    lake = build_from_folder(Lakehouse.scratch(spark), data_dir, "gold.fact_orders")
+    run_jobs(lake, Run(2, parquet_source(spark, data_dir), tables=["topic_messages"]), ["gold.fact_orders"])
+    facts = with_natural_keys(lake["gold.fact_orders"].read(), *read_dimensions(lake))
+    return facts.drop(*DIMENSION_KEYS, "ingestion_timestamp")
+
+
+def lakehouse_late_documents_run(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[str | None] = RUN_CUTOFFS
+) -> DataFrame:
+    """Each order in the stored facts after each scheduled run, and whether its document came behind the mark."""
+    lake, reports = Lakehouse.scratch(spark), []
+    incremental = ARRIVAL_COLUMNS | {"marketplace_orders": "order_time"}
+    for run_no, cutoff in enumerate(cutoffs, 1):
+        run = Run(run_no, Views(spark, data_dir, before=cutoff).raw, incremental=incremental)
+        run_jobs(lake, run, ["gold.fact_orders"])
+        lines = lake["gold.fact_orders"].read().groupBy("order_id", "order_timestamp", "source_channel")
+        orders = lines.agg(F.count("*").alias("line_count"), money_total("total_amount").alias("revenue"))
+        orders = orders.join(lake["silver.orders"].read().select("order_id", "doc_id"), "order_id")
+        reports.append(orders.select(F.lit(run_no).alias("run_no"), "*"))
+
+    late = F.col("mark_used").isNotNull() & ~(F.col("order_time") > F.col("mark_used")).eqNullSafe(True)
+    documents = lake["bronze.marketplace_orders"].read().select("doc_id", late.alias("is_late"))
+    report = lookup(union_all(reports), documents, "doc_id").fillna({"is_late": False})
+    return report.select(*reports[0].columns, "is_late")
+
+
+def lakehouse_trusted_identity_run(spark: SparkSession, data_dir: str, sharing_limit: int = SHARING_LIMIT) -> DataFrame:
+    """The stored customer dimension when the hierarchy of trust decides who is who, with each version's orders."""
+    run = Run(1, by_trust=True, sharing_limit=sharing_limit)
+    lake = build_from_folder(Lakehouse.scratch(spark), data_dir, "silver.users_cleansed", "gold.fact_orders", run=run)
+
+    kind, value = F.col("identifier_type"), F.col("identifier_value")
+    first_account = F.min(F.when(kind == "user_id", value).cast("bigint")).cast("string")
+    first_document = F.concat(F.lit("doc:"), F.min(F.when(kind == DOCUMENT, value)))
+    customers = lake["silver.identity_graph"].read().groupBy(MASTER)
+    customers = customers.agg(
+        F.coalesce(first_account, first_document).alias("customer_ref"),
+        F.count_if(kind == "user_id").alias("account_count"),
+    )
+    orders = lake["gold.fact_orders"].read().groupBy("user_key").agg(F.count_distinct("order_id").alias("orders"))
+    versions = lookup(lake["gold.dim_users"].read(), customers, MASTER).join(orders, "user_key", "left")
+    counts = ("account_count", or_zero("orders").alias("order_count"))
+    return versions.select("customer_ref", MASTER, *ATTRIBUTES, "is_current", "effective_date", "end_date", *counts)

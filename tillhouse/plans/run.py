@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from tillhouse.identity.identifiers import SHARING_LIMIT
 from tillhouse.risk.scores import EQUAL_WEIGHTS, FLAG_THRESHOLD, Weights
 from tillhouse.sources.tables import Source
 from tillhouse.storage.table import Table
@@ -20,10 +21,22 @@ class Run:
     run_id: int
     # Where Bronze jobs read from. Without a source they load nothing, as when streams feed Bronze.
     source: Source | None = None
-    # The source tables to load in this run; all by default.
+    # The source tables to load in this run. By default all, and with ``change_feed`` the captured order changes too.
     tables: Collection[str] | None = None
+    change_feed: bool = False
     # The source tables to load by high-water mark instead of whole, each with the time column to go by.
     incremental: Mapping[str, str] = field(default_factory=dict)
+    # How far those loads reach back before their mark, for rows that are stamped before they are visible.
+    overlap: timedelta = timedelta(0)
+    # The other source tables that give only new and changed rows, so that a row which they lack is not deleted.
+    partial: Collection[str] = ()
+    # New columns of the order source for the unified orders and the order facts to take on, from now on.
+    adopt: Collection[str] = ()
+    # Whether to end the history of the accounts that a full extract no longer has.
+    close_deleted: bool = False
+    # Whether to group customers by the hierarchy of trust from now on, instead of by any shared identifier.
+    by_trust: bool = False
+    sharing_limit: int = SHARING_LIMIT
     # The day to score risk for; by default that of the latest order.
     run_date: date | None = None
     weights: Weights = EQUAL_WEIGHTS
@@ -31,6 +44,14 @@ class Run:
     # Whether to train a new fraud model although one is saved.
     retrain: bool = False
 
+    def loads(self, name: str) -> bool:
+        """Whether this run reads a source table."""
+        if self.source is None:
+            return False
+        if name == "topic_messages":
+            return self.change_feed or name in (self.tables or ())
+        return self.tables is None or name in self.tables
+
 
 class Intake:
     """The versions of its input tables that a target table has not yet taken in.
@@ -44,10 +65,19 @@ class Intake:
         self.pending = not target.reached(self.marks)
         self.first = self._seen.keys().isdisjoint(self.marks)
 
+    def seen(self, table: Table) -> int:
+        """The version of an input that was taken in last; 0 if none was."""
+        return self._seen.get(table.name, 0)
+
     def moved(self, table: Table) -> bool:
         """Whether an input has new versions."""
-        return self.marks[table.name] > self._seen.get(table.name, 0)
+        return self.marks[table.name] > self.seen(table)
 
     def changes(self, table: Table) -> DataFrame:
-        """The new rows, or changed keys, of an input."""
-        return table.changes_since(self._seen.get(table.name, 0), self.marks[table.name])
+        """The new and revised rows of an input."""
+        return table.changes_since(self.seen(table), self.marks[table.name])
+
+    def earlier(self, table: Table) -> DataFrame:
+        """An input as it was taken in last; no rows if that version can no longer be read."""
+        readable = self.seen(table) >= table.head.oldest_readable
+        return table.read(self.seen(table)) if readable else table.read().limit(0)

@@ -6,61 +6,100 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.cleanse.customers import RECORD_KEY, account_history, customer_profiles, customer_records
 from tillhouse.cleanse.events import cleanse_events, rejected_events
-from tillhouse.cleanse.orders import LINE_COLUMNS, LINE_KEY, conform_orders, order_lines, rejected_orders
+from tillhouse.cleanse.orders import (
+    LINE_COLUMNS,
+    LINE_KEY,
+    adopted_values,
+    conform_orders,
+    order_lines,
+    rejected_orders,
+)
 from tillhouse.cleanse.products import current_products, current_stores, products_by_name
-from tillhouse.identity.graph import MASTER, assign_masters
-from tillhouse.identity.upkeep import reassigned, update_graph
+from tillhouse.functions.rows import any_of, quoted
+from tillhouse.identity import upkeep
+from tillhouse.identity.graph import GRAPH_KEY, MASTER, assign_masters
+from tillhouse.identity.trust import trusted_graph
 from tillhouse.inventory.stock import COUNT_KEY, rejected_counts, valid_counts
-from tillhouse.maintenance.accounts import merge_account_changes
-from tillhouse.maintenance.orders import current_items
+from tillhouse.maintenance.accounts import close_deleted, merge_account_changes
+from tillhouse.maintenance.change_feed import REPLICA_COLUMNS, apply_changes, captured_states
+from tillhouse.maintenance.orders import current_items, orders_with_changed_items
 from tillhouse.operators.evolution import union_all
-from tillhouse.operators.joins import among, key_set, lookup
+from tillhouse.operators.joins import among, apart_from, key_set, lookup
 from tillhouse.operators.ranking import latest_by_key
 from tillhouse.plans.run import Intake, Run
+from tillhouse.privacy import register
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.merge import insert_new, merge, when_newer
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 
 def cleanse_records(lake: Lakehouse, run: Run) -> None:
     """Append the cleansed records of new user rows and marketplace buyers."""
     target = lake["silver.customer_records"]
-    users, documents = lake["bronze.user_extracts"], lake["bronze.marketplace_orders"]
-    intake = Intake(target, users, documents)
+    sources = lake["bronze.user_extracts"], lake["bronze.marketplace_orders"]
+    intake = Intake(target, *sources)
     if intake.pending:
-        records = customer_records(intake.changes(users), intake.changes(documents))
+        records = customer_records(*(register.blanked(table.name, intake.changes(table)) for table in sources))
         insert_new(target, records, RECORD_KEY, intake.marks)
 
 
 def resolve_identities(lake: Lakehouse, run: Run) -> None:
-    """Extend the identity graph with the new records."""
-    graph, records = lake["silver.identity_graph"], lake["silver.customer_records"]
+    """Extend the identity graph with the new records or, if it goes by trust, group all records anew."""
+    graph, merges = lake["silver.identity_graph"], lake["silver.master_merges"]
+    records, trusted = lake["silver.customer_records"], upkeep.is_trusted(graph)
     intake = Intake(graph, records)
-    if intake.pending:
-        update_graph(graph, lake["silver.master_merges"], intake.changes(records), intake.marks)
+    if not (trusted or run.by_trust):
+        if intake.pending:
+            upkeep.update_graph(graph, merges, intake.changes(records), intake.marks)
+    elif intake.pending or not trusted:
+        rows, contested = trusted_graph(records.read(), run.sharing_limit)
+        lake["silver.contested_identifiers"].overwrite(contested)
+        merges.create(StructType.fromDDL(upkeep.MERGE_LOG))
+        upkeep.regroup_by_trust(graph, rows, register.erased_graph(lake), intake.marks)
 
 
 def customer_intake(lake: Lakehouse, target: Table) -> Intake:
     """The intake of a table that is built per customer from all of their records."""
-    return Intake(target, lake["silver.customer_records"], lake["silver.master_merges"])
+    inputs = ("silver.customer_records", "silver.identity_graph", "silver.master_merges")
+    return Intake(target, *(lake[name] for name in inputs))
 
 
-def touched_customers(lake: Lakehouse, intake: Intake) -> tuple[DataFrame, DataFrame | None]:
-    """All records of the customers that have new ones or were merged, and those masters, retired ones included.
+def touched_customers(lake: Lakehouse, intake: Intake, target: Table) -> tuple[DataFrame, DataFrame | None]:
+    """All records of the customers that have new ones or were regrouped, and those masters, retired ones included.
 
-    On the first run that is everybody, and there is no list of masters.
+    On the first run that is everybody, and there is no list of masters. What is stored of erased customers is final.
     """
     records, graph = lake["silver.customer_records"], lake["silver.identity_graph"].read()
-    masters = None
+    trusted, masters = upkeep.is_trusted(lake["silver.identity_graph"]), None
     if not intake.first:
-        active = assign_masters(intake.changes(records), graph, "inner").select(MASTER)
-        merged = F.explode(F.array("retired_master_id", "surviving_master_id"))
-        masters = key_set(active.union(intake.changes(lake["silver.master_merges"]).select(merged)), MASTER)
+        merges = intake.changes(lake["silver.master_merges"])
+        if trusted:
+            active = graph.select(MASTER).union(target.read().select(MASTER))
+        else:
+            active = assign_masters(intake.changes(records), graph, "inner").select(MASTER)
+        active = register.without_erased(lake, active.union(merges.select("surviving_master_id")))
+        masters = key_set(active.union(merges.select("retired_master_id")), MASTER)
         graph = among(graph, masters)
-    return assign_masters(records.read(), graph, "inner"), masters
+    return assign_masters(records.read(), graph, "inner", trusted), masters
+
+
+def reassigned_rows(lake: Lakehouse, intake: Intake, target: Table) -> list[DataFrame]:
+    """The stored rows whose master has changed. Without merges or new accounts, the table is not even read."""
+    graph = lake["silver.identity_graph"]
+    if intake.first or not intake.moved(graph):
+        return []
+    if upkeep.is_trusted(graph):
+        return [upkeep.regrouped(target.read(), graph.read())]
+    merges = intake.changes(lake["silver.master_merges"])
+    seen = key_set(intake.changes(graph).where(F.col("identifier_type") == "user_id"), *GRAPH_KEY, MASTER)
+    known = among(intake.earlier(graph), seen.select(*GRAPH_KEY)).select(*GRAPH_KEY)
+    causes = {upkeep.repointed: merges, upkeep.adopted: key_set(apart_from(seen, known), *seen.columns)}
+    return [follow(target.read(), cause) for follow, cause in causes.items() if not cause.isEmpty()]
 
 
 def refresh_profiles(lake: Lakehouse, run: Run) -> None:
@@ -68,18 +107,20 @@ def refresh_profiles(lake: Lakehouse, run: Run) -> None:
     target = lake["silver.users_cleansed"]
     intake = customer_intake(lake, target)
     if intake.pending:
-        records, masters = touched_customers(lake, intake)
+        records, masters = touched_customers(lake, intake, target)
         merge(target, customer_profiles(records), [MASTER], scope=masters, marks=intake.marks)
 
 
 def track_accounts(lake: Lakehouse, run: Run) -> None:
-    """Repair the Type 2 history of the accounts that have new extracts."""
+    """Repair the Type 2 history of the accounts that have new extracts and, if asked to, end that of deleted ones."""
     target, users = lake["silver.account_history"], lake["bronze.user_extracts"]
     intake = Intake(target, users)
     if intake.first:
         target.overwrite(account_history(intake.changes(users)), intake.marks)
     elif intake.pending:
-        merge_account_changes(target, users.read(), intake.changes(users), intake.marks)
+        merge_account_changes(target, users.read(), register.unredacted(intake.changes(users)), intake.marks)
+    if run.close_deleted:
+        close_deleted(target, users.read())
 
 
 def refresh_products(lake: Lakehouse, run: Run) -> None:
@@ -100,52 +141,86 @@ def _keep_last_edit(target: Table, bronze: Table, current: Callable[[DataFrame],
         merge(target, batch, [key], update=when_newer("updated_at", *attributes), marks=intake.marks)
 
 
+def follow_order_changes(lake: Lakehouse, run: Run) -> None:
+    """Keep the last captured change of each order, deletes included, and quarantine unusable messages."""
+    target, messages = lake["silver.order_replica"], lake["bronze.order_changes"]
+    target.create(StructType.fromDDL(REPLICA_COLUMNS))
+    intake = Intake(target, messages)
+    if messages.partitions and intake.pending:
+        apply_changes(target, lake["quarantine.order_changes"], intake.changes(messages), intake.marks)
+
+
 def conform_new_orders(lake: Lakehouse, run: Run) -> None:
-    """Merge new and corrected orders of all channels, and re-point the stored ones whose customer changed."""
-    target, merges = lake["silver.orders"], lake["silver.master_merges"]
+    """Merge new, corrected and deleted orders of all channels, and re-point the stored ones whose customer changed."""
+    target, replica, graph = lake["silver.orders"], lake["silver.order_replica"], lake["silver.identity_graph"]
     extracts, documents = lake["bronze.order_extracts"], lake["bronze.marketplace_orders"]
-    graph = lake["silver.identity_graph"]
-    intake = Intake(target, extracts, documents, graph, merges)
+    intake = Intake(target, extracts, documents, replica, graph, lake["silver.master_merges"])
     if not intake.pending:
         return
-    conformed = conform_orders(intake.changes(extracts), intake.changes(documents))
-    batch = assign_masters(conformed, graph.read()).drop("email", "phone_number")
-    arrival = ("received_at", "doc_id")
-    if not intake.first:
-        moved = reassigned(target.read(), intake.changes(merges), graph.read())
-        batch = latest_by_key(batch.unionByName(moved), ["order_id"], arrival)
+    new_extracts, new_documents, trusted = intake.changes(extracts), intake.changes(documents), upkeep.is_trusted(graph)
+
+    def keyed(relational: DataFrame, marketplace: DataFrame) -> DataFrame:
+        orders = assign_masters(conform_orders(relational, marketplace), graph.read(), by_document=trusted)
+        return register.with_erased_masters(orders, marketplace).drop("email", "phone_number")
+
+    if replica.partitions:
+        # A captured change beats every extract, so a deleted order stays deleted however often it is extracted.
+        touched = key_set(new_extracts.select("order_id").union(intake.changes(replica).select("order_id")), "order_id")
+        changes = materialize(among(replica.read(), touched).where(F.col("last_lsn").isNotNull()))
+        captured = key_set(changes, "order_id")
+        states = register.admitted(lake, extracts.name, captured_states(changes, among(extracts.read(), captured)))
+        scope = captured.select(F.col("order_id").cast("string"))
+        merge(target, keyed(states, new_documents.limit(0)), ["order_id"], scope=scope)
+        new_extracts = apart_from(new_extracts, captured).select(*map(quoted, new_extracts.columns))
+
+    batch, arrival = keyed(new_extracts, new_documents), ("received_at", "doc_id")
+    if moved := reassigned_rows(lake, intake, target):
+        batch = latest_by_key(union_all([batch, *moved]), ["order_id"], arrival)
 
     def newer_or_reassigned(stored: Column) -> Column:
         same_state = F.struct(*arrival) == F.struct(*(stored[name].alias(name) for name in arrival))
-        other_master = F.col(MASTER).isNotNull() & ~F.col(MASTER).eqNullSafe(stored[MASTER])
+        other_master = (F.col(MASTER).isNotNull() | trusted) & ~F.col(MASTER).eqNullSafe(stored[MASTER])
         return when_newer(*arrival)(stored) | (same_state & other_master)
 
-    merge(target, batch, ["order_id"], update=newer_or_reassigned, marks=intake.marks, log_keys=True)
+    merge(target, batch, ["order_id"], update=newer_or_reassigned, marks=intake.marks)
 
 
 def unify_orders(lake: Lakehouse, run: Run) -> None:
-    """Rebuild the lines of the orders that changed, got new items, or now name another product.
+    """Rebuild the lines of the orders that changed, have other items, name another product or gain a column.
 
     Orders without a time and documents without an order number go to the quarantine.
     """
     target, documents = lake["silver.orders_unified"], lake["bronze.marketplace_orders"]
     orders, items, products = lake["silver.orders"], lake["bronze.order_items"], lake["silver.products"]
     intake = Intake(target, orders, items, products, documents)
-    if not intake.pending:
+    adopted = _adopted_columns(lake, run)
+    newly_adopted = [value for name, value in adopted.items() if name not in target.schema.names]
+    if not (intake.pending or newly_adopted):
         return
-    headers, order_ids = orders.read(), None
+    headers, sold, order_ids = orders.read(), current_items(items), None
     if not intake.first:
-        touched = [intake.changes(orders)]
+        touched = [intake.changes(orders), headers.where(any_of(value.isNotNull() for value in newly_adopted))]
         if intake.moved(items):
-            touched.append(among(items.read(), key_set(intake.changes(items), "item_id")))
-        if intake.moved(products):
+            touched.append(orders_with_changed_items(items, intake.seen(items)))
+        if intake.moved(products) and not intake.changes(products).isEmpty():
             touched.append(_relisted(target.read(), headers, products.read()))
         ids = union_all(rows.select(F.col("order_id").cast("string")) for rows in touched)
         order_ids = key_set(ids, "order_id")
         headers = among(headers, order_ids)
+        sold = among(sold.withColumn("order_id", F.col("order_id").cast("string")), order_ids)
     insert_new(lake["quarantine.orders"], rejected_orders(headers, intake.changes(documents)), ["problem", "record_id"])
-    lines = order_lines(headers, current_items(items, order_ids), products.read()).select(*LINE_COLUMNS)
-    merge(target, lines, LINE_KEY, scope=order_ids, marks=intake.marks, log_keys=True)
+    lines = order_lines(headers.withColumns(adopted), sold, products.read())
+    merge(target, lines.select(*LINE_COLUMNS, *map(quoted, adopted)), LINE_KEY, scope=order_ids, marks=intake.marks)
+
+
+def _adopted_columns(lake: Lakehouse, run: Run) -> dict[str, Column]:
+    """The columns that the lines have adopted so far, and those that the run adds."""
+    source = lake["bronze.order_extracts"].schema
+    names = [name for name in lake["silver.orders_unified"].schema.names if name not in LINE_COLUMNS]
+    available = set(source.names) - {*LINE_COLUMNS, *lake["silver.orders"].schema.names}
+    if unavailable := set(run.adopt) - available:
+        raise ValueError(f"not among the further columns of the order source: {', '.join(sorted(unavailable))}")
+    return adopted_values(StructType([source[name] for name in dict.fromkeys([*names, *run.adopt])]))
 
 
 def _relisted(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

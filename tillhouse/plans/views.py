@@ -20,6 +20,7 @@ from tillhouse.functions.times import instant
 from tillhouse.identity.graph import assign_masters, stitch
 from tillhouse.inventory.stock import valid_counts
 from tillhouse.operators.evolution import union_all
+from tillhouse.session import apply_runtime_defaults
 from tillhouse.sources.schemas import ARRIVAL_COLUMNS
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import materialize
@@ -36,6 +37,9 @@ class Views:
     since: str | None = None
     before: str | None = None
 
+    def __post_init__(self):
+        apply_runtime_defaults(self.spark)
+
     def raw(self, name: str) -> DataFrame:
         rows = read_table(self.spark, self.data_dir, name)
         if name in ARRIVAL_COLUMNS and self.since is not None:

@@ -6,87 +6,28 @@ folders that earlier runs wrote; erasure is complete once the storage's retentio
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleanse.customers import buyer_records
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.rows import any_of
-from tillhouse.identity.graph import MASTER, assign_masters
-from tillhouse.operators.joins import key_set, lookup
-from tillhouse.privacy.requests import ERASURE, requests_of, subgraph, subjects_of
+from tillhouse.identity.graph import MASTER
+from tillhouse.operators.joins import lookup
+from tillhouse.privacy.personal import BRONZE_TABLES, FURTHER_TABLES, PersonalData
+from tillhouse.privacy.register import erased_ids, remember
+from tillhouse.privacy.requests import ERASURE, requests_of, subjects_of
+from tillhouse.storage.catalog import republish
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.layout import balanced
 from tillhouse.storage.merge import insert_new
+from tillhouse.storage.scratch import intermediates
 from tillhouse.storage.table import Table
 
-REDACTED = "REDACTED"
-
-
-@dataclass(frozen=True)
-class PersonalData:
-    """Where a table holds personal data: whose row it is, what is replaced by ``REDACTED`` and what by null."""
-
-    table: str
-    # The kind of id that ties a row to a customer, as ``erased_ids`` names it.
-    owner: str
-    # The column, or SQL expression, that gives this id.
-    column: str
-    redacted: tuple[str, ...] = ()
-    nulled: tuple[str, ...] = ()
-
-    def replacements(self) -> dict[str, Column]:
-        return dict.fromkeys(self.redacted, F.lit(REDACTED)) | dict.fromkeys(self.nulled, F.lit(None))
-
-
-CONTACT = ("name", "email", "phone_number", "address")
-BUYER_CONTACT = ("buyer_name", "user_email", "buyer_phone", "shipping_address")
-
-CUSTOMER_DIMENSION = PersonalData("gold.dim_users", "master", MASTER, CONTACT)
-
-BRONZE_TABLES = (
-    PersonalData("bronze.user_extracts", "account", "user_id", CONTACT),
-    PersonalData("bronze.order_extracts", "order", "order_id", ("shipping_address",)),
-    PersonalData("bronze.events", "account", "user_id", nulled=("metadata",)),
-    # Last, because a rerun finds a buyer's rows in the other tables through the emails and phones in this one.
-    PersonalData("bronze.marketplace_orders", "document", "doc_id", BUYER_CONTACT),
-)
-
-# The other tables that hold personal data: landed files, and all that is derived from Bronze.
-FURTHER_TABLES = (
-    PersonalData("bronze.users_files", "account", "user_id", ("name", "email", "phone_number")),
-    PersonalData("bronze.events_files", "account", "user_id", nulled=("metadata",)),
-    # Nulls, because a placeholder shared by all erased customers would be read as an identifier.
-    PersonalData("silver.customer_records", "account", "user_id", nulled=CONTACT),
-    PersonalData("silver.customer_records", "document", "if(user_id IS NULL, record_id, NULL)", nulled=CONTACT),
-    PersonalData("silver.account_history", "account", "user_id", CONTACT),
-    PersonalData("silver.users_cleansed", "master", MASTER, CONTACT),
-    PersonalData("silver.orders", "master", MASTER, ("shipping_address",), ("raw_payload",)),
-    PersonalData("silver.order_states", "order", "order_id", ("shipping_address",)),
-    PersonalData("silver.orders_unified", "master", MASTER, nulled=("raw_payload",)),
-    PersonalData("silver.events", "account", "user_id", nulled=("metadata", "ip")),
-    PersonalData("quarantine.orders", "account", "user_id", nulled=("raw_payload",)),
-    PersonalData("quarantine.orders", "document", "doc_id", nulled=("raw_payload",)),
-    PersonalData("quarantine.events", "account", "user_id", nulled=("metadata",)),
-    PersonalData("live.events", "account", "user_id", nulled=("metadata",)),
-    CUSTOMER_DIMENSION,
-    PersonalData("gold.fact_events", "account", "user_id", nulled=("metadata", "ip")),
-    PersonalData("gold.customer_360", "master", MASTER, ("name", "email")),
-)
-
-
-def erased_ids(masters: DataFrame, graph: DataFrame, orders: DataFrame, documents: DataFrame) -> dict[str, DataFrame]:
-    """The ids of everything that belongs to the masters, by kind. An order counts if it ever had their account."""
-    theirs = subgraph(graph, masters)
-    return {
-        "master": masters,
-        "account": theirs.where(F.col("identifier_type") == "user_id").select("identifier_value"),
-        "order": key_set(assign_masters(orders.select("order_id", "user_id"), theirs, "inner"), "order_id"),
-        "document": key_set(assign_masters(buyer_records(documents), theirs, "inner"), "record_id"),
-    }
+GRAPH = "silver.identity_graph"
 
 
 def flag_erased(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
@@ -118,27 +59,40 @@ def _scrub(
     def scrubbed(rows: DataFrame) -> DataFrame:
         return balanced(remedy(flag_erased(rows, column, ids)).drop("erased"), table.layout)
 
+    # A row that a revision hides is still in its file.
+    table.fold()
     if partitions := table.partitions_of(flag_erased(table.read(), column, ids).where(exposed)):
         table.rewrite(partitions, scrubbed)
     return table.drop_history()
 
 
-def erase_tables(lake: Lakehouse, tables: Sequence[PersonalData], ids: Mapping[str, DataFrame]) -> list[str]:
-    """Anonymise those of the tables that exist, and then the graph, which a rerun needs until the very end."""
-    superseded = []
-    for personal in tables:
-        if lake[personal.table].exists:
-            superseded += anonymize(lake[personal.table], personal, ids[personal.owner])
-    return sorted({*superseded, *forget_contacts(lake["silver.identity_graph"], ids["master"])})
+def erase_tables(lake: Lakehouse, tables: Sequence[PersonalData]) -> list[str]:
+    """Anonymise the registered customers in the graph and in those of the tables that exist, and in the catalog."""
+
+    def erase(name: str) -> list[str]:
+        superseded = forget_contacts(lake[name], erased_ids(lake, "master")) if name == GRAPH else []
+        for personal in tables:
+            if personal.table == name:
+                superseded = anonymize(lake[name], personal, erased_ids(lake, personal.owner))
+        republish(lake, name)
+        return superseded
+
+    names = [name for name in {GRAPH, *(personal.table for personal in tables)} if lake[name].exists]
+    with ThreadPoolExecutor() as threads:
+        erasing = [threads.submit(inheritable_thread_target(lake.spark)(erase), name) for name in names]
+    return sorted(folder for table in erasing for folder in table.result())
 
 
 def erase_everywhere(lake: Lakehouse, requests: DataFrame) -> list[str]:
-    """Apply the erasure requests to every layer, and then log them. Run it when the other jobs have caught up."""
-    graph = lake["silver.identity_graph"]
-    orders, documents = lake["bronze.order_extracts"].read(), lake["bronze.marketplace_orders"].read()
-    ids = erased_ids(subjects_of(requests, graph.read(), ERASURE), graph.read(), orders, documents)
-    superseded = erase_tables(lake, FURTHER_TABLES + BRONZE_TABLES, ids)
-    log_erasures(lake["audit.erasures"], requests, graph.read(), lake["gold.dim_users"].read())
+    """Register the erasure requests, apply them to every layer and log them. Run it when the other jobs have caught up.
+
+    From then on, later loads redact these customers' rows, and their stored profiles and versions are final.
+    """
+    with intermediates():
+        graph = lake[GRAPH].read()
+        remember(lake, subjects_of(requests, graph, ERASURE), graph)
+        superseded = erase_tables(lake, BRONZE_TABLES + FURTHER_TABLES)
+        log_erasures(lake["audit.erasures"], requests, lake[GRAPH].read(), lake["gold.dim_users"].read())
     return superseded
 
 

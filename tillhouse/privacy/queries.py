@@ -2,39 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.cleanse.customers import ATTRIBUTES
 from tillhouse.cleanse.events import first_deliveries, standardized
-from tillhouse.cleanse.orders import LINE_COLUMNS, order_lines
+from tillhouse.cleanse.orders import LINE_COLUMNS, LINE_KEY, order_lines
+from tillhouse.functions.rows import any_of
 from tillhouse.functions.times import instant
-from tillhouse.identity.graph import MASTER, assign_masters
-from tillhouse.operators.evolution import union_all
-from tillhouse.operators.history import state_at
+from tillhouse.identity.graph import GRAPH_KEY, MASTER, assign_masters
+from tillhouse.operators.evolution import conform, union_all
+from tillhouse.operators.history import number_versions, state_at
+from tillhouse.operators.timeline import Timeline
 from tillhouse.plans.dates import LOOK_BACK_TO
-from tillhouse.plans.jobs import BRONZE_SOURCES
+from tillhouse.plans.jobs import BRONZE_SOURCES, run_jobs
+from tillhouse.plans.run import Run
 from tillhouse.plans.views import Views
 from tillhouse.privacy import erasure
 from tillhouse.privacy.export import read_export, subject_records, write_export
+from tillhouse.privacy.personal import BRONZE_TABLES, BUYER_CONTACT, CONTACT, CUSTOMER_DIMENSION, PersonalData
+from tillhouse.privacy.register import erased_ids, remember
 from tillhouse.privacy.requests import ACCESS, ERASURE, subgraph, subjects_of
+from tillhouse.sources.tables import parquet_source
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.layout import months
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import intermediates
 from tillhouse.warehouse.dimensions import customer_versions, load_users
 from tillhouse.warehouse.facts import EVENT_FACT_COLUMNS
 
+ERASURE_REPORT = """
+    table_name string, record_key string, erased boolean, master_user_id string, name string, email string,
+    phone_number string, address string, ip string, total_amount decimal(18,2), has_payload boolean"""
+
 
 def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension after every version of those who asked for erasure was anonymised."""
     lake, views = Lakehouse.scratch(spark), Views(spark, data_dir)
     dimension, requests = lake["gold.dim_users"], views.raw("privacy_requests")
-    load_users(dimension, views.customer_sightings)
-
-    masters = subjects_of(requests, views.graph, ERASURE)
-    erasure.anonymize(dimension, erasure.CUSTOMER_DIMENSION, masters)
-    erasure.log_erasures(lake["audit.erasures"], requests, views.graph, dimension.read())
-    flagged = erasure.flag_erased(dimension.read(), MASTER, masters)
+    with intermediates():
+        load_users(dimension, views.customer_sightings)
+        remember(lake, subjects_of(requests, views.graph, ERASURE), views.graph)
+        erasure.erase_tables(lake, [CUSTOMER_DIMENSION])
+        erasure.log_erasures(lake["audit.erasures"], requests, views.graph, dimension.read())
+    flagged = erasure.flag_erased(dimension.read(), MASTER, erased_ids(lake, "master"))
     return flagged.select("user_key", MASTER, *ATTRIBUTES, "is_current", "effective_date", "end_date", "erased")
 
 
@@ -51,27 +62,65 @@ def privacy_erasure_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal columns of every row of the Bronze tables, after erasure was carried into them."""
     views = Views(spark, data_dir)
     lake = Lakehouse.scratch(spark, {"bronze.events": (months("ingestion_timestamp"),)})
-    for personal in erasure.BRONZE_TABLES:
+    for personal in BRONZE_TABLES:
         lake[personal.table].overwrite(views.raw(BRONZE_SOURCES[personal.table]))
-    lake["silver.identity_graph"].overwrite(views.graph)
-
-    masters = subjects_of(views.raw("privacy_requests"), views.graph, ERASURE)
-    orders, documents = lake["bronze.order_extracts"].read(), lake["bronze.marketplace_orders"].read()
-    ids = erasure.erased_ids(masters, views.graph, orders, documents)
-    erasure.erase_tables(lake, erasure.BRONZE_TABLES, ids)
-    return union_all(_personal_columns(lake, personal, ids[personal.owner]) for personal in erasure.BRONZE_TABLES)
+    with intermediates():
+        lake["silver.identity_graph"].overwrite(views.graph)
+        remember(lake, subjects_of(views.raw("privacy_requests"), views.graph, ERASURE), views.graph)
+    erasure.erase_tables(lake, BRONZE_TABLES)
+    return union_all(_personal_columns(lake, personal) for personal in BRONZE_TABLES)
+
+
+def privacy_erasure_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of Silver, Gold and the order quarantine after erasure, and after the users were extracted again."""
+    lake, source = Lakehouse.scratch(spark), parquet_source(spark, data_dir)
+    jobs = ["silver.users_cleansed", "gold.dim_date", "gold.user_risk_scores"]
+    run_jobs(lake, Run(1, source), jobs)
+    erasure.erase_everywhere(lake, source("privacy_requests"))
+    run_jobs(lake, Run(2, source, tables=["user_extracts"]), jobs)
+
+    def section(name: str, rows: DataFrame, key: Column, **ties: str) -> DataFrame:
+        """``ties`` has the column that holds each kind of registered id."""
+        for kind, column in ties.items():
+            rows = erasure.flag_erased(rows, column, erased_ids(lake, kind)).withColumnRenamed("erased", f"_by_{kind}")
+        payloads = (F.col(column).isNotNull() for column in ("raw_payload", "metadata") if column in rows.columns)
+        return rows.withColumns(
+            {
+                "table_name": F.lit(name),
+                "record_key": key.cast("string"),
+                "erased": any_of(F.col(f"_by_{kind}") for kind in ties),
+                "has_payload": any_of(payloads),
+            }
+        ).transform(conform, StructType.fromDDL(ERASURE_REPORT))
+
+    names = ("identity_graph", "users_cleansed", "orders_unified")
+    graph, profiles, lines = (lake[f"silver.{name}"].read() for name in names)
+    versions, events = lake["gold.dim_users"].read(), lake["gold.fact_events"].read()
+    versions = number_versions(versions, Timeline.of([MASTER], versions))
+    rejected_as = F.concat(F.when(F.col("problem") == "time_missing", "").otherwise("doc:"), "record_id")
+    rejected_ties = {"order": "if(doc_id IS NULL, record_id, NULL)", "document": "doc_id"}
+    return union_all(
+        [
+            section("silver_identity_resolution", graph, F.concat_ws(":", *GRAPH_KEY), master=MASTER),
+            section("silver_users_cleansed", profiles, F.col(MASTER), master=MASTER),
+            section("silver_unified_orders", lines, F.concat_ws("/", *LINE_KEY), master=MASTER, order="order_id"),
+            section("gold_dim_users", versions, F.col("version_no"), master=MASTER),
+            section("gold_fact_events", events, F.col("event_id"), account="user_id"),
+            section("order_quarantine", lake["quarantine.orders"].read(), rejected_as, **rejected_ties),
+        ]
+    )
 
 
-def _personal_columns(lake: Lakehouse, personal: erasure.PersonalData, ids: DataFrame) -> DataFrame:
+def _personal_columns(lake: Lakehouse, personal: PersonalData) -> DataFrame:
     """A table's personal columns under the names that all tables share, null where it has none."""
     rows = lake[personal.table].read()
-    common_names = dict(zip(erasure.BUYER_CONTACT, erasure.CONTACT))
+    common_names = dict(zip(BUYER_CONTACT, CONTACT))
     held = {common_names.get(name, name): F.col(name) for name in personal.redacted + personal.nulled}
-    return erasure.flag_erased(rows, personal.column, ids).select(
+    return erasure.flag_erased(rows, personal.column, erased_ids(lake, personal.owner)).select(
         F.lit(BRONZE_SOURCES[personal.table]).alias("table_name"),
         F.col(rows.columns[0]).cast("string").alias("record_id"),
         "erased",
-        *(held.get(name, F.lit(None).cast("string")).alias(name) for name in (*erasure.CONTACT, "metadata")),
+        *(held.get(name, F.lit(None).cast("string")).alias(name) for name in (*CONTACT, "metadata")),
     )
 
 
@@ -87,7 +136,7 @@ def privacy_subject_export(
     graph = subgraph(views.graph, subjects)
     load_users(dimension, assign_masters(views.sightings, graph, "inner"))
     orders = assign_masters(views.conformed_orders, graph, "inner")
-    lines = order_lines(materialize(orders), views.raw("order_items"), views.products).select(*LINE_COLUMNS)
+    lines = order_lines(orders, views.raw("order_items"), views.products).select(*LINE_COLUMNS)
     deliveries = assign_masters(first_deliveries(views.raw("bronze_events")), graph, "inner")
     events = standardized(deliveries).select(*EVENT_FACT_COLUMNS)
     write_export(subject_records(graph, dimension.read(), lines, events), folder, file_format)

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import instant
 from tillhouse.identity.graph import MASTER
 from tillhouse.risk.features import ip_spans, velocity_spans, with_order_features
 from tillhouse.risk.scores import TERMS, Weights, verdicts
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import materialize, materialize_and_measure
 from tillhouse.storage.table import Table
 
 FLAG_PROBABILITY = 0.5
@@ -41,22 +44,34 @@ PREPARED_FEATURES = {
 _LISTING = Lock()
 
 
-def fit_weights(scores: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The weights and intercept of a logistic regression on the four terms; no rows unless both classes occur.
+class Fit(NamedTuple):
+    """What ``learn_weights`` saw, and the weight of each term and of the ``intercept`` if it saw both classes."""
+
+    example_count: int
+    fraud_count: int
+    weights: dict[str, float]
+
+
+def learn_weights(scores: DataFrame, reviews: DataFrame) -> Fit:
+    """Fit a logistic regression on the four terms to the verdicts.
 
     It minimises the summed log loss plus half the squared weights. MLlib averages the loss, hence ``1 / n``.
     """
     label = F.col("is_fraud").cast("double").alias("label")
-    examples = materialize(scores.join(verdicts(reviews), "order_id").select(*TERMS, "is_fraud", label))
-    counts = _class_counts(examples)
-    total, frauds = counts.first()
-    fitted = {}
-    if 0 < frauds < total:
-        learner = LogisticRegression(regParam=1 / total, standardization=False, tol=1e-10, maxIter=500)
-        model = learner.fit(VectorAssembler(inputCols=list(TERMS), outputCol="features").transform(examples))
-        fitted = dict(zip(TERMS, model.coefficients.toArray().tolist())) | {"intercept": model.intercept}
-    weights = F.create_map(*(F.lit(part) for pair in fitted.items() for part in pair)).cast("map<string,double>")
-    return counts.select(F.explode(weights).alias("term", "weight"), "*")
+    examples = scores.join(verdicts(reviews), "order_id").select(*TERMS, "is_fraud", label)
+    examples, (total, frauds) = materialize_and_measure(examples, F.count("*"), F.count_if("is_fraud"))
+    if not 0 < frauds < total:
+        return Fit(total, frauds, {})
+    learner = LogisticRegression(regParam=1 / total, standardization=False, tol=1e-10, maxIter=500)
+    model = learner.fit(VectorAssembler(inputCols=list(TERMS), outputCol="features").transform(examples))
+    return Fit(total, frauds, dict(zip(TERMS, model.coefficients.toArray().tolist())) | {"intercept": model.intercept})
+
+
+def fit_weights(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The result of ``learn_weights`` as a row per weight."""
+    fit = learn_weights(scores, reviews)
+    rows = [(term, weight, fit.example_count, fit.fraud_count) for term, weight in fit.weights.items()]
+    return scores.sparkSession.createDataFrame(rows, "term string, weight double, example_count long, fraud_count long")
 
 
 def as_weights(fitted: DataFrame) -> Weights:
@@ -105,6 +120,12 @@ def held_out_quality(predictions: DataFrame) -> DataFrame:
     return counts.withColumn("area_under_roc", F.lit(area).cast("double"))
 
 
+@cache
+def session_registry(spark: SparkSession, data_dir: str) -> Table:
+    """Where models of one data folder are saved while the session lasts, unless the caller names a registry."""
+    return Lakehouse.scratch(spark)["gold.risk_models"]
+
+
 def save_model(registry: Table, model: PipelineModel, quality: DataFrame) -> None:
     """Store a model and then list it, with its quality, so that no reader finds one that is half written."""
     name = registry.folder.make_unique("models/") + "/pipeline"

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.identity.graph import MASTER
+from tillhouse.cleanse.events import cleanse_events
+from tillhouse.functions.times import utc_month, within_days
+from tillhouse.identity.graph import MASTER, assign_masters
 from tillhouse.plans.dates import BATCH_START
 from tillhouse.plans.views import Views
 from tillhouse.risk import features, models, scores
+from tillhouse.risk.refit import refit_month
 from tillhouse.risk.scores import EQUAL_WEIGHTS, FLAG_THRESHOLD, QUEUE_LENGTH, TERMS, Weights
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import intermediates, materialize, materialize_and_measure
 from tillhouse.storage.table import Table
 
 
@@ -80,10 +83,15 @@ def gold_user_risk_scores(
 ) -> DataFrame:
     """The stored risk features and score of each customer on ``run_date``, by default the last day with orders."""
     views, table = Views(spark, data_dir), Lakehouse.scratch(spark)["gold.user_risk_scores"]
-    orders = _orders(views)
-    run_date = run_date or scores.last_order_date(orders)
-    risk = scores.customer_risk(orders, views.sign_ups, views.event_facts, run_date, weights)
-    scores.save_customer_risk(table, risk, run_date)
+    with intermediates():
+        orders = _orders(views)
+        run_date = run_date or scores.last_order_date(orders)
+        # Only the last week's addresses count, so older metadata is neither shuffled nor parsed.
+        recent = within_days("event_timestamp", run_date, features.IP_WINDOW.days)
+        events = cleanse_events(views.raw("bronze_events").withColumn("metadata", F.when(recent, F.col("metadata"))))
+        events = materialize(assign_masters(events, views.graph, "inner").select(MASTER, "event_timestamp", "ip"))
+        risk = scores.customer_risk(orders, views.sign_ups, events, events.where(recent), run_date, weights)
+        scores.save_customer_risk(table, risk, run_date)
     return table.read()
 
 
@@ -92,7 +100,7 @@ def risk_model_train(
 ) -> DataFrame:
     """Train and save a fraud classifier, and return its probabilities for the later orders that it never saw."""
     views = Views(spark, data_dir)
-    registry = registry or _session_registry(spark, data_dir)
+    registry = registry or models.session_registry(spark, data_dir)
     predictions = models.train_and_save(registry, _model_inputs(views), views.raw("order_reviews"), held_out_from)
     return predictions.select("order_id", "is_fraud", "fraud_probability")
 
@@ -100,7 +108,7 @@ def risk_model_train(
 def risk_model_score(spark: SparkSession, data_dir: str, registry: Table | None = None) -> DataFrame:
     """The stored fraud probability of every order, from the saved model. One is trained first if there is none."""
     views, table = Views(spark, data_dir), Lakehouse.scratch(spark)["gold.scored_orders"]
-    registry, inputs = registry or _session_registry(spark, data_dir), _model_inputs(views)
+    registry, inputs = registry or models.session_registry(spark, data_dir), _model_inputs(views)
     if not registry.exists:
         inputs = materialize(inputs)
         models.train_and_save(registry, inputs, views.raw("order_reviews"), BATCH_START)
@@ -108,10 +116,15 @@ def risk_model_score(spark: SparkSession, data_dir: str, registry: Table | None
     return table.read()
 
 
-@cache
-def _session_registry(spark: SparkSession, data_dir: str) -> Table:
-    """Where models of one data folder are saved while the session lasts, unless the caller names a registry."""
-    return Lakehouse.scratch(spark)["gold.risk_models"]
+def risk_monthly_refit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores of all orders, each month's by weights that were refitted on the verdicts before it."""
+    lake, reviews = Lakehouse.scratch(spark), read_table(spark, data_dir, "order_reviews")
+    with intermediates():
+        orders = risk_order_features(spark, data_dir)
+        orders, (months,) = materialize_and_measure(orders, F.collect_set(utc_month("order_timestamp").cast("string")))
+        for month in sorted(months) or [BATCH_START]:
+            refit_month(lake, orders, reviews, date.fromisoformat(month))
+    return lake["gold.monthly_risk_scores"].read()
 
 
 def _model_inputs(views: Views) -> DataFrame:

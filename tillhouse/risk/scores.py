@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import comparable, or_zero, ratio
-from tillhouse.functions.times import utc_date, within_days
+from tillhouse.functions.times import utc_date
 from tillhouse.identity.graph import MASTER
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.risk.features import IP_WINDOW, velocity_spans, with_order_features
+from tillhouse.risk.features import velocity_spans, with_order_features
 from tillhouse.storage.table import Table
 
 FLAG_THRESHOLD = 6.0
@@ -97,11 +97,15 @@ def customer_risk(
     orders: DataFrame,
     sign_ups: DataFrame,
     events: DataFrame,
+    last_week: DataFrame,
     run_date: date,
     weights: Weights = EQUAL_WEIGHTS,
     threshold: float = FLAG_THRESHOLD,
 ) -> DataFrame:
-    """Each customer's risk features and highest score, from the ``scorable_orders`` up to the end of ``run_date``."""
+    """Each customer's risk features and highest score, from the ``scorable_orders`` up to the end of ``run_date``.
+
+    ``last_week`` has the events of the seven days that end with it.
+    """
     day = F.lit(run_date)
     orders = orders.where(utc_date("order_timestamp") <= day)
     features = with_order_features(orders, sign_ups, event_velocity=velocity_spans(orders, events))
@@ -116,7 +120,6 @@ def customer_risk(
         F.count_if("flagged").alias("flagged_orders"),
         F.max("risk_score").alias("risk_score"),
     )
-    last_week = events.where(within_days("event_timestamp", run_date, IP_WINDOW.days))
     addresses = last_week.groupBy(MASTER).agg(F.count_distinct("ip").alias("ips"))
     return per_customer.join(addresses, MASTER, "left").select(
         day.alias("run_date"),

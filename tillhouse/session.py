@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Set this to false, and the library leaves the session's settings alone.
+TUNING_SETTING = "spark.tillhouse.tuneSession"
+
 # The cores to plan for at least: in any session, and on a cluster whose executors may not have started yet.
 FEWEST_CORES, CLUSTER_CORES = 8, 64
 
@@ -22,6 +25,11 @@ RUNTIME_DEFAULTS = {
 }
 
 CLUSTER_DEFAULTS = {
+    # Adaptive execution can merge small partitions, but cannot split a window's or an aggregate's large ones.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+}
+
+STREAM_DEFAULTS = {
     # The ids that deduplicating streams remember outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,10 +68,15 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 
 def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Give any session the ``RUNTIME_DEFAULTS`` and those that follow from its number of cores."""
+    """Give a session the ``RUNTIME_DEFAULTS`` and those that follow from its number of cores."""
     _set_if_unset(spark, RUNTIME_DEFAULTS | _sized_defaults(_cores(spark)))
 
 
+def apply_stream_defaults(spark: SparkSession) -> None:
+    """Give the session of a stream that is about to start the ``STREAM_DEFAULTS``."""
+    _set_if_unset(spark, STREAM_DEFAULTS)
+
+
 def _sized_defaults(cores: int) -> dict[str, str]:
     # The pieces that a hot key or a large partition is cut into. Where there are few cores there is little data, and
     # one piece of the usual size would keep the other cores waiting.
@@ -83,6 +96,8 @@ def _cores(spark: SparkSession) -> int:
 
 
 def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    if spark.conf.get(TUNING_SETTING, "true").lower() == "false":
+        return
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,27 @@ CSV_FEEDS = {
     "inventory": "store_id string, product_id string, snapshot_time timestamp, stock_qty int",
 }
 
+# The master id that Bronze notes on a row which arrived for an erased customer, and was redacted on its way in.
+ERASED_MASTER = "erased_master_id"
+# The columns of a Bronze row that tell of its loading, and are not the source's.
+LOAD_STAMPS = ("run_id", "ingestion_timestamp", "mark_used", "file_name", ERASED_MASTER)
+
+
+class FileFeed(NamedTuple):
+    """The raw table that a feed of files adds to, its column for the time of arrival, and the id that a row needs."""
+
+    table: str
+    arrival: str
+    id_column: str | None = None
+
+
+FILE_FEEDS = {
+    "orders": FileFeed("order_extracts", "extracted_at", "order_id"),
+    "users": FileFeed("user_extracts", "extracted_at", "user_id"),
+    "inventory": FileFeed("inventory_snapshots", "received_at"),
+    "events": FileFeed("bronze_events", "ingestion_timestamp", "event_id"),
+}
+
 
 @cache
 def schema_of(name: str) -> StructType:

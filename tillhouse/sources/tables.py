@@ -6,10 +6,9 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.evolution import conform
-from tillhouse.session import apply_runtime_defaults
 from tillhouse.sources.schemas import SCHEMAS, schema_of
 
 Source = Callable[[str], DataFrame]
@@ -24,7 +23,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a raw table."""
-    apply_runtime_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -68,10 +66,20 @@ def mongodb_source(spark: SparkSession, options: Mapping[str, str]) -> Source:
 def export_source(spark: SparkSession, folder: str, file_format: str = "json", **options: str) -> Source:
     """Collections or tables exported to one subfolder each, as JSON lines, CSV, ORC or Avro.
 
-    An export is made by a program, so a record that does not fit the declared schema fails the job.
+    Columns are found by name, and all are kept. An export is made by a program, so a value that does not fit its
+    declared type fails the job, as do CSV files of one table whose headers differ.
     """
-    settings = {"mode": "FAILFAST", "timeZone": "UTC"} | options
-    return lambda name: spark.read.load(f"{folder}/{name}", file_format, SCHEMAS[name], **settings)
+    settings = {"mode": "FAILFAST", "timeZone": "UTC", "header": "true", "enforceSchema": "false"} | options
+
+    def read(name: str) -> DataFrame:
+        found = spark.read.load(f"{folder}/{name}", file_format, **settings)
+        if file_format not in ("json", "csv") or name not in SCHEMAS:
+            return found
+        types = {field.name: field.dataType for field in schema_of(name)} | {"_id": StringType()}
+        typed = [StructField(field.name, types.get(field.name.lower(), field.dataType)) for field in found.schema]
+        return spark.read.load(f"{folder}/{name}", file_format, StructType(typed), **settings)
+
+    return read
 
 
 def extracts_of(source: Source, names: Mapping[str, str], incremental: Collection[str] = ()) -> Source:
@@ -88,9 +96,13 @@ def _as_extract(rows: DataFrame, declared: StructType, full: bool) -> DataFrame:
     stamps = dict.fromkeys(("extracted_at", "inserted_at", "received_at"), F.current_timestamp())
     stamps["full_extract"] = F.lit(full)
     if "_id" in present:
-        stamps["doc_id"] = F.col("_id")
-    missing = {column: value for column, value in stamps.items() if column not in present}
+        stamps["doc_id"] = F.col("_id").cast("string")
+    filled = {
+        column: F.coalesce(F.col(column).cast(declared[column].dataType), value) if column in present else value
+        for column, value in stamps.items()
+        if column in declared.names
+    }
     nested = [column for column in declared.names if present.get(column, "").startswith(("array", "map", "struct"))]
     further = [field for field in rows.schema if field.name.lower() not in declared.names]
-    adapted = rows.withColumns(missing | {column: F.to_json(column) for column in nested})
+    adapted = rows.withColumns(filled | {column: F.to_json(column) for column in nested})
     return conform(adapted, StructType([*declared, *further]))

@@ -1,7 +1,7 @@
 """Making lakehouse tables readable by name from SQL.
 
 Each becomes an external Parquet table in the session's catalog, partitioned like its folders and by the write
-that made them. Publishing moves the catalog to the latest commit; it copies and deletes no file.
+that made them. Publishing folds in the revisions of earlier merges and moves the catalog to the latest commit.
 """
 
 from __future__ import annotations
@@ -48,6 +48,9 @@ def publish(lake: Lakehouse, name: str, prefix: str = "") -> str:
     ``prefix`` goes before the database name, so that several lakehouses can share a catalog.
     """
     spark, table = lake.spark, lake[name]
+    table.fold()
+    if not table.folder.exists(note := f"published/as_{prefix}"):
+        table.folder.publish_text(note, prefix)
     layer, short_name = name.split(".")
     target = f"{_create_database(lake, layer, prefix)}.{quoted(short_name)}"
     levels = [*(part.name for part in table.layout), "write_id"]
@@ -61,9 +64,18 @@ def publish(lake: Lakehouse, name: str, prefix: str = "") -> str:
     if added.fields:
         spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({added.toDDL()})")
     _sync_partitions(table, target)
+    spark.catalog.refreshTable(target)
     return target
 
 
+def republish(lake: Lakehouse, name: str) -> None:
+    """Move the catalog on wherever it lists a table."""
+    folder = lake[name].folder
+    for prefix in map(folder.read_text, folder.names("published/as_*")):
+        if lake.spark.catalog.tableExists(".".join(map(quoted, (prefix + name).rsplit(".", 1)))):
+            publish(lake, name, prefix)
+
+
 def _create_database(lake: Lakehouse, layer: str, prefix: str) -> str:
     database = quoted(prefix + layer)
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(lake.folder.locate(layer))}")

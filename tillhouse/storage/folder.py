@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -16,6 +16,11 @@ class Folder:
         self.root = root.rstrip("/")
         self._made: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The root with its scheme, which means the same place to any program."""
+        return self._fs.makeQualified(self._path(self.root)).toString()
+
     def locate(self, name: str) -> str:
         """The full path of a name. A name that is a full path already stays as it is."""
         return name if name.startswith("/") or ":/" in name else f"{self.root}/{name}"
@@ -33,11 +38,6 @@ class Folder:
         paths = (status.getPath().toString() for status in self._glob(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def empty_files(self) -> list[str]:
-        """The names of the files of no bytes directly under the root, without hidden ones."""
-        empty = (status for status in self._glob("[^._]*") if status.getLen() == 0 and status.isFile())
-        return [status.getPath().getName() for status in empty]
-
     def size(self, name: str) -> int:
         """The bytes stored under a name."""
         return self._fs.getContentSummary(self._at(name)).getLength()
@@ -83,3 +83,10 @@ class Folder:
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._at(pattern)) or []
+
+
+def remove_checkpoint(rows: DataFrame) -> None:
+    """Remove the files that this application wrote when ``checkpoint`` returned these rows."""
+    path = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    written = Folder(rows.sparkSession, path)
+    written._fs.delete(written._path(path), True)

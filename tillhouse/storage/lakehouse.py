@@ -24,10 +24,13 @@ LAYOUTS: dict[str, Layout] = {
     "gold.dim_users": (months("last_updated"),),
     "gold.fact_events": (days("event_timestamp"),),
     "gold.fact_orders": (months("order_timestamp"), values("source_channel")),
+    "gold.monthly_risk_scores": (values("order_month"),),
+    "gold.monthly_risk_weights": (values("order_month"),),
     "gold.user_risk_scores": (values("run_date"),),
     "live.event_counts": (days("window_start"),),
     "live.first_seen_orders": (days("created_at"),),
     "live.order_states": (months("created_at"),),
+    "live.store_sales": (days("created_at"),),
     "live.user_activity": (days("event_timestamp"),),
     "live.velocity_alerts": (days("window_start"),),
     "live.velocity_counts": (days("window_start"),),

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import blank_to_null
-from tillhouse.functions.times import period_no, utc_date, utc_month
+from tillhouse.functions.times import utc_date, utc_month
 
 NULL_LABEL = "none"
 LONGEST_LABEL = 64
@@ -27,27 +27,29 @@ class PartitionField:
     name: str
     column: str
     derive: Callable[[Column], Column]
+    # For a level of time: the day that labels the folder which holds a given day.
+    period_of: Callable[[date], date] | None = None
 
     def label(self) -> Column:
         return F.coalesce(self.derive(F.col(self.column)).cast("string"), F.lit(NULL_LABEL))
 
-
-Layout = tuple[PartitionField, ...]
+    def overlaps(self, partition: str, first_day: date, last_day: date) -> bool:
+        """Whether a partition that begins with this level of time holds any day of a range."""
+        first, last = (self.period_of(day).isoformat() for day in (first_day, last_day))
+        return first <= partition.split("/")[0].removeprefix(f"{self.name}=") <= last
 
 
-def hours(column: str) -> PartitionField:
-    """A folder per hour of a timestamp, labelled with the hours since 1970."""
-    return PartitionField(f"{column}_hour", column, _hour_no)
+Layout = tuple[PartitionField, ...]
 
 
 def days(column: str) -> PartitionField:
     """A folder per UTC day of a timestamp."""
-    return PartitionField(f"{column}_day", column, utc_date)
+    return PartitionField(f"{column}_day", column, utc_date, lambda day: day)
 
 
 def months(column: str) -> PartitionField:
     """A folder per UTC month of a timestamp, labelled with its first day."""
-    return PartitionField(f"{column}_month", column, utc_month)
+    return PartitionField(f"{column}_month", column, utc_month, lambda day: day.replace(day=1))
 
 
 def values(column: str) -> PartitionField:
@@ -55,10 +57,6 @@ def values(column: str) -> PartitionField:
     return PartitionField(f"{column}_value", column, _folder_safe)
 
 
-def _hour_no(timestamp: Column) -> Column:
-    return period_no(timestamp, timedelta(hours=1))
-
-
 def _folder_safe(value: Column) -> Column:
     safe = F.regexp_replace(value.cast("string"), "[^A-Za-z0-9_-]+", "")
     return blank_to_null(F.lower(F.left(safe, F.lit(LONGEST_LABEL))))

@@ -1,6 +1,6 @@
 """Merges into a stored table.
 
-Only the partitions that lose a row are rewritten; those that merely gain rows get another file. The keys of a small
+A merge writes only the rows that it changes, and every so often folds those into the partitions. The keys of a small
 batch are broadcast, so that the table is scanned for them and not shuffled.
 """
 
@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import differs_from
-from tillhouse.operators.evolution import conform, evolve_schema, union_all
+from tillhouse.limits import MERGES_PER_FOLD
+from tillhouse.operators.evolution import conform, evolve_schema
 from tillhouse.operators.joins import among, broadcast_if_small, broadcast_size
-from tillhouse.storage.layout import partition_path
-from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Marks, Table
+from tillhouse.storage.scratch import materialize, materialize_and_measure
+from tillhouse.storage.table import DELETED, Marks, Table
 
 # Decides from the stored row, given as a struct, whether the batch row replaces it.
 UpdateRule = Callable[[Column], Column]
@@ -41,28 +41,31 @@ def insert_new(
     the same partition, so that only the batch's partitions need to be searched.
     """
     if table.partitions:
-        batch = materialize(batch)
-        searched = table.read(partitions=table.partitions_of(batch) if keys_stay_put else None)
-        batch = batch.join(_with_keys_of(searched, batch, keys), list(keys), "left_anti")
+        batch, stored = _with_stored(table, batch, keys, keys_stay_put)
+        batch = batch.join(stored, list(keys), "left_anti")
+        if table.head.revisions and not (batch := materialize(batch)).join(table.revised_keys(), list(keys)).isEmpty():
+            # The revision that deleted a key would hide its new row too.
+            table.fold()
     table.append(batch, marks)
 
 
 def accumulate(
     table: Table, partials: DataFrame, totals: Mapping[str, Callable[[str], Column]], marks: Marks
-) -> set[str]:
-    """Combine partial aggregates with the stored ones, once per ``marks``. Returns the partitions they lie in.
+) -> DataFrame:
+    """Combine partial aggregates with the stored ones of their keys, once per ``marks``. Returns those keys' totals.
 
-    ``totals`` names the function that combines each column; the other columns are the key.
+    ``totals`` names the function that combines each column; the other columns are the key, and fix the partition.
     """
-    partials = materialize(partials)
-    partitions = table.partitions_of(partials)
-    if not table.reached(marks):
-        if table.exists:
-            both = partials.unionByName(table.read(partitions=partitions))
-            keys = [name for name in partials.columns if name not in totals]
-            partials = both.groupBy(keys).agg(*(combine(name).alias(name) for name, combine in totals.items()))
-        table.replace(partials, partitions, marks)
-    return partitions
+    keys = [name for name in partials.columns if name not in totals]
+    if not table.partitions:
+        table.append(partials, marks)
+        return table.read()
+    partials, stored = _with_stored(table, partials, keys, keys_stay_put=True)
+    if table.reached(marks):
+        return stored
+    both = partials.unionByName(stored).groupBy(keys)
+    combined = both.agg(*(combine(name).alias(name) for name, combine in totals.items()))
+    return _revise(table, combined.withColumn(DELETED, F.lit(False)), keys, marks).drop(DELETED)
 
 
 def merge(
@@ -73,14 +76,14 @@ def merge(
     update: UpdateRule | None = None,
     scope: DataFrame | None = None,
     marks: Marks | None = None,
-    log_keys: bool = False,
+    keys_stay_put: bool = False,
 ) -> None:
     """Upsert a batch that has one row per key, and no null keys, in one commit.
 
     A batch row replaces the stored row whole if ``update`` says so: by default, if any value differs.
     ``scope`` is a ``key_set`` of some of the key columns that covers all stored keys in the batch. It says that the
-    batch is complete for these values: their stored rows that it lacks are deleted. With ``log_keys`` the changed keys
-    are kept for later layers.
+    batch is complete for these values: their stored rows that it lacks are deleted. ``keys_stay_put`` is as for
+    ``insert_new``.
     """
     keys = list(keys)
     if not table.partitions:
@@ -88,34 +91,33 @@ def merge(
         return
 
     update = update or when_changed([name for name in batch.columns if name not in keys])
-    changes = materialize(_changes(table, batch, keys, update, scope))
-    origins = dict(changes.groupBy("_from").agg(broadcast_size(keys)).collect())
-    if not origins:
-        table.advance(marks)
-        return
-    rows = changes.where(F.col("_to").isNotNull()).drop("_from", "_to")
-    if partitions := origins.keys() - {None}:
-        size = sum(origins[partition] for partition in partitions)
-        leaving = broadcast_if_small(changes.where(F.col("_from").isNotNull()).select(*keys), size)
-        rows = union_all([table.read(partitions=partitions).join(leaving, keys, "left_anti"), rows])
-    table.replace(rows, partitions, marks, changes.select(*keys) if log_keys else None)
-
-
-def _changes(table: Table, batch: DataFrame, keys: list[str], update: UpdateRule, scope: DataFrame | None) -> DataFrame:
-    """The rows that change, with the partition each leaves (``_from``) and enters (``_to``)."""
-    schema = evolve_schema(table.schema, batch.schema)
-    batch, stored = conform(batch, schema), conform(table.read(), schema)
     if scope is None:
-        batch = materialize(batch)
-        stored = _with_keys_of(stored, batch, keys)
+        batch, stored = _with_stored(table, batch, keys, keys_stay_put)
     else:
-        stored = among(stored, scope)
-    place = partition_path(table.layout)
-    stored = stored.select(*keys, F.struct("*").alias("_stored"), place.alias("_from"))
-    paired = batch.withColumn("_to", place).join(stored, keys, "full")
-    unmatched = F.col("_from").isNull() | F.col("_to").isNull()
-    return paired.where(unmatched | update(F.col("_stored"))).drop("_stored")
+        stored = among(table.read(), scope)
+    schema = evolve_schema(table.schema, batch.schema)
+    stored = conform(stored, schema).select(*keys, F.struct("*").alias("_stored"))
+    paired = conform(batch, schema).withColumn("_offered", F.lit(True)).join(stored, keys, "full")
+    paired = paired.withColumn(DELETED, F.col("_offered").isNull())
+    changes = paired.where(F.col(DELETED) | F.col("_stored").isNull() | update(F.col("_stored")))
+    _revise(table, changes.drop("_stored", "_offered"), keys, marks)
 
 
-def _with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stored.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
+def _revise(table: Table, changes: DataFrame, keys: Sequence[str], marks: Marks | None) -> DataFrame:
+    changes = materialize(changes)
+    if not changes.isEmpty():
+        table.revise(changes, keys, marks)
+    else:
+        table.advance(marks, changes.drop(DELETED).schema)
+    if table.unfolded_merges >= MERGES_PER_FOLD.of(changes):
+        table.fold()
+    return changes
+
+
+def _with_stored(
+    table: Table, batch: DataFrame, keys: Sequence[str], keys_stay_put: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The batch, computed once, and the stored rows that have its keys."""
+    batch, (size,) = materialize_and_measure(batch, broadcast_size(keys))
+    searched = table.read(partitions=table.partitions_of(batch) if keys_stay_put else None)
+    return batch, searched.join(broadcast_if_small(batch.select(*keys), size), list(keys), "left_semi")

@@ -2,44 +2,71 @@
 
 from __future__ import annotations
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.storage.folder import Folder
+from tillhouse.storage.folder import Folder, remove_checkpoint
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING = Lock()
+_OWNED: ContextVar[list[DataFrame] | None] = ContextVar("intermediates", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir`` or, without that setting, a temporary one in the warehouse."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _folder_in_warehouse(spark)
+        if in_use is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
+def _folder_in_warehouse(spark: SparkSession) -> str:
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.uri.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return warehouse.locate(warehouse.make_unique("tillhouse_", temporary=True))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one. It is removed when the application ends."""
     shared = Folder(spark, shared_folder(spark))
     return shared.locate(shared.make_unique("scratch_", temporary=True))
 
 
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """On leaving, remove all that this thread has materialized inside. Only what was stored in tables outlasts it."""
+    owned: list[DataFrame] = []
+    outer = _OWNED.set(owned)
+    try:
+        yield
+    finally:
+        _OWNED.reset(outer)
+        for rows in owned:
+            remove_checkpoint(rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    rows = rows.checkpoint()
+    if (owned := _OWNED.get()) is not None:
+        owned.append(rows)
+    return rows
 
 
 def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
-    """``materialize``, with some aggregates of the rows from the same pass."""
-    seen = Observation()
-    rows = materialize(rows.observe(seen, *(measure.alias(str(at)) for at, measure in enumerate(measures))))
-    values = seen.get
-    return rows, tuple(values[str(at)] for at in range(len(measures)))
+    """``materialize``, with some aggregates of the rows.
+
+    An ``Observation`` would save the second pass, but keeps MLlib from shipping models in that session afterwards.
+    """
+    rows = materialize(rows)
+    return rows, tuple(rows.agg(*measures).collect()[0])

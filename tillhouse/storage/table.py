@@ -4,24 +4,33 @@ Spark writes each change into a new folder; a small numbered JSON file then list
 table. Nothing is overwritten, so a job that stops midway leaves the table as it was, a merge can read the
 table it replaces, and earlier versions stay readable. A table has one writer at a time, beside which compaction
 may run.
+
+A merge only appends the rows that it changes. Reading takes the latest of these revisions of each key in place of the
+stored row, until ``fold`` writes that result back.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.times import utc_date
 from tillhouse.operators.evolution import conform, empty_frame, evolve_schema
+from tillhouse.operators.ranking import overridden
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.layout import Layout, balanced, partition_path
 
 Marks = Mapping[str, int]
 
+# What a revision has beside the table's columns: whether it deletes its key, and the version that made it.
+DELETED, REVISION = "_deleted", "_revision"
+
 
 class WriteConflict(RuntimeError):
     """Two jobs wrote the same rows at once. The one that gets this error has changed nothing."""
@@ -36,7 +45,10 @@ class Commit:
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     # Data folder -> the partition whose rows it holds.
     folders: dict[str, str] = field(default_factory=dict)
-    # Folders with the rows that this version added or, after a merge, the keys that it changed.
+    # Those of the folders that hold revisions, and the columns by which a revision finds its row.
+    revisions: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    # Folders with the rows that this version added or revised.
     changes: list[str] = field(default_factory=list)
     # How far each writer has come. Stored with the data, so the two can never disagree.
     marks: dict[str, int] = field(default_factory=dict)
@@ -57,7 +69,7 @@ class Table:
     def head(self) -> Commit:
         """The latest commit; version 0 if nothing was ever written."""
         if self.folder.exists(_commit_file(self._latest.version + 1)):
-            self._latest = self._load(self.folder.count("commits/*.json"))
+            self._latest = self.commit(self.folder.count("commits/*.json"))
         return self._latest
 
     @property
@@ -80,18 +92,27 @@ class Table:
             return ()
         levels = [part.name for part in self._layout]
         if partitions and [level.split("=")[0] for level in min(partitions).split("/")] != levels:
-            raise ValueError(f"{self.name} is stored in another layout than the declared one; call adopt_layout")
+            raise ValueError(f"{self.name} is stored in another layout than the declared one")
         return self._layout
 
+    @property
+    def unfolded_merges(self) -> int:
+        """How many writes of revisions wait for ``fold``."""
+        return len({name.split("/")[1] for name in self.head.revisions})
+
     def reached(self, marks: Marks) -> bool:
         """Whether a write with these marks, or later ones, has been committed."""
         stored = self.head.marks
         return bool(marks) and all(name in stored and stored[name] >= mark for name, mark in marks.items())
 
+    def commit(self, version: int) -> Commit:
+        """The commit that made a version."""
+        return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
+
     def history(self) -> list[Commit]:
         """The readable versions, oldest first."""
         head = self.head
-        return [self._load(version) for version in range(head.oldest_readable, head.version + 1)]
+        return [self.commit(version) for version in range(head.oldest_readable, head.version + 1)]
 
     def version_at(self, moment: datetime) -> int:
         """The version that was the latest at a past time, given with its zone."""
@@ -106,12 +127,26 @@ class Table:
         version = head.version if version is None else version
         if not head.oldest_readable <= version <= head.version:
             raise LookupError(f"{self.name} has no readable version {version}")
-        commit = head if version == head.version else self._load(version)
-        chosen = [name for name, part in commit.folders.items() if partitions is None or part in partitions]
-        return self._scan(chosen, commit)
+        commit = head if version == head.version else self.commit(version)
+        chosen = {name for name, part in commit.folders.items() if partitions is None or part in partitions}
+        schema = StructType.fromJson(commit.schema)
+        rows = self._scan(sorted(chosen.difference(commit.revisions)), schema)
+        if not commit.revisions:
+            return rows
+        revisions = self._scan(commit.revisions, _revision_schema(schema))
+        wanted = ~F.col(DELETED)
+        if partitions is not None:
+            wanted &= partition_path(self.layout).isin(list(partitions))
+        return overridden(rows, revisions, commit.key, [REVISION], wanted)
+
+    def read_days(self, first_day: date, last_day: date = date.max) -> DataFrame:
+        """The rows of some UTC days, from a table that is partitioned by time. No other folder is listed or opened."""
+        period = self._layout[0]
+        partitions = [part for part in self.partitions if not part or period.overlaps(part, first_day, last_day)]
+        return self.read(partitions=partitions).where(utc_date(period.column).between(str(first_day), str(last_day)))
 
     def changes_since(self, version: int, until: int | None = None) -> DataFrame:
-        """The rows appended, and the keys logged by merges, after ``version`` and up to the version ``until``.
+        """The rows appended or revised after ``version`` and up to ``until``; of a deleted row, only the key.
 
         A reader that has seen nothing yet, or has fallen behind dropped history, gets the whole table.
         """
@@ -119,10 +154,14 @@ class Table:
         until = head.version if until is None else until
         if version == 0:
             return self.read(until)
-        commits = [self._load(later) for later in range(version + 1, until + 1)]
+        commits = [self.commit(later) for later in range(version + 1, until + 1)]
         if any(commit.changes and commit.version < head.oldest_readable for commit in commits):
             return self.read(until)
-        return self._scan([name for commit in commits for name in commit.changes], head)
+        return self._scan([name for commit in commits for name in commit.changes], self.schema)
+
+    def revised_keys(self) -> DataFrame:
+        """The keys of the revisions that wait for ``fold``."""
+        return self._scan(self.head.revisions, self.schema).select(self.head.key)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows belong in."""
@@ -133,9 +172,9 @@ class Table:
         if not self.exists:
             self._commit(Commit(), schema=evolve_schema(StructType(), schema).jsonValue())
 
-    def attach(self, path: str, schema: StructType) -> None:
+    def attach(self, path: str, schema: StructType, marks: Marks | None = None) -> None:
         """Start the table from Parquet files that lie elsewhere. They are read in place and never changed."""
-        self._commit(Commit(), schema=schema.jsonValue(), folders={path: ""}, changes=[path])
+        self._commit(Commit(), marks, schema=schema.jsonValue(), folders={path: ""}, changes=[path])
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. A write whose marks are already reached is a repeat, and adds nothing."""
@@ -146,22 +185,34 @@ class Table:
         """Replace every row."""
         self.replace(rows, self.partitions, marks)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str],
-        marks: Marks | None = None,
-        changed_keys: DataFrame | None = None,
-    ) -> None:
-        """Drop some partitions and add rows in one step. Columns that the table lacks are added to it.
-
-        ``changes_since`` reports ``changed_keys`` for this version or, without them, the rows.
-        """
+    def replace(self, rows: DataFrame, partitions: Collection[str], marks: Marks | None = None) -> None:
+        """Drop some partitions and add rows in one step. Columns that the table lacks are added to it."""
+        if partitions and not self.partitions.issubset(partitions):
+            self.fold()
         base, layout = self.head, self.layout
         schema = evolve_schema(StructType.fromJson(base.schema), rows.schema)
         written = self._write(balanced(conform(rows, schema), layout), layout)
-        changes = written if changed_keys is None else self._write(changed_keys, ())
-        self._swap(base, partitions, written, marks, schema=schema.jsonValue(), changes=list(changes))
+        self._swap(base, partitions, written, marks, schema=schema.jsonValue(), changes=list(written))
+
+    def revise(self, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
+        """Append rows that take the place of the stored ones with their ``key`` or, where ``DELETED``, remove them."""
+        if list(key) != self.head.key:
+            self.fold()
+        base, layout = self.head, self.layout
+        schema = evolve_schema(StructType.fromJson(base.schema), rows.drop(DELETED).schema)
+        rows = conform(rows.withColumn(REVISION, F.lit(base.version + 1)), _revision_schema(schema))
+        written = self._write(balanced(rows, layout), layout)
+        noted = {"changes": list(written), "revisions": list(written), "key": list(key)}
+        self._swap(base, (), written, marks, schema=schema.jsonValue(), **noted)
+
+    def fold(self) -> None:
+        """Rewrite the partitions that hold revisions or revised rows, so that reading is a plain scan again."""
+        base, layout = self.head, self.layout
+        if base.revisions:
+            settled = self._scan(base.folders.keys() - set(base.revisions), self.schema)
+            revised = settled.join(self.revised_keys(), base.key, "left_semi")
+            partitions = self.partitions_of(revised) | {base.folders[name] for name in base.revisions}
+            self._swap(base, partitions, self._write(balanced(self.read(base.version, partitions), layout), layout))
 
     def rewrite(
         self, partitions: Collection[str], arrange: Callable[[DataFrame], DataFrame], **parquet_options: str
@@ -170,19 +221,16 @@ class Table:
 
         ``arrange`` returns rows that are ``labelled`` or ``balanced``. What is appended in the meantime stays.
         """
-        base = self.head
+        while (base := self.head).revisions:
+            self.fold()
         written = self._write(arrange(self.read(base.version, partitions)), self.layout, **parquet_options)
         self._swap(base, partitions, written)
 
-    def adopt_layout(self) -> None:
-        """Rewrite the whole table in the declared layout, for instance by day once its months have grown too large."""
-        base = self.head
-        self._commit(base, folders=self._write(balanced(self.read(base.version), self._layout), self._layout))
-
-    def advance(self, marks: Marks | None) -> None:
-        """Record progress that changed no row."""
-        if marks and not self.reached(marks):
-            self._commit(self.head, marks)
+    def advance(self, marks: Marks | None, schema: StructType) -> None:
+        """Record progress and new columns that changed no row."""
+        schema = evolve_schema(self.schema, schema)
+        if (marks and not self.reached(marks)) or schema.names != self.schema.names:
+            self._commit(self.head, marks, schema=schema.jsonValue())
 
     def drop_history(self) -> list[str]:
         """Make earlier versions unreadable, and remove the superseded folders that this object wrote.
@@ -191,7 +239,7 @@ class Table:
         here: they are for the storage's retention process to delete.
         """
         base = self.head
-        commits = [self._load(version) for version in range(1, base.version + 1)]
+        commits = [self.commit(version) for version in range(1, base.version + 1)]
         superseded = {name for c in commits for name in (*c.folders, *c.changes)} - base.folders.keys()
         if base.oldest_readable < base.version:
             self._commit(base, oldest_readable=base.version + 1)
@@ -205,14 +253,10 @@ class Table:
         leaves = self.folder.names(target + "/*=*" * len(layout))
         return {name: name[len(target) + 1 :] for name in leaves}
 
-    def _scan(self, names: Iterable[str], commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
+    def _scan(self, names: Iterable[str], schema: StructType) -> DataFrame:
         paths = [self.folder.locate(name) for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
-    def _load(self, version: int) -> Commit:
-        return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
-
     def _swap(
         self, base: Commit, partitions: Collection[str], written: dict[str, str], marks: Marks | None = None, **changed
     ) -> None:
@@ -222,7 +266,8 @@ class Table:
         if not outdated <= head.folders.keys() or (marks and head.marks != base.marks):
             raise WriteConflict(f"another job changed {self.name} meanwhile; run this one again")
         kept = {name: part for name, part in head.folders.items() if name not in outdated}
-        self._commit(head, marks, folders=kept | written, **changed)
+        revisions = [name for name in head.revisions if name in kept] + changed.pop("revisions", [])
+        self._commit(head, marks, folders=kept | written, revisions=revisions, **changed)
 
     def _commit(self, base: Commit, marks: Marks | None = None, **changed) -> None:
         commit = replace(
@@ -236,5 +281,9 @@ class Table:
         self._latest = commit
 
 
+def _revision_schema(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(DELETED, "boolean").add(REVISION, "long")
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"

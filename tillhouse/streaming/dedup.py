@@ -20,18 +20,10 @@ from tillhouse.storage.table import Marks
 from tillhouse.streaming.runs import StreamRun
 
 
-def with_sightings(events: DataFrame, memory: str | None = None) -> DataFrame:
-    """The stream's deliveries, plus in each batch a row per id that may be new, with its deliveries ``_so_far``.
-
-    Ids are remembered for ever, or for ``memory`` (such as ``"30 days"``) of ingestion time to bound the state.
-    """
+def with_sightings(events: DataFrame) -> DataFrame:
+    """The stream's deliveries, plus in each batch a row for each of its ids, with all their deliveries ``_so_far``."""
     identified = events.where(F.col("event_id").isNotNull())
-    if memory is None:
-        sightings = identified.groupBy("event_id").agg(F.count("*").alias("_so_far"))
-    else:
-        recent = identified.select("event_id", "ingestion_timestamp").withWatermark("ingestion_timestamp", memory)
-        sightings = recent.dropDuplicatesWithinWatermark(["event_id"]).select("event_id", F.lit(1).alias("_so_far"))
-    return union_all([identified, sightings])
+    return union_all([identified, identified.groupBy("event_id").agg(F.count("*").alias("_so_far"))])
 
 
 def new_events(batch: DataFrame) -> DataFrame:
@@ -45,4 +37,4 @@ def new_events(batch: DataFrame) -> DataFrame:
 
 def each_new_events(events: DataFrame, run: StreamRun, handle: Callable[[DataFrame, Marks], None]) -> StreamingQuery:
     """Call ``handle`` with the new events of each batch of a stream that comes in order of ingestion."""
-    return run.each_batch(with_sightings(events, run.memory), lambda batch, marks: handle(new_events(batch), marks))
+    return run.each_batch(with_sightings(events), lambda batch, marks: handle(new_events(batch), marks))

@@ -1,12 +1,12 @@
 """Streaming jobs on the click stream.
 
 Events arrive days late and senders repeat them days later, so no job here drops rows behind a watermark.
-Aggregates live in tables partitioned by day, where a late event rewrites only its own day.
+Aggregates live in tables partitioned by day, where an event, however late, revises only its own windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tillhouse.identity.graph import MASTER, assign_masters
 from tillhouse.ingest.payloads import event_messages
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.offsets import is_late
-from tillhouse.storage.merge import accumulate
+from tillhouse.storage.merge import accumulate, merge
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
 from tillhouse.streaming.dedup import each_new_events
@@ -34,14 +34,25 @@ PUBLISHED_PAYLOAD = """
     source_partition int, source_offset bigint"""
 
 
-def land_events(messages: DataFrame, bronze: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
-    """Append each message of the events topic exactly once: to Bronze or, if unreadable, to the quarantine."""
+def land_events(
+    messages: DataFrame,
+    bronze: Table,
+    quarantine: Table,
+    run: StreamRun,
+    admit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    broker_time: bool = False,
+) -> StreamingQuery:
+    """Append each message of the events topic exactly once: to Bronze, through ``admit``, or to the quarantine.
+
+    An event is ingested now or, with ``broker_time``, when it reached the broker, which suits a backfill.
+    """
+    ingested = F.col("broker_timestamp") if broker_time else F.current_timestamp()
 
     def land(batch: DataFrame, marks: Marks) -> None:
         readable = F.col("event").isNotNull()
-        kept = {"payload": F.when(~readable, F.col("payload")), "ingestion_timestamp": F.current_timestamp()}
+        kept = {"payload": F.when(~readable, F.col("payload")), "ingestion_timestamp": ingested}
         parsed = materialize(event_messages(batch).withColumns(kept).select(*PLACE, "event", *kept))
-        bronze.append(parsed.where(readable).select("event.*", *PLACE, "ingestion_timestamp"), marks)
+        bronze.append(admit(parsed.where(readable).select("event.*", *PLACE, "ingestion_timestamp")), marks)
         quarantine.append(parsed.where(~readable).drop("event"), marks)
 
     return run.each_batch(messages, land)
@@ -69,15 +80,14 @@ def alert_on_velocity(
 ) -> StreamingQuery:
     """Keep an alert for each user and sliding ten-minute window with at least ``threshold`` events.
 
-    ``counts`` holds all windows, since late events can still push one over. It has the same layout as ``alerts``.
+    ``counts`` holds all windows, since late events can still push one over.
     """
-    if counts.layout != alerts.layout:
-        raise ValueError(f"{counts.name} and {alerts.name} must be partitioned alike")
+    key = ["user_id", "window_start", "window_end"]
 
     def add(batch: DataFrame, marks: Marks) -> None:
         partials = (
             _windowed(batch.where(F.col("user_id").isNotNull()), ALERT_WINDOW, ALERT_SLIDE)
-            .groupBy("user_id", "window_start", "window_end")
+            .groupBy(key)
             .agg(
                 F.count("*").alias("event_count"),
                 F.min("event_timestamp").alias("first_event_at"),
@@ -85,8 +95,8 @@ def alert_on_velocity(
             )
         )
         totals = {"event_count": F.sum, "first_event_at": F.min, "last_event_at": F.max}
-        days = accumulate(counts, partials, totals, marks)
-        alerts.replace(counts.read(partitions=days).where(F.col("event_count") >= threshold), days, marks)
+        touched = accumulate(counts, partials, totals, marks)
+        merge(alerts, touched.where(F.col("event_count") >= threshold), key, marks=marks, keys_stay_put=True)
 
     return each_new_events(events.drop("event_type", "metadata"), run, add)
 

@@ -56,7 +56,7 @@ class BurstWatch:
 
     def start(self, extracts: DataFrame, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Watch both streams, which come in order of arrival."""
-        sightings = with_sightings(events.drop("metadata", "event_type"), run.memory)
+        sightings = with_sightings(events.drop("metadata", "event_type"))
         extracts = extracts.select(*FLAGGED_ORDER, "extracted_at")
         return run.each_joint_batch({"extracts": extracts, "events": sightings}, self._update)
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.operators.evolution import union_all
+from tillhouse.session import apply_stream_defaults
 from tillhouse.storage.folder import Folder
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import intermediates, materialize
 from tillhouse.storage.table import Marks
 
 
@@ -21,13 +22,11 @@ from tillhouse.storage.table import Marks
 class StreamRun:
     """Where a job keeps its progress, and how often it runs a micro-batch.
 
-    Without an ``interval`` the job processes what has arrived and then stops. Jobs that drop resent events remember
-    ids for ever or, to bound their state, for ``memory`` (such as ``"30 days"``) of ingestion time.
+    Without an ``interval`` the job processes what has arrived and then stops.
     """
 
     checkpoint: str
     interval: str | None = "5 minutes"
-    memory: str | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
@@ -36,6 +35,7 @@ class StreamRun:
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, Marks], None]) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and the marks by which a table recognises its replay."""
         spark = stream.sparkSession
+        apply_stream_defaults(spark)
         view = f"batch_{uuid4().hex}"
 
         def deliver(batch: DataFrame, batch_no: int) -> None:
@@ -44,7 +44,8 @@ class StreamRun:
             # A stateful stream's own session has adaptive execution off; the caller's can split hot keys.
             batch.createOrReplaceGlobalTempView(view)
             try:
-                handle(spark.table(f"global_temp.{view}"), {f"stream {query_id}": batch_no})
+                with intermediates():
+                    handle(spark.table(f"global_temp.{view}"), {f"stream {query_id}": batch_no})
             finally:
                 spark.catalog.dropGlobalTempView(view)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,21 @@ from pyspark.sql.types import StructType
 
 from tillhouse.cleanse.orders import latest_orders
 from tillhouse.functions.numbers import or_zero
-from tillhouse.inventory.shrinkage import store_sales
+from tillhouse.functions.times import utc_date
 from tillhouse.inventory.stock import SHELF, valid_counts
-from tillhouse.maintenance.orders import current_items, upsert_orders
-from tillhouse.operators.joins import among, key_set, lookup
+from tillhouse.maintenance.orders import current_items, orders_with_changed_items, upsert_orders
+from tillhouse.operators.evolution import union_all
+from tillhouse.operators.joins import among, broadcast_if_small, key_set, lookup
 from tillhouse.operators.ranking import latest_by_key
 from tillhouse.storage.merge import merge
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_and_measure
 from tillhouse.storage.table import Marks, Table
 from tillhouse.streaming.runs import StreamRun
 
 COUNT_ORDER = ("snapshot_time", "received_at", "stock_qty")
 ORDER_STATE = ("order_id", "store_id", "created_at", "extracted_at")
+SALE = ("order_id", *SHELF, "created_at")
+SALES = "order_id bigint, store_id string, product_id string, created_at timestamp, sold bigint"
 LEVELS = """
     store_id string, product_id string, snapshot_time timestamp, stock_qty int, sold_since bigint,
     estimated_qty bigint, received_at timestamp"""
@@ -30,46 +34,64 @@ LEVELS = """
 
 @dataclass(frozen=True)
 class StockWatch:
-    """Keeps ``levels`` current. ``orders`` remembers each order's state, so a correction moves its sales.
+    """Keeps ``levels`` current by applying what each batch changes.
 
-    ``items`` is the Bronze table of order items, as it stands at each batch.
+    ``orders`` remembers each order's state, and ``items`` is the Bronze table of their items. ``sales`` is a ledger,
+    partitioned by time, in which a correction books the difference to what its order had sold.
     """
 
     levels: Table
     orders: Table
+    sales: Table
     items: Table
 
     def start(self, snapshots: DataFrame, extracts: DataFrame, run: StreamRun) -> StreamingQuery:
         """Watch a stream of stock counts and a stream of order extracts, both in any order."""
         extracts = extracts.select(*ORDER_STATE)
         self.levels.create(StructType.fromDDL(LEVELS))
+        self.sales.create(StructType.fromDDL(SALES))
         self.orders.create(extracts.schema)
         return run.each_joint_batch({"snapshots": snapshots, "extracts": extracts}, self._update)
 
     def _update(self, batch: dict[str, DataFrame], marks: Marks) -> None:
-        # Levels are committed first: until the orders follow, a replay still finds their earlier states.
-        if not self.levels.reached(marks):
-            merge(self.levels, self._changed_levels(batch["snapshots"], batch["extracts"]), SHELF, marks=marks)
+        if not self.sales.reached(marks):
+            self.sales.append(self._bookings(batch["extracts"]), {**marks, self.items.name: self.items.head.version})
         upsert_orders(self.orders, batch["extracts"], marks)
+        if not self.levels.reached(marks):
+            booked = self.sales.changes_since(self.levels.head.marks.get(self.sales.name, 0))
+            levels = self._changed_levels(batch["snapshots"], booked)
+            merge(self.levels, levels, SHELF, marks={**marks, self.sales.name: self.sales.head.version})
 
-    def _changed_levels(self, snapshots: DataFrame, extracts: DataFrame) -> DataFrame:
-        """The level of every shelf that was counted in the batch, or that one of its orders sells or sold from."""
-        stored, order_ids = self.orders.read(), key_set(extracts, "order_id")
-        states = materialize(among(stored, order_ids).unionByName(latest_orders(extracts)))
-        counts = valid_counts(snapshots).select(*SHELF, *COUNT_ORDER)
-        sold_from = current_items(self.items, order_ids).join(states, "order_id").select(*SHELF)
-        known = among(self.levels.read(), sold_from.union(snapshots.select(*SHELF)).distinct()).select(counts.columns)
-        latest = materialize(latest_by_key(known.union(counts), SHELF, COUNT_ORDER))
+    def _bookings(self, extracts: DataFrame) -> DataFrame:
+        """What the ledger lacks for the orders of the batch, and for those whose items have changed."""
+        touched, items_seen = extracts.select("order_id"), self.sales.head.marks.get(self.items.name)
+        if items_seen and items_seen < self.items.head.version:
+            touched = touched.union(orders_with_changed_items(self.items, items_seen))
+        order_ids = key_set(touched, "order_id")
+        states = latest_orders(among(self.orders.read(), order_ids).unionByName(extracts))
+        lines = lookup(among(current_items(self.items), order_ids), states, "order_id", "inner")
+        reversals = among(self.sales.read(), order_ids).select(*SALE, (-F.col("sold")).alias("sold"))
+        both = reversals.union(lines.select(*SALE, "quantity").dropna())
+        return both.groupBy(*SALE).agg(F.sum("sold").alias("sold")).where("sold != 0")
 
-        oldest_count = latest.agg(F.min(F.unix_micros("snapshot_time"))).first()[0]
-        recent = stored.where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest_count).cast("bigint")))
-        orders = recent.join(order_ids, "order_id", "left_anti").unionByName(latest_orders(states))
-        since = (
-            lookup(store_sales(orders, current_items(self.items)), latest, SHELF, "inner")
-            .where(F.col("created_at") >= F.col("snapshot_time"))
-            .groupBy(*SHELF)
-            .agg(F.sum("sold").alias("sold_since"))
+    def _changed_levels(self, snapshots: DataFrame, booked: DataFrame) -> DataFrame:
+        """The level of each shelf with new bookings. Only one with a new count looks back, as far as that count."""
+        counts = valid_counts(snapshots).select(*SHELF, *COUNT_ORDER)
+        known = among(self.levels.read(), key_set(booked.select(*SHELF).union(snapshots.select(*SHELF)), *SHELF))
+        recounted = F.col("sold_since").isNull()
+        latest, (first_day,) = materialize_and_measure(
+            latest_by_key(union_all([known, counts]), SHELF, [*COUNT_ORDER, "sold_since"]),
+            utc_date(F.min(F.when(recounted, F.col("snapshot_time")))).cast("string"),
         )
-        sold = or_zero("sold_since")
-        estimate = {"sold_since": sold, "estimated_qty": F.col("stock_qty") - sold}
-        return latest.join(since, list(SHELF), "left").withColumns(estimate)
+
+        def since_count(sales: DataFrame, shelves: DataFrame) -> DataFrame:
+            counted = lookup(sales, broadcast_if_small(shelves.select(*SHELF, "snapshot_time")), SHELF, "inner")
+            return counted.where(F.col("created_at") >= F.col("snapshot_time"))
+
+        sales = since_count(booked, latest.where(~recounted))
+        if first_day is not None:
+            history = self.sales.read_days(date.fromisoformat(first_day))
+            sales = sales.unionByName(since_count(history, latest.where(recounted)))
+        sold = or_zero("sold_since") + or_zero("sold")
+        totals = latest.join(sales.groupBy(*SHELF).agg(F.sum("sold").alias("sold")), list(SHELF), "left")
+        return totals.withColumns({"sold_since": sold, "estimated_qty": F.col("stock_qty") - sold}).drop("sold")

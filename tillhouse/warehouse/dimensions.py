@@ -53,7 +53,7 @@ def load_users(
         masters = stored.select(MASTER).distinct()
     keyed = assign_keys(versions, VERSION_KEY, "user_key", stored).withColumn("last_updated", F.current_timestamp())
     changed = when_changed(versions.columns)
-    merge(dimension, keyed, VERSION_KEY, update=changed, scope=masters, marks=marks, log_keys=True)
+    merge(dimension, keyed, VERSION_KEY, update=changed, scope=masters, marks=marks)
 
 
 def load_products(dimension: Table, products: DataFrame, marks: Marks | None = None) -> None:
@@ -68,7 +68,7 @@ def load_stores(dimension: Table, stores: DataFrame, marks: Marks | None = None)
 
 def _load_type_1(dimension: Table, current: DataFrame, natural: str, key: str, marks: Marks | None) -> None:
     keyed = assign_keys(current.drop("updated_at"), [natural], key, dimension.read() if dimension.exists else None)
-    merge(dimension, keyed, [natural], marks=marks, log_keys=True)
+    merge(dimension, keyed, [natural], marks=marks)
 
 
 def date_dimension(orders: DataFrame) -> DataFrame:

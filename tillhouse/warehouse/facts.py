@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleanse.orders import LINE_KEY
+from tillhouse.cleanse.orders import LINE_COLUMNS, LINE_KEY
+from tillhouse.functions.rows import quoted
 from tillhouse.functions.times import date_key, utc_date
 from tillhouse.identity.graph import MASTER, assign_masters
 from tillhouse.operators.history import lookup_as_of
@@ -21,7 +22,7 @@ EVENT_FACT_COLUMNS = ("event_id", MASTER, "event_timestamp", "event_type", "prod
 def order_facts(lines: DataFrame, users: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """A fact per order line, pointing to the customer as they were at the time of the order.
 
-    A line without a matching dimension row stays, with ``UNKNOWN_KEY``.
+    A line without a matching dimension row stays, with ``UNKNOWN_KEY``. Columns that the lines have adopted carry over.
     """
     keyed = lookup_as_of(lines.drop("raw_payload"), "order_timestamp", users, [MASTER], ["user_key"])
     keyed = lookup(keyed, products.select("product_id", "product_key"), "product_id")
@@ -34,6 +35,7 @@ def order_facts(lines: DataFrame, users: DataFrame, products: DataFrame, stores:
         "total_amount",
         "quantity",
         "source_channel",
+        *(quoted(name) for name in lines.columns if name not in LINE_COLUMNS),
     )
 
 
