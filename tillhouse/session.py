@@ -62,19 +62,19 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     if local_cores is None:
-        _set_if_unset(spark, CLUSTER_DEFAULTS | _sized_defaults(max(CLUSTER_CORES, _cores(spark))))
+        set_if_unset(spark, CLUSTER_DEFAULTS | _sized_defaults(max(CLUSTER_CORES, _cores(spark))))
     apply_runtime_defaults(spark)
     return spark
 
 
 def apply_runtime_defaults(spark: SparkSession) -> None:
     """Give a session the ``RUNTIME_DEFAULTS`` and those that follow from its number of cores."""
-    _set_if_unset(spark, RUNTIME_DEFAULTS | _sized_defaults(_cores(spark)))
+    set_if_unset(spark, RUNTIME_DEFAULTS | _sized_defaults(_cores(spark)))
 
 
 def apply_stream_defaults(spark: SparkSession) -> None:
     """Give the session of a stream that is about to start the ``STREAM_DEFAULTS``."""
-    _set_if_unset(spark, STREAM_DEFAULTS)
+    set_if_unset(spark, STREAM_DEFAULTS)
 
 
 def _sized_defaults(cores: int) -> dict[str, str]:
@@ -95,7 +95,8 @@ def _cores(spark: SparkSession) -> int:
     return max(CLUSTER_CORES if may_grow else FEWEST_CORES, spark.sparkContext.defaultParallelism)
 
 
-def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+def set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give a session those of some settings that its owner has not chosen, unless tuning is turned off."""
     if spark.conf.get(TUNING_SETTING, "true").lower() == "false":
         return
     for name, value in defaults.items():
