@@ -66,6 +66,10 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     ]
 
 
+def test_a_long_text_may_be_full_of_phrases(spark):
+    assert rows_of(license_report(documents(spark, [(1, "so CC BY " * 100_000)])), "n_base") == [(100_000,)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert license_report(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="must have a word"):

@@ -38,15 +38,17 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     # Short runs of common words would flood the vote, so only templates that have no longer ones use them.
     sizes = [GRAM_WORDS if length >= GRAM_WORDS else min(lengths) for length in lengths]
     texts = keyed_texts(docs).select("key", _words("text").alias("words"))
-    grams = _grams(texts.withColumn("size", F.explode(F.lit(sorted(set(sizes))))), max(sizes))
-    votes = grams.join(F.broadcast(_template_grams(docs.sparkSession, templates, sizes)), "hash")
+    passes = F.array(*(F.struct("key", F.lit(size).alias("size")) for size in sorted(set(sizes))))
+    grams = _grams(texts.select("words", F.inline(passes)), max(sizes))
+    matches = grams.join(F.broadcast(_template_grams(docs.sparkSession, templates, sizes)), "hash")
+    # The words are compared at once, or every vote would carry its whole text into the aggregation.
+    votes = matches.where(F.slice("words", F.col("position") + 1, F.size("gram")) == F.col("gram"))
 
     alignment = ["key", "template", "label", "least_score", "template_words", "size"]
-    agrees = F.slice("words", F.col("position") + 1, F.col("size")) == F.col("gram")
     diagonals = votes.groupBy(*alignment, (F.col("position") - F.col("template_position")).alias("diagonal")).agg(
-        F.collect_set(F.when(agrees, F.col("template_position"))).alias("matched")
+        F.collect_set("template_position").alias("matched")
     )
-    spans = _merge_neighbours(diagonals.where(F.size("matched") > 0), alignment)
+    spans = _merge_neighbours(diagonals, alignment)
     runs = F.transform("matched", lambda first: F.sequence(first, first + F.col("size") - 1))
     score = F.size(F.array_distinct(F.flatten(runs))) / F.greatest("template_words", "n_words")
     scored = spans.withColumns({"votes": F.size("matched"), "score": score}).where("score >= least_score")
