@@ -24,10 +24,9 @@ def test_a_funnel_step_counts_from_the_same_instant_to_exactly_a_week_after_the_
     events = [(name, "view", NOON) for name in carted_and_ordered]
     events += [(name, "add_to_cart", carted) for name, (carted, _) in carted_and_ordered.items()]
     orders = [(name, ordered, name, "web") for name, (_, ordered) in carted_and_ordered.items()]
-    reached = funnel(
-        frame(spark, "master_user_id string, event_type string, event_timestamp timestamp", events),
-        frame(spark, "master_user_id string, order_timestamp timestamp, order_id string, source_channel string", orders),
-    )
+    event_columns = "master_user_id string, event_type string, event_timestamp timestamp"
+    order_columns = "master_user_id string, order_timestamp timestamp, order_id string, source_channel string"
+    reached = funnel(frame(spark, event_columns, events), frame(spark, order_columns, orders))
     assert rows_of(reached, "master_user_id", "steps_reached") == list(zip(carted_and_ordered, [3, 1, 3, 2, 2]))
 
 
@@ -51,8 +50,9 @@ def test_a_sale_at_the_instant_of_a_count_belongs_to_the_next_interval(spark):
 
 def test_an_address_is_new_at_its_first_use_after_the_customers_first_order(spark):
     shipped = [(0, "Home"), (0, "Office"), (1, "HOME"), (2, "Beach"), (2, "beach"), (3, "Beach"), (4, None)]
-    columns = "order_id int, master_user_id string, order_timestamp timestamp, total_amount int, shipping_address string"
-    orders = frame(spark, columns, [(no, "m", NOON + day * DAY, 5, address) for no, (day, address) in enumerate(shipped)])
+    columns = "order_id int, master_user_id string, order_timestamp timestamp, shipping_address string"
+    rows = [(number, "m", NOON + day * DAY, address, 5) for number, (day, address) in enumerate(shipped)]
+    orders = frame(spark, f"{columns}, total_amount int", rows)
     features = with_order_features(orders, frame(spark, "master_user_id string, created_date timestamp", []))
     assert rows_of(features.where("is_new_shipping_address"), "order_id") == [(3,), (4,)]
     assert [row[1] for row in rows_of(features, "order_id", "order_frequency_last_24h")] == [2, 2, 3, 3, 3, 3, 2]

@@ -48,8 +48,17 @@ def test_scans_read_only_the_columns_that_a_report_needs(spark, small_dir, plan_
         "top_products_by_category",
     ],
 )
-def test_joins_have_keys_and_no_row_passes_through_python(spark, small_dir, plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(find_queries()[name](spark, small_dir)))
+def test_joins_have_keys_and_no_row_passes_through_python(spark, small_dir, plan_of, monkeypatch, name):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def note_and_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", note_and_checkpoint)
+    plans.append(plan_of(find_queries()[name](spark, small_dir)))
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", "".join(plans))
 
 
 def test_defaults_fill_in_only_what_the_sessions_owner_left_unset(spark):
