@@ -6,20 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small
+from tillhouse.session import set_if_unset
 from tillhouse.storage.scratch import materialize, materialize_and_measure, scratch_folder
 
 KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
 KEY_BYTES = 48
 
+# Spark's usual batches are meant for short rows. Of documents they hold tens of megabytes, several times over per task.
+TEXT_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and a ``text`` that is never null."""
+    """``doc_id`` and a ``text`` that is never null. The session gets those ``TEXT_DEFAULTS`` that it has not set."""
+    set_if_unset(docs.sparkSession, TEXT_DEFAULTS)
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), _text(docs).alias("text"))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The ``document_key`` as ``key``, and a ``text`` that is never null."""
-    return docs.select(document_key(docs).alias("key"), _text(docs).alias("text"))
+    """Like ``texts_of``, with the ``document_key`` as ``key`` in place of the id."""
+    texts = texts_of(docs)
+    return texts.select(document_key(texts).alias("key"), "text")
 
 
 def document_key(docs: DataFrame) -> Column:

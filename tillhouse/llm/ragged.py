@@ -21,7 +21,9 @@ def chunks(
         firsts = np.flatnonzero(changes(starts // size))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
-        pa.default_memory_pool().release_unused()
+    # A worker outlives its task. Releasing the system's pool also returns what numpy and the tokenizer have freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -32,7 +32,9 @@ THRESHOLD = 0.5
 # have once in a while still stands out at the higher levels.
 LEVELS = ((1, 0.001), (2, 0.005), (3, 0.01))
 # A chunk of examples grows into some twenty n-grams per word.
-EXAMPLE_CHUNK_BYTES = 2**19
+EXAMPLE_CHUNK_BYTES = 2**18
+# A task adds up the n-grams of its examples whenever it holds so many.
+TALLY_SIZE = 2**22
 
 
 @dataclass(frozen=True)
@@ -122,9 +124,15 @@ def _gram_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _telling_grams(examples: DataFrame, n_clean: int, n_toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that toxic examples have more of, and the evidence for it: G statistics summed over ``LEVELS``."""
+    shape = (2**GRAM_BITS, len(LEVELS), 2)
+
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        cells, n_texts = np.unique(np.concatenate(held), return_counts=True)
+        gram, level, label = np.unravel_index(cells, shape)
+        return pa.record_batch({"gram": gram, "level": level, "clean": n_texts * (1 - label), "toxic": n_texts * label})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2, len(LEVELS), 2**GRAM_BITS), np.int32)
+        held = []
         for chunk in chunks(batches, size=EXAMPLE_CHUNK_BYTES):
             words = plain_words(chunk["text"])
             texts, grams, counts = _gram_counts(words)
@@ -132,12 +140,14 @@ def _telling_grams(examples: DataFrame, n_clean: int, n_toxic: int, most: int) -
             labels = chunk["toxic"].cast(pa.int8()).to_numpy()[texts]
             for level, (least_count, least_share) in enumerate(LEVELS):
                 reached = (counts >= least_count) & (shares >= least_share)
-                np.add.at(holders, (labels[reached], level, grams[reached]), np.int32(1))
-        levels, grams = np.nonzero(holders.any(0))
-        clean, toxic = (of_label[levels, grams] for of_label in holders)
-        yield pa.record_batch({"gram": grams, "level": levels, "clean": clean, "toxic": toxic})
-
-    counts = examples.mapInArrow(count, "gram long, level long, clean int, toxic int").groupBy("gram", "level")
+                held.append(np.ravel_multi_index((grams[reached], level, labels[reached]), shape).astype(np.int32))
+            if sum(map(len, held)) > TALLY_SIZE:
+                yield tally(held)
+                held = []
+        if held:
+            yield tally(held)
+
+    counts = examples.mapInArrow(count, "gram long, level long, clean long, toxic long").groupBy("gram", "level")
     clean, toxic = F.sum("clean"), F.sum("toxic")
     apart = _log_likelihood(clean, n_clean) + _log_likelihood(toxic, n_toxic)
     statistic = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
