@@ -8,6 +8,7 @@ place, only one root from each set of edges that was joined.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,13 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are numbers or text. A node whose only edges lead to itself or to null has no row.
     """
-    passes, edges_left = [], True
-    while edges_left:
+    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    passes, edges = [], _undirected(edges).distinct()
+    while True:
         in_order = F.sort_array(F.collect_set(F.struct(F.xxhash64("root"), "root")))
         roots = _stars(edges).groupBy("node").agg(in_order["root"].alias("roots"))
-        roots, (edges_left,) = materialize_and_measure(roots, F.bool_or(F.size("roots") > 1))
+        roots, (edges_left,) = materialize_and_measure(roots, F.sum(F.size("roots") - 1))
         passes.append(roots.select("node", F.col("roots")[0].alias("root")))
-        edges = roots.select(F.col("roots")[0].alias("a"), F.explode("roots").alias("b"))
+        if not edges_left:
+            break
+        edges = _undirected(roots.select(F.col("roots")[0].alias("a"), F.explode("roots").alias("b")))
+        # Full partitions contract far more than sparse ones, so their number shrinks with the graph.
+        edges = edges.repartition(min(math.ceil(edges_left / EDGES_IN_MEMORY.of(edges)), most_partitions))
 
     labels = passes.pop()
     while passes:
@@ -56,6 +62,11 @@ def relabel_edges(edges: DataFrame, mapping: DataFrame, old: str, new: str) -> D
     return edges
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _expand(merged: DataFrame, labels: DataFrame) -> DataFrame:
     """Hand the roots of a contracted graph back to the nodes that were merged into it."""
     labelled = lookup(merged, labels.toDF("root", "final"), "root")
@@ -89,7 +100,6 @@ def _stars(edges: DataFrame) -> DataFrame:
         if held:
             yield join(pa.Table.from_batches(held))
 
-    proper = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    hashed = proper.distinct().withColumns({f"hash_{end}": F.xxhash64(end) for end in "ab"})
-    node_type = proper.schema["a"].dataType.simpleString()
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end) for end in "ab"})
+    node_type = edges.schema["a"].dataType.simpleString()
     return hashed.mapInArrow(combine, f"node {node_type}, root {node_type}")
