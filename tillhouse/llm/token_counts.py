@@ -17,7 +17,7 @@ from tillhouse.llm.tokenizing import tokenize
 from tillhouse.storage.scratch import materialize
 
 # Suffix sums run within bands of 2 ** BAND_BITS lengths, and only the bands' totals meet in one task.
-BAND_BITS = 12
+BAND_BITS = 8
 
 
 def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
