@@ -1,9 +1,9 @@
 """Connected components by repeated contraction, the same at every size.
 
-Each partition joins its own edges into stars, whose roots are the nodes with the smallest hash. A node that lies in
-several stars links their roots, and those links are the smaller graph of the next pass, until no edge is left. The
-random order of the roots shrinks long chains by a constant factor per pass. A hub never gathers its neighbours in one
-place, only one root from each set of edges that was joined.
+Each partition joins its own edges into stars. A node that lies in several stars links their roots, and those links are
+the smaller graph of the next pass, until no edge is left. Later passes choose their roots at random, which shrinks long
+chains by a constant factor each time. A hub never gathers its neighbours in one place, only one root from each set of
+edges that was joined.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes, edges = [], _undirected(edges).distinct()
     while True:
         in_order = F.sort_array(F.collect_set(F.struct(F.xxhash64("root"), "root")))
-        roots = _stars(edges).groupBy("node").agg(in_order["root"].alias("roots"))
+        roots = _stars(edges, shuffled=bool(passes)).groupBy("node").agg(in_order["root"].alias("roots"))
         roots, (edges_left,) = materialize_and_measure(roots, F.sum(F.size("roots") - 1))
         passes.append(roots.select("node", F.col("roots")[0].alias("root")))
         if not edges_left:
@@ -41,6 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.repartition(min(math.ceil(edges_left / EDGES_IN_MEMORY.of(edges)), most_partitions))
 
     labels = passes.pop()
+    if not passes:
+        return labels.toDF("node", "component")
     while passes:
         labels = _expand(passes.pop(), labels)
     smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
@@ -73,8 +75,11 @@ def _expand(merged: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(labelled.select("node", F.coalesce("final", "root").alias("root")))
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Union-find within each partition: every ``node`` with the ``root`` of each star that it lies in."""
+def _stars(edges: DataFrame, shuffled: bool) -> DataFrame:
+    """Union-find within each partition: every ``node`` with the ``root`` of each star that it lies in.
+
+    A root is the smallest node of its star or, if ``shuffled``, the one with the smallest hash.
+    """
     most = EDGES_IN_MEMORY.of(edges)
 
     # Defined here so that they are shipped by value and executors need not have this package installed.
@@ -100,6 +105,6 @@ def _stars(edges: DataFrame) -> DataFrame:
         if held:
             yield join(pa.Table.from_batches(held))
 
-    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end) for end in "ab"})
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end) if shuffled else F.lit(0) for end in "ab"})
     node_type = edges.schema["a"].dataType.simpleString()
     return hashed.mapInArrow(combine, f"node {node_type}, root {node_type}")
