@@ -19,7 +19,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import micros
 from tillhouse.limits import HOT_KEY_ROWS
 from tillhouse.operators.evolution import union_all
-from tillhouse.operators.joins import key_set, lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.storage.scratch import materialize, materialize_and_measure
 
 # Cuts fall between ticks of 2 ** TICK_BITS microseconds. A year has about as many ticks as a tick has instants.
@@ -40,8 +40,9 @@ class Timeline:
     def of(cls, keys: Sequence[str], *frames: DataFrame) -> Timeline:
         """Find the hot keys of the frames in one counting pass over their key columns."""
         hashes = union_all(rows.select(F.xxhash64(*keys).alias("_hot_hash")) for rows in frames)
-        hot = hashes.groupBy("_hot_hash").count().where(F.col("count") > HOT_KEY_ROWS.of(hashes))
-        return cls(tuple(keys), key_set(hot, "_hot_hash") if hot.count() else None)
+        counted = hashes.groupBy("_hot_hash").count()
+        hot = materialize(counted.where(F.col("count") > HOT_KEY_ROWS.of(hashes)).select("_hot_hash"))
+        return cls(tuple(keys), None if hot.isEmpty() else broadcast_if_small(hot))
 
     def running(self, rows: DataFrame, time: str, totals: Totals) -> DataFrame:
         """Replace each column of ``totals`` by its total over the key's rows up to and including ``time``."""
