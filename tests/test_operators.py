@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tests.brute_force import edit_distance, smallest_reachable, trigram_similarity
 from tests.building import frame
 from tests.comparing import rows_of
+from tillhouse.limits import BROADCAST_BYTES, EDGES_IN_MEMORY
 from tillhouse.operators.blocking import pairs_within
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.edit_join import within_edits
@@ -38,6 +39,20 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(any_scale):
     assert rows_of(labels) == sorted(smallest_reachable(edges).items())
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(2**20, True), (100, False)])
+def test_labels_of_later_passes_are_broadcast_only_within_the_limit(spark, capsys, limit, broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    session.conf.set(EDGES_IN_MEMORY.name, 30)
+    session.conf.set(BROADCAST_BYTES.name, limit)
+    nodes = [f"node {number}" for number in random.Random(1).sample(range(1000), 80)]
+    edges = [*pairwise(nodes[:40]), *pairwise(nodes[40:])]
+    labels = connected_components(frame(session, "a string, b string", edges))
+    labels.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert rows_of(labels) == sorted(smallest_reachable(edges).items())
+
+
 def test_edit_join_finds_every_pair_wherever_the_edits_stand(any_scale):
     words = ["", "ab", "tea", "aaaaaaaa", "red kettle", "red kettle deluxe 2000"]
     left, right = misspellings(words, 80, seed=1), misspellings(words, 80, seed=2)

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.limits import EDGES_IN_MEMORY
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from tillhouse.storage.scratch import materialize, materialize_and_measure
 
 
@@ -28,25 +29,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are numbers or text. A node whose only edges lead to itself or to null has no row.
     """
     most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Whatever label a pass's node ends up with is another of its nodes.
+    label_bytes = F.count("*") * (2 * or_zero(F.max(F.octet_length(F.col("node").cast("string")))) + ROW_OVERHEAD_BYTES)
     passes, edges = [], _undirected(edges).distinct()
     while True:
         in_order = F.sort_array(F.collect_set(F.struct(F.xxhash64("root"), "root")))
         roots = _stars(edges, shuffled=bool(passes)).groupBy("node").agg(in_order["root"].alias("roots"))
-        roots, (edges_left,) = materialize_and_measure(roots, F.sum(F.size("roots") - 1))
-        passes.append(roots.select("node", F.col("roots")[0].alias("root")))
+        roots, (edges_left, size) = materialize_and_measure(roots, F.sum(F.size("roots") - 1), label_bytes)
+        passes.append((roots.select("node", F.col("roots")[0].alias("root")), size))
         if not edges_left:
             break
         edges = _undirected(roots.select(F.col("roots")[0].alias("a"), F.explode("roots").alias("b")))
         # Full partitions contract far more than sparse ones, so their number shrinks with the graph.
         edges = edges.repartition(min(math.ceil(edges_left / EDGES_IN_MEMORY.of(edges)), most_partitions))
 
-    labels = passes.pop()
-    if not passes:
-        return labels.toDF("node", "component")
-    while passes:
-        labels = _expand(passes.pop(), labels)
-    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
-    return lookup(labels, smallest, "root").select("node", "component")
+    # The first roots are the smallest nodes of their stars, so the smallest of a component is among them.
+    (labels, _), *later = passes
+    return (_expand(labels, _smallest_nodes(later)) if later else labels).toDF("node", "component")
 
 
 def star_edges(rows: DataFrame, shared: Sequence[str], node: str) -> DataFrame:
@@ -69,10 +68,19 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
+def _smallest_nodes(passes: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Each node of the first of some passes with the smallest one that they join it to."""
+    labels, size = passes[-1]
+    for merged, merged_size in reversed(passes[:-1]):
+        labels, size = materialize(_expand(merged, broadcast_if_small(labels, size))), merged_size
+    smallest = broadcast_if_small(labels.groupBy("root").agg(F.min("node").alias("smallest")), size)
+    return broadcast_if_small(lookup(labels, smallest, "root").select("node", "smallest"), size)
+
+
 def _expand(merged: DataFrame, labels: DataFrame) -> DataFrame:
     """Hand the roots of a contracted graph back to the nodes that were merged into it."""
     labelled = lookup(merged, labels.toDF("root", "final"), "root")
-    return materialize(labelled.select("node", F.coalesce("final", "root").alias("root")))
+    return labelled.select("node", F.coalesce("final", "root").alias("root"))
 
 
 def _stars(edges: DataFrame, shuffled: bool) -> DataFrame:
