@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tillhouse.storage.scratch import materialize, materialize_and_measure, scra
 
 KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
 KEY_BYTES = 48
+# The low bits of ``monotonically_increasing_id``, which count the rows of one partition.
+ROW_NUMBER_BITS = 33
 
 # Spark's usual batches are meant for short rows. Of documents they hold tens of megabytes, several times over per task.
 TEXT_DEFAULTS = {
@@ -19,6 +23,18 @@ TEXT_DEFAULTS = {
 }
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Stored documents, dealt out over all cores if their files would leave more than half of them idle.
+
+    Spark cannot split a Parquet row group or a gzip file, and the operators spend far more on a text than a shuffle
+    does. Finding out reads no column, and stops as soon as enough partitions have shown a row.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    enough = math.ceil(cores / 2)
+    numbers = docs.select((F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS).alias("number"))
+    return docs if len(numbers.where("number = 0").take(enough)) == enough else docs.repartition(cores)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null. The session gets those ``TEXT_DEFAULTS`` that it has not set."""
     set_if_unset(docs.sparkSession, TEXT_DEFAULTS)

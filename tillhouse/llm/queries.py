@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import benchmark_overlaps
+from tillhouse.llm.documents import spread
 from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.language_id import identify_languages, train_languages
 from tillhouse.llm.licenses import license_report
@@ -24,8 +25,9 @@ PACKED_END_ID, STORED_END_ID = 1, 2
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the corpus's tables, with whatever columns it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of the corpus's tables, with whatever columns it has. The documents are ``spread`` over the cores."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    return spread(rows) if name == "documents" else rows
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
