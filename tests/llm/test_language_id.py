@@ -9,6 +9,7 @@ import pytest
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import documents
+from tillhouse.llm import language_id
 from tillhouse.llm.language_id import identify_languages, train_languages, viterbi
 from tillhouse.llm.ragged import bounds_of
 
@@ -77,3 +78,12 @@ def test_viterbi_finds_the_best_path_of_every_text(penalty):
         paths = np.array([labels[first:end], *product(range(3), repeat=end - first)], int)
         totals = scores[codes[first:end], paths].sum(1) - penalty * (np.diff(paths) != 0).sum(1)
         assert totals[0] == pytest.approx(totals.max())
+
+
+@pytest.mark.parametrize("evidence", [0.0, 0.001, 1.0, 8.0])
+def test_many_lanes_label_like_one_however_slowly_they_agree(monkeypatch, evidence):
+    dice, bounds = np.random.default_rng(7), bounds_of(np.array([0, 3_000, 1, 40, 0, 900]))
+    scores, codes = (-evidence * dice.integers(3, size=(30, 4))).astype(np.float32), dice.integers(30, size=bounds[-1])
+    labels = viterbi(scores, codes, bounds, 12.0)
+    monkeypatch.setattr(language_id, "LANES", 1)
+    assert np.array_equal(labels, viterbi(scores, codes, bounds, 12.0))

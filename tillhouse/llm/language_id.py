@@ -7,7 +7,7 @@ of them, and the Viterbi algorithm finds the best labelling of the whole text wh
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import texts_of
-from tillhouse.llm.ragged import changes, chunks, owners, row_sums, to_lists
+from tillhouse.llm.ragged import changes, chunks, owners, ranges, row_sums, to_lists
 from tillhouse.llm.words import Words, character_grams, code_points, plain_words
 
 UNDETERMINED = "und"
@@ -29,6 +29,8 @@ SWITCH_PENALTY, WORD_EVIDENCE = 12.0, 8.0
 SCRIPT_SHARE = 0.02
 # Bytes of text times languages that a task labels at a time.
 CHUNK_CELLS = 2**24
+# The places inside a chunk's texts from which the Viterbi sweeps also set out.
+LANES = 512
 
 # The Unicode blocks of each script, by their first and last code point.
 SCRIPTS = {
@@ -125,28 +127,48 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 def viterbi(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """The label of each word on its text's best path, where ``scores[code]`` rates a word under every label.
 
-    All texts advance together, longest first, so that each step is a few array operations.
+    Both sweeps set out from many places at once, so that a book takes no more steps than short texts of its size.
+    Inside a text they start from a guess, which the lane behind corrects until the two agree (Maleki, Musuvathi and
+    Mytkowicz, PPoPP 2014). The labels are exactly those of a single sweep.
     """
-    lengths = np.diff(bounds)
-    order = np.argsort(-lengths)
-    starts, unfinished = bounds[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))).tolist()
+    stride = len(codes) // LANES + 1
+    n_lanes = -(-np.diff(bounds) // stride)
+    firsts, lasts = np.repeat(bounds[:-1], n_lanes), np.repeat(bounds[1:] - 1, n_lanes)
+    offsets = stride * ranges(np.zeros_like(n_lanes), n_lanes)
+
+    def forward(before: np.ndarray, at: np.ndarray) -> np.ndarray:
+        reached = np.maximum(before, -penalty) + scores.take(codes[at], 0)
+        return reached - np.maximum.reduce(reached, 1, keepdims=True)
+
     # How far each label's best path lies behind the best of all, after each word.
-    behind = np.empty((len(codes), scores.shape[1]), np.float32)
-    latest = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    for step, n_texts in enumerate(unfinished):
-        at = starts[:n_texts] + step
-        latest = np.maximum(latest[:n_texts], -penalty) + scores.take(codes[at], 0)
-        latest -= np.maximum.reduce(latest, 1, keepdims=True)
-        behind[at] = latest
-
-    labels, stays = behind.argmax(1), behind >= -penalty
-    for step in range(len(unfinished) - 2, -1, -1):
-        at = starts[: unfinished[step + 1]] + step
-        following = labels[at + 1]
-        labels[at] = np.where(stays[at, following], following, labels[at])
+    behind = np.full((len(codes), scores.shape[1]), np.nan, np.result_type(scores, np.float32))
+    _sweep(behind, firsts + offsets, lasts, 1, np.zeros_like(behind[firsts]), forward)
+    best, stays = behind.argmax(1), behind >= -penalty
+
+    def backward(following: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.where(stays[at, following], following, best[at])
+
+    labels = np.full(len(codes), -1)
+    _sweep(labels, lasts - offsets, firsts, -1, best[lasts - offsets], backward)
     return labels
 
 
+def _sweep(
+    states: np.ndarray,
+    at: np.ndarray,
+    goals: np.ndarray,
+    step: int,
+    latest: np.ndarray,
+    advance: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> None:
+    """Fill ``states`` along several lanes. A lane ends at its goal, or where it finds the state that it would write."""
+    while len(at):
+        latest = advance(latest, at)
+        going = (at != goals) & (latest != states[at]).reshape(len(at), -1).any(1)
+        states[at] = latest
+        at, goals, latest = at[going] + step, goals[going], latest.compress(going, 0)
+
+
 def _letter_words(texts: pa.Array) -> Words:
     """Marks belong to their words, but make none in a text without letters."""
     return plain_words(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""), r"\pL\pM")
