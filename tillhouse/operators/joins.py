@@ -49,13 +49,18 @@ def broadcast_if_small(keys: DataFrame, size: int | None = None) -> DataFrame:
     They are measured here, unless the caller has their ``broadcast_size``. Adaptive execution would only learn it after
     it had begun to shuffle the other side of the join. A session that has turned broadcast joins off gets none.
     """
-    if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not may_broadcast(keys):
         return keys
     if size is None:
         size = keys.agg(broadcast_size(keys.columns)).first()[0]
     return F.broadcast(keys) if size <= BROADCAST_BYTES.of(keys) else keys
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether the session of the rows allows broadcast joins."""
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def broadcast_size(columns: Sequence[str]) -> Column:
     """An aggregate of the bytes that these columns would take in a broadcast."""
     return total(F.octet_length(F.concat_ws("", *columns)) + ROW_OVERHEAD_BYTES)

@@ -1,7 +1,7 @@
 """Merges into a stored table.
 
-A merge writes only the rows that it changes, and every so often folds those into the partitions. The keys of a small
-batch are broadcast, so that the table is scanned for them and not shuffled.
+A merge writes only the rows that it changes, and every so often folds those into the partitions. The table is sifted
+for the keys of the batch and not shuffled. Of a large batch, only the rows whose key may be stored are compared.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rows import differs_from
+from tillhouse.functions.rows import any_of, differs_from
 from tillhouse.limits import MERGES_PER_FOLD
-from tillhouse.operators.evolution import conform, evolve_schema
-from tillhouse.operators.joins import among, broadcast_if_small, broadcast_size
+from tillhouse.operators.evolution import conform, evolve_schema, union_all
+from tillhouse.operators.joins import broadcast_if_small, broadcast_size
+from tillhouse.operators.ranking import first_by_key
+from tillhouse.operators.sieve import Sieve
 from tillhouse.storage.scratch import materialize, materialize_and_measure
-from tillhouse.storage.table import DELETED, Marks, Table
+from tillhouse.storage.table import ADDED, DELETED, Marks, Table
 
 # Decides from the stored row, given as a struct, whether the batch row replaces it.
 UpdateRule = Callable[[Column], Column]
@@ -41,8 +43,12 @@ def insert_new(
     the same partition, so that only the batch's partitions need to be searched.
     """
     if table.partitions:
-        batch, stored = _with_stored(table, batch, keys, keys_stay_put)
-        batch = batch.join(stored, list(keys), "left_anti")
+        batch, offered = _with_keys(batch, keys)
+        stored = offered.candidates(_searched(table, batch, keys_stay_put))
+        if offered.large:
+            batch = Sieve.of_distinct(stored, *keys).apart_from(batch)
+        else:
+            batch = batch.join(stored, list(keys), "left_anti")
         if table.head.revisions and not (batch := materialize(batch)).join(table.revised_keys(), list(keys)).isEmpty():
             # The revision that deleted a key would hide its new row too.
             table.fold()
@@ -60,12 +66,15 @@ def accumulate(
     if not table.partitions:
         table.append(partials, marks)
         return table.read()
-    partials, stored = _with_stored(table, partials, keys, keys_stay_put=True)
+    partials, offered = _with_keys(partials, keys)
+    searched = _searched(table, partials, keys_stay_put=True)
+    stored = searched.join(broadcast_if_small(offered.keys, offered.size), keys, "left_semi")
     if table.reached(marks):
         return stored
     both = partials.unionByName(stored).groupBy(keys)
-    combined = both.agg(*(combine(name).alias(name) for name, combine in totals.items()))
-    return _revise(table, combined.withColumn(DELETED, F.lit(False)), keys, marks).drop(DELETED)
+    combined = materialize(both.agg(*(combine(name).alias(name) for name, combine in totals.items())))
+    _revise(table, combined.withColumn(DELETED, F.lit(False)), keys, marks)
+    return combined
 
 
 def merge(
@@ -92,32 +101,40 @@ def merge(
 
     update = update or when_changed([name for name in batch.columns if name not in keys])
     if scope is None:
-        batch, stored = _with_stored(table, batch, keys, keys_stay_put)
+        batch, sought = _with_keys(batch, keys)
+        stored, how = sought.candidates(_searched(table, batch, keys_stay_put)), "left"
     else:
-        stored = among(table.read(), scope)
+        sought = Sieve.of(scope)
+        batch = materialize(batch) if sought.large else batch
+        stored, how = sought.among(table.read()), "full"
     schema = evolve_schema(table.schema, batch.schema)
-    stored = conform(stored, schema).select(*keys, F.struct("*").alias("_stored"))
-    paired = conform(batch, schema).withColumn("_offered", F.lit(True)).join(stored, keys, "full")
-    paired = paired.withColumn(DELETED, F.col("_offered").isNull())
-    changes = paired.where(F.col(DELETED) | F.col("_stored").isNull() | update(F.col("_stored")))
-    _revise(table, changes.drop("_stored", "_offered"), keys, marks)
-
-
-def _revise(table: Table, changes: DataFrame, keys: Sequence[str], marks: Marks | None) -> DataFrame:
-    changes = materialize(changes)
+    batch, stored, additions = conform(batch, schema), conform(stored, schema), []
+    has_key = ~any_of(F.col(key).isNull() for key in keys)
+    if sought.large:
+        stored, repeated = materialize(stored), batch.groupBy(keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        batch, unknown = Sieve.of_distinct(stored.select(keys).union(repeated.select(keys)), *keys).split(batch)
+        additions = [unknown.withColumns({DELETED: F.lit(False), ADDED: has_key})]
+    stored, lacking = stored.select(*keys, F.struct("*").alias("_stored")), F.col("_stored").isNull()
+    paired = first_by_key(batch, keys, keys).withColumn("_offered", F.lit(True)).join(stored, keys, how)
+    paired = paired.withColumns({DELETED: F.col("_offered").isNull(), ADDED: lacking & has_key})
+    changes = paired.where(F.col(DELETED) | lacking | update(F.col("_stored")))
+    _revise(table, union_all([materialize(changes.drop("_stored", "_offered")), *additions]), keys, marks)
+
+
+def _revise(table: Table, changes: DataFrame, keys: Sequence[str], marks: Marks | None) -> None:
     if not changes.isEmpty():
         table.revise(changes, keys, marks)
     else:
-        table.advance(marks, changes.drop(DELETED).schema)
+        table.advance(marks, changes.drop(DELETED, ADDED).schema)
     if table.unfolded_merges >= MERGES_PER_FOLD.of(changes):
         table.fold()
-    return changes
 
 
-def _with_stored(
-    table: Table, batch: DataFrame, keys: Sequence[str], keys_stay_put: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The batch, computed once, and the stored rows that have its keys."""
-    batch, (size,) = materialize_and_measure(batch, broadcast_size(keys))
-    searched = table.read(partitions=table.partitions_of(batch) if keys_stay_put else None)
-    return batch, searched.join(broadcast_if_small(batch.select(*keys), size), list(keys), "left_semi")
+def _with_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Sieve]:
+    """The rows, computed once, and their keys."""
+    rows, (size,) = materialize_and_measure(rows, broadcast_size(keys))
+    return rows, Sieve(rows.select(*keys), size)
+
+
+def _searched(table: Table, batch: DataFrame, keys_stay_put: bool) -> DataFrame:
+    return table.read(partitions=table.partitions_of(batch) if keys_stay_put else None)

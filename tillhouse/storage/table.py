@@ -6,7 +6,7 @@ table it replaces, and earlier versions stay readable. A table has one writer at
 may run.
 
 A merge only appends the rows that it changes. Reading takes the latest of these revisions of each key in place of the
-stored row, until ``fold`` writes that result back.
+stored row, until ``fold`` writes that result back. Only the rows of keys that were replaced or deleted are shuffled.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.rows import quoted
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.evolution import conform, empty_frame, evolve_schema
-from tillhouse.operators.ranking import overridden
+from tillhouse.operators.ranking import latest_by_key
+from tillhouse.operators.sieve import Sieve
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.layout import Layout, balanced, partition_path
 
@@ -30,6 +32,8 @@ Marks = Mapping[str, int]
 
 # What a revision has beside the table's columns: whether it deletes its key, and the version that made it.
 DELETED, REVISION = "_deleted", "_revision"
+# True if the table lacked the key, so that the revision hides no row.
+ADDED = "_added"
 
 
 class WriteConflict(RuntimeError):
@@ -64,6 +68,7 @@ class Table:
         self.name = name or path
         self._layout = layout
         self._latest = Commit()
+        self._replaced_sizes: dict[tuple[str, ...], int] = {}
 
     @property
     def head(self) -> Commit:
@@ -130,14 +135,20 @@ class Table:
         commit = head if version == head.version else self.commit(version)
         chosen = {name for name, part in commit.folders.items() if partitions is None or part in partitions}
         schema = StructType.fromJson(commit.schema)
-        rows = self._scan(sorted(chosen.difference(commit.revisions)), schema)
         if not commit.revisions:
-            return rows
-        revisions = self._scan(commit.revisions, _revision_schema(schema))
+            return self._scan(sorted(chosen), schema)
+        revision, added = F.col(REVISION), F.col(ADDED).eqNullSafe(True)
+        rows = self._scan(sorted(chosen), _revision_schema(schema)).where(revision.isNull() | added)
+        replacements = self._scan(commit.revisions, _revision_schema(schema)).where(~added)
+        newest = replacements.groupBy(commit.key).agg(F.max(revision).alias("_newest"))
+        rows = self._replaced_keys(commit, replacements).lookup(rows, newest)
+        standing = rows.where(F.col("_newest").isNull() | (revision > F.col("_newest")))
         wanted = ~F.col(DELETED)
         if partitions is not None:
             wanted &= partition_path(self.layout).isin(list(partitions))
-        return overridden(rows, revisions, commit.key, [REVISION], wanted)
+        latest = latest_by_key(replacements, commit.key, [REVISION]).where(wanted)
+        columns = [quoted(name) for name in schema.names]
+        return standing.select(columns).union(latest.select(columns))
 
     def read_days(self, first_day: date, last_day: date = date.max) -> DataFrame:
         """The rows of some UTC days, from a table that is partitioned by time. No other folder is listed or opened."""
@@ -199,7 +210,7 @@ class Table:
         if list(key) != self.head.key:
             self.fold()
         base, layout = self.head, self.layout
-        schema = evolve_schema(StructType.fromJson(base.schema), rows.drop(DELETED).schema)
+        schema = evolve_schema(StructType.fromJson(base.schema), rows.drop(DELETED, ADDED).schema)
         rows = conform(rows.withColumn(REVISION, F.lit(base.version + 1)), _revision_schema(schema))
         written = self._write(balanced(rows, layout), layout)
         noted = {"changes": list(written), "revisions": list(written), "key": list(key)}
@@ -246,6 +257,14 @@ class Table:
         foreign = (name for name in sorted(superseded) if not self.folder.remove_own(name))
         return [self.folder.locate(name) for name in foreign if self.folder.exists(name)]
 
+    def _replaced_keys(self, commit: Commit, replacements: DataFrame) -> Sieve:
+        """The keys of a version's replacements. They are measured once, however often that version is read in a row."""
+        keys, folders = replacements.select(commit.key), tuple(commit.revisions)
+        if (size := self._replaced_sizes.get(folders)) is None:
+            size = Sieve.of(keys).size
+            self._replaced_sizes = {folders: size}
+        return Sieve(keys, size)
+
     def _write(self, rows: DataFrame, layout: Layout, **options: str) -> dict[str, str]:
         target = self.folder.make_unique("data/")
         writer = rows.write.mode("append").options(**options).partitionBy([part.name for part in layout])
@@ -282,7 +301,7 @@ class Table:
 
 
 def _revision_schema(schema: StructType) -> StructType:
-    return StructType(list(schema)).add(DELETED, "boolean").add(REVISION, "long")
+    return StructType(list(schema)).add(DELETED, "boolean").add(REVISION, "long").add(ADDED, "boolean")
 
 
 def _commit_file(version: int) -> str:
