@@ -6,9 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import frame, raw
 from tests.comparing import rows_of
+from tillhouse.cleanse.orders import conform_orders
+from tillhouse.identity.graph import MASTER
 from tillhouse.limits import BROADCAST_BYTES
+from tillhouse.operators.evolution import conform
+from tillhouse.plans import silver
+from tillhouse.plans.run import Run
+from tillhouse.sources.schemas import schema_of
+from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.layout import values
 from tillhouse.storage.merge import insert_new, merge
 from tillhouse.storage.table import Table
@@ -71,3 +78,22 @@ def test_keys_that_come_go_and_return_keep_their_last_state_once(lean, tmp_path,
     assert rows_of(table.read(partitions=["load_value=1", "load_value=2"])) == []
     table.fold()
     assert rows_of(table.read()) == [(None, load), *batch]
+
+
+def wide_orders(session, count=ROWS):
+    extracts = wide(session, 0, count).toDF("order_id", "created_at", "device_type")
+    orders = conform_orders(conform(extracts, schema_of("order_extracts")), raw(session, "marketplace_orders"))
+    return orders.withColumn(MASTER, F.lit("first"))
+
+
+def test_rebuilding_some_lines_leaves_the_other_orders_where_they_are(lean, tmp_path):
+    lake = Lakehouse(lean, str(tmp_path))
+    for name in ("order_extracts", "order_items", "marketplace_orders"):
+        lake[f"bronze.{name}"].create(schema_of(name))
+    lake["silver.products"].create(schema_of("product_catalog"))
+    lake["silver.orders"].append(wide_orders(lean))
+    silver.unify_orders(lake, Run(1))
+    merge(lake["silver.orders"], wide_orders(lean, FEW).withColumn(MASTER, F.lit("second")), ["order_id"])
+    with shuffles_under(lean, 0.8):
+        silver.unify_orders(lake, Run(2))
+    assert rows_of(lake["silver.orders_unified"].read(), MASTER) == [("first",)] * (ROWS - FEW) + [("second",)] * FEW

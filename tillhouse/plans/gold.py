@@ -12,8 +12,8 @@ from tillhouse.analytics.sales import sales_cube
 from tillhouse.identity.graph import MASTER
 from tillhouse.inventory.shrinkage import loss_anomalies, shrinkage, units_sold
 from tillhouse.operators.evolution import union_all
-from tillhouse.operators.joins import among, key_set
 from tillhouse.operators.ranking import latest_by_key
+from tillhouse.operators.sieve import Sieve
 from tillhouse.plans.run import Intake, Run
 from tillhouse.plans.silver import customer_intake, reassigned_rows, touched_customers
 from tillhouse.risk.features import IP_WINDOW, scorable_orders, with_order_features
@@ -80,9 +80,9 @@ def build_order_facts(lake: Lakehouse, run: Run) -> None:
         touched = [intake.changes(unified)]
         for name, column in DIMENSIONS.items():
             if intake.moved(lake[name]):
-                touched.append(among(lines, key_set(intake.changes(lake[name]), column)))
-        order_ids = key_set(union_all(rows.select("order_id") for rows in touched), "order_id")
-        lines = among(lines, order_ids)
+                touched.append(Sieve.of_distinct(intake.changes(lake[name]), column).candidates(lines))
+        changed = Sieve.of_distinct(union_all(rows.select("order_id") for rows in touched), "order_id")
+        lines, order_ids = materialize(changed.among(lines.drop("raw_payload"))), changed.keys
     load_order_facts(target, order_facts(lines, *read_dimensions(lake)), order_ids, intake.marks)
 
 

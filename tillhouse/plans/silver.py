@@ -30,6 +30,7 @@ from tillhouse.maintenance.orders import current_items, orders_with_changed_item
 from tillhouse.operators.evolution import union_all
 from tillhouse.operators.joins import among, apart_from, key_set, lookup
 from tillhouse.operators.ranking import latest_by_key
+from tillhouse.operators.sieve import Sieve
 from tillhouse.plans.run import Intake, Run
 from tillhouse.privacy import register
 from tillhouse.storage.lakehouse import Lakehouse
@@ -205,9 +206,9 @@ def unify_orders(lake: Lakehouse, run: Run) -> None:
         if intake.moved(products) and not intake.changes(products).isEmpty():
             touched.append(_relisted(target.read(), headers, products.read()))
         ids = union_all(rows.select(F.col("order_id").cast("string")) for rows in touched)
-        order_ids = key_set(ids, "order_id")
-        headers = among(headers, order_ids)
-        sold = among(sold.withColumn("order_id", F.col("order_id").cast("string")), order_ids)
+        changed = Sieve.of_distinct(ids, "order_id")
+        headers, order_ids = changed.among(headers), changed.keys
+        sold = changed.candidates(sold.withColumn("order_id", F.col("order_id").cast("string")))
     insert_new(lake["quarantine.orders"], rejected_orders(headers, intake.changes(documents)), ["problem", "record_id"])
     lines = order_lines(headers.withColumns(adopted), sold, products.read())
     merge(target, lines.select(*LINE_COLUMNS, *map(quoted, adopted)), LINE_KEY, scope=order_ids, marks=intake.marks)
