@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame, raw
+from tests.building import at, frame, raw
 from tests.comparing import rows_of
 from tillhouse.cleanse.orders import conform_orders
 from tillhouse.identity.graph import MASTER
+from tillhouse.identity.upkeep import MERGE_LOG, repointed
 from tillhouse.limits import BROADCAST_BYTES
 from tillhouse.operators.evolution import conform
 from tillhouse.plans import silver
@@ -97,3 +98,10 @@ def test_rebuilding_some_lines_leaves_the_other_orders_where_they_are(lean, tmp_
     with shuffles_under(lean, 0.8):
         silver.unify_orders(lake, Run(2))
     assert rows_of(lake["silver.orders_unified"].read(), MASTER) == [("first",)] * (ROWS - FEW) + [("second",)] * FEW
+
+
+def test_only_the_rows_of_retired_masters_are_shuffled_to_their_survivors(lean):
+    merges = frame(lean, MERGE_LOG, [(str(key), "survivor", 1, at("2025-01-01")) for key in range(FEW)])
+    with shuffles_under(lean, 0.3):
+        moved = rows_of(repointed(wide(lean).withColumn(MASTER, F.col("id").cast("string")), merges))
+    assert [(row[0], row[-1]) for row in moved] == [(key, "survivor") for key in range(FEW)]

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components, star_edges
-from tillhouse.operators.joins import among, broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import Sieve
 from tillhouse.storage.scratch import materialize
 
 # Identifier types from the most to the least trusted, with the record column that holds each.
@@ -59,8 +60,8 @@ def extend(graph: DataFrame, records: DataFrame) -> Extension:
     """
     mentions = materialize(_mentions(records))
     stored = graph.withColumn("node", _node_of_row())
-    met = materialize(among(stored, broadcast_if_small(mentions.select("node")).distinct()))
-    concerned = among(stored, broadcast_if_small(met.select(MASTER)).distinct())
+    met = materialize(Sieve.of_distinct(mentions, "node").among(stored))
+    concerned = Sieve.of(met.select(MASTER)).candidates(stored)
     # A stored customer takes part as a single node, however many identifiers it has.
     customers = materialize(
         concerned.groupBy(MASTER).agg(
@@ -75,7 +76,10 @@ def extend(graph: DataFrame, records: DataFrame) -> Extension:
     kept_id = F.substring_index(best, _SEPARATOR, -1)
     master = F.when(best.startswith(_STORED_RANK), kept_id).otherwise(master_id(*_identifier(best)))
     absorbed = customers.join(labels.withColumnRenamed("node", "anchor"), "anchor").where(best != F.col("anchor"))
-    carried_along = lookup(concerned, absorbed, MASTER, "inner").join(met, "node", "left_anti")
+    absorbed = materialize(absorbed)
+    leaving = Sieve.of(absorbed.select(MASTER))
+    theirs = materialize(lookup(leaving.candidates(stored), absorbed, MASTER, "inner"))
+    carried_along = theirs.join(leaving.candidates(met), "node", "left_anti")
     rows = _graph_rows(_place(mentions, labels), master).union(_graph_rows(carried_along, kept_id))
     retired, surviving = F.col(MASTER).alias("retired_master_id"), kept_id.alias("surviving_master_id")
     return Extension(rows, absorbed.select(retired, surviving, "identifiers_moved"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tillhouse.identity.graph import GRAPH_KEY, MASTER, assign_masters, extend, stitch
 from tillhouse.operators.joins import apart_from, key_set, lookup
 from tillhouse.operators.ranking import latest_by_key
+from tillhouse.operators.sieve import Sieve
 from tillhouse.storage.merge import merge
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Marks, Table
@@ -72,7 +73,8 @@ def final_survivors(merges: DataFrame) -> DataFrame:
 
 def repointed(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """The rows of retired masters, now under the survivors."""
-    moved = lookup(rows, final_survivors(merges), MASTER, "inner")
+    survivors = final_survivors(merges)
+    moved = lookup(Sieve.of(survivors.select(MASTER)).candidates(rows), survivors, MASTER, "inner")
     return moved.withColumn(MASTER, F.col("survivor")).select(rows.columns)
 
 

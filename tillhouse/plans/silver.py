@@ -85,7 +85,7 @@ def touched_customers(lake: Lakehouse, intake: Intake, target: Table) -> tuple[D
             active = assign_masters(intake.changes(records), graph, "inner").select(MASTER)
         active = register.without_erased(lake, active.union(merges.select("surviving_master_id")))
         masters = key_set(active.union(merges.select("retired_master_id")), MASTER)
-        graph = among(graph, masters)
+        graph = Sieve.of(masters).among(graph)
     return assign_masters(records.read(), graph, "inner", trusted), masters
 
 
