@@ -15,9 +15,11 @@ from tillhouse.limits import BROADCAST_BYTES
 from tillhouse.operators.evolution import conform
 from tillhouse.plans import silver
 from tillhouse.plans.run import Run
+from tillhouse.privacy.erasure import anonymize
+from tillhouse.privacy.personal import PersonalData
 from tillhouse.sources.schemas import schema_of
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.layout import values
+from tillhouse.storage.layout import days, values
 from tillhouse.storage.merge import insert_new, merge
 from tillhouse.storage.table import Table
 
@@ -105,3 +107,12 @@ def test_only_the_rows_of_retired_masters_are_shuffled_to_their_survivors(lean):
     with shuffles_under(lean, 0.3):
         moved = rows_of(repointed(wide(lean).withColumn(MASTER, F.col("id").cast("string")), merges))
     assert [(row[0], row[-1]) for row in moved] == [(key, "survivor") for key in range(FEW)]
+
+
+@pytest.mark.parametrize("erased", [3, FEW])
+def test_erasure_rewrites_partitions_without_shuffling_them(lean, tmp_path, erased):
+    table = Table(lean, str(tmp_path), (days("time"),))
+    table.append(wide(lean))
+    with shuffles_under(lean, 0.3):
+        anonymize(table, PersonalData("notes", "account", "id", nulled=("text",)), lean.range(erased))
+    assert [text is None for _, _, text in rows_of(table.read())] == [key < erased for key in range(ROWS)]

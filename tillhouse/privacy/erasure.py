@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.rows import any_of
 from tillhouse.identity.graph import MASTER
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, may_broadcast
+from tillhouse.operators.sieve import Sieve
 from tillhouse.privacy.personal import BRONZE_TABLES, FURTHER_TABLES, PersonalData
 from tillhouse.privacy.register import erased_ids, remember
 from tillhouse.privacy.requests import ERASURE, requests_of, subjects_of
 from tillhouse.storage.catalog import republish
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.layout import balanced
+from tillhouse.storage.layout import balanced, labelled
 from tillhouse.storage.merge import insert_new
 from tillhouse.storage.scratch import intermediates
 from tillhouse.storage.table import Table
@@ -32,8 +33,16 @@ GRAPH = "silver.identity_graph"
 
 def flag_erased(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """Add ``erased``: whether the column holds one of the distinct ids."""
-    listed = ids.select(F.col(ids.columns[0]).cast("string").alias("_erased_id"), F.lit(True).alias("erased"))
-    flagged = lookup(rows.withColumn("_erased_id", F.expr(column).cast("string")), listed, "_erased_id")
+    return _flagged(rows, column, _listed(ids))
+
+
+def _listed(ids: DataFrame) -> Sieve:
+    return Sieve.of(ids.select(F.col(ids.columns[0]).cast("string").alias("_erased_id")))
+
+
+def _flagged(rows: DataFrame, column: str, listed: Sieve) -> DataFrame:
+    identified = rows.withColumn("_erased_id", F.expr(column).cast("string"))
+    flagged = listed.lookup(identified, listed.keys.withColumn("erased", F.lit(True)))
     return flagged.withColumn("erased", F.col("erased").isNotNull()).drop("_erased_id")
 
 
@@ -55,13 +64,16 @@ def _scrub(
     table: Table, column: str, ids: DataFrame, exposed: Column, remedy: Callable[[DataFrame], DataFrame]
 ) -> list[str]:
     """Apply the ``remedy`` to those partitions only that still hold an ``exposed`` row, and end the history."""
+    listed = _listed(ids)
 
     def scrubbed(rows: DataFrame) -> DataFrame:
-        return balanced(remedy(flag_erased(rows, column, ids)).drop("erased"), table.layout)
+        # Rows that no join has moved are still grouped as their files were, and need no shuffle to be written back.
+        arranged = labelled if may_broadcast(rows) else balanced
+        return arranged(remedy(_flagged(rows, column, listed)).drop("erased"), table.layout)
 
     # A row that a revision hides is still in its file.
     table.fold()
-    if partitions := table.partitions_of(flag_erased(table.read(), column, ids).where(exposed)):
+    if partitions := table.partitions_of(_flagged(table.read(), column, listed).where(exposed)):
         table.rewrite(partitions, scrubbed)
     return table.drop_history()
 
