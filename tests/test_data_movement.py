@@ -4,6 +4,8 @@ from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tests.building import at, frame, raw
@@ -22,6 +24,7 @@ from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.layout import days, values
 from tillhouse.storage.merge import insert_new, merge
 from tillhouse.storage.table import Table
+from tillhouse.streaming.scores import ModelWatch
 
 ROWS, FEW, WIDTH = 2_000, 80, 1_024
 
@@ -116,3 +119,26 @@ def test_erasure_rewrites_partitions_without_shuffling_them(lean, tmp_path, eras
     with shuffles_under(lean, 0.3):
         anonymize(table, PersonalData("notes", "account", "id", nulled=("text",)), lean.range(erased))
     assert [text is None for _, _, text in rows_of(table.read())] == [key < erased for key in range(ROWS)]
+
+
+def test_live_scoring_takes_only_the_address_from_an_events_metadata(lean, tmp_path, once):
+    lake = Lakehouse(lean, str(tmp_path / "lake"))
+    graph_columns = f"identifier_type string, identifier_value string, {MASTER} string"
+    lake["live.graph"].append(frame(lean, graph_columns, [("user_id", "7", "m")]))
+    lake["live.profiles"].append(frame(lean, f"{MASTER} string, created_date timestamp", [("m", None)]))
+    metadata = "to_json(named_struct('ip', concat('192.0.2.', id % 3), 'note', text)) AS metadata"
+    order = {"order_id": 1, "user_id": 7, "created_at": at("1970-01-02"), "extracted_at": at("1970-01-02")}
+    events = wide(lean).selectExpr("id AS event_id", "7 AS user_id", "time AS event_timestamp", metadata)
+    feeds = {
+        "order_extracts": raw(lean, "order_extracts", order),
+        "marketplace_orders": raw(lean, "marketplace_orders"),
+        "bronze_events": conform(events, schema_of("bronze_events")),
+    }
+    for name, rows in feeds.items():
+        rows.write.parquet(str(tmp_path / name))
+    streams = [lean.readStream.schema(schema_of(name)).parquet(str(tmp_path / name)) for name in feeds]
+    model = PipelineModel([SQLTransformer(statement="SELECT *, 0.25D AS fraud_probability FROM __THIS__")])
+    watch = ModelWatch(model, *(lake[f"live.{name}"] for name in ("graph", "profiles", "orders", "activity", "scores")))
+    with shuffles_under(lean, 0.5):
+        watch.start(*streams, once).awaitTermination()
+    assert rows_of(watch.scores.read(), "order_id", "distinct_ips_last_7d") == [("1", 3)]

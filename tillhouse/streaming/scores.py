@@ -8,12 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.cleanse.events import with_metadata
+from tillhouse.cleanse.events import DELIVERY_ORDER, with_metadata
 from tillhouse.cleanse.orders import conform_orders
 from tillhouse.identity.graph import MASTER, assign_masters
 from tillhouse.identity.upkeep import is_trusted
 from tillhouse.operators.evolution import union_all
-from tillhouse.operators.joins import among, key_set
+from tillhouse.operators.sieve import Sieve
 from tillhouse.risk.features import scorable_orders
 from tillhouse.risk.models import model_inputs, with_probabilities
 from tillhouse.storage.merge import merge, when_newer
@@ -44,12 +44,13 @@ class ModelWatch:
 
     def start(self, extracts: DataFrame, documents: DataFrame, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Watch the three streams, which come in order of arrival."""
-        streams = {"extracts": extracts, "documents": documents, "events": with_sightings(events.drop("event_type"))}
+        events = with_metadata(events).select("event_id", "user_id", "event_timestamp", "ip", *DELIVERY_ORDER)
+        streams = {"extracts": extracts, "documents": documents, "events": with_sightings(events)}
         return run.each_joint_batch(streams, self._update)
 
     def _update(self, batch: dict[str, DataFrame], marks: Marks) -> None:
         graph = self.graph.read()
-        events = with_metadata(assign_masters(new_events(batch["events"]), graph, "inner"))
+        events = assign_masters(new_events(batch["events"]), graph, "inner")
         events = materialize(events.select(MASTER, "event_timestamp", "ip"))
         orders = conform_orders(batch["extracts"], batch["documents"])
         orders = materialize(assign_masters(orders, graph, by_document=is_trusted(self.graph)).select(*ORDER_STATE))
@@ -57,8 +58,9 @@ class ModelWatch:
         merge(self.orders, orders, ["order_id"], update=when_newer(*ARRIVAL), marks=marks)
 
         # The scores are committed last, so even in a replay they still name the customer that a corrected order left.
-        left = [among(self.scores.read(), key_set(orders, "order_id"))] if self.scores.exists else []
-        masters = key_set(union_all(rows.select(MASTER) for rows in (events, orders, *left)), MASTER)
-        theirs = materialize(scorable_orders(among(self.orders.read(), masters)))
-        inputs = model_inputs(theirs, among(self.profiles.read(), masters), among(self.activity.read(), masters))
-        merge(self.scores, with_probabilities(inputs, self.model), [MASTER, "order_id"], scope=masters, marks=marks)
+        left = [Sieve.of(orders.select("order_id")).among(self.scores.read())] if self.scores.exists else []
+        masters = Sieve.of_distinct(union_all(rows.select(MASTER) for rows in (events, orders, *left)), MASTER)
+        theirs = materialize(scorable_orders(masters.among(self.orders.read())))
+        inputs = model_inputs(theirs, *(masters.candidates(table.read()) for table in (self.profiles, self.activity)))
+        scored = with_probabilities(inputs, self.model)
+        merge(self.scores, scored, [MASTER, "order_id"], scope=masters.keys, marks=marks)
