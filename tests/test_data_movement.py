@@ -142,3 +142,12 @@ def test_live_scoring_takes_only_the_address_from_an_events_metadata(lean, tmp_p
     with shuffles_under(lean, 0.5):
         watch.start(*streams, once).awaitTermination()
     assert rows_of(watch.scores.read(), "order_id", "distinct_ips_last_7d") == [("1", 3)]
+
+
+def test_only_resent_events_are_shuffled_to_find_first_deliveries(lean, tmp_path):
+    lake, distinct = Lakehouse(lean, str(tmp_path)), ROWS - FEW
+    sent = (f"id % {distinct} AS event_id", "id AS kafka_offset", "to_json(struct(text)) AS metadata")
+    lake["bronze.events"].append(conform(wide(lean).selectExpr(*sent), schema_of("bronze_events")))
+    with shuffles_under(lean, 0.3):
+        silver.cleanse_new_events(lake, Run(1))
+    assert rows_of(lake["silver.events"].read(), "kafka_offset") == [(offset,) for offset in range(distinct)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.jsontext import as_integer, as_string, parse_object
 from tillhouse.functions.text import folded
 from tillhouse.operators.ranking import first_by_key
+from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.schemas import schema_of
 
 VIEW, CLICK, ADD_TO_CART = "view", "click", "add_to_cart"
@@ -52,6 +53,14 @@ def cleanse_events(bronze: DataFrame) -> DataFrame:
     return standardized(first_deliveries(bronze))
 
 
+def cleanse_stored_events(bronze: DataFrame) -> DataFrame:
+    """``cleanse_events`` for rows that can be read again: it counts ids, and shuffles only resent events."""
+    identified = bronze.where(F.col("event_id").isNotNull()).withColumn("_id_hash", F.xxhash64("event_id"))
+    repeated = identified.groupBy("_id_hash").count().where(F.col("count") > 1)
+    resent, single = Sieve.of_distinct(repeated, "_id_hash").split(identified)
+    return cleanse_events(resent).unionByName(standardized(single.select(schema_of("bronze_events").names)))
+
+
 def rejected_events(bronze: DataFrame, cleansed: DataFrame) -> DataFrame:
     """For the quarantine: the rows without an event id, and a copy of each event with unreadable metadata."""
     columns = schema_of("bronze_events").names

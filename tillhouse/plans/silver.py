@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.cleanse.customers import RECORD_KEY, account_history, customer_profiles, customer_records
-from tillhouse.cleanse.events import cleanse_events, rejected_events
+from tillhouse.cleanse.events import cleanse_stored_events, rejected_events
 from tillhouse.cleanse.orders import (
     LINE_COLUMNS,
     LINE_KEY,
@@ -235,7 +235,7 @@ def cleanse_new_events(lake: Lakehouse, run: Run) -> None:
     target, quarantine, bronze = lake["silver.events"], lake["quarantine.events"], lake["bronze.events"]
     intake = Intake(target, bronze)
     if intake.pending:
-        insert_new(target, cleanse_events(intake.changes(bronze)), ["event_id"], intake.marks)
+        insert_new(target, cleanse_stored_events(intake.changes(bronze)), ["event_id"], intake.marks)
     unchecked = Intake(quarantine, bronze, target)
     if unchecked.pending:
         rejected = rejected_events(unchecked.changes(bronze), unchecked.changes(target))
