@@ -20,6 +20,7 @@ from tillhouse.plans.run import Run
 from tillhouse.privacy.erasure import anonymize
 from tillhouse.privacy.personal import PersonalData
 from tillhouse.sources.schemas import schema_of
+from tillhouse.storage.compaction import stored_bytes
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.layout import days, values
 from tillhouse.storage.merge import insert_new, merge
@@ -151,3 +152,11 @@ def test_only_resent_events_are_shuffled_to_find_first_deliveries(lean, tmp_path
     with shuffles_under(lean, 0.3):
         silver.cleanse_new_events(lake, Run(1))
     assert rows_of(lake["silver.events"].read(), "kafka_offset") == [(offset,) for offset in range(distinct)]
+
+
+def test_hashes_are_stored_at_little_over_half_their_length_unless_the_session_names_a_codec(lean, tmp_path):
+    default, chosen = Table(lean, str(tmp_path / "default")), Table(lean, str(tmp_path / "chosen"))
+    default.append(wide(lean))
+    lean.conf.set("spark.sql.parquet.compression.codec", "uncompressed")
+    chosen.append(wide(lean))
+    assert stored_bytes(default) < 0.65 * ROWS * WIDTH and stored_bytes(chosen) > ROWS * WIDTH
