@@ -19,6 +19,7 @@ from tillhouse.plans import silver
 from tillhouse.plans.run import Run
 from tillhouse.privacy.erasure import anonymize
 from tillhouse.privacy.personal import PersonalData
+from tillhouse.risk.features import velocity_spans, with_trailing_counts
 from tillhouse.sources.schemas import schema_of
 from tillhouse.storage.compaction import stored_bytes
 from tillhouse.storage.lakehouse import Lakehouse
@@ -160,3 +161,11 @@ def test_hashes_are_stored_at_little_over_half_their_length_unless_the_session_n
     lean.conf.set("spark.sql.parquet.compression.codec", "uncompressed")
     chosen.append(wide(lean))
     assert stored_bytes(default) < 0.65 * ROWS * WIDTH and stored_bytes(chosen) > ROWS * WIDTH
+
+
+def test_events_that_precede_no_order_are_not_shuffled(lean):
+    events = wide(lean).toDF("event_id", "event_timestamp", MASTER)
+    orders = wide(lean, 0, FEW).selectExpr("id", "time + INTERVAL 10 MINUTES AS order_timestamp", f"text AS {MASTER}")
+    with shuffles_under(lean, 0.3):
+        spans = velocity_spans(orders, events)
+    assert rows_of(with_trailing_counts(orders, velocity=spans), "velocity") == [(1,)] * FEW

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import elapsed, micros, period_no, utc_date
 from tillhouse.identity.graph import MASTER
-from tillhouse.operators.joins import among, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.timeline import Timeline, trailing_spans
 from tillhouse.storage.scratch import materialize
 
@@ -71,12 +72,16 @@ def with_trailing_counts(orders: DataFrame, key: str = MASTER, **spans: DataFram
 def velocity_spans(orders: DataFrame, events: DataFrame, key: str = MASTER) -> DataFrame:
     """Spans that count the customer's events in the ten minutes before an order.
 
-    Most events precede no order. Only those in an order's own ten-minute period, or in the one before, are kept.
+    Most events precede no order. Those in an order's own ten-minute period, or in the one before, are sifted out by
+    hash. The few others that pass with them cover no order, and so count for none.
     """
+    customer = F.col(key).cast(orders.select(key).union(events.select(key)).schema[0].dataType)
     period = period_no("order_timestamp", VELOCITY_WINDOW)
-    lead_ups = orders.select(key, F.explode(F.array(period - 1, period)).alias("period")).distinct()
-    placed = events.select(key, "event_timestamp", period_no("event_timestamp", VELOCITY_WINDOW).alias("period"))
-    nearby = materialize(among(placed, lead_ups).drop("period"))
+    periods = F.explode(F.array(F.xxhash64(customer, period - 1), F.xxhash64(customer, period)))
+    lead_ups = Sieve.of_distinct(orders.where(customer.isNotNull()).select(periods.alias("period")), "period")
+    event_period = F.xxhash64(customer, period_no("event_timestamp", VELOCITY_WINDOW))
+    placed = events.select(key, "event_timestamp", event_period.alias("period"))
+    nearby = materialize(lead_ups.candidates(placed).drop("period"))
     return trailing_spans(nearby, "event_timestamp", VELOCITY_WINDOW, same_instant=False)
 
 
