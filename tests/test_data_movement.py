@@ -12,6 +12,7 @@ from tests.building import at, frame, raw
 from tests.comparing import rows_of
 from tillhouse.cleanse.orders import conform_orders
 from tillhouse.identity.graph import MASTER
+from tillhouse.identity.identifiers import ignoring
 from tillhouse.identity.upkeep import MERGE_LOG, repointed
 from tillhouse.limits import BROADCAST_BYTES
 from tillhouse.operators.evolution import conform
@@ -169,3 +170,11 @@ def test_events_that_precede_no_order_are_not_shuffled(lean):
     with shuffles_under(lean, 0.3):
         spans = velocity_spans(orders, events)
     assert rows_of(with_trailing_counts(orders, velocity=spans), "velocity") == [(1,)] * FEW
+
+
+def test_overshared_identifiers_are_blanked_without_shuffling_the_records(lean):
+    records = wide(lean).withColumns(dict.fromkeys(["loyalty_id", "email", "phone_number"], F.col("id").cast("string")))
+    ignored = frame(lean, "identifier_type string, identifier_value string", [("phone", "1")])
+    with shuffles_under(lean, 0.3):
+        guarded = rows_of(ignoring(records, ignored), "id", "email", "phone_number", "text")
+    assert [row[:3] for row in guarded] == [(key, str(key), None if key == 1 else str(key)) for key in range(ROWS)]

@@ -9,7 +9,7 @@ from tillhouse.cleanse.customers import MARKETPLACE
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.functions.times import utc_month
 from tillhouse.identity.graph import GRAPH_KEY, IDENTIFIER_COLUMNS, MASTER, master_id, stitch
-from tillhouse.operators.joins import among, lookup
+from tillhouse.operators.joins import among, key_set, lookup
 from tillhouse.storage.scratch import materialize
 
 # An identifier on more accounts than this is a dummy value or an agent's, not a person's.
@@ -45,6 +45,7 @@ def identifier_profile(records: DataFrame, sharing_limit: int = SHARING_LIMIT) -
 
 def ignoring(records: DataFrame, ignored: DataFrame) -> DataFrame:
     """The records with null in place of the ``ignored`` identifiers."""
+    ignored = key_set(ignored, *GRAPH_KEY)
     for kind, column in SHAREABLE.items():
         listed = _of_kind(ignored, kind).select(column, F.lit(True).alias("_ignored"))
         kept = F.when(F.col("_ignored").isNull(), F.col(column))

@@ -13,7 +13,7 @@ from tillhouse.identity.graph import DOCUMENT, GRAPH_KEY, MASTER, master_id
 from tillhouse.identity.identifiers import SHAREABLE, SHARING_LIMIT, identifier_profile, identifier_uses, ignoring
 from tillhouse.identity.lookalikes import closest_accounts, lookalike_edges
 from tillhouse.operators.components import connected_components, relabel_edges, star_edges
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ranking import latest_by_key
 from tillhouse.storage.scratch import materialize
 
@@ -43,8 +43,8 @@ def trusted_graph(records: DataFrame, sharing_limit: int = SHARING_LIMIT) -> tup
     own_ids = owned.dropna(subset=[MASTER]).groupBy(kind, "record_id", MASTER).agg(seen)
     holders = identifier_uses(owned, MASTER).groupBy(*GRAPH_KEY, MASTER).agg(F.max("received_at").alias("received_at"))
     shared = holders.groupBy(*GRAPH_KEY).agg(F.min(MASTER).alias(MASTER), seen, F.count(MASTER).alias("customer_count"))
-    shared = lookup(shared, overshared.select(*GRAPH_KEY, "overshared"), GRAPH_KEY).fillna({"overshared": False})
-    shared = materialize(shared)
+    flags = broadcast_if_small(overshared.select(*GRAPH_KEY, "overshared"))
+    shared = materialize(lookup(shared, flags, GRAPH_KEY).fillna({"overshared": False}))
     graph = shared.where("customer_count = 1 AND NOT overshared").select(*GRAPH_KEY, MASTER, "last_seen_timestamp")
     return graph.union(own_ids), shared.where("customer_count > 1 OR overshared").drop(MASTER)
 
