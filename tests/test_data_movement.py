@@ -1,6 +1,7 @@
 """Wide rows are shuffled no more often than their job needs, even where few keys can be broadcast."""
 
 from contextlib import contextmanager, suppress
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,8 @@ from tillhouse.cleanse.orders import conform_orders
 from tillhouse.identity.graph import MASTER
 from tillhouse.identity.identifiers import ignoring
 from tillhouse.identity.upkeep import MERGE_LOG, repointed
-from tillhouse.limits import BROADCAST_BYTES
+from tillhouse.limits import BROADCAST_BYTES, PAIRS_PER_ROW
+from tillhouse.operators.blocking import matching_pairs, on_both_sides
 from tillhouse.operators.evolution import conform
 from tillhouse.plans import silver
 from tillhouse.plans.run import Run
@@ -178,3 +180,12 @@ def test_overshared_identifiers_are_blanked_without_shuffling_the_records(lean):
     with shuffles_under(lean, 0.3):
         guarded = rows_of(ignoring(records, ignored), "id", "email", "phone_number", "text")
     assert [row[:3] for row in guarded] == [(key, str(key), None if key == 1 else str(key)) for key in range(ROWS)]
+
+
+def test_one_crowded_block_does_not_shuffle_the_texts_of_all_others(lean):
+    lean.conf.set(PAIRS_PER_ROW.name, 2)
+    items = on_both_sides(wide(lean).withColumnRenamed("id", "item"))
+    splits = [lambda rows: rows.withColumn("block", F.greatest("item", F.lit(9)))]
+    with shuffles_under(lean, 0.3):
+        pairs = rows_of(matching_pairs(items, splits, F.col("left") < F.col("right")))
+    assert pairs == list(combinations(range(10), 2))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.limits import PAIRS_PER_ROW, TILE_ROWS
 from tillhouse.operators.evolution import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, broadcast_size, lookup
 from tillhouse.storage.scratch import materialize
 
 Split = Callable[[DataFrame], DataFrame]
@@ -34,6 +34,8 @@ def matching_pairs(rows: DataFrame, splits: Iterable[Split], matches: Column) ->
         if crowded.isEmpty():
             found.append(_pairs(rows, rows))
             break
+        # Few blocks are crowded. Picking them by a shuffle would move every row with all that the next split needs.
+        crowded = broadcast_if_small(crowded, crowded.agg(_size_as_text(crowded)).collect()[0][0])
         roomy = rows.join(crowded, "block", "left_anti")
         found.append(_pairs(roomy, roomy))
         rows = materialize(rows.join(crowded, "block", "left_semi").distinct())
@@ -62,7 +64,12 @@ def may_differ_by(field: str, most: Column | int) -> Column:
 
     It costs a few instructions and rules out most candidates, so it goes before the real comparison.
     """
-    return F.bit_count(F.col("left")[field].bitwiseXOR(F.col("right")[field])) <= most
+    return differing_bits(field) <= most
+
+
+def differing_bits(field: str) -> Column:
+    """From the ``parity_bits`` in this field of the items: at least so many elements are not shared."""
+    return F.bit_count(F.col("left")[field].bitwiseXOR(F.col("right")[field]))
 
 
 def pairs_within(rows: DataFrame, group: str, item: str) -> DataFrame:
@@ -83,6 +90,10 @@ def _crowded_blocks(rows: DataFrame) -> DataFrame:
     return materialize(sizes.where(left * right > PAIRS_PER_ROW.of(rows) * (left + right)))
 
 
+def _size_as_text(rows: DataFrame) -> Column:
+    return broadcast_size([F.col(name).cast("string") for name in rows.columns])
+
+
 def _pairs(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     left = left_rows.where("is_left").select("block", F.col("item").alias("left"))
     right = right_rows.where("is_right").select("block", F.col("item").alias("right"))

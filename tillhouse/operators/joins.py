@@ -61,6 +61,6 @@ def may_broadcast(rows: DataFrame) -> bool:
     return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
-def broadcast_size(columns: Sequence[str]) -> Column:
+def broadcast_size(columns: Sequence[Column | str]) -> Column:
     """An aggregate of the bytes that these columns would take in a broadcast."""
     return total(F.octet_length(F.concat_ws("", *columns)) + ROW_OVERHEAD_BYTES)

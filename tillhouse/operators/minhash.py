@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.blocking import matching_pairs, may_differ_by, on_both_sides, parity_bits
+from tillhouse.operators.blocking import differing_bits, matching_pairs, on_both_sides, parity_bits
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 GRAM = 3
 # Hashes per band at the first split and at each split of the buckets that are still crowded.
 BAND_WIDTHS = (7, 3, 3)
+# The 64-bit words over which a text's grams are dealt. One word lets a few percent of chance candidates through.
+DIGEST_WORDS = 3
 
 
 def gram_set(text: Column | str) -> Column:
@@ -38,15 +40,17 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.05) -
         raise ValueError("the threshold must lie between 0 and 1")
     long_enough = texts.where(F.length("text") >= GRAM).select("text", gram_set("text").alias("grams"))
     # Each text is filed under dozens of bands, so a few numbers travel in its place.
-    digest = [F.size("grams").alias("size"), parity_bits("grams").alias("bits")]
+    words = {f"bits_{word}": _digest_word("grams", word) for word in range(DIGEST_WORDS)}
+    digest = [F.size("grams").alias("size"), *(bits.alias(name) for name, bits in words.items())]
     sets = materialize(long_enough.withColumn("item", F.struct(F.monotonically_increasing_id().alias("id"), *digest)))
     splits = (
         partial(_split, seed, width, _bands_needed(threshold, width, miss_rate / len(BAND_WIDTHS)))
         for seed, width in enumerate(BAND_WIDTHS)
     )
     most_unshared = F.ceil((F.col("left.size") + F.col("right.size")) * ((1 - threshold) / (1 + threshold)))
-    plausible = (F.col("left.id") < F.col("right.id")) & may_differ_by("bits", most_unshared)
-    pairs = matching_pairs(on_both_sides(sets.drop("text")), splits, plausible)
+    plausible = (F.col("left.id") < F.col("right.id")) & (sum(map(differing_bits, words)) <= most_unshared)
+    pairs = matching_pairs(on_both_sides(sets.drop("grams")), splits, plausible)
+    pairs, sets = pairs.select("left.id", "right.id").toDF("left", "right"), sets.withColumn("item", F.col("item.id"))
     for side in ("left", "right"):
         found = lookup(pairs.withColumnRenamed(side, "item"), sets, "item", "inner").drop("item")
         pairs = found.withColumnsRenamed({"text": side, "grams": f"{side}_grams"})
@@ -55,6 +59,10 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.05) -
     return pairs.select("left", "right", similarity).where(F.col("similarity") >= threshold)
 
 
+def _digest_word(grams: str, word: int) -> Column:
+    return parity_bits(F.filter(grams, lambda gram: F.pmod(gram, F.lit(DIGEST_WORDS)) == word))
+
+
 def _bands_needed(threshold: float, width: int, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate) / math.log(1 - threshold**width))
 
@@ -74,6 +82,7 @@ def _split(seed: int, width: int, bands: int, rows: DataFrame) -> DataFrame:
         bounds = np.arange(len(gram_hashes) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(bounds, keys.T.ravel().view(np.int64))
 
-    signed = materialize(rows.withColumn("_keys", band_keys("grams")))
-    filed = signed.withColumn("_key", F.explode("_keys"))
+    signed = materialize(rows.withColumn("_keys", band_keys(gram_set("text"))))
+    # With constant flags Spark sees that both sides of the join are the same rows, and shuffles them once.
+    filed = on_both_sides(signed).withColumn("_key", F.explode("_keys"))
     return filed.withColumn("block", F.xxhash64("block", "_key")).drop("_keys", "_key")
