@@ -30,6 +30,7 @@ from tillhouse.storage.layout import days, values
 from tillhouse.storage.merge import insert_new, merge
 from tillhouse.storage.table import Table
 from tillhouse.streaming.scores import ModelWatch
+from tillhouse.warehouse.facts import with_natural_keys
 
 ROWS, FEW, WIDTH = 2_000, 80, 1_024
 
@@ -189,3 +190,13 @@ def test_one_crowded_block_does_not_shuffle_the_texts_of_all_others(lean):
     with shuffles_under(lean, 0.3):
         pairs = rows_of(matching_pairs(items, splits, F.col("left") < F.col("right")))
     assert pairs == list(combinations(range(10), 2))
+
+
+def test_master_ids_do_not_travel_through_the_product_and_store_lookups(lean):
+    facts = lean.range(ROWS).selectExpr("id AS user_key", "id % 2 AS product_key", "id % 3 AS store_key")
+    users = wide(lean).toDF("user_key", "effective_date", MASTER)
+    products = frame(lean, "product_key bigint, product_id string", [(0, "P")])
+    stores = frame(lean, "store_key bigint, store_id string", [(1, "S")])
+    with shuffles_under(lean, 1.5):
+        named = rows_of(with_natural_keys(facts, users, products, stores))
+    assert [row[-2:] for row in named[:2]] == [("P", None), (None, "S")] and len(named) == ROWS

@@ -54,9 +54,11 @@ def with_natural_keys(facts: DataFrame, users: DataFrame, products: DataFrame, s
         products.select("product_key", "product_id"),
         stores.select("store_key", "store_id"),
     ]
-    for key, dimension in zip(DIMENSION_KEYS, pointed):
-        facts = lookup(facts, dimension, key).select(*facts.columns, *dimension.columns[1:])
-    return facts
+    columns = [*facts.columns, *(name for dimension in pointed for name in dimension.columns[1:])]
+    # The customer comes last, so that no shuffle of the facts carries the long master id.
+    for key, dimension in reversed(list(zip(DIMENSION_KEYS, pointed))):
+        facts = lookup(facts, dimension, key)
+    return facts.select(columns)
 
 
 def event_facts(events: DataFrame, graph: DataFrame) -> DataFrame:
