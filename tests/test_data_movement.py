@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame, raw
 from tests.comparing import rows_of
-from tillhouse.cleanse.orders import conform_orders
+from tillhouse.cleanse.orders import conform_orders, order_lines
 from tillhouse.identity.graph import MASTER
 from tillhouse.identity.identifiers import ignoring
 from tillhouse.identity.upkeep import MERGE_LOG, repointed
@@ -200,3 +200,13 @@ def test_master_ids_do_not_travel_through_the_product_and_store_lookups(lean):
     with shuffles_under(lean, 1.5):
         named = rows_of(with_natural_keys(facts, users, products, stores))
     assert [row[-2:] for row in named[:2]] == [("P", None), (None, "S")] and len(named) == ROWS
+
+
+def test_an_orders_payload_is_shuffled_once_on_the_way_to_its_lines(lean, tmp_path):
+    stored = Table(lean, str(tmp_path))
+    stored.append(wide_orders(lean))
+    orders, items = stored.read(), raw(lean, "order_items", {"item_id": 5, "order_id": 0})
+    products = raw(lean, "product_catalog", {"product_id": "P", "product_name": "Hat"})
+    with shuffles_under(lean, 1.5):
+        lines = rows_of(order_lines(orders, items, products), "order_id", "item_id", "product_id", "raw_payload")
+    assert [line[1] for line in lines] == [5] + [-1] * (ROWS - 1)

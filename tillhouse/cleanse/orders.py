@@ -138,7 +138,9 @@ def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     """
     timed = orders.where(F.col("order_timestamp").isNotNull()).withColumnRenamed("total_amount", "_order_total")
     named = products_by_name(products).select("listing_name", F.col("product_id").alias("_listed_product"))
-    lines = lookup(timed, named, "listing_name").join(_priced(items), "order_id", "left")
+    # An order has items or a listing, so its payload goes through one of these joins and not both.
+    itemized = timed.where(F.col("doc_id").isNull()).join(_priced(items), "order_id", "left")
+    lines = union_all([itemized, lookup(timed.where(F.col("doc_id").isNotNull()), named, "listing_name")])
     whole = {
         "item_id": F.lit(WHOLE_ORDER),
         "product_id": F.col("_listed_product"),
