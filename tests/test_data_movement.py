@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame, raw
 from tests.comparing import rows_of
+from tillhouse.cleanse.customers import account_records
 from tillhouse.cleanse.orders import conform_orders, order_lines
 from tillhouse.identity.graph import MASTER
 from tillhouse.identity.identifiers import ignoring
@@ -30,6 +31,7 @@ from tillhouse.storage.layout import days, values
 from tillhouse.storage.merge import insert_new, merge
 from tillhouse.storage.table import Table
 from tillhouse.streaming.scores import ModelWatch
+from tillhouse.warehouse.dimensions import customer_versions
 from tillhouse.warehouse.facts import with_natural_keys
 
 ROWS, FEW, WIDTH = 2_000, 80, 1_024
@@ -210,3 +212,10 @@ def test_an_orders_payload_is_shuffled_once_on_the_way_to_its_lines(lean, tmp_pa
     with shuffles_under(lean, 1.5):
         lines = rows_of(order_lines(orders, items, products), "order_id", "item_id", "product_id", "raw_payload")
     assert [line[1] for line in lines] == [5] + [-1] * (ROWS - 1)
+
+
+def test_customer_history_shuffles_the_records_once(lean):
+    users = conform(wide(lean).toDF("user_id", "extracted_at", "address"), schema_of("user_extracts"))
+    with shuffles_under(lean, 1.5):
+        versions = rows_of(customer_versions(account_records(users).withColumn(MASTER, F.col("record_id"))), "address")
+    assert versions == rows_of(users, "address")

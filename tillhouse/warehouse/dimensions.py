@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleanse.customers import ATTRIBUTES, candidate_value
+from tillhouse.cleanse.customers import ATTRIBUTES, RECORD_KEY, candidate_value
 from tillhouse.functions.times import date_key, utc_date
 from tillhouse.identity.graph import MASTER
 from tillhouse.operators.history import versions_of
@@ -21,16 +21,17 @@ VERSION_KEY = (MASTER, "effective_date")
 
 def customer_versions(records: DataFrame) -> DataFrame:
     """The Type 2 history of each master: a version whenever the profile of its records so far changes."""
-    changes = materialize(
-        records.groupBy(MASTER, "changed_at").agg(
-            *(F.max(candidate_value(name)).alias(name) for name in ATTRIBUTES),
-            F.min("created_date").alias("created_date"),
-        )
-    )
-    timeline = Timeline.of([MASTER], changes)
+    records = materialize(records.select(MASTER, *RECORD_KEY, "changed_at", *ATTRIBUTES, "created_date"))
+    timeline = Timeline.of([MASTER], records)
+    bids = [F.max(candidate_value(name)).alias(name) for name in ATTRIBUTES]
+    if timeline.hot is None:
+        # One shuffle of the records then serves every step, and their much wider bids never travel.
+        changes = records.repartition(MASTER).groupBy(MASTER, "changed_at").agg(*bids)
+    else:
+        changes = materialize(records.groupBy(MASTER, "changed_at").agg(*bids))
     winners = timeline.running(changes, "changed_at", dict.fromkeys(ATTRIBUTES, F.max))
     states = winners.select(MASTER, "changed_at", *(F.col(name).value.alias(name) for name in ATTRIBUTES))
-    history = lookup(versions_of(states, timeline, "changed_at", ATTRIBUTES), sign_ups(changes), MASTER)
+    history = lookup(versions_of(states, timeline, "changed_at", ATTRIBUTES), sign_ups(records), MASTER)
     return history.select(MASTER, *ATTRIBUTES, "created_date", "is_current", "effective_date", "end_date")
 
 
